@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode property White_Space.
-_SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-WHITE_SPACE = "".join(map(chr, _SPACES))
-
 # Spark's casts also accept '1d', 'NaN' or a bare date, so the shape is checked first.
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_PLAIN_NUMBER = r"\A-?\d{1,9}(?:\.\d{1,20})?\z"
 _DATE_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
 
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def code_key(code: Column | str) -> Column:
@@ -45,8 +42,8 @@ def parse_reading_value(text: Column) -> Column:
     """A number as the store keeps it: its written digits rounded half away from zero to decimal(10,4)."""
     magnitude = F.abs(text.try_cast("double"))
     # Extremes are settled in floating point: rescaling the digits of '1e-999999999' would take minutes.
-    stored = F.when(magnitude < 1e-5, F.lit("0")).when(magnitude < 1e7, text).try_cast("decimal(10,4)")
-    return F.when(text.rlike(_NUMBER), stored)
+    tamed = F.when(magnitude < 1e-5, "0").when(magnitude < 1e7, text)
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), tamed).try_cast("decimal(10,4)")
 
 
 def parse_instant(text: Column) -> Column:

@@ -84,17 +84,12 @@ def _as_model(stages: list[Transformer], features: Sequence[str], threshold: flo
     return Model(PipelineModel(stages), metadata)
 
 
-def fit_forest(
-    train: DataFrame,
-    size: ForestSize = ForestSize(),
-    threshold: float = SOIL_THRESHOLD,
-    features: Sequence[str] = FEATURES,
-) -> Model:
-    """A random forest on rows from ``lay_out``. When scoring, a missing feature takes its training median."""
+def _forest_inputs(train: DataFrame, features: Sequence[str]) -> list[Transformer]:
     assembler = VectorAssembler(inputCols=_named(features, "bin"), outputCol="_features")
-    stages = [_median_imputer(train, features), _class_aware_bins(train, features), assembler]
-    # Without their metadata, bin numbers are ordered values rather than categories.
-    prepared = PipelineModel(stages).transform(train).withMetadata("_features", {}).withMetadata(LABEL, _TWO_CLASSES)
+    return [_median_imputer(train, features), _class_aware_bins(train, features), assembler]
+
+
+def _grow(prepared: DataFrame, size: ForestSize) -> Transformer:
     forest = RandomForestClassifier(
         featuresCol="_features",
         labelCol=LABEL,
@@ -104,7 +99,19 @@ def fit_forest(
         featureSubsetStrategy="sqrt",
         seed=SEED,
     )
-    return _as_model([*stages, forest.fit(prepared)], features, threshold, asdict(size))
+    # Without their metadata, bin numbers are ordered values rather than categories.
+    return forest.fit(prepared.withMetadata("_features", {}).withMetadata(LABEL, _TWO_CLASSES))
+
+
+def fit_forest(
+    train: DataFrame,
+    size: ForestSize = ForestSize(),
+    threshold: float = SOIL_THRESHOLD,
+    features: Sequence[str] = FEATURES,
+) -> Model:
+    """A random forest on rows from ``lay_out``. When scoring, a missing feature takes its training median."""
+    stages = _forest_inputs(train, features)
+    return _as_model([*stages, _grow(PipelineModel(stages).transform(train), size)], features, threshold, asdict(size))
 
 
 def fit_linear_svm(train: DataFrame, threshold: float = SOIL_THRESHOLD) -> Model:
@@ -119,14 +126,17 @@ def fit_linear_svm(train: DataFrame, threshold: float = SOIL_THRESHOLD) -> Model
 def cross_validate(dataset: DataFrame, sizes: Sequence[ForestSize], folds: int = 3) -> dict[ForestSize, int]:
     """For each size, how many rows from ``lay_out`` a forest fitted on the other folds predicts rightly."""
 
-    def n_correct(size: ForestSize, fold: int) -> int:
+    def n_correct(size: ForestSize, train: DataFrame, held_out: DataFrame) -> int:
+        return _grow(train, size).transform(held_out).where(F.col("prediction") == F.col(LABEL)).count()
+
+    def try_sizes(fold: int) -> list[int]:
         held_out = fold_number(folds) == fold
-        model = fit_forest(dataset.where(~held_out), size)
-        return model.score(dataset.where(held_out)).where(F.col("pred") == F.col(LABEL)).count()
+        prepared = PipelineModel(_forest_inputs(dataset.where(~held_out), FEATURES)).transform(dataset)
+        parts = prepared.where(~held_out), prepared.where(held_out)
+        return side_by_side(dataset.sparkSession, *[partial(n_correct, size, *parts) for size in sizes])
 
-    trials = [partial(n_correct, size, fold) for size in sizes for fold in range(folds)]
-    counts = side_by_side(dataset.sparkSession, *trials)
-    return {size: sum(counts[place * folds : (place + 1) * folds]) for place, size in enumerate(sizes)}
+    per_fold = side_by_side(dataset.sparkSession, *[partial(try_sizes, fold) for fold in range(folds)])
+    return dict(zip(sizes, map(sum, zip(*per_fold))))
 
 
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:

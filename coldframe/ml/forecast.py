@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import FEATURES, LABEL, SOIL_CHANNEL, SOIL_FEATURE, SOIL_THRESHOLD, Grid
 from coldframe.functions.rules import needs_water
-from coldframe.functions.timestamps import DAY, HOUR, plus_hours
+from coldframe.functions.timestamps import DAY, HOUR, plus_hours, seconds_between
 from coldframe.ml.dataset import conform_features
 from coldframe.ml.fitting import ForestSize
 from coldframe.ml.split import TEST_SHARE, UnusableDatasetError
@@ -28,17 +28,18 @@ _TREND_ROWS = 20
 def situations(history: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """What was known at each row of a ``bucket_history`` that has a moisture.
 
-    That is the filled features, the hour of the day, and ``soil_trend``: the least-squares slope, in points per hour, of
-    the moisture observed in the last twenty rows. ``measured`` is the row's moisture unless it was carried forward.
+    That is the filled features, the hour of the day, and ``soil_trend``: how fast the moisture changed over the last
+    twenty rows, in points per hour. ``measured`` is the row's moisture unless it was carried forward.
     """
 
     def describe(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        recent = window.rowsBetween(-_TREND_ROWS, 0)
-        slope = F.regr_slope("measured", F.unix_seconds("bucket_ts") / HOUR).over(recent)
-        return forward_fill(rows.withColumn("soil_trend", F.coalesce(slope, F.lit(0.0))), window, grid.fill_limit)
+        change = F.col(SOIL_CHANNEL) - F.lag(SOIL_CHANNEL, _TREND_ROWS).over(window)
+        hours = seconds_between(F.lag("bucket_ts", _TREND_ROWS).over(window), "bucket_ts") / HOUR
+        filled = forward_fill(rows, window, grid.fill_limit)
+        return filled.withColumn("soil_trend", F.coalesce(change / hours, F.lit(0.0)))
 
     rows = history.withColumn("measured", F.col(SOIL_CHANNEL))
-    known = look_back(rows, ["estufa_id"], "bucket_ts", max(_TREND_ROWS, grid.fill_limit), describe)
+    known = look_back(rows, ["estufa_id"], "bucket_ts", _TREND_ROWS + grid.fill_limit, describe)
     hour_of_day = F.expr(f"pmod(unix_seconds(bucket_ts), {DAY}) / {HOUR}")
     return conform_features(known).where(F.isnotnull(SOIL_FEATURE)).withColumn("hour_of_day", hour_of_day)
 

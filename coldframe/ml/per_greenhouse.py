@@ -99,7 +99,8 @@ def _forest_probability(values: Column) -> Column:
             node = tree[at]
             return F.when(values[node["feature"]] <= node["threshold"], node["low"]).otherwise(node["high"])
 
-        return tree[F.aggregate(F.sequence(F.lit(1), F.lit(MAX_DEPTH)), F.lit(0), descend)]["proba"]
+        levels = F.array_repeat(F.lit(0), F.least((F.size(tree) / 2).cast("int"), F.lit(MAX_DEPTH)))
+        return tree[F.aggregate(levels, F.lit(0), descend)]["proba"]
 
     return F.aggregate("forest", F.lit(0.0), lambda total, tree: total + leaf_share(tree)) / F.size("forest")
 

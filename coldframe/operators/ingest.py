@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldframe.functions.json_text import as_objects, as_text, with_document
+from coldframe.functions.json_text import as_object, as_objects, as_text, with_document
 from coldframe.functions.text import (
     code_key,
     parse_double,
@@ -29,7 +29,7 @@ def parse_batches(batches: DataFrame, keep_raw_data: bool = False) -> DataFrame:
     A body that isn't a non-empty JSON array gives a single row with null ``pos``. ``keep_raw_data`` adds the elements'
     ``raw_data`` as JSON text. That takes a second parse, because variants forget the order of an object's keys.
     """
-    parsed = with_document(batches.dropDuplicates(["batch_id"]), "body")
+    parsed = with_document(batches.distinct(), "body")
     lists = {"element": as_objects("document")}
     if keep_raw_data:
         lists["as_sent"] = F.from_json("body", "array<struct<raw_data:string>>")["raw_data"]
@@ -43,8 +43,9 @@ def parse_batches(batches: DataFrame, keep_raw_data: bool = False) -> DataFrame:
     columns = ["batch_id", "received_at", "n_elements", "pos", "item.element"]
     if not keep_raw_data:
         return elements.select(*columns)
-    text = F.to_json(F.col("item.element")["raw_data"])
-    raw_data = F.when(text.startswith('"'), text).otherwise(F.coalesce("item.as_sent", text, F.lit("{}")))
+    parsed_raw = F.col("item.element")["raw_data"]
+    as_sent = F.when(F.isnotnull(as_object(parsed_raw)), F.col("item.as_sent"))
+    raw_data = F.coalesce(as_sent, F.to_json(parsed_raw), F.lit("{}"))
     return elements.select(*columns, raw_data.alias("raw_data"))
 
 

@@ -19,6 +19,7 @@ from coldframe.operators.joins import lookup
 from coldframe.operators.registry import attach_crop, attach_greenhouse, sensor_label
 from coldframe.sources.scratch import materialize
 
+ANY_SENSOR = "any_sensor"
 CHARTED_CHANNELS = ("umid_solo", "temp_ar", "umid_ar", "luz")
 TAIL_ROWS = 200
 
@@ -60,21 +61,30 @@ def fallback_window(readings: DataFrame, sensors: DataFrame, windows: Sequence[T
     return inside.select("id", "estufa_id", "window_minutes", "sensor_id", "valor", "timestamp_leitura")
 
 
-def monitor_frame(readings: DataFrame, windows: Sequence[TrailingWindow], grid: Grid = Grid()) -> DataFrame:
-    """(estufa_id, window_minutes, bucket_ts, six channels) over each greenhouse's first window that holds a reading.
+def monitor_cells(readings: DataFrame, grid: Grid = Grid(), keys: Sequence[str] = ("estufa_id",)) -> DataFrame:
+    """Unmerged cell rows, with ``any_sensor`` beside the channels, of readings with their ``estufa_id`` and ``channel``.
+
+    Readings of other sensor types have no column of their own, but they make rows and so use up the fill limit.
+    """
+    return reduce_readings(readings, keys, {**by_channel(), ANY_SENSOR: "TRUE"}, grid.bucket_seconds)
+
 
-    ``readings`` carry their ``estufa_id`` and ``channel``. Those of other sensor types have no column, but they make
-    rows and so use up the fill limit. The widest window is bucketed once and cut afterwards: a bucket's last reading of
-    a channel lies in a narrower window exactly if any of them does.
+def frame_of_cells(cells: DataFrame, windows: Sequence[TrailingWindow], grid: Grid = Grid()) -> DataFrame:
+    """The ``monitor_frame`` of cells that hold no reading from after the windows' end.
+
+    Cutting after bucketing is exact: a bucket's last reading of a channel lies in a window if any of them does.
     """
-    series = {**by_channel(), "_any": "TRUE"}
-    cells = reduce_readings(_in_any(readings, windows), ["estufa_id"], series, grid.bucket_seconds)
-    inside = _rows_in_chosen_window(merge_cells(cells, ["estufa_id"]), "_any.at", windows)
+    inside = _rows_in_chosen_window(merge_cells(cells, ["estufa_id"]), f"{ANY_SENSOR}.at", windows)
     values = [f"if({channel}.at >= _start, {channel}.valor, NULL) AS {channel}" for channel in CHANNELS]
     observed = inside.selectExpr("estufa_id", "window_minutes", "bucket_ts", *values)
     return forward_fill(observed, _in_time_order(), grid.fill_limit)
 
 
+def monitor_frame(readings: DataFrame, windows: Sequence[TrailingWindow], grid: Grid = Grid()) -> DataFrame:
+    """(estufa_id, window_minutes, bucket_ts, six channels) over each greenhouse's first window that holds a reading."""
+    return frame_of_cells(monitor_cells(_in_any(readings, windows), grid), windows, grid)
+
+
 def align_all_sensors(
     readings: DataFrame, described: DataFrame, windows: Sequence[TrailingWindow], grid: Grid = Grid()
 ) -> DataFrame:

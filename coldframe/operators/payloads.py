@@ -14,7 +14,7 @@ from coldframe.functions.text import parse_double, trim
 
 def requests_in_format(requests: DataFrame, formato: str) -> DataFrame:
     """(pedido_id, received_at, body) of each distinct request in that format."""
-    return requests.where(F.col("formato") == formato).dropDuplicates(["pedido_id"]).drop("formato")
+    return requests.where(F.col("formato") == formato).drop("formato").distinct()
 
 
 def parse_json_payloads(requests: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -30,17 +30,16 @@ def so_far(window: WindowSpec) -> WindowSpec:
 def look_back(series: DataFrame, keys: Sequence[str], order: Column | str, reach: int, derive: Derive) -> DataFrame:
     """Apply ``derive(rows, window)``, whose result for a row may depend on the ``reach`` rows before it at most.
 
-    Only the first ``reach`` rows of a slice can see into earlier slices. They are derived in a second window that holds
-    just the first and last ``reach`` rows of each slice, where their predecessors are the true ones.
+    Only the first ``reach`` rows of a slice can see into earlier slices. So the first and last ``reach`` rows of every
+    slice are copied into one more group per series, the seams, where the former find their true predecessors.
     """
     inside = Window.partitionBy(*keys, SLICE).orderBy(order)
-    across = Window.partitionBy(*keys).orderBy(order)
     placed = series.withColumns(
         {"_head": F.row_number().over(inside) <= reach, "_tail": F.isnull(F.lead(SLICE, reach).over(inside))}
     )
-    bodies = derive(placed, inside).where("NOT _head")
-    heads = derive(placed.where("_head OR _tail"), across).where("_head")
-    return bodies.unionByName(heads).drop("_head", "_tail", SLICE)
+    grouped = placed.withColumn("_group", F.expr(f"explode(if(_head OR _tail, array({SLICE}, NULL), array({SLICE})))"))
+    derived = derive(grouped, Window.partitionBy(*keys, "_group").orderBy(order))
+    return derived.where("_head = (_group IS NULL)").drop("_head", "_tail", "_group", SLICE)
 
 
 def runs(
@@ -81,8 +80,9 @@ def runs(
         {"started_at": F.col(time), "last_at": F.col(time), "next_at": F.lit(None).cast("timestamp"), "n_rows": F.lit(1)}
     )
     pieces = fuse(single_rows, [*keys, SLICE])
-    at_seam = (F.col("_run") == 1) | F.isnull("next_at")
-    return pieces.where(~at_seam).drop(SLICE).unionByName(fuse(pieces.where(at_seam), keys)).drop("_run")
+    # The first and last piece of every slice meet in one group per series. The others have nothing left to fuse with.
+    pieces = pieces.withColumn("_group", F.expr(f"if(_run = 1 OR next_at IS NULL, NULL, {SLICE})"))
+    return fuse(pieces, [*keys, "_group"]).drop("_group", "_run")
 
 
 def running_totals(

@@ -34,6 +34,7 @@ DECISIONS = TableSpec(
     day_of="cycle_ts",
 )
 PUBLISHED_BATCHES = TableSpec("published_batches", BATCHES.fields + fields(estufa_id="bigint"), day_of="received_at")
+DEVICE_ALERTS = TableSpec("device_soil_alerts")
 
 
 def run_control(
@@ -43,8 +44,12 @@ def run_control(
     return store.table(DECISIONS).upsert(decide(assemble_cycles(samples), permits, limits))
 
 
-def publish_cycles(store: Store, cycles: DataFrame) -> DataFrame:
-    """Write one JSON batch, under a new ``batch_id``, for each healthy cycle that has none yet; return those batches."""
+def publish_samples(store: Store, samples: DataFrame) -> DataFrame:
+    """Write a JSON batch, under a new ``batch_id``, for each healthy cycle that has none yet; return those batches."""
+    return _publish_cycles(store, assemble_cycles(samples))
+
+
+def _publish_cycles(store: Store, cycles: DataFrame) -> DataFrame:
     outbox = store.table(PUBLISHED_BATCHES)
     sent_by = ["received_at", "estufa_id"]
     bodies = unseen(encode_batches(cycles, views.described_sensors(store)), outbox, sent_by)
@@ -60,7 +65,7 @@ def samples_to_soil_alerts(store: Store, samples: DataFrame, settings: MonitorSe
     """
     cycles = materialize(assemble_cycles(samples))
     days = days_of(cycles, utc_date("cycle_ts"))
-    publish_cycles(store, cycles)
+    _publish_cycles(store, cycles)
     published = store.table(PUBLISHED_BATCHES).read(days)
     ingest_batches(store, published.select(*BATCHES.columns))
 
@@ -74,4 +79,5 @@ def samples_to_soil_alerts(store: Store, samples: DataFrame, settings: MonitorSe
         F.coalesce(F.sum("count"), F.lit(0)).alias("n_readings"),
     )
     alerts = soil_alert(views.monitor_frame(store, settings), settings.threshold)
-    return counts.join(alerts.select("estufa_id", "bucket_ts", SOIL_CHANNEL, "status"), "estufa_id", "left")
+    alerts = alerts.select("estufa_id", "bucket_ts", SOIL_CHANNEL, "status")
+    return store.table(DEVICE_ALERTS).replace(counts.join(alerts, "estufa_id", "left"))

@@ -54,6 +54,13 @@ def ingest_batches(store: Store, batches: DataFrame) -> Ingested:
     return ingested
 
 
+def screen_batches(store: Store, batches: DataFrame) -> DataFrame:
+    """Set aside the batches that ingestion would reject, without ingesting the others; return those newly set aside."""
+    rejects = store.table(REJECTED_BATCHES)
+    fresh = unseen(batches, rejects, BATCH)
+    return rejects.append(_rejected(fresh, judge_elements(parse_batches(fresh), store.read(SENSORS))))
+
+
 def replay_rejected_batches(store: Store) -> Ingested:
     """Judge the batches set aside against today's registry. Those that now pass are ingested as first received."""
     rejects = store.table(REJECTED_BATCHES)
@@ -73,7 +80,7 @@ def _judge_new_batches(store: Store, batches: DataFrame) -> tuple[DataFrame, Dat
 
 def _rejected(batches: DataFrame, judged: DataFrame) -> DataFrame:
     verdicts = batch_verdicts(judged.where("reason IS NOT NULL")).select("batch_id", "verdict", "faults")
-    return batches.dropDuplicates(["batch_id"]).join(verdicts, "batch_id")
+    return batches.distinct().join(verdicts, "batch_id")
 
 
 def _append_accepted(store: Store, judged: DataFrame) -> Ingested:

@@ -29,12 +29,14 @@ def _commit(store: Store, load: Load, target: TableSpec, set_aside: TableSpec) -
 
 def load_greenhouses(store: Store, staged: DataFrame) -> Load:
     """Upsert the staged greenhouses and set the refused rows aside with their reasons."""
-    return _commit(store, upsert_greenhouses(store.read(GREENHOUSES), staged), GREENHOUSES, GREENHOUSES_SET_ASIDE)
+    load = upsert_greenhouses(store.table(GREENHOUSES).read_or_empty(), staged)
+    return _commit(store, load, GREENHOUSES, GREENHOUSES_SET_ASIDE)
 
 
 def load_sensors(store: Store, staged: DataFrame) -> Load:
     """Register the staged sensors and set the refused and skipped rows aside."""
-    load = insert_sensors(store.read(SENSORS), staged, store.read(SENSOR_TYPES), store.read(GREENHOUSES))
+    stored = store.table(SENSORS).read_or_empty()
+    load = insert_sensors(stored, staged, store.read(SENSOR_TYPES), store.read(GREENHOUSES))
     return _commit(store, load, SENSORS, SENSORS_SET_ASIDE)
 
 

@@ -1,4 +1,4 @@
-"""Housekeeping of the store: copying rows into it, and letting old readings go."""
+"""Housekeeping of the store: copying rows in and out, and letting old readings go."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from coldframe.domain import RETENTION_DAYS
 from coldframe.functions.timestamps import utc_date
 from coldframe.plans.writes import unseen
 from coldframe.sources.catalog import READINGS, TableSpec
+from coldframe.sources.jdbc import Database
+from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
 
 
@@ -21,6 +23,12 @@ def copy_rows(store: Store, source: DataFrame, spec: TableSpec = READINGS) -> Da
     return table.read()
 
 
+def export_rows(store: Store, database: Database, spec: TableSpec = READINGS) -> None:
+    """Insert the store's rows whose ids the database lacks. Repeating it completes an export that stopped half way."""
+    exported = database.read(store.spark, spec).select("id")
+    database.append(materialize(store.read(spec).join(exported, "id", "left_anti")), spec)
+
+
 def daily_totals(readings: DataFrame) -> DataFrame:
     """Figures per day of measurement by which a copy of the readings is reconciled with its source."""
     return readings.groupBy(utc_date("timestamp_leitura").alias("reading_date")).agg(

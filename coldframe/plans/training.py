@@ -38,6 +38,7 @@ ROC_POINTS = TableSpec("training_roc")
 PR_POINTS = TableSpec("training_precision_recall")
 TUNING = TableSpec("tuning_results")
 GREENHOUSE_FORESTS = TableSpec("greenhouse_forests")
+GREENHOUSE_RESULTS = TableSpec("greenhouse_forest_results")
 
 SINGLE_CLASS_NOTE = "The held-out rows have a single class, so there is no confusion matrix, ROC or precision-recall curve."
 
@@ -153,4 +154,4 @@ def train_per_greenhouse(store: Store, window: TrailingWindow, threshold: float
         raise ValueError(f"a greenhouse's forest is grown in one task, from at most {TRAINING_MINUTES} minutes of rows")
     split = materialize(per_greenhouse.split_each(training_rows(views.aligned(store, window), threshold)))
     forests = store.table(GREENHOUSE_FORESTS).replace(per_greenhouse.fit_each(split))
-    return per_greenhouse.evaluate_each(split, forests)
+    return store.table(GREENHOUSE_RESULTS).replace(per_greenhouse.evaluate_each(split, forests))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldframe.sources.catalog import TableSpec
+from coldframe.sources.catalog import PERMITS, TableSpec
 from coldframe.sources.store import Store, read_input
 
 # The "now" of every query that isn't given another.
@@ -22,6 +22,11 @@ def raw_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return read_input(spark, input_path(data_dir, spec), spec)
 
 
+def permits_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    table = Store(spark, data_dir).table(PERMITS)
+    return table.read() if table.exists() else None
+
+
 def workspace(spark: SparkSession, data_dir: str, *without: TableSpec) -> Store:
     """A scratch branch of the store in ``data_dir`` for a job to write to, leaving out the given tables."""
     return Store(spark, data_dir).branch(without=without)

@@ -9,14 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from coldframe.domain import MonitorSettings
 from coldframe.operators import control
 from coldframe.plans import device
-from coldframe.queries.common import AS_OF, raw_input, workspace
-from coldframe.sources.catalog import PERMITS, READINGS, SAMPLES
-from coldframe.sources.store import Store
-
-
-def permits_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    table = Store(spark, data_dir).table(PERMITS)
-    return table.read() if table.exists() else None
+from coldframe.queries.common import AS_OF, permits_if_any, raw_input, workspace
+from coldframe.sources.catalog import READINGS, SAMPLES
 
 
 def calibrate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +37,8 @@ def actuator_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements of the JSON batches that healthy cycles publish, read back from what was written."""
-    return control.decode_batches(device.publish_cycles(workspace(spark, data_dir), assemble_cycles(spark, data_dir)))
+    samples = raw_input(spark, data_dir, SAMPLES)
+    return control.decode_batches(device.publish_samples(workspace(spark, data_dir), samples))
 
 
 def samples_to_soil_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

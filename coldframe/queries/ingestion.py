@@ -44,10 +44,10 @@ def ingest_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_rejected_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the batches, register the staged sensors, and give the readings that a replay of the rejects recovers."""
+    """Set the faulty batches aside, register the staged sensors, and give the readings that a replay recovers."""
     store = workspace(spark, data_dir, READINGS)
     known_before = store.read(SENSORS)
-    ingestion.ingest_batches(store, raw_input(spark, data_dir, BATCHES))
+    ingestion.screen_batches(store, raw_input(spark, data_dir, BATCHES))
     load_sensors(store, raw_input(spark, data_dir, STAGED_SENSORS))
     recovered = attach_greenhouse(ingestion.replay_rejected_batches(store).readings, known_before)
     return recovered.selectExpr("batch_id", "pos", *_READING, "estufa_id IS NULL AS new_sensor")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldframe.domain import MonitorSettings
 from coldframe.plans.alignment import live_aligned
 from coldframe.plans.prediction import SCORED_PAYLOADS
-from coldframe.queries.common import AS_OF, input_path, workspace
-from coldframe.queries.device import permits_if_any
+from coldframe.queries.common import AS_OF, input_path, permits_if_any, workspace
 from coldframe.queries.session_model import saved_model
 from coldframe.sources.catalog import BATCHES, READINGS, SAMPLES, SCORING_REQUESTS, TableSpec
 from coldframe.sources.store import Store
@@ -25,8 +24,7 @@ def _setup(spark: SparkSession, data_dir: str, source: TableSpec) -> tuple[Store
 
 def _result(store: Store, spec: TableSpec) -> DataFrame:
     """The table that a stream left. If no file arrived it has written none, which counts as an empty one."""
-    table = store.table(spec)
-    return (table.read() if table.exists() else store.spark.createDataFrame([], spec.ddl)).select(*spec.columns)
+    return store.table(spec).read_or_empty().select(*spec.columns)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store, feed = _setup(spark, data_dir, BATCHES)
     requests.start_ingest(store, feed).awaitTermination()
     columns = ["batch_id", "pos", "sensor_id", "valor", "timestamp_leitura", "status_leitura", "created_at"]
-    return store.read(READINGS).select(*columns)
+    return store.table(READINGS).read_or_empty().select(*columns)
 
 
 def stream_control(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,11 @@ class Store:
         """A store at ``path``, or in scratch space, that starts with this one's tables but never writes to them."""
         return Store(self.spark, path or scratch_location(self.spark).path, self, without)
 
+    @property
+    def origin(self) -> Location:
+        """Where the store lies that this one was branched from, or this one if it is no branch."""
+        return self._base.origin if self._base else self.location
+
     def table(self, spec: TableSpec) -> Table:
         inherited = self._base.table(spec) if self._base and spec not in self._without else None
         return Table(self.location / spec.name, spec, inherited)

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldframe.functions.timestamps import utc_date
+from coldframe.functions.timestamps import period_number, utc_date
 from coldframe.sources.catalog import TableSpec
 from coldframe.sources.commits import COMMIT, Commit, finished_commits, next_commit, started_commits
 from coldframe.sources.files import Location
@@ -16,6 +16,7 @@ DAY_FOLDER = "day"
 WITHDRAWN = "withdrawn"
 
 _EPOCH = date(1970, 1, 1)
+_LANES_PER_DAY = 32
 _FILE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "timeZone": "UTC",
@@ -65,6 +66,9 @@ class Table:
             raise MissingTableError(f"table {self.spec.name} not found at {self.location.path}")
         return initial
 
+    def read_or_empty(self) -> DataFrame:
+        return self.read() if self.exists() else self.spark.createDataFrame([], self.spec.ddl).limit(0)
+
     def read_after(self, number: int) -> DataFrame | None:
         """The current rows that commits after the given one wrote, or None if there is no such commit."""
         later = [commit for commit in self._live_commits() if commit.number > number]
@@ -149,9 +153,12 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, mark: int | None = None) -> DataFrame:
         writer = rows.write
         if self.spec.day_of:
-            # Rebalancing splits a busy day over many tasks and packs the quiet ones together.
-            dated = rows.withColumn(DAY_FOLDER, utc_date(self.spec.day_of)).hint("rebalance", DAY_FOLDER)
-            writer = dated.sortWithinPartitions(DAY_FOLDER, self.spec.day_of).write.partitionBy(DAY_FOLDER)
+            # Each day is dealt out by the minute, so a busy one is written by many tasks and a quiet one makes few
+            # files. Rebalancing splits further whatever is still too large.
+            lane = F.pmod(period_number(self.spec.day_of, 60), F.lit(_LANES_PER_DAY))
+            dealt = rows.withColumns({DAY_FOLDER: utc_date(self.spec.day_of), "_lane": lane})
+            dealt = dealt.hint("rebalance", DAY_FOLDER, "_lane").drop("_lane")
+            writer = dealt.sortWithinPartitions(DAY_FOLDER, self.spec.day_of).write.partitionBy(DAY_FOLDER)
         commit = next_commit(self.location, kind, mark)
         writer.format(self.spec.format).options(**_FILE_OPTIONS).save((self.location / commit.folder).path)
         return self._read_commits([commit], ddl=rows.schema.toDDL())

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coldframe.domain import CHANNELS, SOIL_CHANNEL, Grid, MonitorSettings
+from coldframe.domain import CHANNELS, SOIL_CHANNEL, MonitorSettings
 from coldframe.functions.rules import soil_status
 from coldframe.ml.scoring import with_confident_prediction
-from coldframe.operators.align import latest_row, reduce_readings
-from coldframe.operators.joins import lookup
-from coldframe.operators.monitor import kpi_summary, monitor_frame
+from coldframe.operators.align import OBSERVATION, latest_row
+from coldframe.operators.monitor import ANY_SENSOR, frame_of_cells, kpi_summary, monitor_cells
 from coldframe.operators.registry import attach_channel
 from coldframe.plans import views
+from coldframe.plans.alignment import BUCKET_FIELDS
 from coldframe.plans.dashboard import optional_model
 from coldframe.sources.catalog import READINGS, TableSpec, fields
 from coldframe.sources.files import Location
@@ -25,10 +25,10 @@ from coldframe.sources.store import Store
 from coldframe.sources.table import WITHDRAWN
 from coldframe.streaming.runner import Feed
 
-RECENT_READINGS = TableSpec(
-    "monitor_readings",
-    fields(estufa_id="bigint", channel="string", timestamp_leitura="timestamp", id="bigint", valor="double"),
-    day_of="timestamp_leitura",
+RECENT_CELLS = TableSpec(
+    "monitor_cells",
+    BUCKET_FIELDS + fields(**dict.fromkeys((*CHANNELS, ANY_SENSOR), OBSERVATION), newest_ts="timestamp"),
+    day_of="newest_ts",
 )
 LIVE_STATUS = TableSpec(
     "monitor_status",
@@ -42,13 +42,13 @@ LIVE_PREDICTIONS = TableSpec(
 )
 
 
-def _worth_keeping(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """The readings that a frame can show, now or later: each bucket's last so far, and all that lie in the future."""
+def _cells_worth_keeping(readings: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """What a frame can show, now or later. Each future instant gets a row of its own, as the clock may stop at any."""
     measured_at = F.col("timestamp_leitura")
     relevant = readings.where(measured_at >= settings.widest.start)
     relevant = relevant.withColumn("_ahead", F.when(measured_at > settings.as_of, measured_at))
-    kept = reduce_readings(relevant, ["estufa_id", "channel", "_ahead"], {"last": "TRUE"}, Grid().bucket_seconds)
-    return kept.selectExpr("estufa_id", "channel", "last.at AS timestamp_leitura", "last.id", "last.valor")
+    cells = monitor_cells(relevant, keys=["estufa_id", "_ahead"]).drop("_ahead")
+    return cells.withColumn("newest_ts", F.col(f"{ANY_SENSOR}.at"))
 
 
 def _status(frame: DataFrame, threshold: float) -> DataFrame:
@@ -66,12 +66,12 @@ def refresh_monitor(
     store: Store, readings: DataFrame, settings: MonitorSettings, model_at: Location | None, clock_moved: bool
 ) -> None:
     """Take in arrived readings and redraw the greenhouses they touch, or all greenhouses if the clock has moved."""
-    arrived = _worth_keeping(attach_channel(readings, views.described_sensors(store)), settings)
-    arrived = store.table(RECENT_READINGS).append(arrived)
-    recent = store.read(RECENT_READINGS, settings.widest)
+    arrived = _cells_worth_keeping(attach_channel(readings, views.described_sensors(store)), settings)
+    touched = store.table(RECENT_CELLS).append(arrived).select("estufa_id").distinct()
+    cells = store.read(RECENT_CELLS, settings.widest).drop("newest_ts")
     if not clock_moved:
-        recent = lookup(recent, arrived.select("estufa_id").distinct(), "estufa_id", "left_semi")
-    frame = materialize(monitor_frame(recent, settings.windows))
+        cells = cells.join(touched, "estufa_id", "left_semi")
+    frame = materialize(frame_of_cells(cells, settings.windows))
 
     status = _status(frame, settings.threshold)
     results = {LIVE_STATUS: status if clock_moved else _withdrawing_unread_channels(status, frame)}

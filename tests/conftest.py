@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from coldframe.session import build_session
+from tests.builders import write_tables
+from tests.unruly import unruly_tables
 
 # Spark hands timestamps to Python in the process's own time zone.
 os.environ["TZ"] = "UTC"
@@ -43,6 +45,16 @@ def small_fleet(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def unruly_fleet(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("unruly"), **unruly_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(unruly_tables(seed=1), ()))
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every dimension count as too large to broadcast."""

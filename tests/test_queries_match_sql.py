@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 import json
-import pkgutil
 
 import pytest
 
-import coldframe.queries
+from coldframe.queries.index import all_queries
 from tests.compare import assert_same_rows, run_sql
 
 
 def _queries_with_sql():
-    for found in pkgutil.iter_modules(coldframe.queries.__path__, "coldframe.queries."):
-        if found.name.endswith("_sql"):
-            statements = vars(importlib.import_module(found.name))
-            module = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if name.upper() in statements and not name.startswith("_"):
-                    yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
@@ -45,3 +39,13 @@ def _compare(spark, data_dir, query, sql) -> int:
 @each_query
 def test_on_a_fleet(spark, fleet, query, sql):
     assert _compare(spark, fleet, query, sql) > 0
+
+
+@each_query
+def test_on_unruly_data_with_nothing_small_enough_to_broadcast(spark, unruly_fleet, no_broadcasts, query, sql):
+    assert _compare(spark, unruly_fleet, query, sql) > 0
+
+
+@each_query
+def test_on_empty_tables(spark, empty_fleet, query, sql):
+    _compare(spark, empty_fleet, query, sql)
