@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from coldframe.session import build_session
+from coldframe.sources.table import Table
 from tests.builders import write_tables
 from tests.unruly import unruly_tables
 
@@ -61,3 +62,23 @@ def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Call it with a table's name to make the next write to that table, and only that one, fail."""
+    write = Table._write
+    armed = set()
+
+    def write_or_stop(table, *arguments):
+        if table.spec.name in armed:
+            armed.remove(table.spec.name)
+            raise Stopped(table.spec.name)
+        return write(table, *arguments)
+
+    monkeypatch.setattr(Table, "_write", write_or_stop)
+    return armed.add
