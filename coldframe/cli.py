@@ -271,6 +271,12 @@ def predict_last(store, model, as_of, minutes=domain.PREDICTION_MINUTES):
     prediction.predict_last_complete(store, model, TrailingWindow(as_of, minutes))
 
 
+@_command
+def predict_each(store, as_of, minutes=domain.PREDICTION_MINUTES):
+    """Score each greenhouse's last complete recent row with its own forest."""
+    prediction.predict_per_greenhouse(store, TrailingWindow(as_of, minutes))
+
+
 @_command
 def predict_now(store, model):
     """Score each greenhouse on the latest value of every channel."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 # The six measured channels in the order devices send them, with the name each has as a model feature.
 FEATURE_OF = {
@@ -73,7 +73,13 @@ class TrailingWindow:
 
     @property
     def start(self) -> datetime:
-        return self.as_of - timedelta(minutes=self.minutes)
+        return self.as_of.astimezone(timezone.utc) - timedelta(minutes=self.minutes)
+
+    @property
+    def days(self) -> list[str]:
+        """The UTC dates that the window touches."""
+        first, last = self.start.date(), self.as_of.astimezone(timezone.utc).date()
+        return [(first + timedelta(days=offset)).isoformat() for offset in range((last - first).days + 1)]
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVC, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, Imputer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,18 @@ class ForestSize:
 CANDIDATE_SIZES = tuple(ForestSize(n_trees, max_depth) for n_trees in (50, 200) for max_depth in (5, 30))
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """PySpark wraps every tree in Python while it looks for a forest's parameters, which takes seconds per fit.
+    It passes over plain properties."""
+
+    trees = property(RandomForestClassificationModel.trees.__get__)
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def lay_out(rows: DataFrame) -> DataFrame:
     """Write training rows in even, ordered files.
 
@@ -64,7 +76,7 @@ def _class_aware_bins(train: DataFrame, features: Sequence[str]) -> Transformer:
     """Bin each feature at the quantiles of either class, starting with its minimum.
 
     Spark's trees split only between bins, which it cuts without looking at the label. A class boundary then falls
-    inside a bin, and the trees grow thirty times as large trying to explain that bin with the other features.
+    inside a bin, and the trees grow many times as large trying to explain that bin with the other features.
     """
     shares = [step / _EDGES_PER_CLASS for step in range(_EDGES_PER_CLASS)]
     classes = train.groupBy(LABEL).agg(*[F.percentile_approx(name, shares).alias(name) for name in features]).collect()
@@ -90,7 +102,7 @@ def _forest_inputs(train: DataFrame, features: Sequence[str]) -> list[Transforme
 
 
 def _grow(prepared: DataFrame, size: ForestSize) -> Transformer:
-    forest = RandomForestClassifier(
+    forest = _Forest(
         featuresCol="_features",
         labelCol=LABEL,
         numTrees=size.n_trees,

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, SOIL_CHANNEL, Grid
 from coldframe.functions.timestamps import DAY, MICROS, floor_time, period_number
+from coldframe.operators.joins import lookup
 from coldframe.operators.sequences import SLICE, look_back, so_far
+from coldframe.sources.scratch import materialize
 
 OBSERVATION = "struct<at:timestamp,id:bigint,valor:double>"
 
@@ -142,8 +144,8 @@ def bucket_last(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
     """Every reading timed at its sensor's greatest timestamp. Ties are all kept."""
-    newest = readings.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("timestamp_leitura"))
-    tied = readings.join(newest, ["sensor_id", "timestamp_leitura"], "left_semi")
+    newest = materialize(readings.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("newest")))
+    tied = lookup(readings, newest, "sensor_id").where("timestamp_leitura = newest")
     return tied.select("id", "sensor_id", "valor", "timestamp_leitura")
 
 

@@ -27,7 +27,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner", spread: Sequence[str] = ("id",)
 ) -> DataFrame:
-    """Join facts to a dimension, which must be no larger than the files it is read from.
+    """Join facts, by a number or text, to a dimension that is no larger than the files it is read from.
 
     The dimension is broadcast if those files are within the session's broadcast threshold. Otherwise the frequent keys
     are salted: their facts are dealt out over all partitions by the ``spread`` columns, and their dimension rows are

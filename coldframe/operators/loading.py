@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -23,7 +24,7 @@ STAGED_SENSOR_RULES = (
     *[replace(field, name="tipo_codigo") for field in SENSOR_TYPES.fields if field.name == "codigo"],
 )
 
-# How many contested claims one task may settle in order.
+# About how many contested claims one task may settle in order.
 REPLAY_ROWS = 200_000
 
 
@@ -99,8 +100,8 @@ def _uncontested(claims: DataFrame) -> DataFrame:
     return by_id.join(by_code, "seq")
 
 
-def _replay_earliest(claims: DataFrame, rows: int) -> DataFrame:
-    """The winners among the earliest claims, whose fate depends on no later one."""
+def _replay_earliest(claims: DataFrame, share: float) -> DataFrame:
+    """The winners among roughly this share of the claims, the earliest, whose fate depends on no later one."""
 
     def first_come_first_served(batches):
         ids, codes = set(), set()
@@ -113,7 +114,10 @@ def _replay_earliest(claims: DataFrame, rows: int) -> DataFrame:
                     codes.add(code)
             yield batch.filter(wins)
 
-    return claims.orderBy("seq").limit(rows).mapInArrow(first_come_first_served, claims.schema)
+    if share < 1:
+        (last,) = claims.agg(F.percentile_approx("seq", share, math.ceil(4 / share))).first()
+        claims = claims.where(F.col("seq") <= last)
+    return claims.repartition(1).sortWithinPartitions("seq").mapInArrow(first_come_first_served, claims.schema)
 
 
 def grant_claims(claims: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame:
@@ -128,7 +132,8 @@ def grant_claims(claims: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame
     remaining = pending.count()
     granted, replay = [], False
     while remaining:
-        granted.append(materialize(_replay_earliest(pending, replay_rows) if replay else _uncontested(pending)))
+        winners = _replay_earliest(pending, replay_rows / remaining) if replay else _uncontested(pending)
+        granted.append(materialize(winners))
         if replay and remaining <= replay_rows:
             break
         pending = materialize(_unblocked(pending, granted[-1]))

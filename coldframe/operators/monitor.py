@@ -51,9 +51,9 @@ def fallback_window(readings: DataFrame, sensors: DataFrame, windows: Sequence[T
     """Each greenhouse's readings in the first of ``windows`` that holds any. Unregistered sensors form one group."""
     recent = _in_any(readings, windows)
     per_sensor = recent.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("newest"))
-    # A struct is equal to another even if both hold null, which lets the unregistered sensors join their group.
-    grouped = attach_greenhouse(per_sensor, sensors, spread=["sensor_id"]).withColumn("_group", F.struct("estufa_id"))
-    grouped = materialize(grouped)
+    # A null key would join nothing, so the unregistered sensors' group gets the empty name.
+    grouped = materialize(attach_greenhouse(per_sensor, sensors, spread=["sensor_id"]))
+    grouped = grouped.withColumn("_group", F.expr("nvl(string(estufa_id), '')"))
     newest = grouped.groupBy("_group").agg(F.max("newest").alias("_newest"))
     chosen = lookup(grouped, newest, "_group", spread=["sensor_id"])
     chosen = chosen.withColumns(_choose_window(F.col("_newest"), windows))

@@ -12,9 +12,16 @@ from coldframe.functions.text import code_key, crop_name, trim
 from coldframe.operators.joins import lookup
 
 
-def describe_sensors(sensors: DataFrame, types: DataFrame) -> DataFrame:
-    """(sensor_id, estufa_id, codigo_sensor, channel) per registered sensor. ``channel`` is null for other types."""
-    channels = types.where(F.col("codigo").isin(*CHANNELS)).selectExpr("id AS tipo_sensor_id", "codigo AS channel")
+def describe_sensors(sensors: DataFrame, types: DataFrame, channel_map: DataFrame | None = None) -> DataFrame:
+    """(sensor_id, estufa_id, codigo_sensor, channel) per registered sensor.
+
+    The channel is what ``channel_map`` gives for the type's code, or else that code itself; null unless one of the six.
+    """
+    channel = F.col("codigo")
+    if channel_map is not None:
+        types = lookup(types, channel_map.groupBy("codigo").agg(F.min("channel").alias("mapped")), "codigo", "left")
+        channel = F.coalesce("mapped", channel)
+    channels = types.where(channel.isin(*CHANNELS)).select(F.col("id").alias("tipo_sensor_id"), channel.alias("channel"))
     typed = lookup(sensors, channels, "tipo_sensor_id", "left")
     return typed.selectExpr("id AS sensor_id", "estufa_id", "codigo_sensor", "channel")
 

@@ -100,8 +100,8 @@ def running_totals(
 def assign_ids(rows: DataFrame, order: Sequence[str], after: int, name: str = "id") -> tuple[DataFrame, int]:
     """Number the rows ``after + 1, after + 2, ...`` in a total ``order``; return them and how many they are.
 
-    The rows are cut at quantiles of the first ordering column, a number or timestamp, and only the size of each part is
-    collected. They are read three times, so pass a written table.
+    The rows are cut at quantiles of the first ordering column, a number that few rows share, and only the size of each
+    part is collected. They are read three times, so pass a written table.
     """
     parts = 4 * shuffle_partitions(rows.sparkSession)
     placed = rows.withColumn("_place", F.col(order[0]).cast("double"))

@@ -11,7 +11,7 @@ from coldframe.operators.control import CYCLE, assemble_cycles, decide, encode_b
 from coldframe.operators.monitor import soil_alert
 from coldframe.plans import views
 from coldframe.plans.ingestion import BATCH, ingest_batches
-from coldframe.plans.writes import insert, unseen
+from coldframe.plans.writes import insert_unordered, unseen
 from coldframe.sources.catalog import BATCHES, READINGS, TableSpec, fields
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
@@ -53,7 +53,7 @@ def _publish_cycles(store: Store, cycles: DataFrame) -> DataFrame:
     outbox = store.table(PUBLISHED_BATCHES)
     sent_by = ["received_at", "estufa_id"]
     bodies = unseen(encode_batches(cycles, views.described_sensors(store)), outbox, sent_by)
-    published, _ = insert(materialize(bodies), outbox, order=sent_by, column="batch_id")
+    published, _ = insert_unordered(materialize(bodies), outbox, sent_by, column="batch_id")
     return published
 
 

@@ -14,20 +14,21 @@ from coldframe.session import side_by_side
 from coldframe.sources.catalog import BATCHES, READINGS, SENSORS, TEXT_READINGS, TableSpec, fields
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
+from coldframe.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 BATCH = ["batch_id", "received_at"]
 
-ACCEPTED_BATCHES = TableSpec("accepted_batches", fields(batch_id="bigint", received_at="timestamp"), day_of="received_at")
+ACCEPTED_BATCHES = TableSpec(
+    "accepted_batches", fields(batch_id="bigint", received_at="timestamp"), day_of="received_at"
+)
 REJECTED_BATCHES = TableSpec(
     "rejected_batches",
     BATCHES.fields + fields(verdict="string", faults="array<struct<pos:int,codigo_sensor:string,reason:string>>"),
     day_of="received_at",
 )
-REJECTED_LINES = TableSpec(
-    "rejected_lines", TEXT_READINGS.fields + fields(export="string", reason="string"), key=("export", "linha_id")
-)
+REJECTED_LINES = TableSpec("rejected_lines", TEXT_READINGS.fields + fields(export="string", reason="string"))
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def _judge_new_batches(store: Store, batches: DataFrame) -> tuple[DataFrame, Dat
 
 def _rejected(batches: DataFrame, judged: DataFrame) -> DataFrame:
     verdicts = batch_verdicts(judged.where("reason IS NOT NULL")).select("batch_id", "verdict", "faults")
-    return batches.distinct().join(verdicts, "batch_id")
+    return batches.dropDuplicates(["batch_id"]).join(verdicts, "batch_id")
 
 
 def _append_accepted(store: Store, judged: DataFrame) -> Ingested:
@@ -108,17 +109,20 @@ def _record_accepted_batches(store: Store) -> None:
 def import_text_readings(store: Store, lines: DataFrame, export: str) -> Ingested:
     """Append the usable lines of a text export, with ids in line order, and set the others aside with a reason.
 
-    ``export`` names the export. Lines that were imported under that name before are skipped.
+    ``export`` names the export. A line that was imported or set aside under that name before isn't written again.
     """
-    readings = store.table(READINGS)
-    if readings.exists():
-        lines = lines.join(readings.read().where(F.col("export") == export), "linha_id", "left_anti")
+
+    def new_to(table: Table, rows: DataFrame) -> DataFrame:
+        return rows.join(table.read_or_empty().where(F.col("export") == export), "linha_id", "left_anti")
+
+    readings, rejects = store.table(READINGS), store.table(REJECTED_LINES)
+    lines = new_to(readings, lines)
     judged = materialize(judge_lines(lines, store.read(SENSORS))).withColumn("export", F.lit(export))
     faulty = judged.where("reason IS NOT NULL").select("linha_id", "as_written.*", "export", "reason")
     imported, _ = side_by_side(
         store.spark,
         lambda: Ingested(*insert(judged.where("reason IS NULL"), readings, order=["linha_id"])),
-        lambda: store.table(REJECTED_LINES).upsert(faulty),
+        lambda: rejects.append(new_to(rejects, faulty)),
     )
     log.info("imported %d readings from %s", imported.inserted, export)
     return imported

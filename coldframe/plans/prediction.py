@@ -1,4 +1,4 @@
-"""Jobs that apply a saved model. Each raises ``ModelUnavailableError`` before writing anything if there is none."""
+"""Jobs that apply a saved model. Each fails before writing anything if there is none."""
 
 from __future__ import annotations
 
@@ -14,11 +14,13 @@ from coldframe.ml import forecast
 from coldframe.ml.dataset import conform_features, training_rows
 from coldframe.ml.fitting import fit_forest, lay_out
 from coldframe.ml.model import Model, load_model, save_model
+from coldframe.ml.per_greenhouse import score_each
 from coldframe.ml.scoring import log_entries, prediction_records, score_with_rule
 from coldframe.operators.align import bucket_history, last_complete_row, latest_row, latest_snapshot
 from coldframe.operators.payloads import parse_csv_payloads, parse_json_payloads, requests_in_format
 from coldframe.plans import views
-from coldframe.plans.writes import insert, unseen
+from coldframe.plans.training import GREENHOUSE_FORESTS
+from coldframe.plans.writes import insert_unordered, unseen
 from coldframe.session import side_by_side
 from coldframe.sources.catalog import PREDICTIONS, SENSORS, TableSpec, fields
 from coldframe.sources.files import Location
@@ -29,6 +31,7 @@ LATEST_PREDICTIONS = TableSpec("latest_predictions", format="json")
 UNSCORED_GREENHOUSES = TableSpec("unscored_greenhouses")
 MANUAL_PREDICTIONS = TableSpec("manual_predictions", format="json")
 CURRENT_PREDICTIONS = TableSpec("current_predictions")
+OWN_PREDICTIONS = TableSpec("greenhouse_forest_predictions")
 SCORED_PAYLOADS = TableSpec(
     "scored_payloads",
     fields(
@@ -67,6 +70,12 @@ def predict_last_complete(store: Store, model_at: Location, window: TrailingWind
     return scored
 
 
+def predict_per_greenhouse(store: Store, window: TrailingWindow) -> DataFrame:
+    """Score each greenhouse's last complete row of the window with its own saved forest; null where it has none."""
+    latest = conform_features(last_complete_row(views.aligned(store, window)))
+    return store.table(OWN_PREDICTIONS).replace(score_each(latest, store.read(GREENHOUSE_FORESTS)))
+
+
 def predict_manual_features(store: Store, model_at: Location, files: DataFrame) -> DataFrame:
     """Score the complete rows of CSV files and replace the JSON records; return all rows, with what each is missing.
 
@@ -108,7 +117,7 @@ def _log_once(store: Store, entries: DataFrame, model: Model) -> DataFrame:
     identity = ["timestamp_predicao", "estufa_id", "horizonte_horas"]
     if table.exists():
         entries = entries.join(table.read().where(of_model), identity, "left_anti")
-    insert(materialize(entries), table, order=identity)
+    insert_unordered(materialize(entries), table, identity)
     return table.read().where(of_model)
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from coldframe.domain import CHANNELS, SOIL_CHANNEL, Grid, MonitorSettings, TrailingWindow
 from coldframe.operators import align, monitor
 from coldframe.operators.registry import attach_channel, describe_sensors
-from coldframe.sources.catalog import READINGS, SENSOR_TYPES, SENSORS
+from coldframe.sources.catalog import CHANNEL_MAP, READINGS, SENSOR_TYPES, SENSORS
 from coldframe.sources.store import Store
 
 
 def described_sensors(store: Store) -> DataFrame:
-    return describe_sensors(store.read(SENSORS), store.read(SENSOR_TYPES))
+    return describe_sensors(store.read(SENSORS), store.read(SENSOR_TYPES), store.read_if_present(CHANNEL_MAP))
 
 
 def greenhouse_readings(

@@ -56,3 +56,8 @@ def insert(rows: DataFrame, table: Table, order: Sequence[str], column: str = "i
     numbered, count = assign_ids(rows, order, last_id, column)
     extras = [field.name for field in table.spec.extras if field.name in rows.columns]
     return table.append(conform(numbered, table.spec, keep=extras), mark=last_id + count), count
+
+
+def insert_unordered(rows: DataFrame, table: Table, key: Sequence[str], column: str = "id") -> tuple[DataFrame, int]:
+    """``insert`` for rows with no order of their own. Ids follow a hash of the key, as any one column may be hot."""
+    return insert(rows.withColumn("_lot", F.xxhash64(*key)), table, ["_lot", *key], column)

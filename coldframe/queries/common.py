@@ -23,8 +23,7 @@ def raw_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
 
 
 def permits_if_any(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    table = Store(spark, data_dir).table(PERMITS)
-    return table.read() if table.exists() else None
+    return Store(spark, data_dir).read_if_present(PERMITS)
 
 
 def workspace(spark: SparkSession, data_dir: str, *without: TableSpec) -> Store:

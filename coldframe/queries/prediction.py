@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldframe.domain import FEATURE_OF, PREDICTION_MINUTES, MonitorSettings, TrailingWindow
+from coldframe.domain import FEATURE_OF, PREDICTION_MINUTES, TRAINING_MINUTES, MonitorSettings, TrailingWindow
 from coldframe.operators import payloads
-from coldframe.plans import dashboard, prediction
+from coldframe.plans import dashboard, prediction, training
 from coldframe.queries.common import AS_OF, raw_input, workspace
 from coldframe.queries.session_model import saved_model
 from coldframe.sources.catalog import SCORING_REQUESTS
@@ -25,6 +25,13 @@ def predict_last_complete(spark: SparkSession, data_dir: str, as_of: datetime =
     return scored.select("estufa_id", "bucket_ts", "source", *_FEATURES, *_ANSWER)
 
 
+def predict_per_greenhouse(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each greenhouse's last complete row of the past half hour, scored by a forest trained on its own past day."""
+    store = workspace(spark, data_dir)
+    training.train_per_greenhouse(store, TrailingWindow(as_of, TRAINING_MINUTES))
+    return prediction.predict_per_greenhouse(store, TrailingWindow(as_of, PREDICTION_MINUTES))
+
+
 def predict_manual_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rows of the CSV requests: scored if complete, else with the features they lack."""
     files = payloads.requests_in_format(raw_input(spark, data_dir, SCORING_REQUESTS), "csv")

@@ -10,18 +10,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Options that the jobs' behaviour depends on. Time zone and ANSI mode are not among them.
-_REQUIRED = {
-    # The default encoding has no min/max statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON object may repeat a key; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+# The only option that results depend on: a JSON object may repeat a key, and the last value counts.
+_REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default encoding has no min/max statistics, so time filters could skip nothing within a day.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,7 +33,7 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Set the options that the jobs depend on in a session that was built elsewhere."""
+    """Set what the results depend on in a session that was built elsewhere."""
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
     return spark

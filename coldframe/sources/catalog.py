@@ -251,6 +251,9 @@ FOREIGN_KEYS = tuple(
     if field.parent
 )
 
+# Optional: which sensor types feed which channel, for a store whose type codes are not the channel names.
+CHANNEL_MAP = TableSpec("channel_map", fields(codigo="string", channel="string"))
+
 # Raw inputs. They are delivered at least once, so a row may repeat.
 BATCHES = TableSpec("lotes", fields(batch_id="bigint", received_at="timestamp", body="string"))
 SAMPLES = TableSpec(

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldframe.domain import TrailingWindow
-from coldframe.functions.timestamps import in_window, utc_date
+from coldframe.functions.timestamps import in_window
 from coldframe.session import configure, side_by_side
 from coldframe.sources.catalog import STORE_TABLES, TableSpec
 from coldframe.sources.files import Location
 from coldframe.sources.scratch import scratch_location
-from coldframe.sources.table import DAY_FOLDER, Table
+from coldframe.sources.table import Table
 
 
 class Store:
@@ -43,8 +43,11 @@ class Store:
         """The table's rows. With a window, only those timed within it; other daily folders are not opened."""
         if window is None:
             return self.table(spec).read()
-        days = F.col(DAY_FOLDER).between(utc_date(F.lit(window.start)), utc_date(F.lit(window.as_of)))
-        return self.table(spec).read(days).where(in_window(spec.day_of, window))
+        return self.table(spec).read(window.days).where(in_window(spec.day_of, window))
+
+    def read_if_present(self, spec: TableSpec) -> DataFrame | None:
+        table = self.table(spec)
+        return table.read() if table.exists() else None
 
     def replace_all(self, results: Mapping[TableSpec, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side; return them as written, in the same order."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ WITHDRAWN = "withdrawn"
 
 _EPOCH = date(1970, 1, 1)
 _LANES_PER_DAY = 32
+_MOST_SNAPSHOT_COMMITS = 20
 _FILE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "timeZone": "UTC",
@@ -53,10 +55,10 @@ class Table:
         initial = self._base.state() if self._base else self._export.exists() and self._export.modified_at()
         return initial, *self.commits()[-1:]
 
-    def read(self, days: Column | None = None) -> DataFrame:
-        """The current rows. ``days`` is a condition on ``DAY_FOLDER`` that says which daily folders to open.
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows. With ``days``, as ISO dates, the other daily folders are not even listed.
 
-        It only saves work: an export has no daily folders and is returned whole.
+        That only saves work: an export has no daily folders and is returned whole.
         """
         live = self._live_commits()
         initial = self._read_initial_rows(days) if self._uses_initial_rows(live) else None
@@ -84,7 +86,11 @@ class Table:
         """Supersede the rows that have the same key. A row with ``WITHDRAWN`` true takes its key out."""
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
-        return self._write(rows, "upsert")
+        written = self._write(rows, "upsert")
+        # A keyed table without daily folders is a snapshot, no larger than the fleet, and cheap to rewrite.
+        if not self.spec.day_of and len(self._live_commits()) > _MOST_SNAPSHOT_COMMITS:
+            self.compact()
+        return written
 
     def drop_before(self, cutoff: datetime) -> None:
         """Drop the rows timed before ``cutoff``. Once all rows are in daily folders, only one day is rewritten."""
@@ -93,7 +99,7 @@ class Table:
             self.replace(self.read().where(kept))
         else:
             day = cutoff.astimezone(timezone.utc).date()
-            self._write(self.read(F.col(DAY_FOLDER) == day).where(kept), "trim", (day - _EPOCH).days)
+            self._write(self.read([day.isoformat()]).where(kept), "trim", (day - _EPOCH).days)
 
     def compact(self) -> None:
         """Fold everything into one commit, which is cheaper to read."""
@@ -125,20 +131,28 @@ class Table:
     def _uses_initial_rows(self, live: list[Commit]) -> bool:
         return not (live and live[0].kind == "replace") and self._has_initial_rows()
 
-    def _read_initial_rows(self, days: Column | None) -> DataFrame:
+    def _read_initial_rows(self, days: Collection[str] | None) -> DataFrame:
         if self._base:
             return self._base.read(days)
         return self.spark.read.schema(self.spec.ddl).parquet(self._export.pattern)
 
+    def _folders(self, commit: Commit, days: Collection[str] | None) -> list[Location]:
+        folder = self.location / commit.folder
+        if days is None:
+            return [folder]
+        return [Location(self.spark, path) for path in folder.glob(f"{DAY_FOLDER}={{{','.join(days)}}}")]
+
     def _read_commits(
-        self, commits: list[Commit], days: Column | None = None, initial: DataFrame | None = None, ddl: str = ""
+        self,
+        commits: list[Commit],
+        days: Collection[str] | None = None,
+        initial: DataFrame | None = None,
+        ddl: str = "",
     ) -> DataFrame:
         reader = self.spark.read.format(self.spec.format).options(basePath=self.location.path, **_FILE_OPTIONS)
         if ddl := self.spec.ddl or ddl:
             reader = reader.schema(f"{ddl}, {WITHDRAWN} boolean, `{COMMIT}` string, `{DAY_FOLDER}` date")
-        rows = reader.load([(self.location / commit.folder).pattern for commit in commits])
-        if days is not None:
-            rows = rows.where(days)
+        rows = reader.load([folder.pattern for commit in commits for folder in self._folders(commit, days)])
         for trim, last_day in _trims(commits):
             rows = rows.where((F.col(COMMIT) >= trim.label) | (F.col(DAY_FOLDER) > last_day))
         if initial is not None:
@@ -169,6 +183,6 @@ def _trims(commits: list[Commit]) -> list[tuple[Commit, date]]:
     return [(commit, _EPOCH + timedelta(days=commit.mark)) for commit in commits if commit.kind == "trim"]
 
 
-def days_of(rows: DataFrame, day: Column) -> Column:
-    """The condition that selects the daily folders in which the rows fall."""
-    return F.col(DAY_FOLDER).isin([found for (found,) in rows.select(day).distinct().collect()])
+def days_of(rows: DataFrame, day: Column) -> list[str]:
+    """The distinct days of the rows, as ``Table.read`` takes them."""
+    return [found for (found,) in rows.select(day.cast("string")).dropna().distinct().collect()]

@@ -6,15 +6,16 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, Grid, MonitorSettings, TrailingWindow
-from coldframe.operators.monitor import wide_frame
+from coldframe.operators.monitor import fallback_window, wide_frame
 from coldframe.plans import alignment, dashboard, views
 from coldframe.queries import monitoring
 from coldframe.queries.alignment import extract_readings_window
 from coldframe.queries.common import AS_OF
 from coldframe.sources.store import Store
-from tests.builders import NOW, ago, store_with
+from tests.builders import NOW, ago, registry, store_with, write_tables
 from tests.compare import assert_same_rows
 from tests.conftest import Stopped
 
@@ -59,6 +60,16 @@ def test_the_window_widens_until_it_holds_a_reading(spark, tmp_path, age, first,
     assert [row.window_minutes for row in views.monitor_frame(store, MonitorSettings(AS_OF, first)).collect()] == chosen
 
 
+def test_a_third_of_all_sensors_may_share_a_window(spark, no_broadcasts):
+    """Greenhouse 0 reported a minute ago, greenhouse 1 two hours ago, and the unregistered sensors seven hours ago."""
+    age = F.expr("make_dt_interval(0, 0, array(1, 120, 420)[int(id % 3)] + if(id < 3, 0, 30))")
+    readings = spark.range(9000).selectExpr("id", "id AS sensor_id", "1 AS valor")
+    readings = readings.withColumn("timestamp_leitura", F.lit(AS_OF) - age)
+    sensors = spark.range(9000).selectExpr("id", "id % 3 AS estufa_id").where("estufa_id < 2")
+    chosen = fallback_window(readings, sensors, MonitorSettings(AS_OF).windows).groupBy("estufa_id", "window_minutes")
+    assert_same_rows(chosen.count(), [(0, 60, 3000), (1, 360, 3000), (None, 1440, 3000)])
+
+
 def test_settings_are_checked():
     for build in (
         lambda: MonitorSettings(AS_OF, threshold=4),
@@ -122,3 +133,11 @@ def test_a_stopped_or_repeated_merge_ends_in_the_full_rebuild(spark, unruly_flee
     assert not alignment.refresh_aligned_table(store, after=cut).isEmpty()
     assert alignment.refresh_aligned_table(store).isEmpty()
     assert_same_rows(_live_rows(store), views.aligned(store))
+
+
+def test_other_type_codes_can_be_mapped_to_channels(spark, tmp_path):
+    types = [{**row, "codigo": "LUX"} if row["codigo"] == "luz" else row for row in registry()["tipos_sensores"]]
+    store = Store(spark, store_with(tmp_path, ("luz", NOW, 80), ("co2", NOW, 400), tipos_sensores=types))
+    assert views.aligned(store).select("luz", "co2").collect() == [(None, 400)]
+    write_tables(tmp_path, channel_map=[{"codigo": "LUX", "channel": "luz"}])
+    assert views.aligned(store).select("luz", "co2").collect() == [(80, 400)]

@@ -98,7 +98,8 @@ def test_training_and_prediction(run, output, capsys):
     ):
         assert run(f"{line} --model {{tmp}}/model") == 0
     assert json.loads(capsys.readouterr().out)["umidade_solo_threshold"] == 35
-    assert run(f"train-each {AS_OF}") == run(f"forecast {AS_OF} --horizons 1 2 --model {{tmp}}/forecaster") == 0
+    assert run(f"train-each {AS_OF}") == run(f"predict-each {AS_OF}") == 0
+    assert run(f"forecast {AS_OF} --horizons 1 2 --model {{tmp}}/forecaster") == 0
     _assert_written(output, "training_rows", "current_predictions", "scored_payloads", "greenhouse_forests")
 
 

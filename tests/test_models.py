@@ -188,6 +188,13 @@ def test_each_greenhouse_gets_its_own_forest(spark, fleet):
     _assert_follows_the_rule(scored, "pred", "proba_irrigar")
 
 
+def test_own_forests_answer_for_the_last_complete_rows(spark, small_fleet):
+    scored = prediction.predict_per_greenhouse(spark, small_fleet)
+    inputs = scored.select("estufa_id", "bucket_ts", *FEATURE_OF.values())
+    assert_same_rows(inputs, run_sql(small_fleet, alignment_sql.LAST_COMPLETE_ROW)[1])
+    _assert_follows_the_rule(scored, "pred", "proba_irrigar")
+
+
 def test_each_greenhouse_holds_out_its_classes_in_proportion(spark, fleet):
     split = per_greenhouse.split_each(training.training_set(spark, fleet)).where("split IS NOT NULL")
     classes = split.groupBy("estufa_id", LABEL).agg(F.expr("count_if(split = 'test') - count(*) / 4 AS excess"))

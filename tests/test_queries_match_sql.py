@@ -4,20 +4,39 @@ from __future__ import annotations
 
 import importlib
 import json
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from coldframe.queries.index import all_queries
 from tests.compare import assert_same_rows, run_sql
 
+QUERIES = all_queries()
+SQL = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def _queries_with_sql():
-    for name, query in all_queries().items():
-        if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
-            yield pytest.param(query, sql, id=name)
+# The unruly fleet runs with nothing small enough to broadcast, so that the salted joins are compared too.
+BROADCAST_LIMITS = {"fleet": "10MB", "unruly_fleet": "-1", "empty_fleet": "10MB"}
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.fixture(scope="module", params=BROADCAST_LIMITS)
+def results(spark, request) -> tuple[str, dict[str, Future]]:
+    """A data folder and the selected queries' results on it. Planning takes most of the time, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", BROADCAST_LIMITS[request.param])
+    with ThreadPoolExecutor(4) as pool:
+        futures = {name: pool.submit(run, name) for name in selected}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return data_dir, futures
 
 
 def _with_canonical_json(columns, rows):
@@ -28,24 +47,11 @@ def _with_canonical_json(columns, rows):
     return [(*row[:at], json.dumps(json.loads(row[at])), *row[at + 1 :]) for row in rows]
 
 
-def _compare(spark, data_dir, query, sql) -> int:
-    result = query(spark, data_dir)
-    columns, expected = run_sql(data_dir, sql)
-    assert result.columns == columns
-    assert_same_rows(_with_canonical_json(columns, result.collect()), _with_canonical_json(columns, expected))
-    return len(expected)
-
-
-@each_query
-def test_on_a_fleet(spark, fleet, query, sql):
-    assert _compare(spark, fleet, query, sql) > 0
-
-
-@each_query
-def test_on_unruly_data_with_nothing_small_enough_to_broadcast(spark, unruly_fleet, no_broadcasts, query, sql):
-    assert _compare(spark, unruly_fleet, query, sql) > 0
-
-
-@each_query
-def test_on_empty_tables(spark, empty_fleet, query, sql):
-    _compare(spark, empty_fleet, query, sql)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(results, empty_fleet, name):
+    data_dir, futures = results
+    columns, rows = futures[name].result()
+    expected_columns, expected = run_sql(data_dir, SQL[name])
+    assert columns == expected_columns
+    assert_same_rows(_with_canonical_json(columns, rows), _with_canonical_json(columns, expected))
+    assert expected or data_dir == empty_fleet

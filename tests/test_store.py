@@ -52,6 +52,14 @@ def test_appends_upserts_and_replacements(spark, tmp_path, pairs):
     assert_same_rows(table.read(), [(9, "z")])
 
 
+def test_a_snapshot_compacts_itself(spark, tmp_path):
+    table = Store(spark, tmp_path).table(PAIRS)
+    for turn in range(22):
+        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"{turn % 2}L AS id", f"'{turn}' AS value"))
+    assert_same_rows(table.read(), [(0, "20"), (1, "21")])
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_a_write_that_stops_half_way_leaves_the_old_table(spark, tmp_path, pairs):
     table = Store(spark, tmp_path).table(PAIRS)
     table.replace(pairs((1, "old")))
