@@ -1,4 +1,8 @@
-"""Will a greenhouse's soil be dry some hours from now? One model serves all horizons, which are one of its features."""
+"""Will a greenhouse's soil be dry some hours from now? One model serves all horizons, which are one of its features.
+
+Soil dries and is watered over and over, often within one horizon, so the present moisture and its trend say little.
+What says most is where the due time falls in the greenhouse's own rhythm of wet and dry spells.
+"""
 
 from __future__ import annotations
 
@@ -9,27 +13,30 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import FEATURES, LABEL, SOIL_CHANNEL, SOIL_FEATURE, SOIL_THRESHOLD, Grid
 from coldframe.functions.rules import needs_water
-from coldframe.functions.timestamps import DAY, HOUR, plus_hours, seconds_between
+from coldframe.functions.timestamps import DAY, HOUR, period_number, plus_hours, seconds_between
 from coldframe.ml.dataset import conform_features
 from coldframe.ml.fitting import ForestSize
 from coldframe.ml.split import TEST_SHARE, UnusableDatasetError
 from coldframe.operators.align import forward_fill
-from coldframe.operators.evaluation import OUTCOME_TOLERANCE_SECONDS
 from coldframe.operators.joins import as_of_join
-from coldframe.operators.sequences import look_back
+from coldframe.operators.sequences import SLICE, look_back, runs
 
 HORIZON_HOURS = (1, 2, 6)
-FORECAST_FEATURES = (*FEATURES, "soil_trend", "soil_projected", "hour_of_day", "horizonte_horas")
+FORECAST_FEATURES = (*FEATURES, "soil_trend", "rhythm_margin", "horizonte_horas")
 FORECAST_FOREST = ForestSize(n_trees=50, max_depth=6)
 
 _TREND_ROWS = 20
+# A shorter spell is a glitch, and a longer silence may hide the end of one.
+_SHORTEST_SPELL_SECONDS = 150
+_LONGEST_SILENCE_SECONDS = 600
+_RHYTHM_SPELLS = 10
 
 
 def situations(history: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """What was known at each row of a ``bucket_history`` that has a moisture.
 
-    That is the filled features, the hour of the day, and ``soil_trend``: how fast the moisture changed over the last
-    twenty rows, in points per hour. ``measured`` is the row's moisture unless it was carried forward.
+    That is the filled features and ``soil_trend``: how fast the moisture changed over the last twenty rows, in points
+    per hour. ``measured`` is the row's moisture unless it was carried forward.
     """
 
     def describe(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -40,47 +47,88 @@ def situations(history: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
     rows = history.withColumn("measured", F.col(SOIL_CHANNEL))
     known = look_back(rows, ["estufa_id"], "bucket_ts", _TREND_ROWS + grid.fill_limit, describe)
-    hour_of_day = F.expr(f"pmod(unix_seconds(bucket_ts), {DAY}) / {HOUR}")
-    return conform_features(known).where(F.isnotnull(SOIL_FEATURE)).withColumn("hour_of_day", hour_of_day)
+    return conform_features(known).where(F.isnotnull(SOIL_FEATURE))
+
+
+def with_rhythm(known: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFrame:
+    """Add ``rhythm`` to materialized situations, from the spells that had begun by then; null if there were too few.
+
+    It holds the median seconds that the last complete ``wet`` and ``dry`` spells lasted, and ``turned_dry``, a time at
+    which, by that rhythm, the soil turns dry.
+    """
+
+    def describe(spells: DataFrame, window: WindowSpec) -> DataFrame:
+        silence = seconds_between(F.lag("last_at").over(window), "started_at")
+        begun = (F.lag("is_dry").over(window) != F.col("is_dry")) & (silence <= _LONGEST_SILENCE_SECONDS)
+        previous_lasted = F.when(
+            F.col("seen_begin") & F.lag("seen_begin").over(window),
+            seconds_between(F.lag("started_at").over(window), "started_at"),
+        )
+        timed = spells.withColumn("seen_begin", begun).withColumn("previous_lasted", previous_lasted)
+        recent = window.rowsBetween(1 - _RHYTHM_SPELLS, 0)
+        return timed.withColumns(
+            {
+                "wet": F.percentile(F.expr("if(is_dry, previous_lasted, NULL)"), 0.5).over(recent),
+                "dry": F.percentile(F.expr("if(is_dry, NULL, previous_lasted)"), 0.5).over(recent),
+            }
+        )
+
+    points = known.where("measured IS NOT NULL")
+    points = points.withColumns({"is_dry": F.col("measured") < threshold, SLICE: period_number("bucket_ts", DAY)})
+    spells = runs(points, ["estufa_id"], "bucket_ts", "is_dry", max_gap_seconds=_LONGEST_SILENCE_SECONDS)
+    spells = spells.where(seconds_between("started_at", "last_at") >= _SHORTEST_SPELL_SECONDS)
+    spells = spells.withColumn(SLICE, period_number("started_at", DAY))
+    rhythms = (
+        look_back(spells, ["estufa_id"], "started_at", _RHYTHM_SPELLS + 1, describe)
+        .where("seen_begin AND wet + dry IS NOT NULL")
+        .selectExpr(
+            "estufa_id",
+            f"started_at + INTERVAL {_SHORTEST_SPELL_SECONDS} SECOND AS observed_at",
+            "struct(wet, dry, unix_seconds(started_at) - if(is_dry, 0, dry) AS turned_dry) AS valor",
+        )
+    )
+    joined = as_of_join(known, rhythms, "estufa_id", "bucket_ts", DAY)
+    return joined.drop("observed_at").withColumnRenamed("valor", "rhythm")
 
 
 def questions(known: DataFrame, horizons: Sequence[int] = HORIZON_HOURS) -> DataFrame:
-    """One row per situation and horizon, with the time it is due and the moisture that the trend points to."""
+    """One row per situation ``with_rhythm`` and horizon, with the time it is due and ``rhythm_margin``.
+
+    That is how deep the due time lies in an expected dry spell, in cycles: negative outside one, and -1 if unknown.
+    """
     if min(horizons) < 1:
         raise ValueError(f"horizons must be at least one hour, got {list(horizons)}")
-    asked = known.drop("measured").withColumn("horizonte_horas", F.explode(F.lit(sorted(set(horizons)))))
-    return asked.withColumns(
-        {
-            "due_ts": plus_hours("bucket_ts", F.col("horizonte_horas")),
-            "soil_projected": F.expr(f"greatest(0, least({SOIL_FEATURE} + soil_trend * horizonte_horas, 100))"),
-        }
-    )
+    asked = known.withColumn("horizonte_horas", F.explode(F.lit(sorted(set(horizons)))))
+    asked = asked.withColumn("due_ts", plus_hours("bucket_ts", F.col("horizonte_horas")))
+    wet, dry = F.col("rhythm.wet"), F.col("rhythm.dry")
+    since_mid_wet = F.pmod(F.unix_seconds("due_ts") - F.col("rhythm.turned_dry") + wet / 2, wet + dry)
+    margin = (dry / 2 - F.abs(since_mid_wet - (wet + dry) / 2)) / (wet + dry)
+    return asked.withColumn("rhythm_margin", F.coalesce(margin, F.lit(-1.0))).drop("measured", "rhythm")
 
 
 def labelled_examples(
     known: DataFrame, horizons: Sequence[int] = HORIZON_HOURS, threshold: float = SOIL_THRESHOLD
 ) -> DataFrame:
-    """The questions that history answers: those with a moisture measured in the half hour before they were due."""
-    measured = known.where("measured IS NOT NULL").selectExpr("estufa_id", "bucket_ts observed_at", "measured valor")
-    asked = questions(known.dropna(subset=list(FEATURES)), horizons)
-    answered = as_of_join(asked, measured, "estufa_id", "due_ts", OUTCOME_TOLERANCE_SECONDS).where("valor IS NOT NULL")
-    return answered.withColumn(LABEL, needs_water("valor", threshold)).drop("observed_at", "valor")
+    """The questions that history answers: those due in a bucket where the moisture was measured."""
+    answers = known.where("measured IS NOT NULL").select(
+        "estufa_id", F.col("bucket_ts").alias("due_ts"), needs_water("measured", threshold).alias(LABEL)
+    )
+    return questions(known.dropna(subset=list(FEATURES)), horizons).join(answers, ["estufa_id", "due_ts"])
 
 
 def split_in_time(examples: DataFrame, share: float = TEST_SHARE) -> tuple[DataFrame, DataFrame]:
     """The examples to train on, and about ``share`` of them to test on, all of which fall due later."""
-    due = examples.withColumn("_due", F.unix_seconds("due_ts"))
-    cuts = due.approxQuantile("_due", [1 - share], 0.001)
-    if not cuts:
+    (cut,) = examples.agg(F.percentile_approx(F.unix_seconds("due_ts"), 1 - share)).first()
+    if cut is None:
         raise UnusableDatasetError("no greenhouse has soil readings a whole horizon apart")
-    is_early = F.unix_seconds("due_ts") <= cuts[0]
+    is_early = F.unix_seconds("due_ts") <= cut
     return examples.where(is_early), examples.where(~is_early)
 
 
 def skill(scored: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFrame:
-    """Per horizon, the accuracy on scored test examples beside that of assuming that the soil stays as it is."""
+    """Per horizon, the accuracy on scored test examples, and that of expecting no change or no dry soil at all."""
+    answers = {"test": F.col("pred"), "no_change": needs_water(SOIL_FEATURE, threshold), "never_dry": F.lit(0)}
     return scored.groupBy("horizonte_horas").agg(
         F.count("*").alias("n_tested"),
-        F.avg((F.col("pred") == F.col(LABEL)).cast("int")).alias("test_accuracy"),
-        F.avg((needs_water(SOIL_FEATURE, threshold) == F.col(LABEL)).cast("int")).alias("persistence_accuracy"),
+        *[F.avg((answer == F.col(LABEL)).cast("int")).alias(f"{name}_accuracy") for name, answer in answers.items()],
     )

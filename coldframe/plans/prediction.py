@@ -147,10 +147,11 @@ def forecast_irrigation_need(
     forecast per horizon from each greenhouse's last row with a moisture.
 
     Each returned forecast carries the accuracy of its horizon on the latest examples, which the model never saw, and
-    the accuracy there of simply expecting no change.
+    the accuracies there of two answers that need no model.
     """
     readings = views.greenhouse_readings(store).where(F.col("timestamp_leitura") <= as_of)
-    known = materialize(forecast.situations(bucket_history(readings)))
+    situations = materialize(forecast.situations(bucket_history(readings)))
+    known = materialize(forecast.with_rhythm(situations, threshold))
     train, test = forecast.split_in_time(materialize(forecast.labelled_examples(known, horizons, threshold)))
     model = fit_forest(lay_out(train), forecast.FORECAST_FOREST, threshold, forecast.FORECAST_FEATURES)
 
@@ -160,16 +161,5 @@ def forecast_irrigation_need(
     forecasts = materialize(forecasts)
     entries = log_entries(forecasts, model, F.col("horizonte_horas"), F.col("test_accuracy"))
     side_by_side(store.spark, lambda: save_model(model, model_at), lambda: _log_once(store, entries, model))
-    return forecasts.select(
-        "estufa_id",
-        "horizonte_horas",
-        "bucket_ts",
-        "due_ts",
-        SOIL_FEATURE,
-        "soil_trend",
-        "pred",
-        "proba_irrigar",
-        "n_tested",
-        "test_accuracy",
-        "persistence_accuracy",
-    )
+    asked = ["estufa_id", "horizonte_horas", "bucket_ts", "due_ts", SOIL_FEATURE, "soil_trend", "rhythm_margin"]
+    return forecasts.select(*asked, "pred", "proba_irrigar", *skill.drop("horizonte_horas").columns)

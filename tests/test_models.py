@@ -317,6 +317,6 @@ def test_the_forecast_sees_a_dry_spell_coming(spark, tmp_path):
     assert len(forecasts) == 16 and {row.bucket_ts for row in forecasts} == {NOW}
     right = [row.pred == (moisture(row.estufa_id, -60 * row.horizonte_horas) < 30) for row in forecasts]
     assert sum(right) >= 14
-    assert all(row.test_accuracy > 0.9 > 0.7 > row.persistence_accuracy for row in forecasts)
+    assert all(row.test_accuracy > 0.9 > 0.7 > max(row.no_change_accuracy, row.never_dry_accuracy) for row in forecasts)
     logged = store.read(PREDICTIONS).select("estufa_id", "horizonte_horas", "valor_predito")
     assert_same_rows(logged, [(row.estufa_id, row.horizonte_horas, str(row.pred)) for row in forecasts])
