@@ -168,7 +168,8 @@ def copy_in(store, table=catalog.READINGS.name, source=None, database=None):
     if (source is None) == (database is None):
         raise ValueError("give either --source or --database")
     spec = _table_named(table, catalog.STORE_TABLES)
-    storage.copy_rows(store, read_input(store.spark, source, spec) if source else database.read(store.spark, spec), spec)
+    rows = read_input(store.spark, source, spec) if source else database.read(store.spark, spec)
+    storage.copy_rows(store, rows, spec)
 
 
 @_command

@@ -94,6 +94,8 @@ class MonitorSettings:
         lowest, highest = SOIL_THRESHOLD_RANGE
         if not lowest <= self.threshold <= highest:
             raise ValueError(f"the soil threshold must lie in {lowest}..{highest}, got {self.threshold}")
+        if (self.first_minutes or 0) > max(FALLBACK_MINUTES):
+            raise ValueError(f"the monitoring view covers at most {max(FALLBACK_MINUTES)} minutes")
 
     @property
     def windows(self) -> list[TrailingWindow]:

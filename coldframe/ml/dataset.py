@@ -16,8 +16,10 @@ _TICKS = 10_000
 
 
 def conform_features(rows: DataFrame) -> DataFrame:
-    """The other columns, then the six features in model order. A feature comes from its own column, else from its
-    channel's, else it is null."""
+    """The other columns, then the six features in model order.
+
+    A feature comes from its own column, else from its channel's, else it is null.
+    """
     channel_of = {feature: channel for channel, feature in FEATURE_OF.items()}
 
     def value(feature: str) -> Column:
@@ -70,7 +72,9 @@ def feature_histograms(dataset: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFr
     values = ticks.unpivot([], list(FEATURES), "feature", "value")
     ranges = values.groupBy("feature").agg(F.min("value").alias("least"), F.max("value").alias("most"))
     ranges = ranges.selectExpr(
-        "feature", f"least - if(least = most, {_TICKS // 2}, 0) AS start", f"nvl(nullif(most - least, 0), {_TICKS}) span"
+        "feature",
+        f"least - if(least = most, {_TICKS // 2}, 0) AS start",
+        f"if(least = most, {_TICKS}, most - least) AS span",
     )
     # There is one range for each of the six features.
     binned = values.join(F.broadcast(ranges), "feature").selectExpr(

@@ -13,7 +13,7 @@ RULE_FIELD = "regra_umidade_solo<limiar"
 
 
 def score_with_rule(rows: DataFrame, model: Model) -> DataFrame:
-    """Add ``missing`` and, for rows that miss nothing, ``pred``, ``proba_irrigar`` and the moisture rule's ``regra``."""
+    """Add ``missing`` and, for complete rows, ``pred``, ``proba_irrigar`` and the moisture rule's ``regra``."""
     scored = model.score(rows.withColumn("missing", missing_features(model.metadata.features))).drop("margin")
     answers = {
         "pred": F.col("pred"),
@@ -24,7 +24,7 @@ def score_with_rule(rows: DataFrame, model: Model) -> DataFrame:
 
 
 def with_confident_prediction(latest: DataFrame, model: Model | None) -> DataFrame:
-    """Add ``missing``, ``pred`` and ``confidence`` to rows of channels. The last two need a model and a complete row."""
+    """Add ``missing``, ``pred`` and ``confidence`` to rows of channels. Only complete rows are scored."""
     rows = latest.withColumns({feature: F.col(channel) for channel, feature in FEATURE_OF.items()})
     if model is None:
         unanswered = {"pred": F.lit(None).cast("int"), "proba_irrigar": F.lit(None).cast("double")}

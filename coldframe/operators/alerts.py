@@ -70,7 +70,7 @@ def _situation(crop: Column | str, period: Column | str, season: Column | str) -
 
 
 def _range_by_situation(ranges: DataFrame) -> DataFrame:
-    """The range for each crop, type, period and season. A named season beats a named period, then the lowest id wins."""
+    """The range per crop, type, period and season. A named season beats a named period, then the lowest id wins."""
 
     def spelled(name: str, wildcard: str) -> Column:
         return F.coalesce(F.translate(F.lower(trim(name)), "ã", "a"), F.lit(wildcard))
@@ -105,8 +105,8 @@ def crop_range_alerts(readings: DataFrame, sensors: DataFrame, greenhouses: Data
     """One alert for each stretch in which a sensor stays on one side of its crop's ideal range.
 
     Each reading is judged by the range for its local period and season; of retries, the last one counts. The first
-    reading outside opens the alert. It is 'critical' if any of its readings passes the critical bound, else a 'warning'.
-    The next reading that isn't outside on that side resolves it.
+    reading outside opens the alert. It is 'critical' if any of its readings passes the critical bound, else a
+    'warning'. The next reading that isn't outside on that side resolves it.
     """
     sites = greenhouses.select(
         F.col("id").alias("estufa_id"), crop_name("tipo_cultura").alias("crop"), "latitude", "longitude"

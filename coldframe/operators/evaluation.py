@@ -1,7 +1,7 @@
 """Measures of binary classifiers, computed for every ``modelo_versao`` at once.
 
-The input has one row per prediction: ``modelo_versao``, the true ``label`` and ``pred``, both 0 or 1, and ``score``, the
-probability given to class 1, or null.
+The input has one row per prediction: ``modelo_versao``, the true ``label`` and ``pred``, both 0 or 1, and ``score``,
+the probability given to class 1, or null.
 """
 
 from __future__ import annotations
@@ -121,8 +121,8 @@ def roc_curve(steps: DataFrame) -> DataFrame:
 
 
 def pr_curve(steps: DataFrame) -> DataFrame:
-    precision = "if(point_no = 0, 1D, tp / (tp + fp)) AS precision"
-    return steps.selectExpr(VERSION, "point_no", "threshold", precision, "tp / positives AS recall", "average_precision")
+    precision, recall = "if(point_no = 0, 1D, tp / (tp + fp)) AS precision", "tp / positives AS recall"
+    return steps.selectExpr(VERSION, "point_no", "threshold", precision, recall, "average_precision")
 
 
 def prediction_outcomes(log: DataFrame, soil_readings: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFrame:

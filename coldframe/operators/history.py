@@ -61,7 +61,8 @@ def daily_kpi_rollup(aligned: DataFrame, greenhouses: DataFrame) -> DataFrame:
     The upper levels add up the greenhouses' counts and sums, so every value weighs the same and no crop is a hot key.
     """
     summaries = ", ".join(
-        f"struct('{name}' AS channel, count({name}) AS n, sum({name}) AS total, min({name}) AS low, max({name}) AS high)"
+        f"""struct('{name}' AS channel, count({name}) AS n, sum({name}) AS total,
+            min({name}) AS low, max({name}) AS high)"""
         for name in CHANNELS
     )
     days = aligned.groupBy("estufa_id", utc_date("bucket_ts").alias("reading_date"))
@@ -77,7 +78,7 @@ def daily_kpi_rollup(aligned: DataFrame, greenhouses: DataFrame) -> DataFrame:
 
 
 def channel_quantiles(readings: DataFrame) -> DataFrame:
-    """Exact count and range, and estimated 5th, 50th and 95th percentile, of the fleet's readings per channel and day."""
+    """Exact count and range, and estimated 5th, 50th and 95th percentile, of the readings per channel and day."""
     values = readings.withColumn("valor", F.col("valor").cast("double"))
     estimates = F.percentile_approx("valor", [0.05, 0.5, 0.95], QUANTILE_ACCURACY)
     return values.groupBy("channel", utc_date("timestamp_leitura").alias("reading_date")).agg(

@@ -43,7 +43,7 @@ def count_occupancy(rows: DataFrame) -> DataFrame:
 
 
 def days_to_load(occupancy: DataFrame, arrived: DataFrame, reach: int) -> DataFrame:
-    """(estufa_id, reading_date, revise): the days that arrivals can change, and the days before them that feed those."""
+    """(estufa_id, reading_date, revise): the days that arrivals can change, and the earlier days that feed those."""
     touched = with_reading_date(arrived).select(*SERIES_DAY).distinct().withColumn("touched", F.lit(True))
     days = occupancy.join(touched, "estufa_id", "left_semi").join(touched, SERIES_DAY, "full")
     days = days.fillna({"n_rows": 0, "touched": False})

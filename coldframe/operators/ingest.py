@@ -99,7 +99,7 @@ def batch_verdicts(judged: DataFrame) -> DataFrame:
 
 
 def with_acceptance(judged: DataFrame) -> DataFrame:
-    """Add ``accepted``, true for the elements of batches without any fault. A batch is never more than one input row."""
+    """Add ``accepted``, true for the elements of faultless batches. A batch is never more than one input row."""
     return judged.withColumn("accepted", F.count("reason").over(Window.partitionBy("batch_id")) == 0)
 
 

@@ -50,7 +50,7 @@ def violations(rows: DataFrame, rules: Iterable[Field]) -> Column:
 
 
 def check_columns(rows: DataFrame, table_name: str, rules: Iterable[Field], row_id: str) -> DataFrame:
-    """(table_name, ``row_id``, column_name, rule) for each required value missing, text too long or number too large."""
+    """(table_name, ``row_id``, column_name, rule) for each value missing, text too long or number too large."""
     return rows.select(F.lit(table_name).alias("table_name"), row_id, F.inline(violations(rows, rules)))
 
 

@@ -49,9 +49,9 @@ def lookup(
 def as_of_join(probes: DataFrame, points: DataFrame, key: str, at: str, tolerance_seconds: int) -> DataFrame:
     """Give each probe the latest point of its key in the ``tolerance_seconds`` up to ``at``, ends included, or nulls.
 
-    ``points`` has one ``valor`` per key and ``observed_at``; both columns are added to the probes. Probes and points are
-    never paired. They are sorted together within short slices of time, and each slice is also told the last point of
-    the earlier slices in reach, so a busy key spreads over as many groups as it has slices.
+    ``points`` has one ``valor`` per key and ``observed_at``; both columns are added to the probes. Probes and points
+    are never paired. They are sorted together within short slices of time, and each slice is also told the last point
+    of the earlier slices in reach, so a busy key spreads over as many groups as it has slices.
     """
     width = max(1, -(-tolerance_seconds // _SLICES_PER_TOLERANCE))
     sliced = points.select(key, period_number("observed_at", width).alias("_slice"), "observed_at", "valor")

@@ -62,7 +62,7 @@ def fallback_window(readings: DataFrame, sensors: DataFrame, windows: Sequence[T
 
 
 def monitor_cells(readings: DataFrame, grid: Grid = Grid(), keys: Sequence[str] = ("estufa_id",)) -> DataFrame:
-    """Unmerged cell rows, with ``any_sensor`` beside the channels, of readings with their ``estufa_id`` and ``channel``.
+    """Unmerged cell rows, with ``any_sensor`` beside the channels, of readings with ``estufa_id`` and ``channel``.
 
     Readings of other sensor types have no column of their own, but they make rows and so use up the fill limit.
     """

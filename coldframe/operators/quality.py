@@ -67,7 +67,8 @@ def sensor_outages(
     expected = sensors.selectExpr("id AS sensor_id", "estufa_id", f"{intervals}L * {interval} AS patience")
     spells = (
         lookup(readings.where(F.col("timestamp_leitura") <= as_of), expected, "sensor_id")
-        .groupBy("sensor_id", "estufa_id", "patience", F.expr("floor(unix_seconds(timestamp_leitura) / patience) spell"))
+        .withColumn("spell", F.expr("floor(unix_seconds(timestamp_leitura) / patience)"))
+        .groupBy("sensor_id", "estufa_id", "patience", "spell")
         .agg(F.min("timestamp_leitura").alias("first_seen"), F.max("timestamp_leitura").alias("last_seen"))
         .withColumn(SLICE, F.floor(F.col("spell") / _SPELLS_PER_SLICE))
     )
@@ -77,7 +78,8 @@ def sensor_outages(
 
     gaps = look_back(spells, ["sensor_id"], F.desc("spell"), 1, with_next_seen)
     gaps = gaps.withColumn("gap_seconds", seconds_between("last_seen", F.coalesce("next_seen", F.lit(as_of))))
-    return gaps.where("gap_seconds > patience").select("sensor_id", "last_seen", "estufa_id", "next_seen", "gap_seconds")
+    outages = gaps.where("gap_seconds > patience")
+    return outages.select("sensor_id", "last_seen", "estufa_id", "next_seen", "gap_seconds")
 
 
 def fill_audit(history: DataFrame, grid: Grid = Grid()) -> DataFrame:

@@ -21,8 +21,8 @@ def describe_sensors(sensors: DataFrame, types: DataFrame, channel_map: DataFram
     if channel_map is not None:
         types = lookup(types, channel_map.groupBy("codigo").agg(F.min("channel").alias("mapped")), "codigo", "left")
         channel = F.coalesce("mapped", channel)
-    channels = types.where(channel.isin(*CHANNELS)).select(F.col("id").alias("tipo_sensor_id"), channel.alias("channel"))
-    typed = lookup(sensors, channels, "tipo_sensor_id", "left")
+    channels = types.select(F.col("id").alias("tipo_sensor_id"), channel.alias("channel"))
+    typed = lookup(sensors, channels.where(F.col("channel").isin(*CHANNELS)), "tipo_sensor_id", "left")
     return typed.selectExpr("id AS sensor_id", "estufa_id", "codigo_sensor", "channel")
 
 

@@ -52,9 +52,9 @@ def runs(
 ) -> DataFrame:
     """Condense a series to its maximal runs of consecutive rows in the same, non-null ``state``.
 
-    A run has ``started_at``, ``last_at``, ``next_at`` (the time of the row after it, if any) and ``n_rows``, and a value
-    for each column in ``measures``, whose aggregate must be able to merge its own results, as min, max and sum can.
-    A pause longer than ``max_gap_seconds`` also ends a run. Times are unique within a series.
+    A run has ``started_at``, ``last_at``, ``next_at`` (the time of the row after it, if any) and ``n_rows``, and a
+    value for each column in ``measures``, whose aggregate must be able to merge its own results, as min, max and sum
+    can. A pause longer than ``max_gap_seconds`` also ends a run. Times are unique within a series.
     """
     measures = measures or {}
 
@@ -76,8 +76,8 @@ def runs(
             *[merge(name).alias(name) for name, merge in measures.items()],
         )
 
-    single_rows = series.withColumns(
-        {"started_at": F.col(time), "last_at": F.col(time), "next_at": F.lit(None).cast("timestamp"), "n_rows": F.lit(1)}
+    single_rows = series.selectExpr(
+        "*", f"{time} AS started_at", f"{time} AS last_at", "timestamp(NULL) AS next_at", "1 AS n_rows"
     )
     pieces = fuse(single_rows, [*keys, SLICE])
     # The first and last piece of every slice meet in one group per series. The others have nothing left to fuse with.

@@ -21,7 +21,7 @@ CROP_ALERTS = TableSpec("crop_alerts")
 
 
 def raise_range_alerts(store: Store, per_hour: int = ALERTS_PER_HOUR) -> DataFrame:
-    """Add the implausible readings to the alert log, within the hourly limit and each only once; return the new alerts."""
+    """Log an alert for each implausible reading, once and within the hourly limit; return the new alerts."""
     table = store.table(ALERTS)
     raised = table.read().where(F.col("tipo_alerta") == OUT_OF_RANGE) if table.exists() else None
     alerts = range_alerts(store.read(READINGS), store.read(SENSORS), store.read(SENSOR_TYPES), raised, per_hour)

@@ -33,7 +33,7 @@ def build_aligned_table(store: Store, grid: Grid = Grid()) -> DataFrame:
 
 
 def bucket_table(name: str, channels: Sequence[str], derived: Mapping[str, str]) -> TableSpec:
-    """A table with one row per greenhouse and bucket that keeps the observations beside the columns derived from them."""
+    """A table with one row per greenhouse and bucket that keeps the observations beside the derived columns."""
     observations = fields(**{seen(channel): OBSERVATION for channel in channels})
     return TableSpec(name, BUCKET_FIELDS + fields(**derived), observations, BUCKET_KEY, day_of="bucket_ts")
 
@@ -58,7 +58,9 @@ class LiveSeries:
         counts = fields(estufa_id="bigint", reading_date="date", n_rows="bigint")
         return TableSpec(f"{self.name}_occupancy", counts, key=tuple(SERIES_DAY))
 
-    def merge(self, store: Store, readings: DataFrame, on_change: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def merge(
+        self, store: Store, readings: DataFrame, on_change: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Merge readings, with their ``estufa_id`` and ``channel``, into the table; return the new and changed rows.
 
         Only the touched greenhouses' days within reach are read, and only rows that differ are written. Readings that

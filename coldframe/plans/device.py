@@ -71,7 +71,8 @@ def samples_to_soil_alerts(store: Store, samples: DataFrame, settings: MonitorSe
 
     stored = store.table(READINGS).read(days).where("batch_id IS NOT NULL")
     stored = stored.groupBy("batch_id", F.col("created_at").alias("received_at")).count()
-    fates = cycles.join(published.withColumn("cycle_ts", F.col("received_at")).join(stored, BATCH, "left"), CYCLE, "left")
+    sent = published.join(stored, BATCH, "left").withColumnRenamed("received_at", "cycle_ts")
+    fates = cycles.join(sent, CYCLE, "left")
     counts = fates.groupBy("estufa_id").agg(
         F.count("*").alias("n_cycles"),
         F.count("batch_id").alias("n_published"),

@@ -100,7 +100,8 @@ def _record_accepted_batches(store: Store) -> None:
     between the two is therefore made good by the next run.
     """
     readings, accepted = store.table(READINGS), store.table(ACCEPTED_BATCHES)
-    unlisted = readings.read_after(max((commit.mark or 0 for commit in accepted.commits()), default=0))
+    last_listed = accepted.last_marked()
+    unlisted = readings.read_after(last_listed.mark if last_listed else 0)
     if unlisted is not None:
         batches = unlisted.where("pos = 0").selectExpr("batch_id", "created_at AS received_at")
         accepted.append(batches, mark=readings.commits()[-1].number)

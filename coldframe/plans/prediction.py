@@ -89,7 +89,7 @@ def predict_manual_features(store: Store, model_at: Location, files: DataFrame)
 
 
 def predict_now(store: Store, model_at: Location) -> DataFrame:
-    """Score every greenhouse on the latest stored value of each channel, however old, and replace the table of those."""
+    """Score every greenhouse on the latest stored value of each channel, however old, and replace those scores."""
     model = load_model(model_at)
     snapshot = latest_snapshot(views.greenhouse_readings(store)).withColumnsRenamed(FEATURE_OF)
     return store.table(CURRENT_PREDICTIONS).replace(_answer(snapshot, model))

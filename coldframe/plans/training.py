@@ -40,7 +40,7 @@ TUNING = TableSpec("tuning_results")
 GREENHOUSE_FORESTS = TableSpec("greenhouse_forests")
 GREENHOUSE_RESULTS = TableSpec("greenhouse_forest_results")
 
-SINGLE_CLASS_NOTE = "The held-out rows have a single class, so there is no confusion matrix, ROC or precision-recall curve."
+SINGLE_CLASS_NOTE = "The held-out rows have a single class, so there is no confusion matrix and there are no curves."
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,14 @@ class Trained:
         return self.model.score(self.dataset).select(*ROW_KEY, LABEL, "split", "pred", "proba_irrigar")
 
 
-def fit_irrigation_model(aligned: DataFrame, threshold: float = SOIL_THRESHOLD, size: ForestSize = ForestSize()) -> Trained:
+def fit_irrigation_model(aligned: DataFrame, threshold: float = SOIL_THRESHOLD) -> Trained:
     """Label and split materialized aligned rows, and fit a forest on the training part.
 
     Raises ``UnusableDatasetError`` if no row is complete or all have the same label.
     """
     dataset = materialize(stratified_split(training_rows(aligned, threshold)))
-    return Trained(fitting.fit_forest(fitting.lay_out(dataset.where("split = 'train'")), size, threshold), dataset)
+    train = fitting.lay_out(dataset.where("split = 'train'"))
+    return Trained(fitting.fit_forest(train, threshold=threshold), dataset)
 
 
 def write_training_report(store: Store, model: Model, scored: DataFrame) -> DataFrame:
@@ -103,17 +104,17 @@ def write_training_report(store: Store, model: Model, scored: DataFrame) -> Data
 
 def train_irrigation_model(
     store: Store, window: TrailingWindow, model_at: Location, threshold: float = SOIL_THRESHOLD
-) -> tuple[Trained, DataFrame]:
-    """Train the fleet's forest on a window of readings, save it, and write everything needed to judge it.
+) -> DataFrame:
+    """Train the fleet's forest on a window of readings, save it, and write everything needed to assess it.
 
-    Returns the model and its scored rows.
+    Returns every row of the dataset with its split and score.
     """
     aligned = store.table(SERIES).replace(views.aligned(store, window))
 
     def describe_data() -> None:
         raw = attach_greenhouse(store.read(READINGS, window), store.read(SENSORS))
-        described = {STAGES: stage_counts(raw, aligned, threshold), HISTOGRAMS: feature_histograms(training_rows(aligned))}
-        stages, _ = store.replace_all(described)
+        histograms = feature_histograms(training_rows(aligned))
+        stages, _ = store.replace_all({STAGES: stage_counts(raw, aligned, threshold), HISTOGRAMS: histograms})
         log.info("rows per stage: %s", {row["stage"]: row["n_rows"] for row in stages.collect()})
 
     trained, _ = side_by_side(store.spark, lambda: fit_irrigation_model(aligned, threshold), describe_data)
@@ -125,7 +126,7 @@ def train_irrigation_model(
         return scored
 
     scored, _ = side_by_side(store.spark, evaluate, lambda: save_model(trained.model, model_at))
-    return trained, scored
+    return scored
 
 
 def tune_forest(

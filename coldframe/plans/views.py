@@ -20,7 +20,7 @@ def described_sensors(store: Store) -> DataFrame:
 def greenhouse_readings(
     store: Store, window: TrailingWindow | None = None, only: Sequence[str] | None = CHANNELS
 ) -> DataFrame:
-    """Readings with their ``estufa_id`` and ``channel``: of the channels in ``only``, or of any type if that is None."""
+    """Readings with their ``estufa_id`` and ``channel``: of the channels in ``only``, or of any type if it is None."""
     return attach_channel(store.read(READINGS, window), described_sensors(store), only)
 
 

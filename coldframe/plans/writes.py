@@ -1,4 +1,4 @@
-"""Ways of adding to a table that are safe to repeat, and cost what the new rows cost rather than what the table does."""
+"""Ways of adding to a table that are safe to repeat and don't read the whole table."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def _same_days(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def unseen(rows: DataFrame, table: Table, by: Sequence[str]) -> DataFrame:
-    """The rows whose ``by`` values the table lacks. Of a table in daily folders, only the rows' own days are searched."""
+    """The rows whose ``by`` values the table lacks. Of daily folders, only the rows' own days are searched."""
     if not table.exists():
         return rows
     return rows.join(_same_days(table, rows), list(by), "left_anti")
@@ -37,9 +37,8 @@ def merged_with_stored(partial: DataFrame, table: Table) -> DataFrame:
 
 def highest_id(table: Table, column: str = "id") -> int:
     """The greatest id ever held, or 0. Rows written up to the last ``insert`` need no reading, as it left its mark."""
-    inserts = [commit for commit in table.commits() if commit.kind == "append" and commit.mark is not None]
-    if inserts:
-        known, unmarked = [inserts[-1].mark], table.read_after(inserts[-1].number)
+    if last_insert := table.last_marked():
+        known, unmarked = [last_insert.mark], table.read_after(last_insert.number)
     else:
         known, unmarked = [], table.read() if table.exists() else None
     if unmarked is not None:

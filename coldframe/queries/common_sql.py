@@ -1,6 +1,6 @@
 """DuckDB fragments that the other ``*_sql`` modules share.
 
-The SQL is deliberately plain: whole-series windows, lateral joins and row-by-row recursion, where the Spark code slices,
+The SQL is deliberately plain: whole-series windows, range joins and row-by-row recursion, where the Spark code slices,
 salts and iterates. Timestamps come out without a zone, in UTC.
 """
 
@@ -93,7 +93,9 @@ HISTORY = aligned("history", "readings WHERE channel IS NOT NULL")
 LAST_DAY = aligned("last_day", f"readings WHERE channel IS NOT NULL AND {within(1440)}")
 
 LAST_COMPLETE = f"""{aligned("half_hour", f"readings WHERE channel IS NOT NULL AND {within(30)}")},
-last_complete AS (SELECT * FROM half_hour WHERE {COMPLETE} QUALIFY bucket_ts = max(bucket_ts) OVER (PARTITION BY estufa_id))"""
+last_complete AS (
+    SELECT * FROM half_hour WHERE {COMPLETE} QUALIFY bucket_ts = max(bucket_ts) OVER (PARTITION BY estufa_id)
+)"""
 
 FRAME = f"""{RECENT},
 {aligned("recent_rows", "recent WHERE estufa_id IS NOT NULL")},

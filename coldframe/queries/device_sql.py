@@ -29,7 +29,8 @@ cycles AS (
 DECISIONS = f"""{_CYCLES},
 decisions AS (
     SELECT *, coalesce(temp_ar > 30 OR co2 > 1200, FALSE) AS vent_open, coalesce(umid_solo < 55, FALSE) AS dry,
-        coalesce(answer, TRUE) AS permitted, air_ok AND soil_ok AS published, dry AND permitted AND published AS irrigate
+        coalesce(answer, TRUE) AS permitted, air_ok AND soil_ok AS published,
+        dry AND permitted AND published AS irrigate
     FROM cycles LEFT JOIN (
         SELECT estufa_id, {utc("cycle_ts")} AS cycle_ts, bool_and(pode_irrigar) AS answer FROM permissoes GROUP BY ALL
     ) USING (estufa_id, cycle_ts)
@@ -88,6 +89,8 @@ readings AS (
 {FRAME}
 SELECT estufa_id, n_cycles, n_published, coalesce(n, 0) // 6 AS n_accepted, coalesce(n, 0) AS n_readings, bucket_ts,
     umid_solo, CASE WHEN umid_solo < 30 THEN 'low' WHEN umid_solo >= 30 THEN 'ok' END AS status
-FROM (SELECT estufa_id, count(*) AS n_cycles, count(*) FILTER (air_ok AND soil_ok) AS n_published FROM cycles GROUP BY 1)
+FROM (
+    SELECT estufa_id, count(*) AS n_cycles, count(*) FILTER (air_ok AND soil_ok) AS n_published FROM cycles GROUP BY 1
+)
 LEFT JOIN (SELECT sender AS estufa_id, count(*) AS n FROM received GROUP BY sender) USING (estufa_id)
 LEFT JOIN frame_end USING (estufa_id)"""

@@ -48,7 +48,8 @@ reached AS (
     SELECT modelo_versao, (row_number() OVER down)::INT AS point_no, threshold,
         sum(zeros) OVER down / sum(zeros) OVER whole AS fpr, sum(ones) OVER down / sum(ones) OVER whole AS tpr,
         sum(ones) OVER down / sum(ones + zeros) OVER down AS share
-    FROM scores WINDOW whole AS (PARTITION BY modelo_versao), down AS (PARTITION BY modelo_versao ORDER BY threshold DESC)
+    FROM scores
+    WINDOW whole AS (PARTITION BY modelo_versao), down AS (PARTITION BY modelo_versao ORDER BY threshold DESC)
     QUALIFY sum(ones) OVER whole > 0 AND sum(zeros) OVER whole > 0
 ),
 points AS (

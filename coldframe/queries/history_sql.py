@@ -14,7 +14,10 @@ soil_points AS (
 DRY_SOIL_EPISODES = f"""WITH {READINGS}, {SOIL}
 SELECT estufa_id, min(bucket_ts) AS started_at, max(bucket_ts) AS last_low_at,
     last(next_at ORDER BY bucket_ts) AS recovered_at, count(*) AS n_points, min(umid_solo) AS min_umid_solo
-FROM (SELECT *, count(*) FILTER (umid_solo >= 30) OVER (PARTITION BY estufa_id ORDER BY bucket_ts) AS wet FROM soil_points)
+FROM (
+    SELECT *, count(*) FILTER (umid_solo >= 30) OVER (PARTITION BY estufa_id ORDER BY bucket_ts) AS wet
+    FROM soil_points
+)
 WHERE umid_solo < 30 GROUP BY estufa_id, wet"""
 
 THRESHOLD_SWEEP = f"""WITH {READINGS}, {SOIL}

@@ -33,7 +33,9 @@ def judged(name: str, registry: str) -> str:
     FROM elements
     LEFT JOIN (SELECT {code("codigo_sensor")} AS code, min(id) AS sensor_id FROM {registry} GROUP BY ALL) USING (code)
 ),
-{name}_accepted AS (SELECT * FROM {name} WHERE batch_id NOT IN (SELECT batch_id FROM {name} WHERE reason IS NOT NULL))"""
+{name}_accepted AS (
+    SELECT * FROM {name} WHERE batch_id NOT IN (SELECT batch_id FROM {name} WHERE reason IS NOT NULL)
+)"""
 
 
 JUDGED = f"{ELEMENTS}, {judged('judged', 'sensores')}"
@@ -60,7 +62,8 @@ FROM (
 ) GROUP BY code"""
 
 INGEST_READING_BATCHES = f"""WITH {JUDGED}
-SELECT batch_id, pos, {_LAST_ID} + row_number() OVER (ORDER BY batch_id, pos) AS id, sensor_id, valor, timestamp_leitura,
+SELECT batch_id, pos, {_LAST_ID} + row_number() OVER (ORDER BY batch_id, pos) AS id,
+    sensor_id, valor, timestamp_leitura,
     'normal' AS status_leitura, coalesce((item -> '$.raw_data')::VARCHAR, '{{}}') AS raw_data, received_at AS created_at
 FROM judged_accepted"""
 

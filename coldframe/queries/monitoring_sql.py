@@ -57,7 +57,8 @@ SELECT estufa_id, bucket_ts, row_number() OVER (PARTITION BY estufa_id ORDER BY
 FROM (SELECT * FROM whole_day QUALIFY row_number() OVER (PARTITION BY estufa_id ORDER BY bucket_ts DESC) <= 200)"""
 
 IRRIGATION_PRIORITY = f"""WITH {READINGS}, {FRAME}
-SELECT {crop("tipo_cultura")} AS crop, row_number() OVER (PARTITION BY crop ORDER BY umid_solo, estufa_id)::INT priority,
+SELECT {crop("tipo_cultura")} AS crop,
+    row_number() OVER (PARTITION BY crop ORDER BY umid_solo, estufa_id)::INT AS priority,
     estufa_id, nome, umid_solo, bucket_ts
 FROM frame_end LEFT JOIN estufas ON id = estufa_id
 WHERE umid_solo < 30 QUALIFY priority <= 10"""

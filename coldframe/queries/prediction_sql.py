@@ -3,7 +3,8 @@
 from coldframe.domain import FEATURE_OF
 from coldframe.queries.common_sql import number, strict_json, trimmed
 
-_FROM_JSON = ", ".join(number(trimmed(f"item ->> '$.{name}'"), "DOUBLE") + f" AS {name}" for name in FEATURE_OF.values())
+_NAMES = FEATURE_OF.values()
+_FROM_JSON = ", ".join(number(trimmed(f"item ->> '$.{name}'"), "DOUBLE") + f" AS {name}" for name in _NAMES)
 
 PARSE_FEATURE_PAYLOADS = f"""WITH requests AS (
     SELECT pedido_id, {strict_json("body")} AS document,
@@ -15,7 +16,7 @@ FROM (SELECT pedido_id, unnest(items) AS item, unnest(range(len(items)))::INT AS
 QUALIFY bool_and(json_type(item) IS NOT DISTINCT FROM 'OBJECT') OVER (PARTITION BY pedido_id)"""
 
 _FROM_CSV = ", ".join(
-    number(f"trim(cells[list_position(names, '{name}')], ' ')", "DOUBLE") + f" AS {name}" for name in FEATURE_OF.values()
+    number(f"trim(cells[list_position(names, '{name}')], ' ')", "DOUBLE") + f" AS {name}" for name in _NAMES
 )
 
 PARSE_FEATURE_FILES = rf"""WITH files AS (

@@ -1,8 +1,7 @@
 """The saved model that the scoring queries use.
 
-Jobs are told where their model lies. Queries are given only a data folder, so the first one that needs the forest trains
-it on that folder and saves it in scratch space, and the session's later queries load it from there for as long as the
-folder's tables stay the same.
+Jobs are told where their model lies, but queries are given only a data folder. They load the forest that this session
+last trained on that folder. If there is none, or the tables have changed since, it is trained and saved first.
 """
 
 from __future__ import annotations
@@ -15,34 +14,35 @@ from coldframe.domain import TRAINING_MINUTES, TrailingWindow
 from coldframe.ml.model import save_model
 from coldframe.plans import views
 from coldframe.plans.training import Trained, fit_irrigation_model
-from coldframe.sources.catalog import READINGS, SENSOR_TYPES, SENSORS
+from coldframe.sources.catalog import CHANNEL_MAP, READINGS, SENSOR_TYPES, SENSORS
 from coldframe.sources.files import Location
 from coldframe.sources.scratch import materialize, scratch_location
 from coldframe.sources.store import Store
 
-_models: dict[tuple, tuple[Trained, Location]] = {}
+_saved: dict[tuple, Location] = {}
 
 
 def _identity(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple:
     store = Store(spark, data_dir)
-    states = [store.table(spec).state() for spec in (READINGS, SENSORS, SENSOR_TYPES)]
+    states = [store.table(spec).state() for spec in (READINGS, SENSORS, SENSOR_TYPES, CHANNEL_MAP)]
     return spark.sparkContext.applicationId, str(data_dir), as_of, *states
 
 
-def remember_model(spark: SparkSession, data_dir: str, as_of: datetime, trained: Trained, model_at: Location) -> None:
-    _models[_identity(spark, data_dir, as_of)] = trained, model_at
+def fit_last_day(spark: SparkSession, data_dir: str, as_of: datetime) -> Trained:
+    """The forest that the training job would fit, without its reports."""
+    aligned = views.aligned(Store(spark, data_dir), TrailingWindow(as_of, TRAINING_MINUTES))
+    return fit_irrigation_model(materialize(aligned))
 
 
-def session_model(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Trained, Location]:
-    """The forest for the day up to ``as_of`` as it was fitted, and where it is saved."""
-    identity = _identity(spark, data_dir, as_of)
-    if identity not in _models or not _models[identity][1].exists():
-        aligned = views.aligned(Store(spark, data_dir), TrailingWindow(as_of, TRAINING_MINUTES))
-        trained, model_at = fit_irrigation_model(materialize(aligned)), scratch_location(spark)
-        save_model(trained.model, model_at)
-        _models[identity] = trained, model_at
-    return _models[identity]
+def remember_model(spark: SparkSession, data_dir: str, as_of: datetime, model_at: Location) -> None:
+    _saved[_identity(spark, data_dir, as_of)] = model_at
 
 
 def saved_model(spark: SparkSession, data_dir: str, as_of: datetime) -> Location:
-    return session_model(spark, data_dir, as_of)[1]
+    """Where the forest for the day up to ``as_of`` is saved."""
+    model_at = _saved.get(_identity(spark, data_dir, as_of))
+    if model_at is None or not model_at.exists():
+        model_at = scratch_location(spark)
+        save_model(fit_last_day(spark, data_dir, as_of).model, model_at)
+        remember_model(spark, data_dir, as_of, model_at)
+    return model_at

@@ -15,7 +15,7 @@ from coldframe.ml.scoring import count_changed_answers
 from coldframe.operators.registry import attach_greenhouse
 from coldframe.plans import training, views
 from coldframe.queries.common import AS_OF, workspace
-from coldframe.queries.session_model import remember_model, session_model
+from coldframe.queries.session_model import fit_last_day, remember_model
 from coldframe.sources.catalog import READINGS, SENSORS
 from coldframe.sources.scratch import materialize, scratch_location
 from coldframe.sources.store import Store
@@ -48,16 +48,16 @@ def stratified_split(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 
 def train_irrigation_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Train, evaluate and save the forest, which the session's later queries use; give every row with its score."""
+    """Train, evaluate and save the forest, which the scoring queries then use; give every row with its score."""
     model_at = scratch_location(spark)
-    trained, scored = training.train_irrigation_model(workspace(spark, data_dir), _last_day(as_of), model_at)
-    remember_model(spark, data_dir, as_of, trained, model_at)
+    scored = training.train_irrigation_model(workspace(spark, data_dir), _last_day(as_of), model_at)
+    remember_model(spark, data_dir, as_of, model_at)
     return scored
 
 
 def write_training_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The headline figures of the forest's report on its held-out rows, as written."""
-    trained, _ = session_model(spark, data_dir, as_of)
+    trained = fit_last_day(spark, data_dir, as_of)
     scored = materialize(trained.scored_rows())
     report = training.write_training_report(workspace(spark, data_dir), trained.model, scored)
     counts = ["n_rows", "n_class_0", "n_class_1", "n_test", "tn", "fp", "fn", "tp"]
@@ -66,13 +66,12 @@ def write_training_report(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def feature_importance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The six features, ranked by how much the forest relies on them."""
-    trained, _ = session_model(spark, data_dir, as_of)
-    return fitting.feature_importance(spark, trained.model)
+    return fitting.feature_importance(spark, fit_last_day(spark, data_dir, as_of).model)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Save the forest and load it again; give its features and settings, and on how many rows its answers changed."""
-    trained, _ = session_model(spark, data_dir, as_of)
+    trained = fit_last_day(spark, data_dir, as_of)
     copy_at = scratch_location(spark)
     save_model(trained.model, copy_at)
     loaded = load_model(copy_at)

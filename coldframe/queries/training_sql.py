@@ -26,7 +26,9 @@ STAGE_COUNTS = f"WITH {_DATASET}\n" + "\nUNION ALL\n".join(
 )
 
 FEATURE_HISTOGRAMS = f"""WITH {_DATASET},
-cells AS (SELECT feature, valor::DECIMAL(18, 4) AS v FROM dataset UNPIVOT (valor FOR feature IN ({", ".join(FEATURES)}))),
+cells AS (
+    SELECT feature, valor::DECIMAL(18, 4) AS v FROM dataset UNPIVOT (valor FOR feature IN ({", ".join(FEATURES)}))
+),
 ranges AS (
     SELECT feature, if(min(v) = max(v), 0.5, 0) AS pad, min(v) - pad AS low, max(v) + pad - low AS span
     FROM cells GROUP BY feature

@@ -50,6 +50,10 @@ class Table:
     def commits(self) -> list[Commit]:
         return finished_commits(self.location)
 
+    def last_marked(self) -> Commit | None:
+        """The newest append that was given a mark."""
+        return next((c for c in reversed(self.commits()) if c.kind == "append" and c.mark is not None), None)
+
     def state(self) -> tuple:
         """A value that changes whenever the table's rows may have."""
         initial = self._base.state() if self._base else self._export.exists() and self._export.modified_at()

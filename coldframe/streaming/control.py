@@ -15,7 +15,8 @@ from coldframe.sources.catalog import SAMPLES, fields
 from coldframe.sources.store import Store
 from coldframe.streaming.runner import Feed
 
-LIVE_DECISIONS = replace(DECISIONS, name="control_decisions_live", extras=fields(**dict.fromkeys(SLOT_COLUMNS, "double")))
+_SLOT_FIELDS = fields(**dict.fromkeys(SLOT_COLUMNS, "double"))
+LIVE_DECISIONS = replace(DECISIONS, name="control_decisions_live", extras=_SLOT_FIELDS)
 
 
 def start_control(

@@ -76,7 +76,8 @@ def refresh_monitor(
     status = _status(frame, settings.threshold)
     results = {LIVE_STATUS: status if clock_moved else _withdrawing_unread_channels(status, frame)}
     if model := optional_model(model_at):
-        results[LIVE_PREDICTIONS] = with_confident_prediction(latest_row(frame), model).select(*LIVE_PREDICTIONS.columns)
+        predicted = with_confident_prediction(latest_row(frame), model)
+        results[LIVE_PREDICTIONS] = predicted.select(*LIVE_PREDICTIONS.columns)
     for spec, rows in results.items():
         table = store.table(spec)
         (table.replace if clock_moved else table.upsert)(rows)

@@ -34,7 +34,10 @@ LATEST_VALUES = TableSpec(
 )
 LIVE_BUCKETS = bucket_table("buckets_live", CHANNELS, CHANNEL_TYPES)
 ALERT_CHANGES = TableSpec(
-    "soil_alert_changes", BUCKET_FIELDS + fields(status="string", umid_solo="double"), key=BUCKET_KEY, day_of="bucket_ts"
+    "soil_alert_changes",
+    BUCKET_FIELDS + fields(status="string", umid_solo="double"),
+    key=BUCKET_KEY,
+    day_of="bucket_ts",
 )
 
 
@@ -43,7 +46,7 @@ def _of_channels(store: Store, readings: DataFrame, channels: Sequence[str]) ->
 
 
 def start_latest_values(store: Store, feed: Feed) -> StreamingQuery:
-    """Keep each sensor's latest reading and its number of readings. The state is one row per sensor and never expires."""
+    """Keep each sensor's latest reading and its count. The state is one row per sensor and never expires."""
     sensors = feed.read(store.spark, READINGS).groupBy("sensor_id")
     latest = sensors.agg(F.max(observation()).alias("newest"), F.count("*").alias("n_readings")).selectExpr(
         "sensor_id", "newest.id AS leitura_id", "newest.valor", "newest.at AS timestamp_leitura", "n_readings"
@@ -70,7 +73,7 @@ def start_forward_fill(store: Store, feed: Feed, grid: Grid = Grid()) -> Streami
 
 
 def live_soil_status(threshold: float = SOIL_THRESHOLD, grid: Grid = Grid()) -> LiveSeries:
-    """The soil series with each point's status and whether that differs from the point before, or from 'ok' at first."""
+    """The soil series with each point's status and whether that differs from the last; it starts as 'ok'."""
 
     def mark_changes(points: DataFrame, window: WindowSpec) -> DataFrame:
         judged = with_values(points, [SOIL_CHANNEL]).withColumn("status", soil_status(SOIL_CHANNEL, threshold))

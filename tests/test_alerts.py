@@ -52,8 +52,8 @@ def test_crop_alerts_open_are_graded_and_resolve(spark, tmp_path):
             expected.append((rows[0][1], where, "critical" if worst < 10 else "warning", worst, len(rows), *ending))
 
     found = alerts.refresh_crop_alerts(Store(spark, data_dir))
-    columns = ["timestamp_alerta", "side", "severidade", "int(worst_value)", "n_readings", "timestamp_resolucao", "resolvido"]
-    assert_same_rows(found.selectExpr(columns), expected)
+    course = ["timestamp_alerta", "side", "severidade", "int(worst_value)", "n_readings"]
+    assert_same_rows(found.selectExpr(*course, "timestamp_resolucao", "resolvido"), expected)
 
 
 def test_the_most_specific_range_for_the_local_period_and_season_applies(spark, tmp_path):

@@ -33,7 +33,8 @@ def test_the_fill_limit_counts_rows_and_not_time(spark, tmp_path):
 def test_any_grid_agrees_with_pandas(spark, unruly_fleet, grid):
     store = Store(spark, unruly_fleet)
     long = pd.DataFrame([row.asDict() for row in views.greenhouse_readings(store).collect()])
-    long = long.assign(bucket=long.timestamp_leitura.dt.floor(f"{grid.bucket_seconds}s"), valor=long.valor.astype(float))
+    long["bucket"] = long.timestamp_leitura.dt.floor(f"{grid.bucket_seconds}s")
+    long["valor"] = long.valor.astype(float)
     last = long.sort_values(["timestamp_leitura", "id"]).groupby(["estufa_id", "bucket", "channel"]).valor.last()
     wide = last.unstack()[list(CHANNELS)]
     if grid.fill_limit:
@@ -53,7 +54,15 @@ def test_a_window_includes_both_ends_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("age", "first", "chosen"),
-    [(10, 60, [60]), (10, 0, [60]), (10, None, [60]), (10, 5, [360]), (200, 60, [360]), (1000, 60, [1440]), (2000, 60, [])],
+    [
+        (10, 60, [60]),
+        (10, 0, [60]),
+        (10, None, [60]),
+        (10, 5, [360]),
+        (200, 60, [360]),
+        (1000, 60, [1440]),
+        (2000, 60, []),
+    ],
 )
 def test_the_window_widens_until_it_holds_a_reading(spark, tmp_path, age, first, chosen):
     store = Store(spark, store_with(tmp_path, ("bateria", ago(minutes=age), 3), ("luz", ago(minutes=-1), 1)))
@@ -74,6 +83,7 @@ def test_settings_are_checked():
     for build in (
         lambda: MonitorSettings(AS_OF, threshold=4),
         lambda: MonitorSettings(AS_OF, threshold=101),
+        lambda: MonitorSettings(AS_OF, first_minutes=1441),
         lambda: TrailingWindow(NOW, 60),
         lambda: TrailingWindow(AS_OF, 0),
         lambda: Grid(bucket_seconds=0),

@@ -26,8 +26,9 @@ def _assert_quantiles(values: list[float], estimates: dict[float, float]) -> Non
 
 
 def test_channel_quantiles(spark, data_dir):
-    sql = "SELECT channel, ts::DATE, list(valor::DOUBLE ORDER BY valor) FROM readings WHERE channel NOTNULL GROUP BY ALL"
-    exact = {(channel, day): values for channel, day, values in run_sql(data_dir, f"WITH {READINGS} {sql}")[1]}
+    sql = f"""WITH {READINGS} SELECT channel, ts::DATE, list(valor::DOUBLE ORDER BY valor) FROM readings
+        WHERE channel NOTNULL GROUP BY ALL"""
+    exact = {(channel, day): values for channel, day, values in run_sql(data_dir, sql)[1]}
     for row in history.channel_quantiles(spark, data_dir).collect():
         values = exact.pop((row.channel, row.reading_date))
         assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
@@ -47,8 +48,8 @@ def test_arrival_delay_quantiles(spark, data_dir):
 
 
 def test_active_sensors(spark, data_dir):
-    sql = f"""WITH {READINGS} SELECT date_trunc('hour', ts), count(*), list(DISTINCT sensor_id), count(DISTINCT estufa_id)
-        FROM readings GROUP BY ALL"""
+    sql = f"""WITH {READINGS} SELECT date_trunc('hour', ts), count(*), list(DISTINCT sensor_id),
+        count(DISTINCT estufa_id) FROM readings GROUP BY ALL"""
     exact = {hour: figures for hour, *figures in run_sql(data_dir, sql)[1]}
     rows = history.active_sensors_estimate(spark, data_dir).collect()
     assert sorted(row.hour_ts for row in rows) == sorted(exact)
@@ -61,7 +62,9 @@ def test_active_sensors(spark, data_dir):
 
 
 def test_active_sensors_of_a_large_fleet_without_a_registry(spark):
-    readings = spark.range(600_000).selectExpr("id", "id AS sensor_id", "timestamp_seconds(id % 2 * 3600) timestamp_leitura")
+    one_of_two_hours = "timestamp_seconds(id % 2 * 3600) AS timestamp_leitura"
+    readings = spark.range(600_000).selectExpr("id", "id AS sensor_id", one_of_two_hours)
     nobody = spark.range(0).selectExpr("id", "id AS estufa_id")
-    hours = active_sensors(readings, nobody).orderBy("hour_ts").select("sensors", "greenhouses", "sensors_24h").collect()
-    assert [*hours[0], *hours[1]] == pytest.approx([300_000, 0, 300_000, 300_000, 0, 600_000], rel=0.05)
+    hours = active_sensors(readings, nobody).orderBy("hour_ts")
+    first, second = hours.select("sensors", "greenhouses", "sensors_24h").collect()
+    assert [*first, *second] == pytest.approx([300_000, 0, 300_000, 300_000, 0, 600_000], rel=0.05)

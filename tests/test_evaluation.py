@@ -18,8 +18,8 @@ def _predictions(spark, rows, columns="label int, pred int"):
 
 def test_the_report_of_a_model_that_never_irrigates(spark):
     counts = evaluation.confusion_counts(_predictions(spark, [(0, 0)] * 27 + [(1, 0)]))
-    report = {row.label: [round(value, 4) for value in row[2:]] for row in evaluation.classification_report(counts).collect()}
-    assert report == {
+    report = evaluation.classification_report(counts).collect()
+    assert {row.label: [round(value, 4) for value in row[2:]] for row in report} == {
         "0": [0.9643, 1.0, 0.9818, 27],
         "1": [0.0, 0.0, 0.0, 1],
         "macro avg": [0.4821, 0.5, 0.4909, 28],
@@ -29,7 +29,8 @@ def test_the_report_of_a_model_that_never_irrigates(spark):
 
 def test_the_confusion_matrix_has_its_empty_cells(spark):
     counts = evaluation.confusion_counts(_predictions(spark, [(0, 0)] * 24 + [(1, 1)] * 2))
-    assert_same_rows(evaluation.confusion_matrix(counts), [("v", 0, 0, 24), ("v", 0, 1, 0), ("v", 1, 0, 0), ("v", 1, 1, 2)])
+    cells = evaluation.confusion_matrix(counts).drop("modelo_versao")
+    assert_same_rows(cells, [(0, 0, 24), (0, 1, 0), (1, 0, 0), (1, 1, 2)])
 
 
 def test_the_areas_under_both_curves(spark):
@@ -54,7 +55,8 @@ def test_a_split_is_exact_random_and_repeatable(spark):
     assert dict(held_out.groupBy(LABEL).count().collect()) == {0: 2251, 1: 250}
     for part in (F.col("estufa_id"), F.floor(F.unix_seconds("bucket_ts") / 30 / 2501)):
         assert all(560 < count < 690 for _, count in held_out.groupBy(part).count().collect())
-    assert_same_rows(stratified_split(dataset.orderBy(F.desc("bucket_ts")).repartition(3)).where("split = 'test'"), held_out)
+    reordered = dataset.orderBy(F.desc("bucket_ts")).repartition(3)
+    assert_same_rows(stratified_split(reordered).where("split = 'test'"), held_out)
     assert held_out.intersect(stratified_split(dataset, seed=7)).count() < 800
 
 

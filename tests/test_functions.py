@@ -62,13 +62,15 @@ def test_instants_are_iso_with_seconds_and_default_to_utc(apply):
     noon = datetime(2025, 6, 18, 12)
     expected = dict.fromkeys(["2025-06-18T12:00:00", "2025-06-18 12:00:00Z", "2025-06-18T09:00:00-03:00"], noon)
     expected["2025-06-18T17:30:00.25+0530"] = noon.replace(microsecond=250_000)
-    expected |= dict.fromkeys(["2025-06-18", "2025-06-18T12:00", "2025-02-30T12:00:00", "2025-06-18T12:00:60", "x", None])
+    expected |= dict.fromkeys(["2025-06-18", "2025-06-18T12:00", "x", None])
+    expected |= dict.fromkeys(["2025-02-30T12:00:00", "2025-06-18T12:00:60"])
     assert apply(text.parse_instant(F.col("x")), expected) == expected
 
 
 def test_time_is_floored_toward_the_past_on_both_sides_of_the_epoch(apply):
     instant = F.timestamp_micros("x")
-    floored = apply(F.struct(timestamps.floor_time(instant, 30), timestamps.utc_date(instant)), [-1, 29_999_999], "long")
+    bucket_and_date = F.struct(timestamps.floor_time(instant, 30), timestamps.utc_date(instant))
+    floored = apply(bucket_and_date, [-1, 29_999_999], "long")
     assert tuple(floored[-1]) == (datetime(1969, 12, 31, 23, 59, 30), date(1969, 12, 31))
     assert tuple(floored[29_999_999]) == (datetime(1970, 1, 1), date(1970, 1, 1))
 

@@ -26,7 +26,8 @@ def store(spark, tmp_path) -> Store:
     """One stored reading, two good batches of which one is redelivered, and three bad ones."""
     good = [batch(1, [element(), element()]), *[batch(2, [element("luz", ts="1970-01-01T00:00:05")], ago(days=2))] * 2]
     bad = [batch(3, [element(), GHOST], ago(hours=1)), batch(4, [GHOST, element(valor="12,5")]), batch(5, "[")]
-    staged = {"seq": 1, "id": 900, "estufa_id": 1, "tipo_codigo": "luz", "codigo_sesnor": "GHOST", "data_instalacao": NOW}
+    staged = {"seq": 1, "id": 900, "estufa_id": 1, "tipo_codigo": "luz", "codigo_sesnor": "GHOST"}
+    staged["data_instalacao"] = NOW
     return Store(spark, store_with(tmp_path, ("co2", NOW, 400), lotes=good + bad, sensores_carga=[staged]))
 
 
@@ -99,7 +100,8 @@ def test_a_text_export_is_imported_once_under_its_name(spark, tmp_path):
     line = {"codigo_sensor": "luz-1", "valor": "1,5", "timestamp_leitura": "2025-06-18 15:00:00"}
     lines = [{**line, "linha_id": 1}, {**line, "linha_id": 2, "valor": " x"}]
     store = Store(spark, store_with(tmp_path, leituras_texto=lines))
-    imports = [ingestion.import_text_readings(store, store.read(TEXT_READINGS), name) for name in ("may", "may", "june")]
+    export = store.read(TEXT_READINGS)
+    imports = [ingestion.import_text_readings(store, export, name) for name in ("may", "may", "june")]
     assert [imported.inserted for imported in imports] == [1, 0, 1]
     set_aside = store.read(ingestion.REJECTED_LINES).select("export", "linha_id", "valor", "reason")
     assert_same_rows(set_aside, [("may", 2, " x", "bad_value"), ("june", 2, " x", "bad_value")])
@@ -127,7 +129,8 @@ def test_control_follows_its_limits_and_needs_no_permits(spark, tmp_path):
         return store.read(device.DECISIONS).orderBy("cycle_ts").select("vent_angle", "irrigate", "published").collect()
 
     assert decisions(ControlLimits()) == [(0, False, True), (90, True, True), (90, False, False), (0, False, True)]
-    assert decisions(ControlLimits(35, 1500, 60)) == [(0, True, True), (0, True, True), (0, False, False), (0, False, True)]
+    relaxed = ControlLimits(vent_temperature=35, vent_co2=1500, dry_moisture=60)
+    assert decisions(relaxed) == [(0, True, True), (0, True, True), (0, False, False), (0, False, True)]
 
 
 @pytest.mark.parametrize("table", ["leituras", "device_soil_alerts"])

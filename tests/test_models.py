@@ -24,9 +24,10 @@ from coldframe.plans import prediction as prediction_jobs
 from coldframe.plans import training as training_jobs
 from coldframe.queries import alignment_sql, monitoring_sql, prediction, prediction_sql, training, training_sql
 from coldframe.queries.common import AS_OF
-from coldframe.queries.session_model import saved_model, session_model
+from coldframe.queries.session_model import remember_model, saved_model
 from coldframe.sources.catalog import PREDICTIONS, SCORING_REQUESTS
 from coldframe.sources.files import Location
+from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store, read_csv_files
 from tests.builders import NOW, ago, registry, store_with
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -42,7 +43,9 @@ def model_at(spark, fleet) -> Location:
 @pytest.fixture(scope="module")
 def training_run(spark, fleet):
     store = Store(spark, fleet).branch()
-    return store, *training_jobs.train_irrigation_model(store, DAY, store.location / "model")
+    scored = training_jobs.train_irrigation_model(store, DAY, store.location / "model")
+    remember_model(spark, fleet, AS_OF, store.location / "model")
+    return store, load_model(store.location / "model"), scored
 
 
 def _assert_follows_the_rule(scored: DataFrame, pred: str, proba: str, moisture: str = "umidade_solo") -> None:
@@ -66,8 +69,8 @@ def test_training_holds_out_a_quarter_and_predicts_it(fleet, training_run):
     assert sum(row.pred == row[LABEL] for row in held_out) >= 0.99 * len(held_out)
 
 
-def test_training_writes_everything_needed_to_judge_the_model(fleet, training_run):
-    store, trained, scored = training_run
+def test_training_writes_everything_needed_to_assess_the_model(spark, fleet, training_run):
+    store, model, scored = training_run
     assert_matches_sql(store.read(training_jobs.STAGES), fleet, training_sql.STAGE_COUNTS)
     assert_matches_sql(store.read(training_jobs.HISTOGRAMS), fleet, training_sql.FEATURE_HISTOGRAMS)
     cells = scored.where("split = 'test'").groupBy(LABEL, "pred").count()
@@ -76,16 +79,17 @@ def test_training_writes_everything_needed_to_judge_the_model(fleet, training_ru
         assert not store.read(spec).isEmpty()
 
     (report,) = _json_records(store, training_jobs.REPORT)
-    assert report["trained_at"][:19] == trained.model.metadata.trained_at[:19]
+    assert report["trained_at"][:19] == model.metadata.trained_at[:19]
     assert [line["label"] for line in report["classes"]] == ["0", "1", "macro avg", "weighted avg"]
-    saved = load_model(store.location / "model").metadata
+    saved = model.metadata
     assert (saved.features, saved.umidade_solo_threshold) == (list(FEATURES), 30)
-    medians = trained.dataset.where("split = 'train'").agg(*[F.median(name).alias(name) for name in FEATURES]).first()
+    train = training.training_set(spark, fleet).join(scored.where("split = 'train'"), ["estufa_id", "bucket_ts"])
+    medians = train.agg(*[F.median(name).alias(name) for name in FEATURES]).first()
     assert saved.medians == pytest.approx(medians.asDict(), rel=0.02)
 
 
-def test_the_report_adds_up(spark, fleet):
-    report = training.write_training_report(spark, fleet).first()
+def test_the_report_adds_up(spark, small_fleet):
+    report = training.write_training_report(spark, small_fleet).first()
     assert report.n_class_0 + report.n_class_1 == report.n_rows
     assert report.tn + report.fp + report.fn + report.tp == report.n_test == math.ceil(report.n_rows / 4)
     assert abs(report.fn + report.tp - report.n_test * report.n_class_1 / report.n_rows) <= 1
@@ -94,9 +98,9 @@ def test_the_report_adds_up(spark, fleet):
 
 
 def test_a_hold_out_of_one_class_gets_a_note_instead_of_curves(training_run):
-    store, trained, scored = training_run
+    store, model, scored = training_run
     branch = store.branch()
-    report = training_jobs.write_training_report(branch, trained.model, scored.where(f"{LABEL} = 0")).first()
+    report = training_jobs.write_training_report(branch, model, scored.where(f"{LABEL} = 0")).first()
     assert report.single_class_test and report.note and report.roc_auc is None and report.average_precision is None
     assert branch.read(training_jobs.ROC_POINTS).isEmpty() and branch.read(training_jobs.CONFUSION_MATRIX).isEmpty()
 
@@ -108,8 +112,8 @@ def test_training_stops_on_an_unusable_dataset(spark, tmp_path, channels, compla
         training_jobs.train_irrigation_model(store, DAY, store.location / "model")
 
 
-def test_the_forest_relies_on_the_soil(spark, fleet):
-    ranking = training.feature_importance(spark, fleet).collect()
+def test_the_forest_relies_on_the_soil(spark, small_fleet):
+    ranking = training.feature_importance(spark, small_fleet).collect()
     assert ranking[0].feature == "umidade_solo" and ranking[0].importance > 0.5
     assert [row.importance_rank for row in ranking] == [1, 2, 3, 4, 5, 6]
     assert sum(row.importance for row in ranking) == pytest.approx(1)
@@ -151,14 +155,13 @@ def test_margins_become_probabilities(spark, small_fleet):
     assert sum(row.classe == row[LABEL] for row in rows) >= 0.95 * len(rows)
 
 
-def test_a_model_without_probabilities_or_margins_gives_classes_only(spark, fleet):
-    trained, _ = session_model(spark, fleet, AS_OF)
-    contrary = trained.dataset.withColumn("label", 1 - F.col(LABEL))
+def test_a_model_without_probabilities_or_margins_gives_classes_only(spark, small_fleet, model_at):
+    forest, rows = load_model(model_at), materialize(training.training_set(spark, small_fleet))
     bare = Pipeline(stages=[VectorAssembler(inputCols=[LABEL], outputCol="features"), DecisionTreeRegressor()])
-    model = replace(trained.model, pipeline=bare.fit(contrary))
-    answers = model.score(trained.dataset).select(LABEL, "pred", "proba_irrigar", "margin").distinct()
+    contrary = replace(forest, pipeline=bare.fit(rows.withColumn("label", 1 - F.col(LABEL))))
+    answers = contrary.score(rows).select(LABEL, "pred", "proba_irrigar", "margin").distinct()
     assert_same_rows(answers, [(0, 1, None, None), (1, 0, None, None)])
-    compared, changed = count_changed_answers(trained.dataset, trained.model, model).first()
+    compared, changed = count_changed_answers(rows, forest, contrary).first()
     assert changed > 0.99 * compared
 
 
@@ -169,7 +172,8 @@ def test_tuning_saves_the_smallest_of_the_best(spark, small_fleet):
     (best,) = [row for row in rows if row.best]
     assert best == min(rows, key=lambda row: (-row.n_correct, row.n_trees, row.max_depth))
     assert best.accuracy == best.n_correct / best.n_rows > 0.95 > min(row.accuracy for row in rows)
-    assert load_model(store.location / "model").metadata.params == {"n_trees": best.n_trees, "max_depth": best.max_depth}
+    saved = load_model(store.location / "model")
+    assert saved.metadata.params == {"n_trees": best.n_trees, "max_depth": best.max_depth}
 
 
 def test_each_greenhouse_gets_its_own_forest(spark, fleet):
@@ -177,7 +181,8 @@ def test_each_greenhouse_gets_its_own_forest(spark, fleet):
     results = training_jobs.train_per_greenhouse(store, DAY)
     expected = f"""SELECT estufa_id, count(*) AS n_rows, count(*) FILTER ({LABEL} = 1) AS n_irrigate,
         if(n_irrigate IN (0, n_rows), 'single_class', 'trained') AS status,
-        if(status = 'trained', (n_rows + 3) // 4, NULL) AS n_test FROM ({training_sql.TRAINING_SET}) GROUP BY estufa_id"""
+        if(status = 'trained', (n_rows + 3) // 4, NULL) AS n_test
+        FROM ({training_sql.TRAINING_SET}) GROUP BY estufa_id"""
     assert_matches_sql(results.drop("n_correct"), fleet, expected)
     assert results.selectExpr("sum(n_correct) / sum(n_test)").first()[0] > 0.95
 
@@ -312,7 +317,8 @@ def test_the_forecast_sees_a_dry_spell_coming(spark, tmp_path):
         for channel in CHANNELS
     ]
     store = Store(spark, store_with(tmp_path, *measured, **registry(greenhouses)))
-    forecasts = prediction_jobs.forecast_irrigation_need(store, store.location / "model", AS_OF, horizons=[2, 6]).collect()
+    model_at = store.location / "model"
+    forecasts = prediction_jobs.forecast_irrigation_need(store, model_at, AS_OF, horizons=[2, 6]).collect()
 
     assert len(forecasts) == 16 and {row.bucket_ts for row in forecasts} == {NOW}
     right = [row.pred == (moisture(row.estufa_id, -60 * row.horizonte_horas) < 30) for row in forecasts]

@@ -80,7 +80,8 @@ def test_any_table_can_be_conformed_and_checked(spark, spec):
 
 def test_only_an_omitted_column_takes_its_default(spark):
     for spelling in ("codigo_sensor", "codigo_sesnor"):
-        row = integrity.conform(spark.createDataFrame([("A", None)], f"{spelling} string, status string"), SENSORS).first()
+        staged = spark.createDataFrame([("A", None)], f"{spelling} string, status string")
+        row = integrity.conform(staged, SENSORS).first()
         assert (row.codigo_sensor, row.status, row.intervalo_leitura_segundos) == ("A", None, 60)
 
 

@@ -22,7 +22,8 @@ each_slice_width = pytest.mark.parametrize("width", [1, 7, 60, 10_000])
 def _series(values) -> dict:
     """Per key, a null one included, (tick, value) pairs in order, with dense and sparse stretches."""
     random = Random(3)
-    ticks = {key: accumulate(random.choices([1, 1, 1, 2, 3, 90], k=size)) for key, size in ((1, 400), (2, 1), (None, 40))}
+    sizes = {1: 400, 2: 1, None: 40}
+    ticks = {key: accumulate(random.choices([1, 1, 1, 2, 3, 90], k=size)) for key, size in sizes.items()}
     return {key: [(tick, random.choice(values)) for tick in own] for key, own in ticks.items()}
 
 
@@ -84,7 +85,8 @@ def test_running_totals(spark, width):
 @pytest.mark.parametrize("keys", [[], [5], [7] * 50, [*range(300), *range(2**62, 2**62 + 300), -(2**63)]])
 def test_ids_are_consecutive_however_the_keys_cluster(spark, keys):
     rows = [(key, place) for place, key in enumerate(keys)]
-    numbered, count = assign_ids(spark.createDataFrame(rows[::-1], "key long, place int"), ["key", "place"], after=2**40)
+    unordered = spark.createDataFrame(rows[::-1], "key long, place int")
+    numbered, count = assign_ids(unordered, ["key", "place"], after=2**40)
     assert count == len(rows)
     assert_same_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), start=2**40 + 1)])
 
@@ -107,7 +109,8 @@ def test_as_of_join_finds_the_latest_point_within_the_tolerance(spark, tolerance
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Facts of which a third share one key and a sixth have none, and a dimension that lacks half of the other keys."""
-    facts = spark.range(60_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 <> 1 THEN id % 1000 END AS key")
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 <> 1 THEN id % 1000 END AS key"
+    facts = spark.range(60_000).selectExpr("id", key)
     return facts, materialize(spark.range(500).selectExpr("id AS key", "id * 2 AS twice"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -30,8 +29,8 @@ def pairs(spark):
 
 @pytest.fixture
 def source(spark, tmp_path) -> Store:
-    ages = [timedelta(days=400), timedelta(days=365, microseconds=1), timedelta(days=365), timedelta(days=3), timedelta()]
-    return Store(spark, store_with(tmp_path / "source", *[("luz", NOW - age, 1) for age in ages]))
+    times = [ago(days=400), ago(days=365, microseconds=1), ago(days=365), ago(days=3), NOW]
+    return Store(spark, store_with(tmp_path / "source", *[("luz", at, 1) for at in times]))
 
 
 def test_appends_upserts_and_replacements(spark, tmp_path, pairs):
@@ -116,7 +115,8 @@ def test_expiry_keeps_the_boundary_and_rewrites_only_its_day(spark, tmp_path, so
     assert storage.expire_readings(store, AS_OF).collect() == [(105, 2, 3, ago(days=365))]
     assert_same_rows(store.read(READINGS), kept)
     assert [path.name for path in (tmp_path / "store").glob("leituras/*trim*/day=*")] == ["day=2024-06-18"]
-    assert [Path(path).name for path in store.table(READINGS).obsolete_folders()] == ["day=2024-05-14", "day=2024-06-18"]
+    obsolete = store.table(READINGS).obsolete_folders()
+    assert [Path(path).name for path in obsolete] == ["day=2024-05-14", "day=2024-06-18"]
 
     assert storage.expire_readings(store, AS_OF).collect() == [(105, 0, 3, ago(days=365))]
     assert_same_rows(store.read(READINGS), kept)

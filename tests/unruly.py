@@ -72,7 +72,8 @@ def _readings(random: Random, sensors: list[dict]) -> list[dict]:
 
 
 _CODES = ["umid_solo-1", f"\tCO2-2{NO_BREAK}\r\n", "LUZ-1", "", " ", "NEW-1", " new-2", "NEW-3", "ghost", "GHOST "]
-_NUMBERS = ["12.34565", "-12.34565", " 7 ", "+.5", "5.", "1E3", "999999.99995", "1e-30", "12,5", "1d", "nan", "0x1F", ""]
+_NUMBERS = ["12.34565", "-12.34565", " 7 ", "+.5", "5.", "1E3", "999999.99995", "1e-30"]
+_NUMBERS += ["12,5", "1d", "nan", "0x1F", ""]
 _TIMES = [
     "2025-06-18T14:00:00",
     "2025-06-18 14:00:00.123456Z",
@@ -180,11 +181,13 @@ def _scoring_requests(random: Random) -> list[dict]:
     def csv_file() -> str:
         header = random.sample([*FEATURES, "nota", FEATURES[0]], random.choice([5, 8, 8]))
         fields = [str(round(random.uniform(0, 60), 2)) for _ in range(60)] + [*_NUMBERS, "\t3", '"4"']
-        lines = [",".join(random.choices(fields, k=random.choice([0, 3, 8, 8, 9]))) for _ in range(random.randint(0, 4))]
+        widths = (random.choice([0, 3, 8, 8, 9]) for _ in range(random.randint(0, 4)))
+        lines = [",".join(random.choices(fields, k=width)) for width in widths]
         return random.choice(["\n", "\r\n"]).join([*[""] * random.randint(0, 1), ",".join(header), *lines])
 
     one = json.dumps(sample())
-    bodies = [("json", body) for body in (None, "", "{}", "[]", "3", f"[{one},3]", f"[{one},null]", f"{one}}}", one[:-3])]
+    doubtful = [None, "", "{}", "[]", "3", f"[{one},3]", f"[{one},null]", f"{one}}}", one[:-3]]
+    bodies = [("json", body) for body in doubtful]
     bodies += [("JSON", one), ("json", json.dumps([one])), ("csv", None), ("csv", ""), ("csv", "\n \n")]
     bodies += [("json", json.dumps(random.choice([sample(), [sample(), sample()]]))) for _ in range(60)]
     bodies += [("csv", csv_file()) for _ in range(60)]
@@ -199,6 +202,9 @@ def _load_scripts(random: Random) -> tuple[list[dict], list[dict]]:
     def mostly(usual: object, *others: object) -> object:
         return random.choice(others) if random.random() < 0.08 else usual
 
+    def new_code() -> str:
+        return f"{random.choice(['NEW', ' new'])}-{random.randint(1, 70)}"
+
     sprout = "\N{SEEDLING}"
     greenhouses = [
         {
@@ -218,7 +224,7 @@ def _load_scripts(random: Random) -> tuple[list[dict], list[dict]]:
             "id": mostly(random.randint(1000, 1070), None, 101, 1),
             "estufa_id": mostly(random.randint(1, 9), None, 20, 999),
             "tipo_codigo": mostly(random.choice(CHANNELS), None, "sonar", f"{' ' * 20}Umid_Solo"),
-            "codigo_sesnor": mostly(random.choice(["NEW-%d", " new-%d"]) % random.randint(1, 70), None, "luz-2", "c" * 51),
+            "codigo_sesnor": mostly(new_code(), None, "luz-2", "c" * 51),
             "localizacao_sensor": mostly("bench", None, "z" * 101),
             "data_instalacao": mostly(ago(days=3), None),
             "status": mostly("ativo", None, "s" * 21),
