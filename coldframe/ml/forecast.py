@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import FEATURES, LABEL, SOIL_CHANNEL, SOIL_FEATURE, SOIL_THRESHOLD, Grid
 from coldframe.functions.rules import needs_water
-from coldframe.functions.timestamps import DAY, HOUR, period_number, plus_hours, seconds_between
+from coldframe.functions.timestamps import DAY, HOUR, plus_hours, seconds_between
 from coldframe.ml.dataset import conform_features
 from coldframe.ml.fitting import ForestSize
 from coldframe.ml.split import TEST_SHARE, UnusableDatasetError
 from coldframe.operators.align import forward_fill
 from coldframe.operators.joins import as_of_join
-from coldframe.operators.sequences import SLICE, look_back, runs
+from coldframe.operators.sequences import look_back, runs, slice_by_time
 
 HORIZON_HOURS = (1, 2, 6)
 FORECAST_FEATURES = (*FEATURES, "soil_trend", "rhythm_margin", "horizonte_horas")
@@ -73,11 +73,11 @@ def with_rhythm(known: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFram
             }
         )
 
-    points = known.where("measured IS NOT NULL")
-    points = points.withColumns({"is_dry": F.col("measured") < threshold, SLICE: period_number("bucket_ts", DAY)})
+    points = known.where("measured IS NOT NULL").withColumn("is_dry", F.col("measured") < threshold)
+    points = slice_by_time(points, "bucket_ts", DAY)
     spells = runs(points, ["estufa_id"], "bucket_ts", "is_dry", max_gap_seconds=_LONGEST_SILENCE_SECONDS)
     spells = spells.where(seconds_between("started_at", "last_at") >= _SHORTEST_SPELL_SECONDS)
-    spells = spells.withColumn(SLICE, period_number("started_at", DAY))
+    spells = slice_by_time(spells, "started_at", DAY)
     rhythms = (
         look_back(spells, ["estufa_id"], "started_at", _RHYTHM_SPELLS + 1, describe)
         .where("seen_begin AND wet + dry IS NOT NULL")

@@ -9,7 +9,7 @@ from coldframe.domain import ALERTS_PER_HOUR
 from coldframe.functions.text import crop_name, trim
 from coldframe.functions.timestamps import DAY, HOUR, period_number, utc_date
 from coldframe.operators.joins import lookup
-from coldframe.operators.sequences import SLICE, runs
+from coldframe.operators.sequences import SLICE, quantile_cuts, runs, slice_by_time
 from coldframe.sources.scratch import materialize
 
 # The periods and seasons that a crop range may name, and the words for "any of them".
@@ -17,7 +17,6 @@ PERIODS, ANY_PERIOD = ("dia", "noite"), "ambos"
 SEASONS, ANY_SEASON = ("verao", "outono", "inverno", "primavera"), "todas"
 
 _CROP_BOUNDS = ("valor_min_ideal", "valor_max_ideal", "valor_min_critico", "valor_max_critico")
-_CROP_SLICE_SECONDS = HOUR // 4
 
 
 def _side(low: str, high: str) -> Column:
@@ -112,13 +111,13 @@ def crop_range_alerts(readings: DataFrame, sensors: DataFrame, greenhouses: Data
         F.col("id").alias("estufa_id"), crop_name("tipo_cultura").alias("crop"), "latitude", "longitude"
     )
     sited = lookup(sensors, sites, "estufa_id").selectExpr("id AS sensor_id", "tipo_sensor_id", *sites.columns)
-    instants = readings.groupBy("sensor_id", "timestamp_leitura")
+    sliced = slice_by_time(readings, "timestamp_leitura", HOUR, quantile_cuts(readings, "timestamp_leitura"))
+    instants = sliced.groupBy("sensor_id", "timestamp_leitura", SLICE)
     instants = instants.agg(F.max("id").alias("id"), F.max_by("valor", "id").alias("valor"))
     situated = lookup(instants, sited, "sensor_id").select("*", _situation("crop", _local_period(), _local_season()))
 
     judged = lookup(situated, materialize(_range_by_situation(ranges)), "situation", "left").withColumns(
         {
-            SLICE: period_number("timestamp_leitura", _CROP_SLICE_SECONDS),
             "side": F.coalesce(_side("valor_min_ideal", "valor_max_ideal"), F.lit("inside")),
             "critical": F.isnotnull(_side("valor_min_critico", "valor_max_critico")),
             "opener": F.struct("timestamp_leitura", "id", "valor", "valor_min_ideal", "valor_max_ideal"),

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, SOIL_CHANNEL, Grid
-from coldframe.functions.timestamps import DAY, MICROS, floor_time, period_number
+from coldframe.functions.timestamps import DAY, MICROS, floor_time
 from coldframe.operators.joins import lookup
-from coldframe.operators.sequences import SLICE, look_back, so_far
+from coldframe.operators.sequences import SLICE, look_back, slice_by_time, so_far
 from coldframe.sources.scratch import materialize
 
 OBSERVATION = "struct<at:timestamp,id:bigint,valor:double>"
@@ -71,7 +71,7 @@ def merge_cells(cells: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def slice_cells(cells: DataFrame, grid: Grid) -> DataFrame:
     """Merged cell rows of an unbounded history, cut into slices for the operators in ``sequences``."""
-    return merge_cells(cells.withColumn(SLICE, period_number("bucket_ts", grid.slice_seconds)), ["estufa_id", SLICE])
+    return merge_cells(slice_by_time(cells, "bucket_ts", grid.slice_seconds), ["estufa_id", SLICE])
 
 
 def channel_cells(readings: DataFrame, grid: Grid = Grid(), channels: Sequence[str] = CHANNELS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, SENT_UNITS, ControlLimits
 from coldframe.functions.calibration import CURVES, is_valid_count
-from coldframe.functions.timestamps import HOUR, period_number, seconds_between
+from coldframe.functions.timestamps import HOUR, seconds_between
 from coldframe.operators.joins import lookup
-from coldframe.operators.sequences import SLICE, runs
+from coldframe.operators.sequences import runs, slice_by_time
 
 CYCLE = ["estufa_id", "cycle_ts"]
 CYCLE_SECONDS = 5
@@ -127,11 +128,14 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     )
 
 
-def actuator_runs(decisions: DataFrame, max_gap_seconds: float = 2 * CYCLE_SECONDS) -> DataFrame:
-    """Each uninterrupted run of the pump or the open vent. One lost cycle doesn't end a run; a longer silence does."""
+def actuator_runs(decisions: DataFrame, cuts: Sequence[float] = ()) -> DataFrame:
+    """Each uninterrupted run of the pump or the open vent. One lost cycle doesn't end a run; a longer silence does.
+
+    ``cuts`` are the ``quantile_cuts`` of the cycles' times; they only balance the work.
+    """
     states = decisions.selectExpr(*CYCLE, "stack(2, 'pump', irrigate, 'vent', vent_open) AS (actuator, active)")
-    sliced = states.withColumn(SLICE, period_number("cycle_ts", HOUR))
-    found = runs(sliced, ["estufa_id", "actuator"], "cycle_ts", "active", max_gap_seconds=max_gap_seconds)
+    sliced = slice_by_time(states, "cycle_ts", HOUR, cuts)
+    found = runs(sliced, ["estufa_id", "actuator"], "cycle_ts", "active", max_gap_seconds=2 * CYCLE_SECONDS)
     return found.where("active").select(
         "estufa_id",
         "actuator",

@@ -6,6 +6,8 @@ the probability given to class 1, or null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,13 +127,18 @@ def pr_curve(steps: DataFrame) -> DataFrame:
     return steps.selectExpr(VERSION, "point_no", "threshold", precision, recall, "average_precision")
 
 
-def prediction_outcomes(log: DataFrame, soil_readings: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFrame:
-    """Check each logged prediction against the last moisture measured in the half hour before its horizon ran out."""
+def prediction_outcomes(
+    log: DataFrame, soil_readings: DataFrame, cuts: Sequence[float] = (), threshold: float = SOIL_THRESHOLD
+) -> DataFrame:
+    """Check each logged prediction against the last moisture measured in the half hour before its horizon ran out.
+
+    ``cuts`` are the ``quantile_cuts`` of the readings' times; they only balance the work.
+    """
     due_ts = plus_hours("timestamp_predicao", F.col("horizonte_horas")).alias("due_ts")
     due = _irrigation_answers(log).select("id", "estufa_id", due_ts, "pred")
     measured = soil_readings.groupBy("estufa_id", F.col("timestamp_leitura").alias("observed_at"))
     measured = measured.agg(F.max_by("valor", "id").cast("double").alias("valor"))
-    return as_of_join(due, measured, "estufa_id", "due_ts", OUTCOME_TOLERANCE_SECONDS).select(
+    return as_of_join(due, measured, "estufa_id", "due_ts", OUTCOME_TOLERANCE_SECONDS, cuts).select(
         "id",
         "estufa_id",
         "due_ts",

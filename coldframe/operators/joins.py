@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldframe.functions.timestamps import period_number, seconds_between
+from coldframe.functions.timestamps import HOUR, seconds_between
+from coldframe.operators.sequences import SLICE, slice_by_time, so_far
 from coldframe.session import shuffle_partitions
 from coldframe.sources.files import reads_at_most
 
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 1000
-_SLICES_PER_TOLERANCE = 10
+_SALTS_PER_PARTITION = 16
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -24,52 +27,60 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _salts_per_key(facts: DataFrame, on: str) -> Column:
+    """Into how many parts each key is split, so that no part is more than a small share of a partition."""
+    parts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    sampled = facts.select(on).sample(_HOT_KEY_SAMPLE, seed=0).dropna()
+    counts = dict(sampled.rollup(on).count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
+    total = counts.pop(None, 0)
+    hot = {key: math.ceil(parts * count / total) for key, count in counts.items() if parts * count > total}
+    # Null keys match nothing, so spreading them costs nothing.
+    salts = F.when(F.isnull(on), parts)
+    if hot:
+        salts = salts.when(F.col(on).isin(list(hot)), F.create_map(*map(F.lit, chain(*hot.items())))[F.col(on)])
+    return salts.otherwise(1)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str, how: str = "inner", spread: Sequence[str] = ("id",)
 ) -> DataFrame:
     """Join facts, by a number or text, to a dimension that is no larger than the files it is read from.
 
     The dimension is broadcast if those files are within the session's broadcast threshold. Otherwise the frequent keys
-    are salted: their facts are dealt out over all partitions by the ``spread`` columns, and their dimension rows are
-    repeated to match. The sample that finds them affects only the balance, never the result.
+    are salted: their facts are dealt out by the ``spread`` columns, and their dimension rows are repeated to match.
+    The sample that finds them affects only the balance, never the result.
     """
-    spark = facts.sparkSession
-    if reads_at_most(dimension, _broadcast_limit(spark)):
+    if reads_at_most(dimension, _broadcast_limit(facts.sparkSession)):
         return facts.join(F.broadcast(dimension), on, how)
-
-    partitions = shuffle_partitions(spark)
-    keys = facts.select(on).sample(_HOT_KEY_SAMPLE, seed=0).dropna()
-    (hot_keys,) = keys.freqItems([on], support=1 / min(4 * partitions, _MOST_HOT_KEYS)).first()
-    salts = F.when(F.isnull(on) | F.col(on).isin(hot_keys), partitions).otherwise(1)
+    salts = _salts_per_key(facts, on)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
-def as_of_join(probes: DataFrame, points: DataFrame, key: str, at: str, tolerance_seconds: int) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, points: DataFrame, key: str, at: str, tolerance_seconds: int, cuts: Sequence[float] = ()
+) -> DataFrame:
     """Give each probe the latest point of its key in the ``tolerance_seconds`` up to ``at``, ends included, or nulls.
 
     ``points`` has one ``valor`` per key and ``observed_at``; both columns are added to the probes. Probes and points
-    are never paired. They are sorted together within short slices of time, and each slice is also told the last point
-    of the earlier slices in reach, so a busy key spreads over as many groups as it has slices.
+    are never paired. They are sorted together within slices of an hour at most, split further at ``cuts``, and each
+    slice is also given the last point of the slices before it.
     """
-    width = max(1, -(-tolerance_seconds // _SLICES_PER_TOLERANCE))
-    sliced = points.select(key, period_number("observed_at", width).alias("_slice"), "observed_at", "valor")
-    carried = (
-        sliced.groupBy(key, "_slice")
-        .agg(F.max("observed_at").alias("observed_at"), F.max_by("valor", "observed_at").alias("valor"))
-        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, F.col("_slice") + _SLICES_PER_TOLERANCE)))
-    )
-    asking = probes.withColumn("_slice", period_number(at, width))
-    timeline = asking.unionByName(sliced.unionByName(carried), allowMissingColumns=True)
+    asking = slice_by_time(probes, at, HOUR, cuts)
+    known = slice_by_time(points.select(key, "observed_at", "valor"), "observed_at", HOUR, cuts)
+    timeline = asking.unionByName(known, allowMissingColumns=True)
 
     is_probe = F.isnull("observed_at")
-    so_far = (
-        Window.partitionBy(key, "_slice")
-        .orderBy(F.coalesce("observed_at", at), is_probe)
-        .rowsBetween(Window.unboundedPreceding, 0)
+    last_point = F.last(F.when(~is_probe, F.struct("observed_at", "valor")), ignorenulls=True)
+    slice_ends = timeline.groupBy(key, SLICE).agg(
+        F.max("observed_at").alias("observed_at"), F.max_by("valor", "observed_at").alias("valor")
     )
-    point = F.last(F.when(~is_probe, F.struct("observed_at", "valor")), ignorenulls=True).over(so_far)
-    answered = timeline.withColumn("_point", point).where(is_probe)
-    in_reach = seconds_between("_point.observed_at", at) <= tolerance_seconds
-    return answered.withColumn("_point", F.when(in_reach, F.col("_point"))).select(*probes.columns, "_point.*")
+    earlier_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = slice_ends.select(key, SLICE, last_point.over(earlier_slices).alias("_point"))
+    carried = carried.where("_point IS NOT NULL").select(key, SLICE, "_point.*")
+
+    inside = so_far(Window.partitionBy(key, SLICE).orderBy(F.coalesce("observed_at", at), is_probe))
+    answered = timeline.unionByName(carried, allowMissingColumns=True).withColumn("_point", last_point.over(inside))
+    in_reach = F.when(seconds_between("_point.observed_at", at) <= tolerance_seconds, F.col("_point"))
+    return answered.where(is_probe).withColumn("_point", in_reach).select(*probes.columns, "_point.*")

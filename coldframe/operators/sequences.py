@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coldframe.functions.timestamps import seconds_between
+from coldframe.functions.timestamps import period_number, seconds_between
 from coldframe.session import shuffle_partitions
 
 # The column that numbers a series' slices. It must never fall along the series, or never rise.
@@ -22,11 +22,42 @@ SLICE = "_slice"
 
 Derive = Callable[[DataFrame, WindowSpec], DataFrame]
 
+_CUT_SAMPLE = 0.05
+
 
 def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
+    """Values that cut a number or timestamp column into about equal parts, a few for each shuffle partition.
+
+    They come from a sample, which affects only how evenly work is spread.
+    """
+    parts = 4 * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(F.col(column).cast("double")).sample(_CUT_SAMPLE, seed=0)
+    return sorted(set(sample.approxQuantile(column, [step / parts for step in range(1, parts)], 0.25 / parts)))
+
+
+def _with_part(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add ``_part``: how many of the cuts the column has reached."""
+    if not cuts:
+        return rows.withColumn("_part", F.lit(0))
+    bucketizer = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_place", outputCol="_bucket")
+    parted = bucketizer.transform(rows.withColumn("_place", F.col(column).cast("double")))
+    return parted.select(*rows.columns, F.col("_bucket").cast("int").alias("_part"))
+
+
+def slice_by_time(series: DataFrame, time: str, seconds: int, cuts: Sequence[float] = ()) -> DataFrame:
+    """Add ``SLICE`` for periods of this length.
+
+    Where a period can hold any number of rows, as with raw timestamps, pass their ``quantile_cuts`` to split bursts.
+    """
+    return _with_part(series, time, cuts).select(
+        *series.columns, (period_number(time, seconds) + F.col("_part")).alias(SLICE)
+    )
+
+
 def look_back(series: DataFrame, keys: Sequence[str], order: Column | str, reach: int, derive: Derive) -> DataFrame:
     """Apply ``derive(rows, window)``, whose result for a row may depend on the ``reach`` rows before it at most.
 
@@ -103,14 +134,10 @@ def assign_ids(rows: DataFrame, order: Sequence[str], after: int, name: str = "i
     The rows are cut at quantiles of the first ordering column, a number that few rows share, and only the size of each
     part is collected. They are read three times, so pass a written table.
     """
-    parts = 4 * shuffle_partitions(rows.sparkSession)
-    placed = rows.withColumn("_place", F.col(order[0]).cast("double"))
-    cuts = placed.approxQuantile("_place", [step / parts for step in range(1, parts)], 0.25 / parts)
-    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
-    parted = Bucketizer(splits=splits, inputCol="_place", outputCol="_part").transform(placed)
-
+    cuts = quantile_cuts(rows, order[0]) or [0.0]
+    parted = _with_part(rows, order[0], cuts)
     sizes = dict(parted.groupBy("_part").count().collect())
-    offsets = accumulate((sizes.get(part, 0) for part in range(len(splits) - 1)), initial=after)
-    offset = F.expr(f"array({', '.join(f'{start}L' for start in offsets)})[int(_part)]")
+    offsets = accumulate((sizes.get(part, 0) for part in range(len(cuts))), initial=after)
+    offset = F.expr(f"array({', '.join(f'{start}L' for start in offsets)})[_part]")
     numbered = parted.withColumn(name, offset + F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    return numbered.drop("_place", "_part"), sum(sizes.values())
+    return numbered.drop("_part"), sum(sizes.values())

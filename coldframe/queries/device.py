@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldframe.domain import MonitorSettings
 from coldframe.operators import control
+from coldframe.operators.sequences import quantile_cuts
 from coldframe.plans import device
 from coldframe.queries.common import AS_OF, permits_if_any, raw_input, workspace
 from coldframe.sources.catalog import READINGS, SAMPLES
@@ -32,7 +33,9 @@ def device_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actuator_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log: each uninterrupted run of a pump or an open vent."""
-    return control.actuator_runs(control.decide(assemble_cycles(spark, data_dir), permits_if_any(spark, data_dir)))
+    samples = raw_input(spark, data_dir, SAMPLES)
+    decisions = control.decide(control.assemble_cycles(samples), permits_if_any(spark, data_dir))
+    return control.actuator_runs(decisions, quantile_cuts(samples, "cycle_ts"))
 
 
 def device_publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:

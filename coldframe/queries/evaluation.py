@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldframe.operators import evaluation
+from coldframe.operators.sequences import quantile_cuts
 from coldframe.plans import views
-from coldframe.sources.catalog import PREDICTIONS
+from coldframe.sources.catalog import PREDICTIONS, READINGS
 from coldframe.sources.store import Store
 
 
@@ -42,4 +43,5 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction beside the moisture measured when it fell due."""
     store = Store(spark, data_dir)
-    return evaluation.prediction_outcomes(store.read(PREDICTIONS), views.soil_readings(store))
+    cuts = quantile_cuts(store.read(READINGS), "timestamp_leitura")
+    return evaluation.prediction_outcomes(store.read(PREDICTIONS), views.soil_readings(store), cuts)

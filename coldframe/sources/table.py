@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldframe.functions.timestamps import period_number, utc_date
+from coldframe.functions.timestamps import utc_date
 from coldframe.sources.catalog import TableSpec
 from coldframe.sources.commits import COMMIT, Commit, finished_commits, next_commit, started_commits
 from coldframe.sources.files import Location
@@ -171,9 +171,9 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, mark: int | None = None) -> DataFrame:
         writer = rows.write
         if self.spec.day_of:
-            # Each day is dealt out by the minute, so a busy one is written by many tasks and a quiet one makes few
+            # Each day is dealt into a few lanes, so a busy one is written by many tasks and a quiet one makes few
             # files. Rebalancing splits further whatever is still too large.
-            lane = F.pmod(period_number(self.spec.day_of, 60), F.lit(_LANES_PER_DAY))
+            lane = F.pmod(F.hash(self.spec.day_of), F.lit(_LANES_PER_DAY))
             dealt = rows.withColumns({DAY_FOLDER: utc_date(self.spec.day_of), "_lane": lane})
             dealt = dealt.hint("rebalance", DAY_FOLDER, "_lane").drop("_lane")
             writer = dealt.sortWithinPartitions(DAY_FOLDER, self.spec.day_of).write.partitionBy(DAY_FOLDER)

@@ -91,8 +91,8 @@ def test_ids_are_consecutive_however_the_keys_cluster(spark, keys):
     assert_same_rows(numbered, [(*row, number) for number, row in enumerate(sorted(rows), start=2**40 + 1)])
 
 
-@pytest.mark.parametrize("tolerance", [1, 25, 300])
-def test_as_of_join_finds_the_latest_point_within_the_tolerance(spark, tolerance):
+@pytest.mark.parametrize(("tolerance", "cut_every"), [(1, 7), (25, 10_000), (300, 7)])
+def test_as_of_join_finds_the_latest_point_within_the_tolerance(spark, tolerance, cut_every):
     points = {tick: float(value) for tick, value in _series(range(99))[1]}
     probes = [(key, tick) for key in (1, 9) for tick in range(-5, max(points) + 400, 3)]
     expected = []
@@ -103,7 +103,8 @@ def test_as_of_join_finds_the_latest_point_within_the_tolerance(spark, tolerance
     asking = spark.createDataFrame([(key, _at(tick)) for key, tick in probes], "key int, at timestamp")
     known = [(1, _at(tick), value) for tick, value in points.items()]
     known = spark.createDataFrame(known, "key int, observed_at timestamp, valor double")
-    assert_same_rows(as_of_join(asking, known, "key", "at", tolerance), expected)
+    cuts = [_at(tick).timestamp() for tick in range(0, max(points), cut_every)]
+    assert_same_rows(as_of_join(asking, known, "key", "at", tolerance, cuts), expected)
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +127,7 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, no_broadcasts):
         tasks = lookup(*skewed, "key", "left").groupBy(F.spark_partition_id()).count().collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    assert max(task["count"] for task in tasks) < 60_000 / 4
+    assert max(task["count"] for task in tasks) < 60_000 / 6
 
 
 def test_only_a_dimension_of_known_small_size_is_hinted_for_broadcast(spark, skewed, capsys):
