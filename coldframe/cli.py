@@ -22,8 +22,20 @@ from coldframe import domain
 from coldframe.domain import SOIL_THRESHOLD, ControlLimits, Grid, MonitorSettings, TrailingWindow
 from coldframe.ml.forecast import HORIZON_HOURS
 from coldframe.ml.model import ModelUnavailableError, load_model
+from coldframe.operators.monitor import wide_frame
 from coldframe.operators.payloads import requests_in_format
-from coldframe.plans import alerts, alignment, dashboard, device, ingestion, prediction, registry, storage, training
+from coldframe.plans import (
+    alerts,
+    alignment,
+    dashboard,
+    device,
+    ingestion,
+    prediction,
+    registry,
+    storage,
+    training,
+    views,
+)
 from coldframe.queries.index import find_query
 from coldframe.session import build_session
 from coldframe.sources import catalog
@@ -59,6 +71,7 @@ _OPTIONS = {
     "files_per_batch": {"type": int, "help": "most files to take in one micro-batch"},
     "fill_limit": {"type": int, "help": "over how many rows a value is carried forward"},
     "follow_clock": {"action": "store_true", "help": "draw each micro-batch as of the moment it runs"},
+    "greenhouse": {"type": int, "help": "id of a greenhouse; without it, the unregistered sensors"},
     "greenhouses": {"help": "Parquet load script of greenhouses"},
     "horizons": {"type": int, "nargs": "+", "help": "hours ahead"},
     "minutes": {"type": int, "help": "length of the trailing window"},
@@ -164,12 +177,14 @@ def import_text(store, source):
 
 @_command
 def copy_in(store, table=catalog.READINGS.name, source=None, database=None):
-    """Add the rows that the store lacks from a Parquet table or a relational database."""
+    """Add the rows that the store lacks from Parquet or a relational database; reconcile readings day by day."""
     if (source is None) == (database is None):
         raise ValueError("give either --source or --database")
     spec = _table_named(table, catalog.STORE_TABLES)
     rows = read_input(store.spark, source, spec) if source else database.read(store.spark, spec)
-    storage.copy_rows(store, rows, spec)
+    copy = storage.copy_rows(store, rows, spec)
+    if spec is catalog.READINGS and (days := storage.unreconciled_days(rows, copy).collect()):
+        raise ValueError(f"the copy differs from its source on {sorted(str(day.reading_date) for day in days)}")
 
 
 @_command
@@ -230,6 +245,14 @@ def refresh_dashboard(store, as_of, minutes=domain.MONITOR_MINUTES, threshold=SO
     dashboard.refresh_dashboard(store, MonitorSettings(as_of, minutes, threshold), model)
 
 
+@_command
+def show_frame(store, as_of, greenhouse=None, minutes=domain.MONITOR_MINUTES):
+    """Print a greenhouse's recent frame with a column for every sensor seen."""
+    settings = MonitorSettings(as_of, minutes)
+    frame = wide_frame(views.all_sensor_cells(store, settings), greenhouse)
+    frame.show(settings.widest.minutes * 60 // Grid().bucket_seconds + 1, truncate=False)
+
+
 @_command
 def range_alerts(store, per_hour=domain.ALERTS_PER_HOUR):
     """Log alerts for readings outside their sensor type's range."""

@@ -73,7 +73,8 @@ class LiveSeries:
             arrived = materialize(arrived)
             days = materialize(incremental.days_to_load(occupancy.read(), arrived, self.reach))
             stored = incremental.with_reading_date(table.read(days_of(days, F.col("reading_date"))))
-            stored = stored.join(days, SERIES_DAY)
+            # Unlike the inner join, the semi-join is applied before the table picks each row's newest version.
+            stored = stored.join(days, SERIES_DAY, "left_semi").join(days, SERIES_DAY)
         revised = incremental.revise_rows(arrived, stored, self.grid, self.reach, self.derive, list(self.derived))
         revised = materialize(revised)
         changes = revised.where("change_type IN ('inserted', 'updated')")

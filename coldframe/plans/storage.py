@@ -41,6 +41,11 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def unreconciled_days(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The source's ``daily_totals`` that the copy's rows with the same ids don't reproduce."""
+    return daily_totals(source).subtract(daily_totals(copy.join(source, "id", "left_semi")))
+
+
 def expire_readings(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Drop the readings measured more than ``days`` before ``as_of``; return what each sensor lost and kept."""
     if days <= 0:

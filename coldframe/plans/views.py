@@ -35,3 +35,7 @@ def aligned(store: Store, window: TrailingWindow | None = None, grid: Grid = Gri
 
 def monitor_frame(store: Store, settings: MonitorSettings, grid: Grid = Grid()) -> DataFrame:
     return monitor.monitor_frame(greenhouse_readings(store, settings.widest, only=None), settings.windows, grid)
+
+
+def all_sensor_cells(store: Store, settings: MonitorSettings) -> DataFrame:
+    return monitor.align_all_sensors(store.read(READINGS, settings.widest), described_sensors(store), settings.windows)

@@ -26,9 +26,7 @@ def fallback_window(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def align_all_sensors(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The recent aligned values of every sensor seen, other types and unregistered ones included."""
-    store, settings = Store(spark, data_dir), MonitorSettings(as_of)
-    readings = store.read(READINGS, settings.widest)
-    return monitor.align_all_sensors(readings, views.described_sensors(store), settings.windows)
+    return views.all_sensor_cells(Store(spark, data_dir), MonitorSettings(as_of))
 
 
 def soil_alert(

@@ -38,5 +38,5 @@ class Database:
 
     def append(self, rows: DataFrame, spec: TableSpec) -> None:
         """Insert the rows' declared columns. Each task is one transaction, so the whole is not atomic."""
-        writer = rows.select(*spec.columns).write.format("jdbc").mode("append")
-        writer.options(url=self.url, dbtable=spec.name, numPartitions=self.connections, **self.options).save()
+        writer = rows.select(*spec.columns).write.format("jdbc").mode("append").options(**self.options)
+        writer.options(url=self.url, dbtable=spec.name, numPartitions=self.connections).save()

@@ -39,6 +39,12 @@ def test_a_query_by_name(run, output, small_fleet):
     assert_matches_sql(output.read(TableSpec("query_soil_alert")), small_fleet, monitoring_sql.SOIL_ALERT)
 
 
+def test_a_frame_is_printed_in_wide_form(run, capsys):
+    assert run(f"show-frame --greenhouse 1 {AS_OF}") == 0
+    header = capsys.readouterr().out.splitlines()[1]
+    assert {"bucket_ts", "umid_solo", "co2"} <= {name.strip() for name in header.split("|")}
+
+
 def test_loading_and_housekeeping(run, output):
     stored = output.read(READINGS).count()
     for line in (

@@ -98,6 +98,8 @@ def test_copying_adds_only_missing_rows_and_windows_open_only_their_days(spark,
     storage.copy_rows(store, readings.where("id IN (2, 5)"))
     storage.copy_rows(store, readings)
     assert_same_rows(storage.copy_rows(store, readings), readings)
+    corrected = readings.withColumn("valor", F.expr("if(id = 5, 2, valor)"))
+    assert storage.unreconciled_days(corrected, store.read(READINGS)).select("min_id").collect() == [(5,)]
 
     days = {path.name for path in (tmp_path / "store" / "leituras").glob("*/day=*")}
     assert days == {"day=2024-05-14", "day=2024-06-18", "day=2025-06-15", "day=2025-06-18"}
