@@ -125,8 +125,8 @@ def grant_claims(claims: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame
 
     A claim that loses blocks nothing, so its fate can hang on a chain of earlier ones. Each pass grants claims that
     are certain and drops those they block, until none is left. Granting all uncontested claims at once settles the
-    bulk, but moves along a chain only one link per pass. So whenever a pass leaves few claims, or more than half, the
-    next one replays a bounded number of the earliest in order.
+    bulk, but moves along a chain only one link per pass. So if such a pass settles less than a quarter of the claims,
+    the next one replays a bounded number of the earliest in order.
     """
     pending = materialize(claims)
     remaining = pending.count()
@@ -138,5 +138,5 @@ def grant_claims(claims: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame
             break
         pending = materialize(_unblocked(pending, granted[-1]))
         before, remaining = remaining, pending.count()
-        replay = remaining <= replay_rows or (not replay and 2 * remaining > before)
+        replay = not replay and remaining > 0.75 * before
     return reduce(DataFrame.unionByName, granted or [pending])

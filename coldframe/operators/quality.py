@@ -14,6 +14,7 @@ from coldframe.operators.history import QUANTILE_ACCURACY
 from coldframe.operators.joins import lookup
 from coldframe.operators.registry import attach_greenhouse
 from coldframe.operators.sequences import SLICE, look_back
+from coldframe.sources.scratch import materialize
 
 OUTAGE_INTERVALS = 10
 
@@ -23,15 +24,24 @@ _SPELLS_PER_SLICE = 4096
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Each sensor and instant stored more than once, the copy that alignment keeps, and how far the copies differ."""
-    instants = readings.groupBy("sensor_id", "timestamp_leitura").agg(
+    """Each sensor and instant stored more than once, the copy that alignment keeps, and how far the copies differ.
+
+    Counting distinct values everywhere would shuffle all readings twice. It is needed only where three or more copies
+    disagree; elsewhere the spread tells whether there is one value or two.
+    """
+    instant = ["sensor_id", "timestamp_leitura"]
+    instants = readings.groupBy(*instant).agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("valor").alias("n_values"),
         F.max("id").alias("kept_id"),
         F.max_by("valor", "id").alias("kept_valor"),
         (F.max("valor") - F.min("valor")).alias("spread"),
     )
-    return instants.where("n_rows > 1")
+    repeated = materialize(instants.where("n_rows > 1"))
+    disputed = readings.join(repeated.where("n_rows > 2 AND spread > 0"), instant, "left_semi")
+    counted = disputed.groupBy(*instant).agg(F.count_distinct("valor").alias("n_values"))
+    return repeated.join(counted, instant, "left").selectExpr(
+        *instant, "n_rows", "nvl(n_values, if(spread = 0, 1, 2)) AS n_values", "kept_id", "kept_valor", "spread"
+    )
 
 
 def data_freshness(readings: DataFrame, sensors: DataFrame, greenhouses: DataFrame, as_of: datetime) -> DataFrame:

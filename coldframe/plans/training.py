@@ -64,37 +64,41 @@ def fit_irrigation_model(aligned: DataFrame, threshold: float = SOIL_THRESHOLD)
     return Trained(fitting.fit_forest(train, threshold=threshold), dataset)
 
 
+def _report_record(model: Model, scored: DataFrame, counts: DataFrame, steps: DataFrame) -> DataFrame:
+    """The one row of ``confusion_counts``, with everything else that the report says."""
+    sizes = f"struct(count(*) AS n_rows, count_if({LABEL} = 0) AS n_class_0, count_if({LABEL} = 1) AS n_class_1)"
+    areas = "struct(max(auc) AS roc_auc, max(average_precision) AS average_precision)"
+    classes = "sort_array(collect_list(struct(label, precision, recall, f1, support)))"
+    single_class = F.expr("tn + fp = 0 OR fn + tp = 0")
+    record = counts.withColumns(
+        {
+            "trained_at": F.lit(model.metadata.trained_at).cast("timestamp"),
+            "n_test": F.expr("tn + fp + fn + tp"),
+            "accuracy": F.expr("(tn + tp) / (tn + fp + fn + tp)"),
+            "classes": evaluation.classification_report(counts).selectExpr(classes).scalar(),
+            "single_class_test": single_class,
+            "note": F.when(single_class, SINGLE_CLASS_NOTE),
+            "sizes": scored.selectExpr(sizes).scalar(),
+            "areas": steps.selectExpr(areas).scalar(),
+        }
+    )
+    return record.select("*", "sizes.*", "areas.*").drop("sizes", "areas")
+
+
 def write_training_report(store: Store, model: Model, scored: DataFrame) -> DataFrame:
     """From materialized ``scored_rows``, replace the report and the held-out confusion matrix and curves.
 
     Returns the report: one JSON record with the training time, class counts, accuracy and per-class measures.
     """
-    scored = scored.withColumn(VERSION, F.lit(model.metadata.version))
     held_out = scored.where("split = 'test'").withColumnsRenamed({LABEL: "label", "proba_irrigar": "score"})
+    held_out = held_out.withColumn(VERSION, F.lit(model.metadata.version))
     counts, steps = side_by_side(
         store.spark,
         lambda: materialize(evaluation.confusion_counts(held_out)),
         lambda: materialize(evaluation.curve_steps(held_out)),
     )
-    sizes = scored.groupBy(VERSION).agg(
-        F.count("*").alias("n_rows"), *[F.expr(f"count_if({LABEL} = {label}) AS n_class_{label}") for label in (0, 1)]
-    )
-    areas = steps.where("point_no = 0").selectExpr(VERSION, "auc AS roc_auc", "average_precision")
-    lines = F.expr("sort_array(collect_list(struct(label, precision, recall, f1, support))) AS classes")
-    classes = evaluation.classification_report(counts).groupBy(VERSION).agg(lines)
-    report = sizes.join(counts, VERSION).join(classes, VERSION).join(areas, VERSION, "left")
-    single_class = F.expr("tn + fp = 0 OR fn + tp = 0")
-    report = report.withColumns(
-        {
-            "trained_at": F.lit(model.metadata.trained_at).cast("timestamp"),
-            "n_test": F.expr("tn + fp + fn + tp"),
-            "accuracy": F.expr("(tn + tp) / (tn + fp + fn + tp)"),
-            "single_class_test": single_class,
-            "note": F.when(single_class, SINGLE_CLASS_NOTE),
-        }
-    )
     results = {
-        REPORT: report,
+        REPORT: _report_record(model, scored, counts, steps),
         CONFUSION_MATRIX: evaluation.confusion_matrix(counts),
         ROC_POINTS: evaluation.roc_curve(steps),
         PR_POINTS: evaluation.pr_curve(steps),
