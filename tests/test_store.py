@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from coldframe.plans.writes import highest_id, insert
 from coldframe.queries.common import AS_OF
 from coldframe.sources.catalog import READINGS, SENSORS, TableSpec, fields
 from coldframe.sources.jdbc import Database
-from coldframe.sources.scratch import materialize, scratch_scope
+from coldframe.sources.scratch import materialize, scratch_location, scratch_scope
 from coldframe.sources.store import Store
 from coldframe.sources.table import MissingTableError
 from tests.builders import NOW, ago, store_with
@@ -143,6 +144,14 @@ def test_a_scratch_scope_removes_its_own_folder_and_no_other(spark):
     assert all(path.exists() for path in outside)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_location(SimpleNamespace(conf={}, sparkContext=context))
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
+    assert scratch_location(configured).path.startswith("/shared/")
+
+
 def test_tables_survive_a_trip_through_a_relational_database(spark, tmp_path, source):
     """The database is Derby, in memory inside Spark's own process."""
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))

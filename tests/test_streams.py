@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from random import Random
 
 import pytest
@@ -18,7 +18,7 @@ from coldframe.sources.catalog import BATCHES, PERMITS, READINGS, SAMPLES, SCORI
 from coldframe.sources.store import Store
 from coldframe.streaming import control, monitor, requests, series
 from coldframe.streaming.runner import Feed
-from tests.builders import ago, store_with, write_file
+from tests.builders import ago, readings, store_with, write_file
 from tests.compare import assert_same_rows, run_sql
 from tests.unruly import unruly_tables
 
@@ -127,6 +127,18 @@ def test_a_moving_clock_reveals_future_readings_one_by_one(spark, tmp_path):
         arrived = arrived.limit(0)
 
 
+def test_a_polling_monitor_follows_the_clock(spark, tmp_path):
+    store, inbox = Store(spark, store_with(tmp_path / "store")), tmp_path / "inbox"
+    write_file(inbox / "new.parquet", READINGS, readings(("umid_solo", datetime.now(timezone.utc), 12)))
+    feed = Feed(str(inbox), str(tmp_path / "progress"), every_seconds=1)
+    stream = monitor.start_monitor(store, feed, MonitorSettings(AS_OF), follow_clock=True)
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert store.read(monitor.LIVE_STATUS).collect() == [(1, "umid_solo", 60, 12, 12, "low")]
+
+
 def test_scoring(spark, fleet, store, deliver):
     model_at = saved_model(spark, fleet, AS_OF)
     scored_at_once = prediction.score_payloads(store.branch(), model_at, store.read(SCORING_REQUESTS))
