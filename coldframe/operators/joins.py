@@ -16,6 +16,7 @@ from coldframe.session import shuffle_partitions
 from coldframe.sources.files import reads_at_most
 
 _HOT_KEY_SAMPLE = 0.01
+_FEWEST_SIGHTINGS = 4
 _MOST_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 16
 
@@ -33,7 +34,8 @@ def _salts_per_key(facts: DataFrame, on: str) -> Column:
     sampled = facts.select(on).sample(_HOT_KEY_SAMPLE, seed=0).dropna()
     counts = dict(sampled.rollup(on).count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect())
     total = counts.pop(None, 0)
-    hot = {key: math.ceil(parts * count / total) for key, count in counts.items() if parts * count > total}
+    ordinary = max(total / parts, _FEWEST_SIGHTINGS)
+    hot = {key: min(math.ceil(parts * count / total), count) for key, count in counts.items() if count > ordinary}
     # Null keys match nothing, so spreading them costs nothing.
     salts = F.when(F.isnull(on), parts)
     if hot:

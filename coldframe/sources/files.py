@@ -65,6 +65,10 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, path: str) -> None:
+        if not self._file_system.rename(self._hadoop_path, Location(self.spark, path)._hadoop_path):
+            raise OSError(f"cannot rename {self.path} to {path}")
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

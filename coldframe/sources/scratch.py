@@ -31,9 +31,9 @@ def scratch_location(spark: SparkSession) -> Location:
     return (_scope.get() or _shared_folder(spark)) / f"coldframe-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, location: Location | None = None) -> DataFrame:
     """Compute the rows once and read them back. Unlike a cache, the copy outlives the executors that made it."""
-    location = scratch_location(rows.sparkSession)
+    location = location or scratch_location(rows.sparkSession)
     rows.write.parquet(location.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(location.pattern)
 
