@@ -23,7 +23,7 @@ from coldframe.llm import arrays
 from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.bpe_words import WordSplitter
 from coldframe.llm.corpus import stored, texts
-from coldframe.llm.words import count_words
+from coldframe.llm.words import count_words, hash_words
 
 FREQUENT_BYTES = 12 * MEGABYTE
 
@@ -51,13 +51,13 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_bytes: int = FRE
     corpus, context = texts(documents), documents.sparkSession.sparkContext
     table = stored(word_table(corpus, tokenizer))
     frequent = _most_frequent(table, frequent_bytes)
-    known = {"split": _splitter(tokenizer), "frequent": context.broadcast(frequent["word"].combine_chunks())}
+    known = {"split": _splitter(tokenizer), "frequent": context.broadcast(_word_finder(frequent["word"].combine_chunks()))}
 
     layouts = corpus.mapInArrow(partial(_layouts, **known), "doc_id long, layout binary")
     places = corpus.mapInArrow(partial(_rare_places, **known), "doc_id long, position int, word string")
     by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
     rare = places.join(table, "word").repartition("doc_id").groupBy("doc_id").agg(by_position.alias("rare_ids"))
-    assemble = partial(_assemble, frequent_ids=context.broadcast(frequent["ids"].combine_chunks()))
+    assemble = partial(_assemble, frequent_ids=context.broadcast(_id_table(frequent["ids"].combine_chunks())))
     return layouts.join(rare, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
@@ -128,22 +128,47 @@ def _encode_words(batches: Batches, definition: Broadcast) -> Batches:
         yield batch.append_column("ids", pa.array(map(ids_of, batch["word"].to_pylist()), pa.list_(pa.int32())))
 
 
-def _coded_words(texts: pa.Array, split: WordSplitter, frequent: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words, each text's offset among them, and each word's code: `_RARE`, or from 1 its place in ``frequent``."""
+def _hashes(words: pa.Array) -> np.ndarray:
+    parts = arrays.text_batches([pa.record_batch({"text": words})], MEGABYTE)
+    return np.concatenate([np.zeros(0, np.uint32), *(hash_words(part["text"]).astype(np.uint32) for part in parts)])
+
+
+def _word_finder(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The word of each code, their hashes in ascending order, and the code of each hash, followed by `_RARE`.
+
+    Tasks only read these arrays, so none of them has to build a hash table of its own.
+    """
+    hashes = _hashes(words)
+    order = np.argsort(hashes, kind="stable")
+    return pa.concat_arrays([pa.array([""]), words]), hashes[order], np.append(order + 1, _RARE).astype(np.int32)
+
+
+def _id_table(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all codes laid end to end, and their offsets; `_RARE` has none."""
+    flat = np.append(ids.flatten().to_numpy(), 0)
+    return flat.astype(np.min_scalar_type(flat.max())), np.append(0, arrays.list_offsets(ids)).astype(np.int32)
+
+
+def _coded_words(texts: pa.Array, split: WordSplitter, frequent: Broadcast) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, each text's offset among them, and each word's code: its rank among the frequent ones, or `_RARE`."""
+    word_of, hashes, code_of = frequent.value
     words, offsets = split(texts)
-    return words, offsets, pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1
+    coded = words.dictionary_encode()
+    guesses = code_of[arrays.find(hashes, _hashes(coded.dictionary))]
+    codes = np.where(pc.equal(word_of.take(guesses), coded.dictionary), guesses, _RARE)
+    return words, offsets, codes[coded.indices.to_numpy()]
 
 
 def _layouts(batches: Batches, split: WordSplitter, frequent: Broadcast) -> Batches:
     """Each text as the codes of its words, which are about a third of its size."""
-    for batch in arrays.text_batches(batches, 8 * MEGABYTE):
-        _, offsets, codes = _coded_words(batch["text"], split, frequent.value)
+    for batch in arrays.text_batches(batches, MEGABYTE):
+        _, offsets, codes = _coded_words(batch["text"], split, frequent)
         yield pa.record_batch({"doc_id": batch["doc_id"], "layout": arrays.pack_numbers(codes, offsets)})
 
 
 def _rare_places(batches: Batches, split: WordSplitter, frequent: Broadcast) -> Batches:
-    for batch in arrays.text_batches(batches, 8 * MEGABYTE):
-        words, offsets, codes = _coded_words(batch["text"], split, frequent.value)
+    for batch in arrays.text_batches(batches, MEGABYTE):
+        words, offsets, codes = _coded_words(batch["text"], split, frequent)
         rare = np.flatnonzero(codes == _RARE)
         owners = np.searchsorted(offsets, rare, "right") - 1
         positions = (rare - offsets[owners]).astype(np.int32)
@@ -152,8 +177,7 @@ def _rare_places(batches: Batches, split: WordSplitter, frequent: Broadcast) ->
 
 def _assemble(batches: Batches, frequent_ids: Broadcast) -> Batches:
     """Replace each code of a layout by its word's ids. The rare words' ids come in the order of their positions."""
-    known_ids = np.append(frequent_ids.value.flatten().to_numpy(), np.int32(0))
-    known_offsets = np.append(0, arrays.list_offsets(frequent_ids.value))
+    known_ids, known_offsets = frequent_ids.value
     for batch in arrays.text_batches(batches, MEGABYTE // 4, "layout"):
         codes, word_offsets = arrays.unpack_numbers(batch["layout"])
         rare, rare_ids = np.flatnonzero(codes == _RARE), batch["rare_ids"].flatten()
@@ -161,7 +185,7 @@ def _assemble(batches: Batches, frequent_ids: Broadcast) -> Batches:
         lengths = known_offsets[codes + 1] - sources
         lengths[rare] = np.diff(arrays.list_offsets(rare_ids))
         targets = arrays.offsets_of(lengths)
-        ids = known_ids.take(arrays.ranges(sources, lengths), mode="clip")
+        ids = known_ids.take(arrays.ranges(sources, lengths), mode="clip").astype(np.int32)
         ids[arrays.ranges(targets[rare], lengths[rare])] = rare_ids.flatten().to_numpy()
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.as_lists(ids, targets[word_offsets])})
 

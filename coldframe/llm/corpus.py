@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from coldframe.sources.files import Location
 from coldframe.sources.scratch import materialize, scratch_location, scratch_scope
 
+# Spark's default is 64 MB, of which a task holds several copies outside the heap, and as many again in Python.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8000000")
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -32,6 +34,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", greatest: str = "text")
     return identified.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(greatest)).alias("row")).select("row.*")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches of a session that has no setting of its own. Results are lazy, so the bound stays."""
+    option, size = _BATCH_BYTES
+    spark.conf.set(option, spark.conf.get(option, size))
+
+
 def plain_text() -> Column:
     """The column ``text`` as valid UTF-8 that is never null."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -39,6 +47,7 @@ def plain_text() -> Column:
 
 def texts(documents: DataFrame, *more: str) -> DataFrame:
     """A unique ``doc_id``, its `plain_text`, and the further columns asked for."""
+    use_small_batches(documents.sparkSession)
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), plain_text().alias("text"), *more))
 
 
