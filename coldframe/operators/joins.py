@@ -19,6 +19,7 @@ _HOT_KEY_SAMPLE = 0.01
 _FEWEST_SIGHTINGS = 4
 _MOST_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 16
+_FILTER_SLOTS = 1 << 21
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -28,6 +29,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def fits_broadcast(dimension: DataFrame) -> bool:
+    """Whether the files that it is read from are within the session's broadcast threshold."""
+    return reads_at_most(dimension, _broadcast_limit(dimension.sparkSession))
+
+
 def _salts_per_key(facts: DataFrame, on: str) -> Column:
     """Into how many parts each key is split, so that no part is more than a small share of a partition."""
     parts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
@@ -50,16 +56,42 @@ def lookup(
 
     The dimension is broadcast if those files are within the session's broadcast threshold. Otherwise the frequent keys
     are salted: their facts are dealt out by the ``spread`` columns, and their dimension rows are repeated to match.
-    The sample that finds them affects only the balance, never the result.
+    The sample that finds them affects only the balance, never the result. Facts that are already reduced to a few rows
+    per key need neither sample nor salt; give them an empty ``spread``.
     """
-    if reads_at_most(dimension, _broadcast_limit(facts.sparkSession)):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
+    if not spread:
+        return facts.join(dimension, on, how)
     salts = _salts_per_key(facts, on)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
+def _with_slot(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add ``_slot``, which is null only for facts that match no ``wanted`` row, without shuffling any.
+
+    The wanted keys are hashed into a fixed number of slots, so the broadcast is bounded however many they are.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(_FILTER_SLOTS))
+    keys = wanted.select(*[F.col(name).cast(facts.schema[name].dataType) for name in on])
+    return facts.join(F.broadcast(keys.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left")
+
+
+def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str], unless: Column | None = None) -> DataFrame:
+    """Drop most of the facts that match no ``wanted`` row, before an exact join. Those that meet ``unless`` all stay."""
+    kept = F.isnotnull("_slot") if unless is None else F.isnotnull("_slot") | unless
+    return _with_slot(facts, wanted, on).where(kept).drop("_slot")
+
+
+def sparse_join(facts: DataFrame, few: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """A 'left' or 'left_anti' join for wide facts of which few have a match. They are read twice; most aren't shuffled."""
+    slotted = _with_slot(facts, few, [on])
+    joined = slotted.where("_slot IS NOT NULL").drop("_slot").join(few, on, how)
+    return joined.unionByName(slotted.where("_slot IS NULL").drop("_slot"), allowMissingColumns=True)
+
+
 def as_of_join(
     probes: DataFrame, points: DataFrame, key: str, at: str, tolerance_seconds: int, cuts: Sequence[float] = ()
 ) -> DataFrame:
