@@ -27,7 +27,7 @@ from coldframe.llm import arrays
 from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.corpus import one_row_per_id, stored, stored_outcome, texts
 from coldframe.llm.run_length_index import build_index, matching_statistics
-from coldframe.operators.joins import lookup
+from coldframe.operators.joins import lookup, prefilter, sparse_join
 
 MIN_BYTES = 400
 
@@ -63,7 +63,7 @@ def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A span may begin or end inside a character, so ``kept`` is binary. A null text has 0 bytes.
     """
     corpus = texts(documents)
-    marked = corpus.join(_span_lists(corpus, min_bytes), "doc_id", "left")
+    marked = sparse_join(corpus, _span_lists(corpus, min_bytes), "doc_id")
     spans = F.coalesce("spans", F.array())
     kept = _without(F.col("text").cast("binary"), spans).cast("binary")
     n_bytes = F.octet_length("text").cast("long")
@@ -78,7 +78,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     """
     rows = one_row_per_id(documents)
     packed = rows.select("doc_id", F.make_valid_utf8("text").cast("binary").alias("data"), F.struct("*").alias("row"))
-    marked = packed.join(_span_lists(rows, min_bytes), "doc_id", "left")
+    marked = sparse_join(packed, _span_lists(rows, min_bytes), "doc_id")
     data = F.col("data")
     left = _without(data, F.transform("spans", lambda span: _whole_characters(data, span)))
     wholly_repeated = F.exists("spans", lambda span: span.end - span.start == F.length(data))
@@ -129,7 +129,7 @@ def _long_matches(strings: DataFrame, min_bytes: int, choices: int, crowd_bytes:
     distinct = places.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    fragments = stored(_fetch(strings, distinct))
+    fragments = stored(_fetch(prefilter(strings, places, ["key"]), distinct))
     volumes = fragments.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     crowded = stored(volumes.where((F.col("bytes") > crowd_bytes) & F.lit(choices > 1)).select("anchor"))
 
