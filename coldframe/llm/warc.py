@@ -19,7 +19,7 @@ from coldframe.llm import arrays
 from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.corpus import one_row_per_id, stored
 from coldframe.llm.warc_records import PAGE_ID, format_record, parse_records
-from coldframe.operators.joins import lookup
+from coldframe.operators.joins import lookup, sparse_join
 from coldframe.sources.files import Location
 
 MIN_REVISIT_BYTES = 100
@@ -48,16 +48,15 @@ def deduplicate(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFra
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    captures = one_row_per_id(captures, "page_id", "payload").withColumns(
-        {"payload_digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")}
-    )
-    headers = stored(captures.where(F.col("payload_bytes") >= min_bytes).drop("payload"))
+    captures = one_row_per_id(captures, "page_id", "payload")
+    measures = {"payload_digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")}
+    headers = stored(captures.withColumns(measures).where(F.col("payload_bytes") >= min_bytes).drop("payload"))
     groups = headers.groupBy("payload_digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
     originals = groups.where("n > 1").selectExpr("payload_digest", "first.page_id AS refers_to", "first.url AS refers_to_url")
     revisits = stored(lookup(headers, originals, "payload_digest", spread=["page_id"]).where("page_id != refers_to"))
 
-    responses = captures.join(revisits.select("page_id"), "page_id", "left_anti").withColumn("record_type", F.lit("response"))
-    return responses.unionByName(revisits.withColumn("record_type", F.lit("revisit")), allowMissingColumns=True)
+    responses = sparse_join(captures, revisits.select("page_id"), "page_id", "left_anti").withColumns(measures)
+    return responses.withColumn("record_type", F.lit("response")).unionByName(revisits.withColumn("record_type", F.lit("revisit")), allowMissingColumns=True)
 
 
 def write_archives(records: DataFrame, path: str, date: datetime | None = None, file_megabytes: int = FILE_MEGABYTES) -> None:
