@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coldframe.llm import bpe, contamination, jaccard, repeats, toxicity
 from coldframe.llm.corpus import one_row_per_id, read_table, stored_outcome
 from coldframe.llm.queries import held_out
+from coldframe.operators.joins import sparse_join
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rows, ids = one_row_per_id(docs), rejected.select("doc_id")
-    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
+    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
+    return sparse_join(rows, rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
