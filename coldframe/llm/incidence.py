@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coldframe.llm import arrays
 from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.corpus import stored
-from coldframe.llm.words import WHITESPACE, hash_words, split_words
+from coldframe.llm.words import shingle_sets
 from coldframe.operators.joins import lookup
 
 _BLOCK_ENTRIES = 1 << 20
@@ -48,28 +48,6 @@ def incidence_rows(corpus: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
     return sets.drop("hot_columns"), rows.select("doc_id", "size", columns.alias("columns"))
 
 
-def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-gram hashes of each text, ascending, and each text's offset. Fewer words make one n-gram."""
-    words, offsets = split_words(texts, WHITESPACE)
-    counts = np.diff(offsets)
-    padding = np.where(counts > 0, np.maximum(n - counts, 0), 0)
-    hashes = np.insert(hash_words(words), np.repeat(offsets[1:], padding), 0)
-    shingles = hashes
-    for ahead in range(1, n):
-        shingles = arrays.scrambled(shingles[:-1]) + hashes[ahead:]
-
-    sizes = np.maximum(counts + padding - n + 1, 0)
-    shingles = shingles[arrays.ranges(arrays.offsets_of(counts + padding)[:-1], sizes)].view(np.int64)
-    offsets = arrays.offsets_of(sizes)
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        shingles[start:end].sort()
-    fresh = np.ones(len(shingles) + 1, bool)
-    fresh[1:-1] = shingles[1:] != shingles[:-1]
-    fresh[offsets] = True
-    kept = np.flatnonzero(fresh[:-1])
-    return shingles[kept], np.searchsorted(kept, offsets)
-
-
 def _hot_columns(corpus: DataFrame, n: int) -> np.ndarray:
     """The n-grams that would overfill a block. They are never shuffled, and come last in every row.
 

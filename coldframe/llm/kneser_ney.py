@@ -2,8 +2,8 @@
 
 Two models fitted apart differ mostly by chance, the more so as one class is rare. Here both start from the pooled
 counts. An expression is shifted towards a class only if the *documents* that hold it are spread over the classes
-unevenly beyond doubt; a bigram without such evidence follows its last word. Rare words count as their longest frequent
-stem, and rare bigrams give all their mass to the backoff.
+unevenly beyond doubt; without such evidence a bigram follows its last word, and a word the others of its stem. Rare
+words count as their longest frequent stem, and rare bigrams give all their mass to the backoff.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ class Smoothing(NamedTuple):
     min_word_count: int = 8  # a rarer word counts as its stem
     min_bigram_count: int = 4
     evidence: float = 16.0  # the G statistic that sets an expression apart; chance gives 16 once in 16,000 times
+    family_ratio: float = 20.0  # how much more frequent in one class the words of a stem must be to count together
     max_tokens: int = 1 << 18  # these two bound the model; the rarest expressions beyond them back off
     max_bigrams: int = 1 << 19
 
@@ -131,15 +133,15 @@ def _estimate(vocabulary: dict[str, int], tokens: pa.Table, bigrams: pa.Table, s
     bigram_counts = np.array([bigrams[name].to_numpy() for name in _COUNTS], float)
     keys = bigrams["key"].to_numpy()
     context, token = keys >> TOKEN_BITS, keys & _TOKEN_MASK
-    lifts = partial(_lifts, totals=token_counts.sum(axis=1), evidence=smoothing.evidence)
-    token_lifts = lifts(token_counts, otherwise=1.0)
+    overall, token_lifts = token_counts.sum(axis=1), _token_lifts(vocabulary, token_counts, smoothing)
 
     contexts = np.bincount(tokens["token"], tokens["contexts"], size)
     spare = smoothing.discount * max(np.count_nonzero(contexts), 1) / size
     continuations = token_lifts * (np.maximum(contexts - smoothing.discount, 0) + spare)
     continuations /= continuations.sum(axis=1, keepdims=True)
 
-    uses = bigram_counts[0] * lifts(bigram_counts, otherwise=token_lifts[:, token])
+    own = _stands_out(bigram_counts, overall, smoothing.evidence)
+    uses = bigram_counts[0] * np.where(own, _lifts(bigram_counts, overall), token_lifts[:, token])
     discounted = np.maximum(uses - smoothing.discount, 0)
     shared_rest = np.maximum(token_counts[0], 1) - np.bincount(context, bigram_counts[0], size)
     totals = shared_rest + np.array([np.bincount(context, row, size) for row in uses])
@@ -148,14 +150,35 @@ def _estimate(vocabulary: dict[str, int], tokens: pa.Table, bigrams: pa.Table, s
     return ClassModels(vocabulary, np.log(continuations), np.log(backoffs), keys, np.log(interpolated))
 
 
-def _lifts(counts: np.ndarray, totals: np.ndarray, evidence: float, otherwise: np.ndarray | float) -> np.ndarray:
-    """How many times as frequent as overall each expression is in each class, where the evidence suffices."""
+def _by_class(all_of_them, positive) -> np.ndarray:
+    return np.array([all_of_them - positive, positive])
 
-    def by_class(all_of_them, positive):
-        return np.array([all_of_them - positive, positive])
 
-    use_shares = (by_class(*totals[:2])[:, None] + 0.5) / (totals[0] + 1)
-    document_shares = (by_class(*totals[2:])[:, None] + 0.5) / (totals[2] + 1)
-    seen, expected = by_class(*counts[2:]), document_shares * np.maximum(counts[2], 1)
-    g_statistic = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    return np.where(g_statistic >= evidence, (by_class(*counts[:2]) / use_shares + 1) / (counts[0] + 1), otherwise)
+def _stands_out(counts: np.ndarray, totals: np.ndarray, evidence: float) -> np.ndarray:
+    """A G-test of whether each expression's documents are spread over the classes unlike those of all expressions."""
+    shares = (_by_class(*totals[2:])[:, None] + 0.5) / (totals[2] + 1)
+    seen, expected = _by_class(*counts[2:]), shares * np.maximum(counts[2], 1)
+    return 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0) >= evidence
+
+
+def _lifts(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How many times as frequent as overall each expression is in each class."""
+    shares = (_by_class(*totals[:2])[:, None] + 0.5) / (totals[0] + 1)
+    return (_by_class(*counts[:2]) / shares + 1) / (counts[0] + 1)
+
+
+def _token_lifts(vocabulary: dict[str, int], counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
+    """A token without evidence of its own is pooled with the others that have none and share its stem, longest first."""
+    totals, spellings = counts.sum(axis=1), pa.array(["", "", *vocabulary])
+    settled = _stands_out(counts, totals, smoothing.evidence)
+    lifts = np.where(settled, _lifts(counts, totals), 1.0)
+    for size in _STEM_LENGTHS:
+        family = pc.utf8_slice_codeunits(spellings, 0, size).dictionary_encode().indices.to_numpy()
+        pooled = np.array([np.bincount(family, row * ~settled)[family] for row in counts])
+        shared = _lifts(pooled, totals)
+        # One document may count for several members, which overstates the evidence. So the gap must be wide too.
+        wide = shared.max(axis=0) >= smoothing.family_ratio * shared.min(axis=0)
+        joining = ~settled & wide & _stands_out(pooled, totals, smoothing.evidence)
+        lifts[:, joining] = shared[:, joining]
+        settled |= joining
+    return lifts

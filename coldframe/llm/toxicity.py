@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldframe.llm import arrays
-from coldframe.llm.arrays import MEGABYTE
+from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.corpus import one_row_per_id, plain_text, stored, texts, training_sample
 from coldframe.llm.kneser_ney import ClassModels, Smoothing, fit_class_models, mean_log_likelihoods
 from coldframe.llm.optimize import logistic, minimize
+from coldframe.llm.words import shingle_sets
 from coldframe.sources.scratch import scratch_scope
 
 MAX_EXAMPLES = 200_000
@@ -22,6 +23,8 @@ THRESHOLD = 0.5
 
 # Gaps beyond this many nats a token count logarithmically, so that very short texts don't rule the calibration.
 _GAP_UNIT = 0.01
+_COPY_WORDS = 5
+_MIN_HASHES = 4
 
 
 class ToxicityModel(NamedTuple):
@@ -35,14 +38,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_examples`` documents that ``labels(doc_id, toxic)`` marks 0 or 1.
 
-    Null labels are ignored, and a document that is marked both ways is toxic. Without any toxic example the model
-    gives every text the score 0.
+    Null labels are ignored, a document that is marked both ways is toxic, and copies with one label count about once.
+    Without any toxic example the model gives every text the score 0.
     """
     corpus, spark = texts(documents), documents.sparkSession
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
     with scratch_scope(spark):
         sample = stored(training_sample(corpus, marks, "toxic", max_examples))
-        examples = stored(corpus.join(F.broadcast(sample), "doc_id").select("text", "label"))
+        labelled = stored(corpus.join(F.broadcast(sample), "doc_id"))
+        examples = labelled.join(F.broadcast(stored(_originals(labelled))), "doc_id").select("text", "label")
         languages = fit_class_models(examples, smoothing)
         measured = examples.select("label", _likelihoods(spark, languages).alias("fit"))
         # The gap is a logarithm, so its hundredths make a few thousand bins at most.
@@ -70,6 +74,26 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return one_row_per_id(documents).where(_score(fit, model) < threshold)
 
 
+def _originals(examples: DataFrame) -> DataFrame:
+    """The ids of the examples that share none of a few min-hashes with an earlier one of their label.
+
+    Copies are not independent evidence: a hundred of one toxic text would make all its words look toxic.
+    """
+
+    def min_hashes(batches: Batches) -> Batches:
+        for batch in arrays.text_batches(batches, MEGABYTE):
+            shingles, offsets = shingle_sets(batch["text"], _COPY_WORDS)
+            worded = np.diff(offsets) > 0
+            rows = batch.select(["doc_id", "label"]).filter(worded)
+            for _ in range(_MIN_HASHES):
+                shingles = arrays.scrambled(shingles.view(np.uint64)).view(np.int64)
+                yield rows.append_column("hash", pa.array(np.minimum.reduceat(shingles, offsets[:-1][worded])))
+
+    hashed = examples.mapInArrow(min_hashes, "doc_id long, label int, hash long")
+    firsts = hashed.groupBy("label", "hash").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.groupBy("doc_id").count().where(F.col("count") == _MIN_HASHES).select("doc_id")
+
+
 def _likelihoods(spark: SparkSession, languages: ClassModels) -> Column:
     parts = spark.sparkContext.broadcast(tuple(languages))
 

@@ -16,12 +16,15 @@ def marks(spark, name, values):
 
 @pytest.fixture(scope="module")
 def abuse(spark):
-    """Every fifth text holds made-up insults: a stem with changing endings, or two words that are harmless apart."""
+    """Every fifth text holds made-up insults: a stem with changing endings, or two words that others use in reverse."""
     rng = random.Random(1)
 
     def text(number):
-        insult = f"grox{rng.randrange(10**6)}" if number % 2 else "rotten turnip"
-        return " ".join(f"{prose(rng, 15)} {'turnip rotten' if number % 5 else insult}" for _ in range(4))
+        if number % 5:
+            phrase = prose(rng, 1) if number % 2 else "turnip rotten"
+        else:
+            phrase = f"grox{rng.randrange(10**6)}" if number % 2 else "rotten turnip"
+        return " ".join(f"{prose(rng, 15)} {phrase}" for _ in range(4))
 
     texts = [text(number) for number in range(500)]
     labels = marks(spark, "toxic", [int(number % 5 == 0) for number in range(400)] + [None] * 20)
@@ -61,6 +64,17 @@ def test_without_evidence_both_models_are_the_pooled_kneser_ney_model(spark):
     assert np.exp(logs).ravel() == pytest.approx([expected, expected])
 
 
+def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
+    rng = random.Random(5)
+    copied = prose(rng, 100)
+    # "grox" is a made-up insult.
+    texts = [f"{copied} grox grox"] * 60 + [f"grox {prose(rng, 100)} grox" for _ in range(30)]
+    texts += [prose(rng, 100) for _ in range(200)]
+    corpus = documents(spark, [*texts, " ".join(reversed(copied.split()))])
+    model = toxicity.fit_toxicity(corpus, marks(spark, "toxic", [int("grox" in text) for text in texts]))
+    assert [row.doc_id for row in by_id(toxicity.score_toxicity(corpus, model)) if row.score >= 0.5] == list(range(90))
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     corpus = documents(spark, ["a b", "c"])
     model = toxicity.fit_toxicity(corpus, marks(spark, "toxic", [0]))
