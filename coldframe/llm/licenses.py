@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from coldframe.llm.corpus import stored, texts
 from coldframe.llm.words import ALPHANUMERIC_WORD
+from coldframe.operators.joins import prefilter
 
 PERCENT = 90
 MAX_TEMPLATE_WORDS = 100_000
@@ -57,7 +58,7 @@ def find_notices(documents: DataFrame, templates: Sequence[Template] = TEMPLATES
     and digits, counted from 0; case is ignored. A null or empty text has no block.
     """
     corpus = texts(documents)
-    return _join(corpus, _census(corpus, templates), templates, percent)
+    return _join(corpus, stored(_census(corpus, templates)), templates, percent)
 
 
 def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = PERCENT) -> DataFrame:
@@ -120,8 +121,9 @@ def _join(corpus: DataFrame, census: DataFrame, templates: Sequence[Template], p
     index, prefix_tokens = _prefix_index(corpus, templates, order, percent)
     stride = max(len(_words_of(template)) for template in templates)
 
-    # Prefix filter: a block that lacks all the rarest few words of a template lacks too many.
-    blocks = _blocks(corpus, stride).where(F.exists("block", lambda word: word.isin(prefix_tokens)))
+    # Prefix filter: a text or block that lacks all the rarest few words of a template lacks too many.
+    promising = prefilter(corpus, census.where(F.arrays_overlap("tokens", _constant(prefix_tokens))), ["doc_id"])
+    blocks = _blocks(promising, stride).where(F.exists("block", lambda word: word.isin(prefix_tokens)))
     probes = blocks.withColumn("tokens", F.array_intersect(_constant(order), "block"))
     pairs = probes.select("*", F.posexplode_outer("tokens").alias("rank", "token")).join(F.broadcast(index), "token")
     long_enough = F.size("tokens") >= F.col("needed")
