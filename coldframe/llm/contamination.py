@@ -19,8 +19,8 @@ def measure_contamination(
     """Index the documents, and look up every window of ``benchmark(item_id, text)`` in them.
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter item. Per document, ``n_hit`` of its
-    ``n_words`` lie in some match, ``item_ids`` are the sorted items that match, and it is ``contaminated`` if any and at
-    least ``percent`` % of its words are hit. With ``slop``, a match may have that many words put in.
+    ``n_words`` lie in some match, ``item_ids`` are the sorted items that match, and it is ``contaminated`` if any and
+    at least ``percent`` % of its words are hit. With ``slop``, a match may have that many words put in.
 
     A text without words, or a null one, neither hits nor is hit. An item without an id hits but isn't listed.
     """

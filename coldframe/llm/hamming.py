@@ -1,11 +1,11 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi, Punjani and Fleet, 2014).
 
 A code is cut into ``m`` segments with a hash table each. Step ``t`` of a search looks into table ``t mod m`` at radius
-``t div m``. By the pigeonhole principle it has then met every code within distance ``t``, so a query is finished as soon
-as its k-th verified distance is ``t`` or less.
+``t div m``. By the pigeonhole principle it has then met every code within distance ``t``, so a query is finished as
+soon as its k-th verified distance is ``t`` or less.
 
-The codes are dealt into shards and the queries into blocks, both by id and of a bounded size. Every row is indexed, each
-block searches each shard, and the shards' answers are merged.
+The codes are dealt into shards and the queries into blocks, both by id and of a bounded size. Every row is indexed,
+each block searches each shard, and the shards' answers are merged.
 """
 
 from __future__ import annotations
@@ -51,8 +51,12 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
     """
 
     def word(start: Column) -> Column:
-        bits = F.transform(F.slice("embedding", start, _WORD_BITS), lambda x: F.coalesce((x > 0) & ~F.isnan(x), F.lit(False)))
-        return F.aggregate(F.reverse(bits), F.lit(0).cast("long"), lambda high, bit: F.shiftleft(high, 1) + bit.cast("long"))
+        bits = F.transform(
+            F.slice("embedding", start, _WORD_BITS), lambda x: F.coalesce((x > 0) & ~F.isnan(x), F.lit(False))
+        )
+        return F.aggregate(
+            F.reverse(bits), F.lit(0).cast("long"), lambda high, bit: F.shiftleft(high, 1) + bit.cast("long")
+        )
 
     rows = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding").where(F.size("embedding") > 0)
     starts = F.sequence(F.lit(1), F.size("embedding"), F.lit(_WORD_BITS))
@@ -60,7 +64,11 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_codes(
-    queries: DataFrame, codes: DataFrame, k: int = NEIGHBOURS, shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    codes: DataFrame,
+    k: int = NEIGHBOURS,
+    shard_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, distance)``: each query's ``k`` nearest codes by Hamming distance, ranked from 1.
 
@@ -159,7 +167,9 @@ def _probe(
     sizes = table.offsets[buckets + 1] - starts
     totals = sizes.sum(axis=1)
     for part in arrays.slices(totals, _STEP_SIZE):
-        query, row = np.repeat(asking[part], totals[part]), table.rows[arrays.ranges(starts[part].ravel(), sizes[part].ravel())]
+        query, row = np.repeat(asking[part], totals[part]), table.rows[
+            arrays.ranges(starts[part].ravel(), sizes[part].ravel())
+        ]
         neighbour = np.bitwise_count(queries[query] ^ matrix[row]).sum(axis=1, dtype=np.int64) << _ROW_BITS | row
         nearer = neighbour < best[query, -1]
         known = asking[part, None] << _NEIGHBOUR_BITS | best[asking[part]]

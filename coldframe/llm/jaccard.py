@@ -55,7 +55,9 @@ def similar_pairs(
         split = blocks.members.where("tiles > 1")
         tiles = _diagonal_tiles(blocks.members).union(_tiles_against_block(split, split))
         links = _multiply(blocks, tiles, _all_links, "left_id long, right_id long, overlap long, union long").distinct()
-        return links.union(blocks.sets.where("doc_id > representative").select("representative", "doc_id", "size", "size"))
+        return links.union(
+            blocks.sets.where("doc_id > representative").select("representative", "doc_id", "size", "size")
+        )
 
     return stored_outcome(documents.sparkSession, steps)
 
@@ -98,7 +100,9 @@ def _blocks(documents: DataFrame, n: int, percent: int, tile_rows: int) -> _Bloc
 
     rarest = F.posexplode(F.slice("columns", 1, prefix.cast("int"))).alias("place", "column")
     entries = rows.select("doc_id", "size", shared.alias("shared"), rarest)
-    leaders = entries.groupBy("column").agg(F.min(F.struct("size", "doc_id")).alias("first"), F.count("*").alias("rows"))
+    leaders = entries.groupBy("column").agg(
+        F.min(F.struct("size", "doc_id")).alias("first"), F.count("*").alias("rows")
+    )
     leaders = leaders.where("rows > 1").selectExpr("column", "first.doc_id AS leader", "first.size AS leader_size")
     # If the columns from here on don't suffice for the column's smallest row, they suffice for none of its rows.
     in_reach = _can_link(F.col("shared") - F.col("place"), F.col("size"), F.col("leader_size"), percent)
@@ -185,7 +189,9 @@ def _overlaps(rows: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.nda
     for start in range(0, len(shared), _PANEL_COLUMNS):
         chosen = shared[start : start + _PANEL_COLUMNS]
         panel = np.zeros((len(rows), len(chosen)), np.float32)
-        panel[owners[arrays.ranges(runs[chosen], counts[chosen])], np.repeat(np.arange(len(chosen)), counts[chosen])] = 1
+        panel[
+            owners[arrays.ranges(runs[chosen], counts[chosen])], np.repeat(np.arange(len(chosen)), counts[chosen])
+        ] = 1
         overlaps += (panel[left] @ panel[right].T).astype(np.int64)
     return overlaps
 

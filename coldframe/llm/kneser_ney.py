@@ -92,7 +92,9 @@ def mean_log_likelihoods(models: ClassModels, texts: pa.Array) -> tuple[np.ndarr
 def _vocabulary(examples: DataFrame, smoothing: Smoothing) -> dict[str, int]:
     """The frequent words, and the stems that are frequent among the other words."""
     word, enough = F.col("word"), F.col("count") >= smoothing.min_word_count
-    stems = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(_STEM_MARK))) for size in _STEM_LENGTHS]
+    stems = [
+        F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(_STEM_MARK))) for size in _STEM_LENGTHS
+    ]
     forms = F.when(enough & (F.length(word) <= _LONGEST_WORD), F.array(word)).otherwise(F.array(*stems))
     words = count_words(examples, partial(split_words, separators=NOT_ALPHANUMERIC))
     tokens = words.select(F.explode(forms).alias("token"), "count").dropna()
@@ -168,7 +170,7 @@ def _lifts(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _token_lifts(vocabulary: dict[str, int], counts: np.ndarray, smoothing: Smoothing) -> np.ndarray:
-    """A token without evidence of its own is pooled with the others that have none and share its stem, longest first."""
+    """Tokens without evidence of their own are pooled by the stems that they share, the longest first."""
     totals, spellings = counts.sum(axis=1), pa.array(["", "", *vocabulary])
     settled = _stands_out(counts, totals, smoothing.evidence)
     lifts = np.where(settled, _lifts(counts, totals), 1.0)

@@ -53,9 +53,9 @@ TEMPLATES = (
 def find_notices(documents: DataFrame, templates: Sequence[Template] = TEMPLATES, percent: int = PERCENT) -> DataFrame:
     """A row for each block and template that match.
 
-    It has ``doc_id``, ``block_start``, the ``template``'s index, ``label`` and ``base``, the ``containment`` from 0 to 1,
-    and the ``places`` in the block's first half at which the template stands word for word. Words are runs of letters
-    and digits, counted from 0; case is ignored. A null or empty text has no block.
+    It has ``doc_id``, ``block_start``, the ``template``'s index, ``label`` and ``base``, the ``containment`` from 0 to
+    1, and the ``places`` in the block's first half at which the template stands word for word. Words are runs of
+    letters and digits, counted from 0; case is ignored. A null or empty text has no block.
     """
     corpus = texts(documents)
     return _join(corpus, stored(_census(corpus, templates)), templates, percent)
@@ -65,8 +65,9 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """Sum up `find_notices` for every document.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places at which a base template stands
-    word for word. ``labels`` names all matching templates, and ``score`` is their best containment. Labels are distinct,
-    sorted and joined by commas. Without a match, counts and score are 0, the two words null and the labels empty.
+    word for word. ``labels`` names all matching templates, and ``score`` is their best containment. Labels are
+    distinct, sorted and joined by commas. Without a match, counts and score are 0, the two words null and the labels
+    empty.
     """
     corpus = texts(documents)
     census = stored(_census(corpus, templates))

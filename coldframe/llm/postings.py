@@ -65,7 +65,7 @@ def document_lengths(index: DataFrame) -> DataFrame:
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0, block_terms: int = BLOCK_TERMS) -> DataFrame:
-    """``(doc_id, phrase_id, start, end)`` for every match of ``phrases(phrase_id, terms)``, whose ids are unique numbers.
+    """``(doc_id, phrase_id, start, end)`` for every match of ``phrases(phrase_id, terms)``, with unique ids.
 
     A match starts at a phrase's first term and has all the others after it in order, with ``slop`` further words at
     most in between; it ends as early as it can. Places count words from 0, the end excluded, and no match leaves its

@@ -1,7 +1,8 @@
 """A quality classifier: ordinal regression with a cumulative logit link on hashed text features.
 
 One weight vector places each text on a scale, and ordered thresholds cut the scale into grades:
-``P(grade >= g) = logistic(weights . features - threshold of g)`` (McCullagh, "Regression models for ordinal data", 1980).
+``P(grade >= g) = logistic(weights . features - threshold of g)`` (McCullagh, "Regression models for ordinal data",
+1980).
 """
 
 from __future__ import annotations
@@ -125,7 +126,9 @@ def _features(texts: pa.Array) -> _Features:
 def _training_rows(batches: Batches) -> Batches:
     for batch in arrays.text_batches(batches, MEGABYTE):
         buckets, values, offsets = _features(batch["text"])
-        rows = batch.select(["doc_id", "label"]).append_column("buckets", arrays.as_lists(buckets.astype(np.int32), offsets))
+        rows = batch.select(["doc_id", "label"]).append_column(
+            "buckets", arrays.as_lists(buckets.astype(np.int32), offsets)
+        )
         yield rows.append_column("values", arrays.as_lists(values, offsets))
 
 
@@ -162,5 +165,7 @@ def _score(batches: Batches, shared: Broadcast, min_grade: int) -> Batches:
         expected = score = pa.nulls(len(batch), pa.float64())
         if len(model.grades):
             at_least = logistic(_features(batch["text"]).times(model.weights) - edges[:, None])
-            expected, score = model.grades @ -np.diff(at_least, axis=0), at_least[np.searchsorted(model.grades, min_grade)]
+            expected, score = model.grades @ -np.diff(at_least, axis=0), at_least[
+                np.searchsorted(model.grades, min_grade)
+            ]
         yield pa.record_batch({"doc_id": batch["doc_id"], "expected_grade": expected, "score": score})

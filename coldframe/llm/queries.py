@@ -13,7 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldframe.llm import arrays, bpe, contamination, hamming, jaccard, language, licenses, quality, repeats, toxicity, warc
+from coldframe.llm import (
+    arrays,
+    bpe,
+    contamination,
+    hamming,
+    jaccard,
+    language,
+    licenses,
+    quality,
+    repeats,
+    toxicity,
+    warc,
+)
 from coldframe.llm.corpus import read_table, stored, stored_outcome
 from coldframe.sources.scratch import scratch_location
 

@@ -7,14 +7,18 @@ NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * n >= 75 * (a.size + b.size - n)),
-reach AS (SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
 SELECT doc_id, size AS n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
 
@@ -41,9 +45,12 @@ windows AS (
     SELECT item_id, unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM items WHERE len(words) > 0),
 runs AS (
-    SELECT doc_id, unnest(range(len(words))) AS place, unnest([words[i + 1:i + size] FOR i IN range(len(words))]) AS phrase
+    SELECT doc_id, unnest(range(len(words))) AS place,
+        unnest([words[i + 1:i + size] FOR i IN range(len(words))]) AS phrase
     FROM texts JOIN (SELECT DISTINCT len(phrase) AS size FROM windows) ON size <= len(words)),
-hits AS (SELECT doc_id, item_id::TEXT AS item, unnest(range(place, place + len(phrase))) AS word FROM runs JOIN windows USING (phrase))
+hits AS (
+    SELECT doc_id, item_id::TEXT AS item, unnest(range(place, place + len(phrase))) AS word
+    FROM runs JOIN windows USING (phrase))
 SELECT doc_id, len(words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
@@ -52,11 +59,15 @@ FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id, len(words)
 
 ARCHIVED_PAGES = """
 WITH
-payloads AS (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 referred AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+    SELECT *, CASE WHEN payload_bytes >= 100
+        THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
     FROM payloads)
-SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to FROM referred
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referred
 """
 
 NEAREST_EMBEDDINGS = """

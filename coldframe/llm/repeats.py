@@ -1,7 +1,7 @@
 """Exact removal of long repeated strings, through a run-length Burrows-Wheeler index that is sharded by content.
 
-A *window* is any ``min_bytes`` consecutive bytes of a text, and its *anchor* is the smallest hash of its substrings of a
-fixed length. Equal windows have equal anchors, so dealing windows out by anchor lets each shard be indexed alone.
+A *window* is any ``min_bytes`` consecutive bytes of a text, and its *anchor* is the smallest hash of its substrings of
+a fixed length. Equal windows have equal anchors, so dealing windows out by anchor lets each shard be indexed alone.
 Neighbouring windows mostly share their anchor and travel together as one *fragment*.
 
 1. Texts are cut into fragments, and only the fragments' fingerprints are shuffled. A fragment whose anchor occurs
@@ -95,7 +95,9 @@ def _without(data: Column, spans: Column) -> Column:
     """The bytes between the spans, joined into one string."""
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(data))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string")), "")
+    return F.array_join(
+        F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string")), ""
+    )
 
 
 def _whole_characters(data: Column, span: Column) -> Column:
@@ -137,7 +139,9 @@ def _long_matches(strings: DataFrame, min_bytes: int, choices: int, crowd_bytes:
     if not crowded.isEmpty():
         crowd = lookup(fragments, crowded, "anchor", spread=["digest"]).withColumnRenamed("digest", "key")
         fewer_choices = max(1, choices // _RECUT_FACTOR)
-        matches = matches.union(_long_matches(crowd.select("key", "data", "copies"), min_bytes, fewer_choices, crowd_bytes))
+        matches = matches.union(
+            _long_matches(crowd.select("key", "data", "copies"), min_bytes, fewer_choices, crowd_bytes)
+        )
     found = lookup(places, stored(matches), "digest", spread=["key", "start"])
     return found.selectExpr("key", "start + match_start AS start", "start + match_end AS end")
 

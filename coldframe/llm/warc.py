@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coldframe.llm import arrays
 from coldframe.llm.arrays import MEGABYTE, Batches
-from coldframe.llm.corpus import one_row_per_id, stored
+from coldframe.llm.corpus import one_row_per_id, stored, use_small_batches
 from coldframe.llm.warc_records import PAGE_ID, format_record, parse_records
 from coldframe.operators.joins import lookup, sparse_join
 from coldframe.sources.files import Location
@@ -51,16 +51,24 @@ def deduplicate(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFra
     captures = one_row_per_id(captures, "page_id", "payload")
     measures = {"payload_digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")}
     headers = stored(captures.withColumns(measures).where(F.col("payload_bytes") >= min_bytes).drop("payload"))
-    groups = headers.groupBy("payload_digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
-    originals = groups.where("n > 1").selectExpr("payload_digest", "first.page_id AS refers_to", "first.url AS refers_to_url")
+    groups = headers.groupBy("payload_digest").agg(
+        F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n")
+    )
+    originals = groups.where("n > 1").selectExpr(
+        "payload_digest", "first.page_id AS refers_to", "first.url AS refers_to_url"
+    )
     revisits = stored(lookup(headers, originals, "payload_digest", spread=["page_id"]).where("page_id != refers_to"))
 
     responses = sparse_join(captures, revisits.select("page_id"), "page_id", "left_anti").withColumns(measures)
-    return responses.withColumn("record_type", F.lit("response")).unionByName(revisits.withColumn("record_type", F.lit("revisit")), allowMissingColumns=True)
+    return responses.withColumn("record_type", F.lit("response")).unionByName(
+        revisits.withColumn("record_type", F.lit("revisit")), allowMissingColumns=True
+    )
 
 
-def write_archives(records: DataFrame, path: str, date: datetime | None = None, file_megabytes: int = FILE_MEGABYTES) -> None:
-    """Write the records of `deduplicate` as ``*.warc.gz`` files into a new folder, each record a gzip member of its own.
+def write_archives(
+    records: DataFrame, path: str, date: datetime | None = None, file_megabytes: int = FILE_MEGABYTES
+) -> None:
+    """Write the records of `deduplicate` as ``*.warc.gz`` files into a new folder, one gzip member per record.
 
     ``date`` is the time of capture, by default now, and ``file_megabytes`` about the most that a file holds before
     compression. A URL is percent-encoded where a header needs it; a null or empty one becomes ``urn:page:<id>``.
@@ -68,6 +76,7 @@ def write_archives(records: DataFrame, path: str, date: datetime | None = None,
     The bytes go through Spark's text writer, which reaches any file system and commits each task exactly once. The
     zero byte that ends a gzip member serves as its line separator, so it adds nothing of its own.
     """
+    use_small_batches(records.sparkSession)
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     chunks = records.mapInArrow(partial(_compress, date=stamp), "chunk binary").select(F.col("chunk").cast("string"))
     chunks.write.option("maxRecordsPerFile", file_megabytes).text(path, compression="none", lineSep="\0")
@@ -82,7 +91,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload``, and all three are null for revisits. ``page_id`` is null in archives from elsewhere. A task holds one
     compressed file at a time, and a damaged file is an error that names it.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(Location(spark, path).pattern)
+    files = spark.read.format("binaryFile").option(
+        "pathGlobFilter", "*.{warc,warc.gz}"
+    ).load(Location(spark, path).pattern)
     return files.select("path", "content").mapInArrow(_parse, ", ".join(map(" ".join, _RECORD_FIELDS.items())))
 
 
@@ -140,5 +151,7 @@ def _row(fields: dict[str, str], payload: bytes) -> dict:
         "stated_digest": fields.get("warc-payload-digest"),
     }
     if row["record_type"] == "response":
-        row |= {"payload_digest": hashlib.sha256(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload}
+        row |= {
+            "payload_digest": hashlib.sha256(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload
+        }
     return row

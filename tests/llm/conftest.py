@@ -6,5 +6,7 @@ import pytest
 def empty_corpus(data_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
-        pq.write_table(pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(data_root / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet"
+        )
     return str(folder)

@@ -35,5 +35,7 @@ def test_no_group_is_split_between_batches():
 
 
 def test_rows_that_share_an_id_count_once_with_the_greatest_text(spark):
-    rows = spark.sql("VALUES (1, 'a'), (1, 'b'), (1, NULL), (2, NULL), (NULL, 'c'), (3, string(X'61FF')) AS t(doc_id, text)")
+    rows = spark.sql(
+        "VALUES (1, 'a'), (1, 'b'), (1, NULL), (2, NULL), (NULL, 'c'), (3, string(X'61FF')) AS t(doc_id, text)"
+    )
     assert sorted(map(tuple, texts(rows).collect())) == [(1, "b"), (2, ""), (3, "a�")]

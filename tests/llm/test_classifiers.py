@@ -87,7 +87,9 @@ def test_languages_of_unseen_texts(spark):
     syllables = {"aa": ["ab", "cd", "ef"], "bb": ["ba", "dc", "fe"], "cc": ["日", "本", "Жу"]}
     langs = list(syllables) * 30
     texts = [prose(rng, 20_000 if number == 89 else 8, syllables[lang]) for number, lang in enumerate(langs)]
-    corpus = documents(spark, [*texts, None, "", "12 ?! \U0001f600", "ЖУ"]).withColumn("lang", F.get(F.lit(langs[:60]), F.col("doc_id").cast("int")))
+    corpus = documents(spark, [*texts, None, "", "12 ?! \U0001f600", "ЖУ"]).withColumn(
+        "lang", F.get(F.lit(langs[:60]), F.col("doc_id").cast("int"))
+    )
     rows = by_id(language.identify_languages(unruly(corpus), language.fit_languages(unruly(corpus))))
     assert [row.lang_pred for row in rows] == [*langs, "und", "und", "und", "cc"]
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in rows)
@@ -96,7 +98,9 @@ def test_languages_of_unseen_texts(spark):
 @pytest.mark.parametrize("langs, expected", [(["y", "x"], ("x", 0.5)), ([None, None], ("und", 0))])
 def test_tied_or_unknown_languages(spark, langs, expected):
     corpus = documents(spark, ["same", "same"]).withColumn("lang", F.lit(langs).cast("array<string>")[F.col("doc_id")])
-    assert by_id(language.identify_languages(corpus, language.fit_languages(corpus))) == [(0, *expected), (1, *expected)]
+    assert by_id(
+        language.identify_languages(corpus, language.fit_languages(corpus))
+    ) == [(0, *expected), (1, *expected)]
 
 
 def test_graded_quality_of_unseen_texts(spark):
@@ -104,7 +108,9 @@ def test_graded_quality_of_unseen_texts(spark):
     noise = {1: 0.9, 2: 0.5, 4: 0.2, 7: 0.0}
     grades = list(noise) * 100
     # Made-up texts, spoiled on purpose: the lower the grade, the more words carry junk.
-    texts = [" ".join(word + "###" * (rng.random() < noise[grade]) for word in prose(rng, 200).split()) for grade in grades]
+    texts = [
+        " ".join(word + "###" * (rng.random() < noise[grade]) for word in prose(rng, 200).split()) for grade in grades
+    ]
     corpus = stored(unruly(documents(spark, [*texts, prose(rng, 30_000), *ODD_TEXTS])))
     model = quality.fit_quality(corpus, unruly(marks(spark, "grade", [*grades[:320], None])), max_examples=300)
     assert model.grades.tolist() == list(noise) and (np.diff(model.thresholds) > 0).all()
@@ -120,7 +126,9 @@ def test_the_ordinal_gradient_is_the_slope_of_the_loss():
     rng = np.random.default_rng(4)
     features = quality._features(pa.array([prose(random.Random(seed), 9) for seed in range(8)]))
     point, direction = rng.normal(size=(2, (1 << quality.BUCKET_BITS) + 3))
-    before, here, after = (quality._loss(features, np.arange(8) % 4, 1e-3, point + step * direction) for step in (-1e-5, 0, 1e-5))
+    before, here, after = (
+        quality._loss(features, np.arange(8) % 4, 1e-3, point + step * direction) for step in (-1e-5, 0, 1e-5)
+    )
     assert (after[0] - before[0]) / 2e-5 == pytest.approx(here[1] @ direction, rel=1e-5)
 
 

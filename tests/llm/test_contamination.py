@@ -22,7 +22,9 @@ def test_matches_equal_brute_force(spark, slop, request):
         request.getfixturevalue("no_broadcasts")
     rng = random.Random(slop)
     texts = [*ODD_TEXTS, "a " * 40, *(" ".join(rng.choices("aaabbcde", k=rng.randrange(40))) for _ in range(30))]
-    phrases = [[], ["a", "unseen"], ["one"], ["a"] * 13, *(rng.choices("abcde", k=rng.randint(1, 5)) for _ in range(40))]
+    phrases = [
+        [], ["a", "unseen"], ["one"], ["a"] * 13, *(rng.choices("abcde", k=rng.randint(1, 5)) for _ in range(40))
+    ]
     expected = [
         (doc_id, phrase_id, start, end)
         for doc_id, words in enumerate(map(words_of, texts))
@@ -39,7 +41,15 @@ def test_hits_items_and_the_threshold(spark):
     rng = random.Random(1)
     item = [f"q{n}" for n in range(20)]
     window = " ".join(item[2:15])
-    items = [(10, " ".join(item)), (9, window.upper()), (9, window), (3, "Short, item!"), (None, "nameless"), (4, None), (5, "?")]
+    items = [
+        (10, " ".join(item)),
+        (9, window.upper()),
+        (9, window),
+        (3, "Short, item!"),
+        (None, "nameless"),
+        (4, None),
+        (5, "?"),
+    ]
     texts = [
         f"{' '.join(item)} short item",
         f"{window} {prose(rng, 247)}",

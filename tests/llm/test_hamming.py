@@ -13,7 +13,9 @@ def brute_force(vectors, k):
         (query, rank, vec_id, distance)
         for query in signs
         if query % 5 == 0
-        for rank, (distance, vec_id) in enumerate(sorted((len(signs[query] ^ own), n) for n, own in signs.items())[:k], 1)
+        for rank, (distance, vec_id) in enumerate(
+            sorted((len(signs[query] ^ own), n) for n, own in signs.items())[:k], 1
+        )
     ]
 
 

@@ -32,7 +32,9 @@ def texts():
     chain = [prose(rng, 100)]
     while len(chain) < 12:
         chain.append(edited(rng, chain[-1], 2))
-    texts = [*ODD_TEXTS, None, "ONE", "two words", "Two\twords ", "two words more", long, edited(rng, long, 300), *chain]
+    texts = [
+        *ODD_TEXTS, None, "ONE", "two words", "Two\twords ", "two words more", long, edited(rng, long, 300), *chain
+    ]
     texts += [base] * 30 + [edited(rng, base, rng.randint(1, 5)) for _ in range(50)]
     texts += [f"{passage} {prose(rng, rng.randint(4, 22))}" for _ in range(40)]
     # 30, 40 and 41 shingles: the first two meet the threshold exactly.

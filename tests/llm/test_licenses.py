@@ -41,7 +41,9 @@ def test_a_scan_reports_places_and_labels(spark):
         (18, 0, None, None, "", "all-rights-reserved,mit", 1.0),
         *((len(words_of(text)), 0, None, None, "", "", 0.0) for text in texts[-1:] + ODD_TEXTS),
     ]
-    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", scan._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", scan._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_a_template_needs_words(spark):

@@ -17,7 +17,9 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     # "grox" is a made-up insult.
     texts += [" grox ".join(prose(rng, 20) for _ in range(4)) for _ in range(20)]
     texts += [prose(rng, 80) for _ in range(100)]
-    corpus = documents(spark, texts).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    corpus = documents(spark, texts).withColumns(
+        {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    )
     unruly(corpus).write.parquet(f"{tmp_path}/documents.parquet")
     corpus.selectExpr("doc_id", "int(doc_id BETWEEN 10 AND 29) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
     documents(spark, [item, None]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")

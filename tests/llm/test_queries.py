@@ -20,7 +20,13 @@ STATED = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
     queries.nearest_embeddings: queries_sql.NEAREST_EMBEDDINGS,
 }
-OTHERS = [queries.toxicity_scores, queries.repeated_text, queries.token_round_trip, queries.document_languages, queries.quality_grades]
+OTHERS = [
+    queries.toxicity_scores,
+    queries.repeated_text,
+    queries.token_round_trip,
+    queries.document_languages,
+    queries.quality_grades,
+]
 
 
 def sample_texts(folder):

@@ -13,6 +13,8 @@ from coldframe.llm import arrays, repeats
 from coldframe.llm.run_length_index import build_index, matching_statistics
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, unruly
 
+FEW_SYMBOLS = st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes)
+
 
 def brute_force(texts, size):
     """Each text's spans and remaining bytes."""
@@ -23,10 +25,12 @@ def brute_force(texts, size):
         for at in range(len(data) - size + 1):
             if seen[data[at : at + size]] > 1:
                 covered[at : at + size] = b"x" * size
-        yield [run.span() for run in re.finditer(b"x+", covered)], bytes(b for b, gone in zip(data, covered) if not gone)
+        yield [
+            run.span() for run in re.finditer(b"x+", covered)
+        ], bytes(b for b, gone in zip(data, covered) if not gone)
 
 
-@given(st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes), st.integers(1, 3)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(FEW_SYMBOLS, st.integers(1, 3)), min_size=1, max_size=5))
 @settings(deadline=None)
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
     index = build_index(*arrays.raw_bytes(pa.array([data for data, _ in strings])), np.array([n for _, n in strings]))
@@ -48,8 +52,12 @@ def test_copies_add_no_runs():
 @pytest.mark.parametrize("size", [32, 400])
 def test_cuts_equal_brute_force(spark, size):
     rng = random.Random(size)
-    base, twice, exact, short = prose(rng, 600), prose(rng, 90), rng.randbytes(size // 2).hex(), rng.randbytes(size // 2).hex()[1:]
-    texts = [*ODD_TEXTS, base, base, edited(rng, base, 4), prose(rng, 30_000), f"{twice} and {twice}", "ab" * (size // 2 + 1)]
+    base, twice, exact, short = prose(rng, 600), prose(rng, 90), rng.randbytes(
+        size // 2
+    ).hex(), rng.randbytes(size // 2).hex()[1:]
+    texts = [
+        *ODD_TEXTS, base, base, edited(rng, base, 4), prose(rng, 30_000), f"{twice} and {twice}", "ab" * (size // 2 + 1)
+    ]
     texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "y" * size, "x" * (size + 1)]
     # The halves of a text, in neighbouring documents, must not add up to a match.
     texts += [(whole := rng.randbytes(size // 2).hex())[: size // 2], whole[size // 2 :], whole]

@@ -37,14 +37,18 @@ def test_every_payload_comes_back(spark, archives, no_broadcasts):
     assert [(row.payload, row.payload_bytes) for row in rows] == [(payload, len(payload)) for payload in payloads]
     assert [row.payload_digest for row in rows] == [hashlib.sha256(payload).hexdigest() for payload in payloads]
     assert {row.page_id: row.refers_to for row in rows if row.record_type == "revisit"} == {1: 0, 2: 0, 8: 7}
-    assert [row.url for row in rows[:3]] == ["http://a.example/%C3%A9%20b", "http://b.example/%0D%0AWARC-Type:%20forged", "urn:page:2"]
+    assert [row.url for row in rows[:3]] == [
+        "http://a.example/%C3%A9%20b", "http://b.example/%0D%0AWARC-Type:%20forged", "urn:page:2"
+    ]
 
 
 def test_the_files_are_plain_gzip_and_hold_a_payload_once(archives):
     content = b"".join(gzip.decompress(path.read_bytes()) for path in archives.glob("*.warc.gz"))
     assert content.count(BODY.encode()) == 1
     assert content.count(b"WARC-Date: 2025-01-02T03:00:00Z\r\n") == len(PAGES)
-    ids, referred = (set(re.findall(rb"WARC-%b: (<urn:uuid:.{36}>)" % name, content)) for name in (b"Record-ID", b"Refers-To"))
+    ids, referred = (
+        set(re.findall(rb"WARC-%b: (<urn:uuid:.{36}>)" % name, content)) for name in (b"Record-ID", b"Refers-To")
+    )
     assert len(ids) == len(PAGES) and len(referred) == 2 and referred < ids
 
 
@@ -59,10 +63,12 @@ def test_a_very_long_page_and_bounded_files(spark, tmp_path):
 
 def test_archives_from_elsewhere(spark, tmp_path):
     # A made-up archive with a folded header and a revisit whose original is missing, and then a cut-off copy of it.
-    records = [("warcinfo", "", "about"), ("response", "sha1:A", "body"), ("revisit", "sha1:A", ""), ("revisit", "sha1:B", "")]
+    records = [
+        ("warcinfo", "", "about"), ("response", "sha1:A", "body"), ("revisit", "sha1:A", ""), ("revisit", "sha1:B", "")
+    ]
     content = "".join(
-        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <{number}>\r\nNote: a\r\n b\r\nWARC-Payload-Digest: {digest}\r\n"
-        f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+        f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <{number}>\r\nNote: a\r\n b\r\n"
+        f"WARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
         for number, (kind, digest, block) in enumerate(records)
     )
     (tmp_path / "whole.warc").write_bytes(content.encode())
