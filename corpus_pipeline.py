@@ -1,9 +1,9 @@
 """From raw documents to training tokens: toxicity, near copies, repeated passages, benchmark leaks, then BPE.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the data folder,
-with the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that they were
-given. Rows without a ``doc_id`` are dropped, rows that share one count once, and a null or empty text passes every
-filter and ends with no tokens.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the data
+folder, with the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that
+they were given. Rows without a ``doc_id`` are dropped, rows that share one count once, and a null or empty text passes
+every filter and ends with no tokens.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, drop the documents of which nothing is left, and recount."""
+    """Cut out every passage of 400 bytes that occurs twice, drop documents of which nothing is left, and recount."""
     shortened = repeats.remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored_outcome(spark, partial(stage, spark, docs, sf_dir))
