@@ -64,9 +64,8 @@ def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """
     corpus = texts(documents)
     marked = sparse_join(corpus, _span_lists(corpus, min_bytes), "doc_id")
-    spans = F.coalesce("spans", F.array())
-    kept = _without(F.col("text").cast("binary"), spans).cast("binary")
-    n_bytes = F.octet_length("text").cast("long")
+    kept = F.coalesce(_without_spans(whole_characters=False), F.col("text").cast("binary"))
+    n_bytes, spans = F.octet_length("text").cast("long"), F.coalesce("spans", F.array())
     return marked.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
 
 
@@ -77,13 +76,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     a document that loses all of its text is dropped.
     """
     rows = one_row_per_id(documents)
-    packed = rows.select("doc_id", F.make_valid_utf8("text").cast("binary").alias("data"), F.struct("*").alias("row"))
-    marked = sparse_join(packed, _span_lists(rows, min_bytes), "doc_id")
-    data = F.col("data")
-    left = _without(data, F.transform("spans", lambda span: _whole_characters(data, span)))
-    wholly_repeated = F.exists("spans", lambda span: span.end - span.start == F.length(data))
-    shortened = F.when(F.isnull("spans"), F.col("row")).otherwise(F.col("row").withField("text", left))
-    return marked.where(F.isnull("spans") | ~wholly_repeated).select(shortened.alias("row")).select("row.*")
+    marked = sparse_join(rows.select("doc_id", F.struct("*").alias("row")), _span_lists(rows, min_bytes), "doc_id")
+    marked = marked.withColumn("text", F.make_valid_utf8("row.text"))
+    wholly_repeated = F.exists("spans", lambda span: span.end - span.start == F.octet_length("text"))
+    left = F.coalesce(_without_spans(whole_characters=True).cast("string"), "row.text")
+    shortened = F.col("row").withField("text", left).alias("row")
+    return marked.where(F.isnull("spans") | ~wholly_repeated).select(shortened).select("row.*")
 
 
 def _span_lists(documents: DataFrame, min_bytes: int) -> DataFrame:
@@ -91,23 +89,22 @@ def _span_lists(documents: DataFrame, min_bytes: int) -> DataFrame:
     return repeated_spans(documents, min_bytes).groupBy("doc_id").agg(in_order.alias("spans"))
 
 
-def _without(data: Column, spans: Column) -> Column:
-    """The bytes between the spans, joined into one string."""
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(data))
-    return F.array_join(
-        F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string")), ""
-    )
-
+def _without_spans(whole_characters: bool) -> Column:
+    """The bytes of ``text`` between its ``spans``. It is null if there are none, and such texts never reach Python."""
 
-def _whole_characters(data: Column, span: Column) -> Column:
-    """Shrink a span to the characters that it covers entirely."""
+    def remainder(data: bytes, spans: list[dict]) -> bytes:
+        edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(data)]
+        for place in range(len(edges) if whole_characters else 0):
+            while edges[place] < len(data) and data[edges[place]] & 0xC0 == 0x80:
+                edges[place] += 1 if place % 2 else -1
+        return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
-    def nearest_boundary(place: Column, direction: int) -> Column:
-        places = [place + direction * step for step in range(4)]
-        return F.coalesce(*(F.when(~F.hex(data.substr(at + 1, F.lit(1))).between("80", "BF"), at) for at in places))
+    @F.arrow_udf("binary")
+    def remainders(data: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(data.to_pylist(), spans.to_pylist())
+        return pa.array([own and remainder(text, own) for text, own in rows], pa.binary())
 
-    return F.struct(nearest_boundary(span.start, 1).alias("start"), nearest_boundary(span.end, -1).alias("end"))
+    return remainders(F.when(F.isnotnull("spans"), F.col("text").cast("binary")), "spans")
 
 
 def _merge(matches: DataFrame) -> DataFrame:
@@ -148,10 +145,18 @@ def _long_matches(strings: DataFrame, min_bytes: int, choices: int, crowd_bytes:
 
 def _fetch(strings: DataFrame, fragments: DataFrame) -> DataFrame:
     """Take each fragment's bytes from the first place where it occurs."""
-    wanted = fragments.select("first.*", "anchor", "digest", "length", "copies")
-    data = F.col("data").substr(F.col("start") + 1, F.col("length"))
-    found = wanted.join(strings.select("key", "data"), "key")
-    return found.select("anchor", "digest", "length", "copies", data.alias("data"))
+
+    def take(batches: Batches) -> Batches:
+        for batch in arrays.text_batches(batches, MEGABYTE, "data"):
+            own, data = pa.RecordBatch.from_struct_array(batch["wanted"].flatten()), batch["data"].to_pylist()
+            rows = arrays.owners_of(arrays.list_offsets(batch["wanted"]))
+            places = np.column_stack([rows, own["start"], own["length"]]).tolist()
+            pieces = [data[row][start : start + length] for row, start, length in places]
+            yield own.drop_columns("start").append_column("data", pa.array(pieces, pa.binary()))
+
+    wanted = F.collect_list(F.struct("first.start", "anchor", "digest", "length", "copies")).alias("wanted")
+    found = strings.select("key", "data").join(fragments.groupBy("first.key").agg(wanted), "key")
+    return found.mapInArrow(take, "anchor long, digest binary, length int, copies long, data binary")
 
 
 def _index_by_anchor(fragments: DataFrame, min_bytes: int) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coldframe.llm import arrays, repeats
+from coldframe.llm.corpus import stored
 from coldframe.llm.run_length_index import build_index, matching_statistics
 from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, unruly
 
@@ -84,6 +85,13 @@ def test_removal_keeps_characters_whole_and_columns_as_they_are(spark):
     assert [row.text for row in by_id(left)] == [None, "", "aééb", "cĩèd"]
 
 
+def test_near_copies_of_megabytes_are_cut_at_every_edit(spark):
+    piece = "concat_ws('', transform(sequence(1, 4), k -> sha2(string(4 * n + k), 512)))"
+    pieces = f"transform(sequence(1, 6000), n -> {piece})"
+    rows = spark.range(2).selectExpr("id AS doc_id", f"array_join({pieces}, if(id = 0, '<', '>')) AS text")
+    assert [row.text for row in by_id(repeats.remove_repeats(stored(rows)))] == ["<" * 5999, ">" * 5999]
+
+
 def test_unworkable_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         repeats.repeated_spans(documents(spark, ["a"]), min_bytes=5)
