@@ -163,8 +163,7 @@ def _multiply(blocks: _Blocks, tiles: DataFrame, reduce, schema: str) -> DataFra
             found = [reduce(*_links(batch[start:end], percent)) for start, end in zip(groups, groups[1:])]
             yield pa.record_batch({name: np.concatenate([tile[name] for tile in found]) for name in found[0]})
 
-    placements = tiles.groupBy("doc_id").agg(F.collect_list(F.struct("tile", "on_left", "on_right")).alias("places"))
-    filled = blocks.rows.join(placements, "doc_id").select("doc_id", "size", "columns", F.inline("places"))
+    filled = lookup(tiles, blocks.rows, "doc_id", spread=["tile"])
     return filled.repartition("tile").sortWithinPartitions("tile").mapInArrow(multiply_tiles, schema)
 
 
