@@ -2,21 +2,44 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OBJECT = "map<string,variant>"
-_END = "end of document"
+# Drawn anew in every process, so that no input can hold it.
+_MARKER = f"~{secrets.token_hex(8)}~"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SMALL_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_SMALL_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+
+def numbers_as_written(text: Column | str) -> Column:
+    """JSON text whose numbers survive parsing digit for digit. It is valid exactly if the given text is.
+
+    Parsers turn numbers into doubles. So all but small integers become marked strings, which ``as_text``, ``as_json``
+    and ``unmarked`` turn back.
+    """
+    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARKER}$2{_MARKER}"')
+
+
+def unmarked(text: Column) -> Column:
+    for mark in (f'"{_MARKER}', f'{_MARKER}"', _MARKER):
+        text = F.replace(text, F.lit(mark))
+    return text
 
 
 def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
     """Add column ``text`` parsed as JSON; null unless the whole text is exactly one valid value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed inside an array whose second element
-    must be a known marker. The one-element ``explode`` keeps later filters from repeating the parse.
+    must be the marker. The one-element ``explode`` keeps later filters from repeating the parse.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    whole = F.try_variant_get("_wrapped", "$[1]", "string") == _END
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    whole = F.try_variant_get("_wrapped", "$[1]", "string") == _MARKER
     parsed = rows.withColumn("_wrapped", F.explode(F.array(wrapped)))
     return parsed.withColumn(name, F.when(whole, F.try_variant_get("_wrapped", "$[0]", "variant"))).drop("_wrapped")
 
@@ -33,9 +56,14 @@ def as_objects(value: Column | str) -> Column:
 
 def as_text(value: Column) -> Column:
     """A string's content, or any other value's JSON text; null for a JSON null."""
-    return value.try_cast("string")
+    return unmarked(value.try_cast("string"))
+
+
+def as_json(value: Column) -> Column:
+    """Any value's JSON text, with the keys of objects sorted."""
+    return unmarked(F.to_json(value))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value, quoted numbers and booleans included."""
-    return F.to_json(value).try_cast("double")
+    return as_json(value).try_cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldframe.functions.json_text import as_object, as_objects, as_text, with_document
+from coldframe.functions.json_text import as_json, as_objects, as_text, numbers_as_written, unmarked, with_document
 from coldframe.functions.text import (
     code_key,
     parse_double,
@@ -27,12 +27,12 @@ def parse_batches(batches: DataFrame, keep_raw_data: bool = False) -> DataFrame:
     """One row per element of each distinct batch: ``pos``, ``n_elements`` and ``element``, null if it is no object.
 
     A body that isn't a non-empty JSON array gives a single row with null ``pos``. ``keep_raw_data`` adds the elements'
-    ``raw_data`` as JSON text. That takes a second parse, because variants forget the order of an object's keys.
+    ``raw_data`` as JSON text, with numbers and the order of keys as they were sent.
     """
-    parsed = with_document(batches.dropDuplicates(["batch_id"]), "body")
+    parsed = with_document(batches.dropDuplicates(["batch_id"]).withColumn("body", numbers_as_written("body")), "body")
     lists = {"element": as_objects("document")}
     if keep_raw_data:
-        lists["as_sent"] = F.from_json("body", "array<struct<raw_data:string>>")["raw_data"]
+        lists["as_sent"] = _raw_data_in_order()
     elements = parsed.withColumns(lists).select(
         "batch_id",
         "received_at",
@@ -43,10 +43,15 @@ def parse_batches(batches: DataFrame, keep_raw_data: bool = False) -> DataFrame:
     columns = ["batch_id", "received_at", "n_elements", "pos", "item.element"]
     if not keep_raw_data:
         return elements.select(*columns)
-    parsed_raw = F.col("item.element")["raw_data"]
-    as_sent = F.when(F.isnotnull(as_object(parsed_raw)), F.col("item.as_sent"))
-    raw_data = F.coalesce(as_sent, F.to_json(parsed_raw), F.lit("{}"))
-    return elements.select(*columns, raw_data.alias("raw_data"))
+    elements = elements.withColumn("sorted", F.to_json(F.col("item.element")["raw_data"]))
+    as_sent = F.when(F.left("sorted", F.lit(1)).isin("{", "["), F.col("item.as_sent"))
+    return elements.select(*columns, unmarked(F.coalesce(as_sent, "sorted", F.lit("{}"))).alias("raw_data"))
+
+
+def _raw_data_in_order() -> Column:
+    """Variants forget the order of keys, so a valid body is parsed again if some ``raw_data`` has several."""
+    has_order = F.exists("element", lambda element: F.to_json(element["raw_data"]).contains(',"'))
+    return F.when(has_order, F.from_json("body", "array<struct<raw_data:string>>")["raw_data"])
 
 
 def judge_elements(elements: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def with_acceptance(judged: DataFrame) -> DataFrame:
 def unregistered_codes(elements: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each code that devices send but the registry lacks, and how many readings its batches lose."""
     sent = F.col("element")["codigo_sensor"]
-    coded = elements.withColumn("codigo_sensor", F.when(F.to_json(sent).startswith('"'), code_key(as_text(sent))))
+    coded = elements.withColumn("codigo_sensor", F.when(as_json(sent).startswith('"'), code_key(as_text(sent))))
     resolved = resolve_sensor_id(coded.drop("element"), sensors, spread=["batch_id", "pos"])
     unknown = resolved.where("sensor_id IS NULL AND codigo_sensor <> ''")
     per_batch = unknown.groupBy("codigo_sensor", "batch_id", "received_at", "n_elements").count()
