@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.functions.text import code_key
+from coldframe.operators.graph import connected_components
 from coldframe.operators.integrity import conform, violations
 from coldframe.operators.joins import lookup
 from coldframe.operators.registry import resolve_sensor_type
+from coldframe.session import shuffle_partitions
 from coldframe.sources.catalog import GREENHOUSES, SENSOR_TYPES, SENSORS, TableSpec
 from coldframe.sources.scratch import materialize
 
@@ -24,7 +26,7 @@ STAGED_SENSOR_RULES = (
     *[replace(field, name="tipo_codigo") for field in SENSOR_TYPES.fields if field.name == "codigo"],
 )
 
-# About how many contested claims one task may settle in order.
+# About how many claims of one tangle a task settles in one pass.
 REPLAY_ROWS = 200_000
 
 
@@ -89,54 +91,75 @@ def insert_sensors(stored: DataFrame, staged: DataFrame, types: DataFrame, green
 
 
 def _unblocked(claims: DataFrame, holders: DataFrame) -> DataFrame:
+    free = claims
     for name in ("id", "code"):
-        claims = lookup(claims, holders.select(name), name, "left_anti", spread=["seq"])
-    return claims.select("seq", "id", "code")
+        free = lookup(free, holders.select(name), name, "left_anti", spread=["seq"])
+    return free.select(*claims.columns)
+
+
+def _earliest_for(claims: DataFrame, name: str) -> DataFrame:
+    return claims.groupBy(name).agg(F.min("seq").alias("earliest"))
 
 
 def _uncontested(claims: DataFrame) -> DataFrame:
     """Claims that are the earliest both for their id and for their code."""
-    by_id, by_code = (claims.groupBy(name).agg(F.min("seq").alias("seq")) for name in ("id", "code"))
-    return by_id.join(by_code, "seq")
+    both = _earliest_for(claims, "id").join(_earliest_for(claims, "code"), "earliest")
+    return both.withColumnRenamed("earliest", "seq")
+
+
+def _with_tangle(claims: DataFrame) -> DataFrame:
+    """Add ``tangle``, which is the same for all claims that shared ids and codes tie together."""
+    by_id, by_code = (
+        lookup(
+            claims, _earliest_for(claims, name), name, spread=["seq"]
+        ).select("seq", "earliest") for name in ("id", "code")
+    )
+    roots = connected_components(by_id.union(by_code)).toDF("seq", "root")
+    return claims.join(roots, "seq", "left").select(*claims.columns, F.coalesce("root", "seq").alias("tangle"))
+
+
+def _heads(claims: DataFrame, rows: int, largest: int) -> DataFrame:
+    """Of each tangle its earliest claims, about ``rows`` at most. Their fate depends on no later one."""
+    share = rows / largest
+    last = F.when(F.count("*") > rows, F.percentile_approx("seq", share, math.ceil(4 / share))).otherwise(F.max("seq"))
+    ends = claims.groupBy("tangle").agg(last.alias("last"))
+    return lookup(claims, ends, "tangle", spread=["seq"]).where("seq <= last").select(*claims.columns)
 
 
-def _replay_earliest(claims: DataFrame, share: float) -> DataFrame:
-    """The winners among roughly this share of the claims, the earliest, whose fate depends on no later one."""
+def _replay(claims: DataFrame) -> DataFrame:
+    """The winners when each tangle is gone through in order. Tangles don't touch, so they are spread over all tasks."""
 
     def first_come_first_served(batches):
-        ids, codes = set(), set()
+        current, ids, codes = None, set(), set()
         for batch in batches:
             wins = []
-            for sensor_id, code in zip(batch["id"].to_pylist(), batch["code"].to_pylist()):
+            for tangle, sensor_id, code in zip(*[batch[name].to_pylist() for name in ("tangle", "id", "code")]):
+                if tangle != current:
+                    current, ids, codes = tangle, set(), set()
                 wins.append(sensor_id not in ids and code not in codes)
                 if wins[-1]:
                     ids.add(sensor_id)
                     codes.add(code)
             yield batch.filter(wins)
 
-    if share < 1:
-        (last,) = claims.agg(F.percentile_approx("seq", share, math.ceil(4 / share))).first()
-        claims = claims.where(F.col("seq") <= last)
-    return claims.repartition(1).sortWithinPartitions("seq").mapInArrow(first_come_first_served, claims.schema)
+    spread = claims.repartition(shuffle_partitions(claims.sparkSession), "tangle").sortWithinPartitions("tangle", "seq")
+    return spread.mapInArrow(first_come_first_served, claims.schema).drop("tangle")
 
 
 def grant_claims(claims: DataFrame, replay_rows: int = REPLAY_ROWS) -> DataFrame:
     """Of claims (seq, id, code), those that win when each, in ``seq`` order, needs both its id and its code to be free.
 
-    A claim that loses blocks nothing, so its fate can hang on a chain of earlier ones. Each pass grants claims that
-    are certain and drops those they block, until none is left. Granting all uncontested claims at once settles the
-    bulk, but moves along a chain only one link per pass. So if such a pass settles less than a quarter of the claims,
-    the next one replays a bounded number of the earliest in order.
+    Granting the uncontested claims, and dropping those they block, settles the bulk. But a claim that loses blocks
+    nothing, so the fate of the rest can hang on chains of earlier ones. They are split into tangles, which are replayed
+    side by side. A tangle of more than ``replay_rows`` claims takes several passes, so no task holds more.
     """
-    pending = materialize(claims)
-    remaining = pending.count()
-    granted, replay = [], False
-    while remaining:
-        winners = _replay_earliest(pending, replay_rows / remaining) if replay else _uncontested(pending)
-        granted.append(materialize(winners))
-        if replay and remaining <= replay_rows:
-            break
+    claims = materialize(claims)
+    granted = [materialize(_uncontested(claims))]
+    pending = materialize(_unblocked(claims, granted[0]))
+    if pending.isEmpty():
+        return granted[0]
+    pending = materialize(_with_tangle(pending))
+    while (largest := pending.groupBy("tangle").count().agg(F.max("count")).first()[0] or 0) > replay_rows:
+        granted.append(materialize(_replay(_heads(pending, replay_rows, largest))))
         pending = materialize(_unblocked(pending, granted[-1]))
-        before, remaining = remaining, pending.count()
-        replay = not replay and remaining > 0.75 * before
-    return reduce(DataFrame.unionByName, granted or [pending])
+    return reduce(DataFrame.unionByName, granted, materialize(_replay(pending)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -20,6 +21,9 @@ _random = Random(5)
 CLAIMS = {
     "a loser blocks nothing": [(1, "A"), (1, "B"), (2, "B")],
     "one long chain": [(link // 2, f"c{(link + 1) // 2}") for link in range(400)],
+    "many chains": [
+        (100 * chain + link // 2, f"{chain}-{(link + 1) // 2}") for link in range(9) for chain in range(60)
+    ],
     "one id wanted by a third": [(0 if turn % 3 else turn, f"c{_random.randrange(90)}") for turn in range(400)],
     "a dense tangle": [(_random.randrange(40), f"c{_random.randrange(40)}") for _ in range(400)],
 }
@@ -35,6 +39,14 @@ def test_claims_are_granted_as_if_one_at_a_time(spark, claims):
     assert_same_rows(grant_claims(staged, replay_rows=150), expected)
 
 
+def test_independent_chains_are_settled_in_several_tasks(spark):
+    staged = spark.createDataFrame(
+        [(seq, *claim) for seq, claim in enumerate(CLAIMS["many chains"])], "seq long, id long, code string"
+    )
+    tasks_per_pass = Counter(path.rpartition("/")[0] for path in grant_claims(staged).inputFiles())
+    assert len(tasks_per_pass) == 2 and max(tasks_per_pass.values()) >= 4
+
+
 def _load(store: Store):
     return registry.load_registry(store, store.read(STAGED_GREENHOUSES), store.read(STAGED_SENSORS))
 
