@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, RandomForestClassificationModel, RandomForestClassifier
@@ -18,11 +19,13 @@ from coldframe.ml.dataset import ROW_KEY
 from coldframe.ml.model import Metadata, Model
 from coldframe.ml.split import UnusableDatasetError, fold_number
 from coldframe.session import side_by_side
-from coldframe.sources.scratch import materialize
 
 _EDGES_PER_CLASS = 16
 _FEWEST_ROWS_PER_TASK = 4_000
 _MOST_ROWS_PER_TASK = 250_000
+_TASKS_FOR_FEW_ROWS = 8
+# Each forest caches a bootstrapped copy of its rows while it grows.
+_FORESTS_AT_ONCE = 3
 _SVM_ITERATIONS = 15
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -51,17 +54,16 @@ class _Forest(RandomForestClassifier):
 
 
 def lay_out(rows: DataFrame) -> DataFrame:
-    """Write training rows in even, ordered files.
+    """Deal materialized training rows into even, ordered partitions that depend on the rows alone.
 
-    Learners pass over them many times and draw their bootstrap samples by position. From such files, a task that is
-    run again after a lost executor sees the same rows in the same order.
+    Learners draw their bootstrap samples by partition and position. So the same rows give the same model on any
+    cluster, and a task that is run again after a lost executor sees the same rows in the same order.
     """
     n_rows = rows.count()
     if not n_rows:
         raise UnusableDatasetError("there are no rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = max(min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
-    return materialize(rows.repartition(files, *ROW_KEY).sortWithinPartitions(*rows.columns))
+    tasks = max(min(_TASKS_FOR_FEW_ROWS, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
+    return rows.repartition(tasks, *ROW_KEY).sortWithinPartitions(*rows.columns)
 
 
 def _named(features: Sequence[str], step: str) -> list[str]:
@@ -80,7 +82,7 @@ def _class_aware_bins(train: DataFrame, features: Sequence[str]) -> Transformer:
     """
     shares = [step / _EDGES_PER_CLASS for step in range(_EDGES_PER_CLASS)]
     classes = train.groupBy(LABEL).agg(*[F.percentile_approx(name, shares).alias(name) for name in features]).collect()
-    edges = [sorted({edge for quantiles in classes for edge in quantiles[name]}) for name in features]
+    edges = [sorted({edge for quantiles in classes for edge in quantiles[name] or ()}) for name in features]
     return Bucketizer(
         splitsArray=[[float("-inf"), *inner, float("inf")] for inner in edges],
         inputCols=_named(features, "filled"),
@@ -141,14 +143,14 @@ def cross_validate(dataset: DataFrame, sizes: Sequence[ForestSize], folds: int =
     def n_correct(size: ForestSize, train: DataFrame, held_out: DataFrame) -> int:
         return _grow(train, size).transform(held_out).where(F.col("prediction") == F.col(LABEL)).count()
 
-    def try_sizes(fold: int) -> list[int]:
+    def trials(fold: int) -> list[Callable[[], int]]:
         held_out = fold_number(folds) == fold
         prepared = PipelineModel(_forest_inputs(dataset.where(~held_out), FEATURES)).transform(dataset)
-        parts = prepared.where(~held_out), prepared.where(held_out)
-        return side_by_side(dataset.sparkSession, *[partial(n_correct, size, *parts) for size in sizes])
+        return [partial(n_correct, size, prepared.where(~held_out), prepared.where(held_out)) for size in sizes]
 
-    per_fold = side_by_side(dataset.sparkSession, *[partial(try_sizes, fold) for fold in range(folds)])
-    return dict(zip(sizes, map(sum, zip(*per_fold))))
+    per_fold = side_by_side(dataset.sparkSession, *[partial(trials, fold) for fold in range(folds)])
+    counts = side_by_side(dataset.sparkSession, *chain(*per_fold), at_once=_FORESTS_AT_ONCE)
+    return {size: sum(counts[place :: len(sizes)]) for place, size in enumerate(sizes)}
 
 
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:
