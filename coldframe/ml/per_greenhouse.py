@@ -1,8 +1,7 @@
 """A small random forest for every greenhouse.
 
 Spark ML would launch dozens of jobs for each greenhouse. Here Spark groups the rows, draws the hold-outs and does all
-the scoring, and only the growing of one greenhouse's trees is left to NumPy inside a task. The rows must come from one
-day's window, which bounds a greenhouse to 2,881 of them.
+the scoring, and only the growing of one greenhouse's trees is left to NumPy inside a task, on a bounded number of rows.
 
 A forest is an array of trees and a tree an array of nodes, the root first, so a table can hold one per row.
 """
@@ -23,6 +22,7 @@ from coldframe.session import shuffle_partitions
 
 N_TREES = 25
 MAX_DEPTH = 12
+MAX_ROWS = 20_000
 
 _FEATURES_PER_SPLIT = 3
 _FOREST = "array<array<struct<feature:int,threshold:double,low:int,high:int,proba:double>>>"
@@ -84,11 +84,17 @@ def split_each(dataset: DataFrame, share: float = TEST_SHARE) -> DataFrame:
     return rows.withColumn("split", split).drop("_dry_share")
 
 
-def fit_each(split: DataFrame) -> DataFrame:
-    """(estufa_id, forest) for each greenhouse with training rows in the result of ``split_each``."""
+def fit_each(split: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame:
+    """(estufa_id, forest) for each greenhouse with training rows in the result of ``split_each``.
+
+    Of more than ``max_rows`` training rows, that many are taken at even steps along their shuffled order.
+    """
     train = split.where("split = 'train'").select("estufa_id", "row_no", LABEL, *FEATURES)
     spread = train.repartition(shuffle_partitions(split.sparkSession), "estufa_id")
-    return spread.groupBy("estufa_id").applyInPandas(_grow_forest, f"estufa_id bigint, forest {_FOREST}")
+    greenhouse = Window.partitionBy("estufa_id")
+    place = F.row_number().over(greenhouse.orderBy("row_no")).cast("long")
+    drawn = spread.withColumn("_drawn", place * max_rows % F.count("*").over(greenhouse) < max_rows).where("_drawn")
+    return drawn.groupBy("estufa_id").applyInPandas(_grow_forest, f"estufa_id bigint, forest {_FOREST}")
 
 
 def _forest_probability(values: Column) -> Column:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldframe.domain import LABEL, SOIL_THRESHOLD, TRAINING_MINUTES, TrailingWindow
+from coldframe.domain import LABEL, SOIL_THRESHOLD, TrailingWindow
 from coldframe.ml import fitting, per_greenhouse
 from coldframe.ml.dataset import ROW_KEY, feature_histograms, stage_counts, training_rows
 from coldframe.ml.fitting import CANDIDATE_SIZES, ForestSize
@@ -153,10 +153,13 @@ def tune_forest(
     return store.table(TUNING).replace(store.spark.createDataFrame(rows, schema))
 
 
-def train_per_greenhouse(store: Store, window: TrailingWindow, threshold: float = SOIL_THRESHOLD) -> DataFrame:
-    """Replace the table of forests, one row per greenhouse that met both classes; return how each greenhouse fared."""
-    if window.minutes > TRAINING_MINUTES:
-        raise ValueError(f"a greenhouse's forest is grown in one task, from at most {TRAINING_MINUTES} minutes of rows")
+def train_per_greenhouse(
+    store: Store, window: TrailingWindow, threshold: float = SOIL_THRESHOLD, max_rows: int = per_greenhouse.MAX_ROWS
+) -> DataFrame:
+    """Replace the table of forests, one row per greenhouse that met both classes; return how each greenhouse fared.
+
+    The window may have any length. A forest is grown in one task, from ``max_rows`` of its training rows at most.
+    """
     split = materialize(per_greenhouse.split_each(training_rows(views.aligned(store, window), threshold)))
-    forests = store.table(GREENHOUSE_FORESTS).replace(per_greenhouse.fit_each(split))
+    forests = store.table(GREENHOUSE_FORESTS).replace(per_greenhouse.fit_each(split, max_rows))
     return store.table(GREENHOUSE_RESULTS).replace(per_greenhouse.evaluate_each(split, forests))
