@@ -6,7 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coldframe.domain import TrailingWindow
+from coldframe.functions.timestamps import in_window
 from coldframe.operators.integrity import conform
 from coldframe.sources.catalog import TableSpec
 
@@ -19,14 +22,29 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """The table in its declared schema, fetched in parallel by ranges of ``id``."""
+    def read(
+        self, spark: SparkSession, spec: TableSpec, window: TrailingWindow | None = None, after_id: int | None = None
+    ) -> DataFrame:
+        """The table in its declared schema, fetched in parallel by ranges of ``id``.
+
+        With ``window`` or ``after_id``, the database sends only the rows timed within it, or those with a higher id.
+        """
 
         def load(table: str, **partitioning: object) -> DataFrame:
             options = {"fetchsize": 10_000, **self.options, **partitioning}
             return spark.read.format("jdbc").options(url=self.url, dbtable=table, **options).load()
 
-        lowest, highest = load(f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {spec.name}) bounds").first()
+        wanted, roughly = F.lit(True), "1 = 1"
+        if after_id is not None:
+            wanted, roughly = F.col("id") > after_id, f"id > {after_id:d}"
+        if window is not None:
+            if not spec.day_of:
+                raise ValueError(f"table {spec.name} has no time to cut a window by")
+            wanted &= in_window(spec.day_of, window)
+            roughly += f" AND {spec.day_of} >= {{ts '{window.start:%Y-%m-%d %H:%M:%S}'}}"
+        # The bounds only balance the connections: the first and the last range are open.
+        bounds = f"SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {spec.name} WHERE {roughly}"
+        lowest, highest = load(f"({bounds}) bounds").first()
         rows = load(
             spec.name,
             partitionColumn="id",
@@ -34,7 +52,7 @@ class Database:
             upperBound=int(highest or 0) + 1,
             numPartitions=self.connections,
         )
-        return conform(rows, spec)
+        return conform(rows.where(wanted), spec)
 
     def append(self, rows: DataFrame, spec: TableSpec) -> None:
         """Insert the rows' declared columns. Each task is one transaction, so the whole is not atomic."""
