@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.functions.text import code_key
-from coldframe.operators.joins import lookup
+from coldframe.operators.joins import fits_broadcast, lookup
 from coldframe.sources.catalog import FOREIGN_KEYS, Field, ForeignKey, TableSpec
+from coldframe.sources.scratch import materialize
 
 
 def _supplied_as(rows: DataFrame, field: Field) -> str | None:
@@ -88,7 +89,12 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     def orphans(key: ForeignKey) -> DataFrame:
         children = tables[key.child].selectExpr("id AS child_id", f"{key.column} AS missing_id").dropna()
         parents = tables[key.parent].selectExpr("id AS missing_id")
-        unmatched = lookup(children, parents, "missing_id", "left_anti", spread=["child_id"])
+        if fits_broadcast(parents):
+            unmatched = lookup(children, parents, "missing_id", "left_anti")
+        else:
+            # Only distinct keys meet the parents. The missing ones are usually few enough to broadcast.
+            missing = materialize(children.select("missing_id").distinct().exceptAll(parents))
+            unmatched = lookup(children, missing, "missing_id", spread=["child_id"])
         return unmatched.select(F.lit(key.name).alias("foreign_key"), "child_id", "missing_id")
 
     return reduce(DataFrame.unionByName, map(orphans, _checkable(tables)))

@@ -53,9 +53,9 @@ class Store:
         """Replace several tables side by side; return them as written, in the same order."""
         return side_by_side(self.spark, *[partial(self.table(spec).replace, rows) for spec, rows in results.items()])
 
-    def present_tables(self) -> dict[str, DataFrame]:
-        """Those of the ten declared tables that exist, by name."""
-        return {name: self.read(spec) for name, spec in STORE_TABLES.items() if self.table(spec).exists()}
+    def present_tables(self, specs: Collection[TableSpec] = STORE_TABLES.values()) -> dict[str, DataFrame]:
+        """Those of the given tables, or of all ten declared ones, that exist, by name."""
+        return {spec.name: self.read(spec) for spec in specs if self.table(spec).exists()}
 
 
 def read_input(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
