@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldframe.sources.commits import SUCCESS, finished_commits, next_commit
+from coldframe.sources.commits import Version, latest_version, new_folder, publish
 from coldframe.sources.files import Location
 
 _PIPELINE = "pipeline"
@@ -72,18 +72,19 @@ class Model:
 
 def save_model(model: Model, location: Location) -> None:
     """Commit the pipeline and its metadata together. They supersede the earlier ones only once both are complete."""
-    folder = location / next_commit(location, "replace").folder
-    model.pipeline.save((folder / _PIPELINE).path)
-    (folder / _METADATA).write_text(json.dumps(asdict(model.metadata), indent=2))
-    (folder / SUCCESS).write_text("")
+    number = latest_version(location).number + 1
+    folder = new_folder(location, number, "replace")
+    model.pipeline.save((location / folder / _PIPELINE).path)
+    (location / folder / _METADATA).write_text(json.dumps(asdict(model.metadata), indent=2))
+    publish(location, folder, Version(number, [folder]))
 
 
 def load_model(location: Location) -> Model:
     """The newest model saved there."""
-    commits = finished_commits(location)
-    if not commits:
+    folders = latest_version(location).folders
+    if not folders:
         raise ModelUnavailableError(f"no saved model at {location.path}; train one first")
-    return _load_commit(location / commits[-1].folder)
+    return _load_commit(location / folders[0])
 
 
 @lru_cache(maxsize=4)

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, SOIL_CHANNEL, ControlLimits, MonitorSettings
 from coldframe.functions.timestamps import utc_date
-from coldframe.operators.control import CYCLE, assemble_cycles, decide, encode_batches
+from coldframe.operators.control import (
+    CYCLE,
+    SLOT_COLUMNS,
+    assemble_cycles,
+    average_slots,
+    cycle_slots,
+    decide,
+    encode_batches,
+)
 from coldframe.operators.monitor import soil_alert
 from coldframe.plans import views
 from coldframe.plans.ingestion import BATCH, ingest_batches
-from coldframe.plans.writes import insert_unordered, unseen
+from coldframe.plans.writes import days_and_span, insert_unordered, merged_with_stored, unseen
 from coldframe.sources.catalog import BATCHES, READINGS, TableSpec, fields
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
@@ -30,6 +38,7 @@ DECISION_FIELDS = fields(
 DECISIONS = TableSpec(
     "control_decisions",
     fields(estufa_id="bigint", cycle_ts="timestamp", **dict.fromkeys(CHANNELS, "double")) + DECISION_FIELDS,
+    extras=fields(**dict.fromkeys(SLOT_COLUMNS, "double")),
     key=tuple(CYCLE),
     day_of="cycle_ts",
 )
@@ -38,10 +47,21 @@ DEVICE_ALERTS = TableSpec("device_soil_alerts")
 
 
 def run_control(
-    store: Store, samples: DataFrame, permits: DataFrame | None = None, limits: ControlLimits = ControlLimits()
+    store: Store,
+    samples: DataFrame,
+    permits: DataFrame | None = None,
+    limits: ControlLimits = ControlLimits(),
+    spec: TableSpec = DECISIONS,
 ) -> DataFrame:
-    """Decide every cycle of the samples and write the decisions. Without permits, irrigation is always permitted."""
-    return store.table(DECISIONS).upsert(decide(assemble_cycles(samples), permits, limits))
+    """Decide every cycle of the samples and write the decisions. Without permits, irrigation is always permitted.
+
+    A cycle that was decided before is decided again from its earlier samples and the new ones together.
+    """
+    table = store.table(spec)
+    if permits is not None:
+        permits = permits.where(days_and_span(samples, "cycle_ts")[1])
+    cycles = average_slots(merged_with_stored(cycle_slots(samples), table))
+    return table.upsert(decide(cycles, permits, limits)).drop(*SLOT_COLUMNS)
 
 
 def publish_samples(store: Store, samples: DataFrame) -> DataFrame:

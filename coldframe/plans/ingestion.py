@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.operators.ingest import batch_verdicts, judge_elements, judge_lines, parse_batches, with_acceptance
+from coldframe.operators.joins import prefilter
 from coldframe.plans.writes import insert, unseen
 from coldframe.session import side_by_side
 from coldframe.sources.catalog import BATCHES, READINGS, SENSORS, TEXT_READINGS, TableSpec, fields
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
-from coldframe.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 BATCH = ["batch_id", "received_at"]
 
 ACCEPTED_BATCHES = TableSpec(
-    "accepted_batches", fields(batch_id="bigint", received_at="timestamp"), day_of="received_at"
+    "accepted_batches", fields(batch_id="bigint", received_at="timestamp", inseridos="bigint"), day_of="received_at"
 )
 REJECTED_BATCHES = TableSpec(
     "rejected_batches",
@@ -59,7 +59,8 @@ def screen_batches(store: Store, batches: DataFrame) -> DataFrame:
     """Set aside the batches that ingestion would reject, without ingesting the others; return those newly set aside."""
     rejects = store.table(REJECTED_BATCHES)
     fresh = unseen(batches, rejects, BATCH)
-    return rejects.append(_rejected(fresh, judge_elements(parse_batches(fresh), store.read(SENSORS))))
+    faulty = judge_elements(parse_batches(fresh), store.read(SENSORS)).where("reason IS NOT NULL")
+    return rejects.append(_rejected(fresh, materialize(faulty)))
 
 
 def replay_rejected_batches(store: Store) -> Ingested:
@@ -80,8 +81,9 @@ def _judge_new_batches(store: Store, batches: DataFrame) -> tuple[DataFrame, Dat
 
 
 def _rejected(batches: DataFrame, judged: DataFrame) -> DataFrame:
-    verdicts = batch_verdicts(judged.where("reason IS NOT NULL")).select("batch_id", "verdict", "faults")
-    return batches.dropDuplicates(["batch_id"]).join(verdicts, "batch_id")
+    faulty = judged.where("reason IS NOT NULL")
+    verdicts = batch_verdicts(faulty).select("batch_id", "verdict", "faults")
+    return prefilter(batches, faulty, ["batch_id"]).dropDuplicates(["batch_id"]).join(verdicts, "batch_id")
 
 
 def _append_accepted(store: Store, judged: DataFrame) -> Ingested:
@@ -93,37 +95,36 @@ def _append_accepted(store: Store, judged: DataFrame) -> Ingested:
 
 
 def _record_accepted_batches(store: Store) -> None:
-    """Bring the list of accepted batches up to date with the readings.
+    """Bring the list of accepted batches, each with the number of readings it inserted, up to date with the readings.
 
     The readings are the truth, but their times say nothing about when a batch came, so finding one among them would
     take a full scan. Each commit of the list is marked with the last commit of the readings that it covers; a stop
     between the two is therefore made good by the next run.
     """
     readings, accepted = store.table(READINGS), store.table(ACCEPTED_BATCHES)
-    last_listed = accepted.last_marked()
-    unlisted = readings.read_after(last_listed.mark if last_listed else 0)
+    unlisted = readings.read_after(accepted.version().mark or 0)
     if unlisted is not None:
-        batches = unlisted.where("pos = 0").selectExpr("batch_id", "created_at AS received_at")
-        accepted.append(batches, mark=readings.commits()[-1].number)
+        batches = unlisted.where("batch_id IS NOT NULL").groupBy("batch_id", F.col("created_at").alias("received_at"))
+        receipts = batches.agg(F.count("*").alias("inseridos"))
+        accepted.append(unseen(receipts, accepted, BATCH), mark=readings.version().number)
 
 
 def import_text_readings(store: Store, lines: DataFrame, export: str) -> Ingested:
     """Append the usable lines of a text export, with ids in line order, and set the others aside with a reason.
 
-    ``export`` names the export. A line that was imported or set aside under that name before isn't written again.
+    ``export`` names the export. A line isn't written again if it came before under that name, with the same number and
+    the same content. So a run may be repeated, and a name may be used again for a new export.
     """
-
-    def new_to(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.join(table.read_or_empty().where(F.col("export") == export), "linha_id", "left_anti")
-
     readings, rejects = store.table(READINGS), store.table(REJECTED_LINES)
-    lines = new_to(readings, lines)
     judged = materialize(judge_lines(lines, store.read(SENSORS))).withColumn("export", F.lit(export))
+
+    def import_usable() -> Ingested:
+        identity = ["export", "linha_id", "sensor_id", "valor", "timestamp_leitura"]
+        fresh = materialize(unseen(judged.where("reason IS NULL"), readings, identity))
+        return Ingested(*insert(fresh, readings, order=["linha_id"]))
+
     faulty = judged.where("reason IS NOT NULL").select("linha_id", "as_written.*", "export", "reason")
-    imported, _ = side_by_side(
-        store.spark,
-        lambda: Ingested(*insert(judged.where("reason IS NULL"), readings, order=["linha_id"])),
-        lambda: rejects.append(new_to(rejects, faulty)),
-    )
+    known = rejects.read_or_empty().where(F.col("export") == export)
+    imported, _ = side_by_side(store.spark, import_usable, lambda: rejects.append(faulty.subtract(known)))
     log.info("imported %d readings from %s", imported.inserted, export)
     return imported

@@ -4,25 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.functions.timestamps import utc_date
 from coldframe.operators.integrity import conform
 from coldframe.operators.sequences import assign_ids
 from coldframe.sources.scratch import materialize
-from coldframe.sources.table import Table, days_of
+from coldframe.sources.table import Table
 
 
-def _same_days(table: Table, rows: DataFrame) -> DataFrame:
-    return table.read(days_of(rows, utc_date(table.spec.day_of)) if table.spec.day_of else None)
+def _stored_near(table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The part of the table that can match the rows: their days and, if times are compared, their span of time."""
+    time = table.spec.day_of
+    if not time:
+        return table.read()
+    days, span = days_and_span(rows, time)
+    return table.read(days).where(span) if time in by else table.read(days)
+
+
+def days_and_span(rows: DataFrame, time: str) -> tuple[list[str], Column]:
+    """The rows' distinct days, and a condition that reaches the scan: from the first of their times to the last."""
+    days, *ends = rows.agg(
+        F.collect_set(utc_date(time).cast("string")), *map(F.unix_micros, (F.min(time), F.max(time)))
+    ).first()
+    return days, F.col(time).between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in ends])
 
 
 def unseen(rows: DataFrame, table: Table, by: Sequence[str]) -> DataFrame:
     """The rows whose ``by`` values the table lacks. Of daily folders, only the rows' own days are searched."""
     if not table.exists():
         return rows
-    return rows.join(_same_days(table, rows), list(by), "left_anti")
+    return rows.join(_stored_near(table, rows, by), list(by), "left_anti")
 
 
 def merged_with_stored(partial: DataFrame, table: Table) -> DataFrame:
@@ -30,15 +43,16 @@ def merged_with_stored(partial: DataFrame, table: Table) -> DataFrame:
     key = list(table.spec.key)
     if table.exists():
         partial = materialize(partial)
-        stored = _same_days(table, partial).join(partial, key, "left_semi")
+        stored = _stored_near(table, partial, key).join(partial, key, "left_semi")
         partial = partial.unionByName(stored.select(*partial.columns))
     return partial.groupBy(*key).agg(*[F.max(name).alias(name) for name in partial.columns if name not in key])
 
 
 def highest_id(table: Table, column: str = "id") -> int:
     """The greatest id ever held, or 0. Rows written up to the last ``insert`` need no reading, as it left its mark."""
-    if last_insert := table.last_marked():
-        known, unmarked = [last_insert.mark], table.read_after(last_insert.number)
+    version = table.version()
+    if version.mark is not None:
+        known, unmarked = [version.mark], table.read_after(version.marked)
     else:
         known, unmarked = [], table.read() if table.exists() else None
     if unmarked is not None:

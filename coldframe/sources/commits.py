@@ -1,50 +1,64 @@
-"""Numbered output folders, which make a write all-or-nothing without renaming or deleting anything.
+"""Numbered output folders, which make a write all-or-nothing without deleting anything.
 
-Every write goes to a new folder such as ``commit=0000000007-append``. It counts once Spark has put ``_SUCCESS`` in it,
-so a job that stops half way leaves a folder that readers ignore. A location has one writer at a time.
+Every write goes to a new folder such as ``commit=0000000007-append``. It counts once ``_versions/0000000007.json``
+names it, so a job that stops half way leaves a folder that readers ignore. That file names all the other folders that
+count too, so nobody has to list a table's past. A location has one writer at a time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from bisect import bisect_left
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from coldframe.sources.files import Location
 
 COMMIT = "commit"
-SUCCESS = "_SUCCESS"
 
 
 @dataclass(frozen=True)
-class Commit:
-    """``mark`` is a number that the writer records along with the rows, such as the last id it gave out."""
+class Version:
+    """What counts after a commit. ``mark`` is a number that commit ``marked`` recorded, such as its last id."""
 
-    number: int
-    kind: str
+    number: int = 0
+    folders: Sequence[str] = ()
+    keeps_initial_rows: bool = True
     mark: int | None = None
+    marked: int = 0
 
-    @classmethod
-    def from_folder(cls, path: str) -> Commit:
-        number, kind, *mark = path.rpartition(f"{COMMIT}=")[2].split("-", 2)
-        return cls(int(number), kind, int(mark[0]) if mark else None)
 
-    @property
-    def label(self) -> str:
-        """Labels sort in the order of their commits."""
-        return f"{self.number:010d}-{self.kind}" + ("" if self.mark is None else f"-{self.mark}")
+def _record(location: Location, number: int) -> Location:
+    return location / f"_versions/{number:010d}.json"
 
-    @property
-    def folder(self) -> str:
-        return f"{COMMIT}={self.label}"
 
+def latest_version(location: Location) -> Version:
+    """Versions are numbered without gaps, so the last is found by doubling and halving."""
+    beyond = 1
+    while _record(location, beyond).exists():
+        beyond *= 2
+    last = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not _record(location, n).exists()) - 1
+    return Version(**json.loads(_record(location, last).read_text())) if last else Version()
 
-def started_commits(location: Location) -> list[Commit]:
-    return [Commit.from_folder(path) for path in location.glob(f"{COMMIT}=*")]
 
+def new_folder(location: Location, number: int, kind: str) -> str:
+    """A name for the commit's folder that no stopped attempt has used."""
+    folder = f"{COMMIT}={number:010d}-{kind}"
+    while (location / folder).exists():
+        folder += "-again"
+    return folder
 
-def finished_commits(location: Location) -> list[Commit]:
-    """Oldest first."""
-    return [Commit.from_folder(path.rpartition("/")[0]) for path in location.glob(f"{COMMIT}=*/{SUCCESS}")]
 
+def describe_folder(folder: str) -> tuple[int, str]:
+    """The number and the kind of the commit that a folder belongs to."""
+    number, kind, *_ = folder.removeprefix(f"{COMMIT}=").partition("/")[0].split("-")
+    return int(number), kind
 
-def next_commit(location: Location, kind: str, mark: int | None = None) -> Commit:
-    return Commit(max((commit.number for commit in started_commits(location)), default=0) + 1, kind, mark)
+
+def publish(location: Location, folder: str, version: Version) -> None:
+    """Make the version count, once its new ``folder`` is complete."""
+    record, draft = _record(location, version.number), location / f"_versions/{folder}.draft"
+    if record.exists():
+        raise FileExistsError(f"another writer has changed {location.path}")
+    draft.write_text(json.dumps(asdict(version)))
+    draft.rename(record.path)

@@ -2,29 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime, timedelta, timezone
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldframe.functions.timestamps import utc_date
 from coldframe.sources.catalog import TableSpec
-from coldframe.sources.commits import COMMIT, Commit, finished_commits, next_commit, started_commits
+from coldframe.sources.commits import COMMIT, Version, describe_folder, latest_version, new_folder, publish
 from coldframe.sources.files import Location
 
 DAY_FOLDER = "day"
 WITHDRAWN = "withdrawn"
 
-_EPOCH = date(1970, 1, 1)
 _LANES_PER_DAY = 32
-_MOST_SNAPSHOT_COMMITS = 20
-_FILE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "ignoreNullFields": "false",
-}
+_FOLD_AT = 8
+_FILE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
 class MissingTableError(FileNotFoundError):
@@ -45,29 +41,35 @@ class Table:
         self._export = Location(self.spark, f"{location.path}.parquet")
 
     def exists(self) -> bool:
-        return self._has_initial_rows() or bool(self.commits())
+        return self._has_initial_rows() or self.version().number > 0
 
-    def commits(self) -> list[Commit]:
-        return finished_commits(self.location)
-
-    def last_marked(self) -> Commit | None:
-        """The newest append that was given a mark."""
-        return next((c for c in reversed(self.commits()) if c.kind == "append" and c.mark is not None), None)
+    def version(self) -> Version:
+        return latest_version(self.location)
 
     def state(self) -> tuple:
         """A value that changes whenever the table's rows may have."""
         initial = self._base.state() if self._base else self._export.exists() and self._export.modified_at()
-        return initial, *self.commits()[-1:]
+        return initial, self.version().number
+
+    def inherits_commits(self) -> bool:
+        """Whether rows have also come in through the base, where ``read_after`` doesn't look."""
+        return bool(self._base) and (self._base.version().number > 0 or self._base.inherits_commits())
+
+    def days(self) -> list[str]:
+        """The ISO dates of the daily folders, the base's included, in ascending order."""
+        version = self.version()
+        inherited = self._base.days() if self._base and version.keeps_initial_rows else []
+        return sorted({*map(_day, version.folders), *inherited})
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows. With ``days``, as ISO dates, the other daily folders are not even listed.
 
         That only saves work: an export has no daily folders and is returned whole.
         """
-        live = self._live_commits()
-        initial = self._read_initial_rows(days) if self._uses_initial_rows(live) else None
-        if live:
-            return self._read_commits(live, days, initial)
+        version = self.version()
+        initial = self._read_initial_rows(days) if version.keeps_initial_rows and self._has_initial_rows() else None
+        if version.number:
+            return self._read([folder for folder in version.folders if days is None or _day(folder) in days], initial)
         if initial is None:
             raise MissingTableError(f"table {self.spec.name} not found at {self.location.path}")
         return initial
@@ -76,34 +78,32 @@ class Table:
         return self.read() if self.exists() else self.spark.createDataFrame([], self.spec.ddl).limit(0)
 
     def read_after(self, number: int) -> DataFrame | None:
-        """The current rows that commits after the given one wrote, or None if there is no such commit."""
-        later = [commit for commit in self._live_commits() if commit.number > number]
-        return self._read_commits(later) if later else None
+        """The current rows that commits after the given one wrote or rewrote, or None if there are none."""
+        later = [folder for folder in self.version().folders if describe_folder(folder)[0] > number]
+        return self._read(later) if later else None
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        return self._write(rows, "append", mark)
+        return self._add(rows, "append", mark)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return self._write(rows, "replace")
+    def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
+        return self._write(rows, "replace", mark, self.version().folders)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Supersede the rows that have the same key. A row with ``WITHDRAWN`` true takes its key out."""
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert by")
-        written = self._write(rows, "upsert")
-        # A keyed table without daily folders is a snapshot, no larger than the fleet, and cheap to rewrite.
-        if not self.spec.day_of and len(self._live_commits()) > _MOST_SNAPSHOT_COMMITS:
-            self.compact()
-        return written
+        return self._add(rows, "upsert", mark)
 
     def drop_before(self, cutoff: datetime) -> None:
         """Drop the rows timed before ``cutoff``. Once all rows are in daily folders, only one day is rewritten."""
-        kept = F.col(self.spec.day_of) >= cutoff
-        if self._uses_initial_rows(self._live_commits()):
+        kept, version = F.col(self.spec.day_of) >= cutoff, self.version()
+        if version.keeps_initial_rows and self._has_initial_rows():
             self.replace(self.read().where(kept))
         else:
-            day = cutoff.astimezone(timezone.utc).date()
-            self._write(self.read([day.isoformat()]).where(kept), "trim", (day - _EPOCH).days)
+            day = cutoff.astimezone(timezone.utc).date().isoformat()
+            self._write(
+                self.read([day]).where(kept), "trim", None, [old for old in version.folders if _day(old) <= day]
+            )
 
     def compact(self) -> None:
         """Fold everything into one commit, which is cheaper to read."""
@@ -111,64 +111,59 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader opens. Deleting them is left to whoever operates the store."""
-        live = self._live_commits()
-        newest = live[-1].number if live else 0
-        folders = [
-            (self.location / commit.folder).path
-            for commit in started_commits(self.location)
-            if commit.number < newest and commit not in live
-        ]
-        for trim, last_day in _trims(live):
-            for commit in live[: live.index(trim)]:
-                days = (self.location / commit.folder).glob(f"{DAY_FOLDER}=*")
-                folders += [path for path in days if date.fromisoformat(path.rpartition("=")[2]) <= last_day]
-        return sorted(set(folders))
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((place for place, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+        version = self.version()
+        unused = set(self._list(f"{COMMIT}=*")) - set(version.folders)
+        return sorted(
+            (self.location / folder).path for folder in unused if describe_folder(folder)[0] <= version.number
+        )
 
     def _has_initial_rows(self) -> bool:
         return self._base.exists() if self._base else self._export.exists()
 
-    def _uses_initial_rows(self, live: list[Commit]) -> bool:
-        return not (live and live[0].kind == "replace") and self._has_initial_rows()
-
     def _read_initial_rows(self, days: Collection[str] | None) -> DataFrame:
         if self._base:
             return self._base.read(days)
         return self.spark.read.schema(self.spec.ddl).parquet(self._export.pattern)
 
-    def _folders(self, commit: Commit, days: Collection[str] | None) -> list[Location]:
-        folder = self.location / commit.folder
-        if days is None:
-            return [folder]
-        return [Location(self.spark, path) for path in folder.glob(f"{DAY_FOLDER}={{{','.join(days)}}}")]
-
-    def _read_commits(
-        self,
-        commits: list[Commit],
-        days: Collection[str] | None = None,
-        initial: DataFrame | None = None,
-        ddl: str = "",
-    ) -> DataFrame:
+    def _list(self, commits: str) -> list[str]:
+        paths = self.location.glob(f"{commits}/{DAY_FOLDER}=*" if self.spec.day_of else commits)
+        return [path[path.rindex(f"{COMMIT}=") :] for path in paths]
+
+    def _newest(self, folders: Sequence[str], initial: DataFrame | None = None, ddl: str = "") -> DataFrame:
+        """The rows of the folders; if the table has a key, only the newest of each, even if that is withdrawn."""
         reader = self.spark.read.format(self.spec.format).options(basePath=self.location.path, **_FILE_OPTIONS)
         if ddl := self.spec.ddl or ddl:
             reader = reader.schema(f"{ddl}, {WITHDRAWN} boolean, `{COMMIT}` string, `{DAY_FOLDER}` date")
-        rows = reader.load([folder.pattern for commit in commits for folder in self._folders(commit, days)])
-        for trim, last_day in _trims(commits):
-            rows = rows.where((F.col(COMMIT) >= trim.label) | (F.col(DAY_FOLDER) > last_day))
+        rows = reader.load([(self.location / folder).pattern for folder in folders])
         if initial is not None:
             rows = rows.unionByName(initial, allowMissingColumns=True)
-        if self.spec.key:
-            if len(commits) > 1 or initial is not None:
-                newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc(COMMIT))
-                rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.where(f"{WITHDRAWN} IS NOT TRUE")
-        return rows.drop("_age", WITHDRAWN, COMMIT, DAY_FOLDER)
-
-    def _write(self, rows: DataFrame, kind: str, mark: int | None = None) -> DataFrame:
+        if self.spec.key and (len(set(map(describe_folder, folders))) > 1 or initial is not None):
+            newest_first = Window.partitionBy(*self.spec.key).orderBy(F.desc(COMMIT))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("_age", COMMIT, DAY_FOLDER)
+
+    def _read(self, folders: Sequence[str], initial: DataFrame | None = None, ddl: str = "") -> DataFrame:
+        rows = self._newest(folders, initial, ddl)
+        return (rows.where(f"{WITHDRAWN} IS NOT TRUE") if self.spec.key else rows).drop(WITHDRAWN)
+
+    def _add(self, rows: DataFrame, kind: str, mark: int | None) -> DataFrame:
+        """Write, then fold a day's eight newest folders into one, eight such folds into one again, and so on.
+
+        A day of 2,880 micro-batches so has under thirty folders, and each of its rows is rewritten three times at most.
+        """
+        written, kinds = self._write(rows, kind, mark), [("append", "upsert")]
+        while True:
+            kind_of = {folder: describe_folder(folder)[1] for folder in self.version().folders}
+            per_day = Counter(_day(folder) for folder in kind_of if kind_of[folder] in kinds[-1])
+            crowded = [
+                folder for folder in kind_of if per_day[_day(folder)] >= _FOLD_AT and kind_of[folder] in sum(kinds, ())
+            ]
+            if not crowded:
+                return written
+            kinds.append((f"fold{len(kinds)}",))
+            self._write(self._newest(crowded), *kinds[-1], None, crowded)
+
+    def _write(self, rows: DataFrame, kind: str, mark: int | None, superseded: Collection[str] = ()) -> DataFrame:
         writer = rows.write
         if self.spec.day_of:
             # Each day is dealt into a few lanes, so a busy one is written by many tasks and a quiet one makes few
@@ -177,14 +172,20 @@ class Table:
             dealt = rows.withColumns({DAY_FOLDER: utc_date(self.spec.day_of), "_lane": lane})
             dealt = dealt.hint("rebalance", DAY_FOLDER, "_lane").drop("_lane")
             writer = dealt.sortWithinPartitions(DAY_FOLDER, self.spec.day_of).write.partitionBy(DAY_FOLDER)
-        commit = next_commit(self.location, kind, mark)
-        writer.format(self.spec.format).options(**_FILE_OPTIONS).save((self.location / commit.folder).path)
-        return self._read_commits([commit], ddl=rows.schema.toDDL())
+        old = self.version()
+        commit = new_folder(self.location, old.number + 1, kind)
+        writer.format(self.spec.format).options(**_FILE_OPTIONS).save((self.location / commit).path)
+
+        written = self._list(commit)
+        folders = sorted({*old.folders, *written}.difference(superseded))
+        new = Version(old.number + 1, folders, old.keeps_initial_rows and kind != "replace", old.mark, old.marked)
+        publish(self.location, commit, new if mark is None else replace(new, mark=mark, marked=new.number))
+        return self._read(written, ddl=rows.schema.toDDL())
 
 
-def _trims(commits: list[Commit]) -> list[tuple[Commit, date]]:
-    """Each trimming commit with the last day that it supersedes in the commits before it."""
-    return [(commit, _EPOCH + timedelta(days=commit.mark)) for commit in commits if commit.kind == "trim"]
+def _day(folder: str) -> str:
+    """Empty in a table without daily folders."""
+    return folder.partition(f"/{DAY_FOLDER}=")[2]
 
 
 def days_of(rows: DataFrame, day: Column) -> list[str]:

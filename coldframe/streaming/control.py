@@ -8,24 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldframe.domain import ControlLimits
-from coldframe.operators.control import SLOT_COLUMNS, average_slots, cycle_slots, decide
-from coldframe.plans.device import DECISIONS
-from coldframe.plans.writes import merged_with_stored
-from coldframe.sources.catalog import SAMPLES, fields
+from coldframe.plans.device import DECISIONS, run_control
+from coldframe.sources.catalog import SAMPLES
 from coldframe.sources.store import Store
 from coldframe.streaming.runner import Feed
 
-_SLOT_FIELDS = fields(**dict.fromkeys(SLOT_COLUMNS, "double"))
-LIVE_DECISIONS = replace(DECISIONS, name="control_decisions_live", extras=_SLOT_FIELDS)
+LIVE_DECISIONS = replace(DECISIONS, name="control_decisions_live")
 
 
 def start_control(
     store: Store, feed: Feed, permits: DataFrame | None = None, limits: ControlLimits = ControlLimits()
 ) -> StreamingQuery:
     """Decide a cycle as soon as any of its samples arrives, and again whenever another does, however late."""
-    table = store.table(LIVE_DECISIONS)
-
-    def sink(samples: DataFrame) -> None:
-        table.upsert(decide(average_slots(merged_with_stored(cycle_slots(samples), table)), permits, limits))
-
-    return feed.start(feed.read(store.spark, SAMPLES), sink)
+    samples = feed.read(store.spark, SAMPLES)
+    return feed.start(samples, lambda arrived: run_control(store, arrived, permits, limits, LIVE_DECISIONS))

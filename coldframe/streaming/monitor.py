@@ -13,6 +13,7 @@ from coldframe.domain import CHANNELS, SOIL_CHANNEL, MonitorSettings
 from coldframe.functions.rules import soil_status
 from coldframe.ml.scoring import with_confident_prediction
 from coldframe.operators.align import OBSERVATION, latest_row
+from coldframe.operators.joins import prefilter
 from coldframe.operators.monitor import ANY_SENSOR, frame_of_cells, kpi_summary, monitor_cells
 from coldframe.operators.registry import attach_channel
 from coldframe.plans import views
@@ -67,10 +68,13 @@ def refresh_monitor(
 ) -> None:
     """Take in arrived readings and redraw the greenhouses they touch, or all greenhouses if the clock has moved."""
     arrived = _cells_worth_keeping(attach_channel(readings, views.described_sensors(store)), settings)
-    touched = store.table(RECENT_CELLS).append(arrived).select("estufa_id").distinct()
+    recent = store.table(RECENT_CELLS)
+    touched = recent.append(arrived).select("estufa_id").distinct()
+    if any(day < settings.widest.days[0] for day in recent.days()):
+        recent.drop_before(settings.widest.start)
     cells = store.read(RECENT_CELLS, settings.widest).drop("newest_ts")
     if not clock_moved:
-        cells = cells.join(touched, "estufa_id", "left_semi")
+        cells = prefilter(cells, touched, ["estufa_id"]).join(touched, "estufa_id", "left_semi")
     frame = materialize(frame_of_cells(cells, settings.windows))
 
     status = _status(frame, settings.threshold)

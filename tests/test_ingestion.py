@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldframe.domain import ControlLimits, MonitorSettings
 from coldframe.plans import device, ingestion
@@ -12,7 +13,7 @@ from coldframe.plans.registry import load_sensors
 from coldframe.queries.common import AS_OF, raw_input
 from coldframe.queries.device import assemble_cycles
 from coldframe.queries.ingestion import batch_verdicts
-from coldframe.sources.catalog import BATCHES, READINGS, SAMPLES, STAGED_SENSORS, TEXT_READINGS
+from coldframe.sources.catalog import BATCHES, PERMITS, READINGS, SAMPLES, STAGED_SENSORS, TEXT_READINGS
 from coldframe.sources.store import Store
 from tests.builders import NOW, ago, batch, cycle, element, store_with
 from tests.compare import assert_same_rows
@@ -62,9 +63,41 @@ def test_lenient_fields_and_defaults(spark, tmp_path):
     ]
 
 
+def test_numbers_and_key_order_are_kept_as_written(spark, tmp_path):
+    raw_data = ['{"z":12345678901234567.25,"a":[1e400,-0,1.50,{"y":"\\" 1.5,","b":7}]}', '{"n":1E+2}', "2.50", '"1e3"']
+    elements = [f'{{"codigo_sensor":"LUZ-1","valor":1.00004999999999999999e0 ,"raw_data":{raw}}}' for raw in raw_data]
+    codes = '[{"codigo_sensor":1e3},{"codigo_sensor":1.50},{"codigo_sensor":[1.0]}]'
+    store = Store(spark, store_with(tmp_path, lotes=[batch(1, f"[{','.join(elements)}]"), batch(2, codes)]))
+    readings = ingestion.ingest_batches(store, store.read(BATCHES)).readings
+    assert readings.orderBy("pos").select("valor", "raw_data").collect() == [(Decimal(1), raw) for raw in raw_data]
+    assert store.read(ingestion.REJECTED_BATCHES).select("faults.codigo_sensor").collect() == [
+        (["1e3", "1.50", "[1.0]"],)
+    ]
+
+
+def test_an_invalid_body_has_no_elements_and_so_no_faults(spark, tmp_path):
+    good = '{"codigo_sensor":"LUZ-1","valor":1}'
+    bodies = [
+        str([element()] * 6), f'[{good}],"end of document"] junk', f"[{good},01.5]", f"[{good},1.]", '[{1.5:2.5}]'
+    ]
+    store = Store(spark, store_with(tmp_path, lotes=[batch(*numbered) for numbered in enumerate(bodies)]))
+    assert ingestion.ingest_batches(store, store.read(BATCHES)).inserted == 0
+    assert store.read(
+        ingestion.REJECTED_BATCHES
+    ).select("verdict", "faults").collect() == [("bad_body", [])] * len(bodies)
+
+
+def test_the_stored_faults_are_those_of_the_verdicts(spark, fleet):
+    store = Store(spark, fleet).branch()
+    ingestion.ingest_batches(store, store.read(BATCHES))
+    expected = batch_verdicts(spark, fleet).where("verdict <> 'accepted'").select("batch_id", "verdict", "reasons")
+    assert_same_rows(store.read(ingestion.REJECTED_BATCHES).select("batch_id", "verdict", "faults.reason"), expected)
+
+
 def test_a_rejected_batch_writes_no_reading_and_keeps_every_reason(store):
     assert ingestion.ingest_batches(store, store.read(BATCHES)).inserted == 3
     assert_same_rows(_stored(store), AFTER_INGESTION)
+    assert_same_rows(store.read(ingestion.ACCEPTED_BATCHES).select("batch_id", "inseridos"), [(1, 2), (2, 1)])
     assert store.read(ingestion.REJECTED_BATCHES).orderBy("batch_id").select("verdict", "faults").collect() == [
         ("rejected", [(1, " ghost", "unknown_sensor")]),
         ("rejected", [(0, " ghost", "unknown_sensor"), (1, "UMID_SOLO-1", "bad_value")]),
@@ -107,6 +140,25 @@ def test_a_text_export_is_imported_once_under_its_name(spark, tmp_path):
     assert_same_rows(set_aside, [("may", 2, " x", "bad_value"), ("june", 2, " x", "bad_value")])
 
 
+def test_a_new_export_under_an_old_name_is_not_lost(spark, tmp_path):
+    line = {"codigo_sensor": "luz-1", "timestamp_leitura": "2025-06-18 15:00:00"}
+    lines = [{**line, "linha_id": 1, "valor": "1"}, {**line, "linha_id": 2, "valor": "x"}]
+    store = Store(spark, store_with(tmp_path, leituras_texto=lines))
+    first = store.read(TEXT_READINGS)
+    for export in (first, first.withColumn("valor", F.concat("valor", F.lit("5")))):
+        assert ingestion.import_text_readings(store, export, "daily").inserted == 1
+    assert_same_rows(store.read(ingestion.REJECTED_LINES).select("valor"), [("x",), ("x5",)])
+
+
+def test_control_in_two_runs_equals_control_in_one(spark, unruly_fleet):
+    store = Store(spark, unruly_fleet).branch()
+    samples, permits = store.read(SAMPLES), store.read(PERMITS)
+    at_once = device.run_control(Store(spark, unruly_fleet).branch(), samples, permits)
+    for part in ("sample_no <> 9", "sample_no >= 8"):
+        device.run_control(store, samples.where(part), permits)
+    assert_same_rows(store.read(device.DECISIONS).select(at_once.columns), at_once)
+
+
 def test_air_samples_count_only_as_valid_pairs(spark, tmp_path):
     samples = cycle(NOW)
     for sample, pair in zip(samples, [(0, 0), (4095, 4095), (4095, -1), (5000, 0), (-1, -1)]):
