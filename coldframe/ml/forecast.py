@@ -7,8 +7,9 @@ What says most is where the due time falls in the greenhouse's own rhythm of wet
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from coldframe.domain import FEATURES, LABEL, SOIL_CHANNEL, SOIL_FEATURE, SOIL_THRESHOLD, Grid
@@ -18,6 +19,7 @@ from coldframe.ml.dataset import conform_features
 from coldframe.ml.fitting import ForestSize
 from coldframe.ml.split import TEST_SHARE, UnusableDatasetError
 from coldframe.operators.align import forward_fill
+from coldframe.operators.evaluation import OUTCOME_TOLERANCE_SECONDS
 from coldframe.operators.joins import as_of_join
 from coldframe.operators.sequences import look_back, runs, slice_by_time
 
@@ -25,6 +27,7 @@ HORIZON_HOURS = (1, 2, 6)
 FORECAST_FEATURES = (*FEATURES, "soil_trend", "rhythm_margin", "horizonte_horas")
 FORECAST_FOREST = ForestSize(n_trees=50, max_depth=6)
 
+_KIND_OF_QUESTION = ("horizonte_horas", "has_rhythm")
 _TREND_ROWS = 20
 # A shorter spell is a glitch, and a longer silence may hide the end of one.
 _SHORTEST_SPELL_SECONDS = 150
@@ -94,7 +97,8 @@ def with_rhythm(known: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFram
 def questions(known: DataFrame, horizons: Sequence[int] = HORIZON_HOURS) -> DataFrame:
     """One row per situation ``with_rhythm`` and horizon, with the time it is due and ``rhythm_margin``.
 
-    That is how deep the due time lies in an expected dry spell, in cycles: negative outside one, and -1 if unknown.
+    That is how deep the due time lies in an expected dry spell, in cycles: negative outside one, and -1 unless
+    ``has_rhythm``.
     """
     if min(horizons) < 1:
         raise ValueError(f"horizons must be at least one hour, got {list(horizons)}")
@@ -103,17 +107,27 @@ def questions(known: DataFrame, horizons: Sequence[int] = HORIZON_HOURS) -> Data
     wet, dry = F.col("rhythm.wet"), F.col("rhythm.dry")
     since_mid_wet = F.pmod(F.unix_seconds("due_ts") - F.col("rhythm.turned_dry") + wet / 2, wet + dry)
     margin = (dry / 2 - F.abs(since_mid_wet - (wet + dry) / 2)) / (wet + dry)
-    return asked.withColumn("rhythm_margin", F.coalesce(margin, F.lit(-1.0))).drop("measured", "rhythm")
+    described = {"rhythm_margin": F.coalesce(margin, F.lit(-1.0)), "has_rhythm": F.isnotnull("rhythm")}
+    return asked.withColumns(described).drop("measured", "rhythm")
 
 
 def labelled_examples(
     known: DataFrame, horizons: Sequence[int] = HORIZON_HOURS, threshold: float = SOIL_THRESHOLD
 ) -> DataFrame:
-    """The questions that history answers: those due in a bucket where the moisture was measured."""
-    answers = known.where("measured IS NOT NULL").select(
-        "estufa_id", F.col("bucket_ts").alias("due_ts"), needs_water("measured", threshold).alias(LABEL)
+    """The questions that history answers, by the last moisture measured in the half hour before they fell due."""
+    points = known.where("measured IS NOT NULL").selectExpr(
+        "estufa_id", "bucket_ts AS observed_at", "measured AS valor"
     )
-    return questions(known.dropna(subset=list(FEATURES)), horizons).join(answers, ["estufa_id", "due_ts"])
+    outcomes = as_of_join(questions(known, horizons), points, "estufa_id", "due_ts", OUTCOME_TOLERANCE_SECONDS)
+    return outcomes.where("valor IS NOT NULL").withColumn(
+        LABEL, needs_water("valor", threshold)
+    ).drop("observed_at", "valor")
+
+
+def usable_features(train: DataFrame) -> list[str]:
+    """The features that any example has. Where an example lacks one, the model takes its median."""
+    counts = train.agg(*[F.count(name) for name in FORECAST_FEATURES]).first()
+    return [name for name, count in zip(FORECAST_FEATURES, counts) if count]
 
 
 def split_in_time(examples: DataFrame, share: float = TEST_SHARE) -> tuple[DataFrame, DataFrame]:
@@ -125,10 +139,34 @@ def split_in_time(examples: DataFrame, share: float = TEST_SHARE) -> tuple[DataF
     return examples.where(is_early), examples.where(~is_early)
 
 
+def _methods(threshold: float) -> dict[str, Column]:
+    """The ways to answer a scored question, the simplest first."""
+    return {"no_change": needs_water(SOIL_FEATURE, threshold), "never_dry": F.lit(0), "model": F.col("pred")}
+
+
 def skill(scored: DataFrame, threshold: float = SOIL_THRESHOLD) -> DataFrame:
-    """Per horizon, the accuracy on scored test examples, and that of expecting no change or no dry soil at all."""
-    answers = {"test": F.col("pred"), "no_change": needs_water(SOIL_FEATURE, threshold), "never_dry": F.lit(0)}
-    return scored.groupBy("horizonte_horas").agg(
-        F.count("*").alias("n_tested"),
-        *[F.avg((answer == F.col(LABEL)).cast("int")).alias(f"{name}_accuracy") for name, answer in answers.items()],
+    """Each method's accuracy on scored test examples, per horizon, apart for questions with and without a rhythm."""
+    right = {name: (answer == F.col(LABEL)).cast("int") for name, answer in _methods(threshold).items()}
+    accuracies = [F.avg(hit).alias(f"{name}_accuracy") for name, hit in right.items()]
+    return scored.groupBy(*_KIND_OF_QUESTION).agg(F.count("*").alias("n_tested"), *accuracies)
+
+
+def answers(scored: DataFrame, tested: DataFrame, as_of: datetime, threshold: float = SOIL_THRESHOLD) -> DataFrame:
+    """Answer each scored question by the method that had the best ``skill`` on its kind, and the simplest among equals.
+
+    ``answered_by`` names the method, or is 'stale' if the question fell due by ``as_of``; it then has no answer.
+    ``accuracy`` is the method's; as the best of three it flatters a little. Only the model gives a probability.
+    """
+    methods = _methods(threshold)
+    best = F.greatest(*[f"{name}_accuracy" for name in methods])
+    choices = [F.when(F.col(f"{name}_accuracy").eqNullSafe(best), name) for name in methods]
+    # There are two rows of skill per horizon.
+    chosen = scored.join(F.broadcast(tested), list(_KIND_OF_QUESTION), "left")
+    chosen = chosen.withColumn("answered_by", F.coalesce(F.when(F.col("due_ts") <= as_of, "stale"), *choices))
+    return chosen.withColumns(
+        {
+            "pred": F.coalesce(*[F.when(F.col("answered_by") == name, answer) for name, answer in methods.items()]),
+            "proba_irrigar": F.when(F.col("answered_by") == "model", F.col("proba_irrigar")),
+            "accuracy": F.when(F.col("answered_by") != "stale", best),
+        }
     )

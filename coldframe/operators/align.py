@@ -13,10 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, SOIL_CHANNEL, Grid
-from coldframe.functions.timestamps import DAY, MICROS, floor_time
-from coldframe.operators.joins import lookup
-from coldframe.operators.sequences import SLICE, look_back, slice_by_time, so_far
-from coldframe.sources.scratch import materialize
+from coldframe.functions.timestamps import MICROS, floor_time
+from coldframe.operators.sequences import look_back, slice_by_time, so_far
 
 OBSERVATION = "struct<at:timestamp,id:bigint,valor:double>"
 
@@ -31,51 +29,58 @@ def by_channel(channels: Sequence[str] = CHANNELS) -> dict[str, str]:
     return {channel: f"channel = '{channel}'" for channel in channels}
 
 
-def reduce_readings(readings: DataFrame, keys: Sequence[str], series: Mapping[str, str], seconds: int) -> DataFrame:
-    """The latest observation per key, bucket and series, where ``series`` maps column names to SQL conditions.
+def thin_readings(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Keep only each sensor's last reading per bucket, which is all that alignment needs, before anything is joined.
 
     Spark sorts its input to aggregate structs but hashes it to aggregate numbers, which is about three times as fast.
     So readings are ranked by one number: their offset in the bucket, followed by as many low bits of the id as fit.
-    The id's high bits join the grouping key. A bucket therefore has more than one row when its ids lie very far apart,
-    and the caller finishes with ``max``.
+    The id's high bits join the grouping key. Where ids lie very far apart, a bucket therefore keeps several readings,
+    spread over all tasks, and ``reduce_readings`` picks among them.
     """
-    width = seconds * MICROS
+    width = grid.bucket_seconds * MICROS
     id_bits = 63 - width.bit_length()
     id_mask = f"{2**id_bits - 1}L"
     ranked = readings.withColumns(
         {
-            "bucket_ts": floor_time("timestamp_leitura", seconds),
+            "bucket_ts": floor_time("timestamp_leitura", grid.bucket_seconds),
             "_id_high": F.expr(f"id & ~{id_mask}"),
             "_rank": F.expr(f"shiftleft(pmod(unix_micros(timestamp_leitura), {width}L), {id_bits}) | (id & {id_mask})"),
         }
     )
+    last = ranked.groupBy("sensor_id", "bucket_ts", "_id_high")
+    return last.agg(F.max("_rank").alias("_rank"), F.max_by("valor", "_rank").alias("valor")).selectExpr(
+        f"_id_high | (_rank & {id_mask}) AS id",
+        "sensor_id",
+        "valor",
+        f"timestamp_micros(unix_micros(bucket_ts) + shiftright(_rank, {id_bits})) AS timestamp_leitura",
+    )
 
-    def latest(condition: str) -> Column:
-        rank = f"if({condition}, _rank, NULL)"
-        return F.expr(
-            f"""if(max({rank}) IS NULL, NULL, struct(
-                timestamp_micros(unix_micros(bucket_ts) + shiftright(max({rank}), {id_bits})) AS at,
-                _id_high | (max({rank}) & {id_mask}) AS id,
-                double(max_by(valor, {rank})) AS valor))"""
-        )
 
-    grouped = ranked.groupBy(*keys, "bucket_ts", "_id_high")
-    return grouped.agg(*[latest(condition).alias(name) for name, condition in series.items()]).drop("_id_high")
+def reduce_readings(readings: DataFrame, keys: Sequence[str], series: Mapping[str, str], seconds: int) -> DataFrame:
+    """The latest observation per key, bucket and series, where ``series`` maps column names to SQL conditions."""
+    seen = "struct(timestamp_leitura AS at, id, double(valor) AS valor)"
+    buckets = readings.groupBy(*keys, floor_time("timestamp_leitura", seconds).alias("bucket_ts"))
+    return buckets.agg(
+        *[F.expr(f"max({seen}) FILTER (WHERE {condition}) AS {name}") for name, condition in series.items()]
+    )
 
 
 def merge_cells(cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per group and bucket with the greatest of every other column, partitioned for windows over ``group``."""
+    """One row per group and bucket with the greatest of every other column, partitioned for windows over ``group``.
+
+    It unites cell rows that were reduced at different times, of which a bucket has only a few.
+    """
     merged = [F.max(name).alias(name) for name in cells.columns if name not in (*group, "bucket_ts")]
     return cells.repartition(*group).groupBy(*group, "bucket_ts").agg(*merged)
 
 
 def slice_cells(cells: DataFrame, grid: Grid) -> DataFrame:
-    """Merged cell rows of an unbounded history, cut into slices for the operators in ``sequences``."""
-    return merge_cells(slice_by_time(cells, "bucket_ts", grid.slice_seconds), ["estufa_id", SLICE])
+    """Cell rows of an unbounded history, cut into slices for the operators in ``sequences``."""
+    return slice_by_time(cells, "bucket_ts", grid.slice_seconds)
 
 
 def channel_cells(readings: DataFrame, grid: Grid = Grid(), channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Unmerged cell rows of readings that carry their ``estufa_id`` and one of the ``channels``."""
+    """The cell rows of readings that carry their ``estufa_id`` and one of the ``channels``."""
     return reduce_readings(readings, ["estufa_id"], by_channel(channels), grid.bucket_seconds)
 
 
@@ -118,7 +123,7 @@ def align(readings: DataFrame, grid: Grid = Grid(), span_minutes: int | None = N
     If the readings are known to span no more than ``span_minutes`` and that fits one slice, there are no seams to mend.
     """
     if span_minutes is not None and span_minutes * 60 <= grid.slice_seconds:
-        rows = cell_values(merge_cells(channel_cells(readings, grid), ["estufa_id"]))
+        rows = cell_values(channel_cells(readings, grid))
         return forward_fill(rows, Window.partitionBy("estufa_id").orderBy("bucket_ts"), grid.fill_limit)
     return fill_history(bucket_history(readings, grid), grid)
 
@@ -143,13 +148,22 @@ def bucket_last(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
-    """Every reading timed at its sensor's greatest timestamp. Ties are all kept."""
-    newest = materialize(readings.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("newest")))
-    tied = lookup(readings, newest, "sensor_id").where("timestamp_leitura = newest")
-    return tied.select("id", "sensor_id", "valor", "timestamp_leitura")
+    """Every reading timed at its sensor's greatest timestamp. Each task drops the others before the shuffle."""
+    age = F.rank().over(Window.partitionBy("sensor_id").orderBy(F.desc("timestamp_leitura")))
+    return readings.select(
+        "id", "sensor_id", "valor", "timestamp_leitura", age.alias("_age")
+    ).where("_age = 1").drop("_age")
+
+
+def last_of_each_sensor(readings: DataFrame) -> DataFrame:
+    """One reading per sensor: the latest, ties going to the highest id."""
+    last = readings.groupBy("sensor_id").agg(F.max(observation()).alias("last"))
+    return last.selectExpr("last.id", "sensor_id", "last.valor", "last.at AS timestamp_leitura")
 
 
 def latest_snapshot(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per greenhouse with the latest value ever stored for each channel, however old."""
-    daily = reduce_readings(readings, ["estufa_id"], by_channel(channels), DAY)
-    return daily.groupBy("estufa_id").agg(*[F.max(channel)["valor"].alias(channel) for channel in channels])
+    """Each greenhouse's latest value of each channel, from readings with ``estufa_id`` and ``channel``."""
+    latest = {name: F.max(F.when(F.col("channel") == name, observation())) for name in channels}
+    return readings.groupBy("estufa_id").agg(
+        *[seen["valor"].cast("double").alias(name) for name, seen in latest.items()]
+    )

@@ -16,7 +16,7 @@ from coldframe.functions.json_text import as_number, with_document
 from coldframe.functions.rules import needs_water
 from coldframe.functions.timestamps import plus_hours
 from coldframe.operators.joins import as_of_join
-from coldframe.operators.sequences import SLICE, running_totals
+from coldframe.operators.sequences import SLICE, quantile_cuts, running_totals
 from coldframe.sources.scratch import materialize
 
 VERSION = "modelo_versao"
@@ -132,12 +132,14 @@ def prediction_outcomes(
 ) -> DataFrame:
     """Check each logged prediction against the last moisture measured in the half hour before its horizon ran out.
 
-    ``cuts`` are the ``quantile_cuts`` of the readings' times; they only balance the work.
+    ``cuts`` are the ``quantile_cuts`` of the readings' times. Those of the due times are added; all only balance the
+    work.
     """
     due_ts = plus_hours("timestamp_predicao", F.col("horizonte_horas")).alias("due_ts")
     due = _irrigation_answers(log).select("id", "estufa_id", due_ts, "pred")
     measured = soil_readings.groupBy("estufa_id", F.col("timestamp_leitura").alias("observed_at"))
     measured = measured.agg(F.max_by("valor", "id").cast("double").alias("valor"))
+    cuts = sorted({*cuts, *quantile_cuts(due, "due_ts")})
     return as_of_join(due, measured, "estufa_id", "due_ts", OUTCOME_TOLERANCE_SECONDS, cuts).select(
         "id",
         "estufa_id",

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coldframe.domain import Grid
 from coldframe.functions.timestamps import utc_date
-from coldframe.operators.align import channel_cells, slice_cells
-from coldframe.operators.sequences import Derive, look_back, so_far
+from coldframe.operators.align import channel_cells, merge_cells, slice_cells
+from coldframe.operators.sequences import SLICE, Derive, look_back, so_far
 
 SERIES_DAY = ["estufa_id", "reading_date"]
 
@@ -25,7 +25,7 @@ def seen(channel: str) -> str:
 
 
 def observe(readings: DataFrame, grid: Grid, channels: Sequence[str]) -> DataFrame:
-    """The readings' unmerged cell rows, with the observations under their stored names."""
+    """The readings' cell rows, with the observations under their stored names."""
     return channel_cells(readings, grid, channels).withColumnsRenamed({name: seen(name) for name in channels})
 
 
@@ -72,7 +72,7 @@ def revise_rows(
 
     outputs, inputs = F.struct(*derived), F.struct(*arrived.columns)
     before = stored.select(*arrived.columns, "revise", outputs.alias("old_outputs"), inputs.alias("old_inputs"))
-    merged = slice_cells(before.unionByName(arrived, allowMissingColumns=True), grid)
+    merged = merge_cells(slice_cells(before.unionByName(arrived, allowMissingColumns=True), grid), ["estufa_id", SLICE])
     rows = look_back(merged, ["estufa_id"], "bucket_ts", reach, derive).where("revise IS NOT FALSE")
     change_type = (
         F.when(F.isnull("old_outputs"), "inserted")

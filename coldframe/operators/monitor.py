@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 from coldframe.domain import CHANNELS, SHOWN_UNITS, SOIL_CHANNEL, SOIL_THRESHOLD, Grid, TrailingWindow
 from coldframe.functions.rules import soil_message, soil_status
 from coldframe.functions.timestamps import in_window
-from coldframe.operators.align import by_channel, forward_fill, latest_row, merge_cells, reduce_readings
-from coldframe.operators.joins import lookup
-from coldframe.operators.registry import attach_crop, attach_greenhouse, sensor_label
+from coldframe.operators.align import (
+    by_channel,
+    cell_values,
+    forward_fill,
+    latest_row,
+    merge_cells,
+    reduce_readings,
+    thin_readings,
+)
+from coldframe.operators.joins import lookup, prefilter
+from coldframe.operators.registry import attach_crop, sensor_label
 from coldframe.sources.scratch import materialize
 
 ANY_SENSOR = "any_sensor"
@@ -47,25 +55,34 @@ def _rows_in_chosen_window(rows: DataFrame, newest: str, windows: Sequence[Trail
     return dated.withColumns(_choose_window(F.col("_newest"), windows)).where(F.col(newest) >= F.col("_start"))
 
 
-def fallback_window(readings: DataFrame, sensors: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
-    """Each greenhouse's readings in the first of ``windows`` that holds any. Unregistered sensors form one group."""
-    recent = _in_any(readings, windows)
-    per_sensor = recent.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("newest"))
+def _sensor_windows(readings: DataFrame, described: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
+    """Each sensor of the readings, with its description and its greenhouse's ``window_minutes`` and ``_start``."""
+    per_sensor = readings.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("newest"))
     # A null key would join nothing, so the unregistered sensors' group gets the empty name.
-    grouped = materialize(attach_greenhouse(per_sensor, sensors, spread=["sensor_id"]))
+    grouped = materialize(lookup(per_sensor, described, "sensor_id", "left", spread=()))
     grouped = grouped.withColumn("_group", F.expr("nvl(string(estufa_id), '')"))
     newest = grouped.groupBy("_group").agg(F.max("newest").alias("_newest"))
     chosen = lookup(grouped, newest, "_group", spread=["sensor_id"])
-    chosen = chosen.withColumns(_choose_window(F.col("_newest"), windows))
-    inside = lookup(recent, chosen, "sensor_id").where("timestamp_leitura >= _start")
+    return chosen.withColumns(_choose_window(F.col("_newest"), windows)).drop("_group", "newest", "_newest")
+
+
+def _without_needless_past(readings: DataFrame, chosen: DataFrame, first: TrailingWindow) -> DataFrame:
+    """Most greenhouses get the first window. Their older readings are dropped before anything is shuffled."""
+    quiet = chosen.where(F.col("_start") < first.start)
+    return prefilter(readings, quiet, ["sensor_id"], unless=F.col("timestamp_leitura") >= first.start)
+
+
+def fallback_window(readings: DataFrame, sensors: DataFrame, windows: Sequence[TrailingWindow]) -> DataFrame:
+    """Each greenhouse's readings in the first of ``windows`` that holds any. Unregistered sensors form one group."""
+    recent = _in_any(readings, windows)
+    chosen = _sensor_windows(recent, sensors.selectExpr("id AS sensor_id", "estufa_id"), windows)
+    inside = lookup(_without_needless_past(recent, chosen, windows[0]), chosen, "sensor_id")
+    inside = inside.where("timestamp_leitura >= _start")
     return inside.select("id", "estufa_id", "window_minutes", "sensor_id", "valor", "timestamp_leitura")
 
 
 def monitor_cells(readings: DataFrame, grid: Grid = Grid(), keys: Sequence[str] = ("estufa_id",)) -> DataFrame:
-    """Unmerged cell rows, with ``any_sensor`` beside the channels, of readings with ``estufa_id`` and ``channel``.
-
-    Readings of other sensor types have no column of their own, but they make rows and so use up the fill limit.
-    """
+    """Cell rows, with ``any_sensor`` beside the channels, of readings with ``estufa_id`` and ``channel``."""
     return reduce_readings(readings, keys, {**by_channel(), ANY_SENSOR: "TRUE"}, grid.bucket_seconds)
 
 
@@ -80,9 +97,19 @@ def frame_of_cells(cells: DataFrame, windows: Sequence[TrailingWindow], grid: Gr
     return forward_fill(observed, _in_time_order(), grid.fill_limit)
 
 
-def monitor_frame(readings: DataFrame, windows: Sequence[TrailingWindow], grid: Grid = Grid()) -> DataFrame:
-    """(estufa_id, window_minutes, bucket_ts, six channels) over each greenhouse's first window that holds a reading."""
-    return frame_of_cells(monitor_cells(_in_any(readings, windows), grid), windows, grid)
+def monitor_frame(
+    readings: DataFrame, described: DataFrame, windows: Sequence[TrailingWindow], grid: Grid = Grid()
+) -> DataFrame:
+    """(estufa_id, window_minutes, bucket_ts, six channels) over each greenhouse's first window that holds a reading.
+
+    Readings of other sensor types have no column of their own, but they make rows and so use up the fill limit.
+    """
+    recent = _in_any(readings, windows)
+    chosen = _sensor_windows(recent, described.drop("codigo_sensor"), windows).where("estufa_id IS NOT NULL")
+    thinned = thin_readings(_without_needless_past(recent, chosen, windows[0]), grid)
+    inside = lookup(thinned, chosen, "sensor_id", spread=()).where("timestamp_leitura >= _start")
+    cells = reduce_readings(inside, ["estufa_id", "window_minutes"], by_channel(), grid.bucket_seconds)
+    return forward_fill(cell_values(cells), _in_time_order(), grid.fill_limit)
 
 
 def align_all_sensors(
@@ -94,7 +121,7 @@ def align_all_sensors(
     Their number has no bound, so the frame is never widened. Each observation is instead copied to the few frame rows
     that follow it.
     """
-    named = lookup(_in_any(readings, windows), described, "sensor_id", "left")
+    named = lookup(thin_readings(_in_any(readings, windows), grid), described, "sensor_id", "left", spread=())
     named = named.withColumn("series", F.coalesce("channel", sensor_label()))
     cells = materialize(reduce_readings(named, ["estufa_id", "series"], {"seen": "TRUE"}, grid.bucket_seconds))
 

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from coldframe.domain import CHANNELS, READING_INTERVAL_SECONDS, Grid
+from coldframe.domain import CHANNELS, READING_INTERVAL_SECONDS, Grid, TrailingWindow
 from coldframe.functions.timestamps import HOUR, period_number, seconds_between
 from coldframe.operators.align import fill_history
 from coldframe.operators.history import QUANTILE_ACCURACY
-from coldframe.operators.joins import lookup
+from coldframe.operators.joins import lookup, prefilter
 from coldframe.operators.registry import attach_greenhouse
 from coldframe.operators.sequences import SLICE, look_back
 from coldframe.sources.scratch import materialize
@@ -37,7 +37,8 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
         (F.max("valor") - F.min("valor")).alias("spread"),
     )
     repeated = materialize(instants.where("n_rows > 1"))
-    disputed = readings.join(repeated.where("n_rows > 2 AND spread > 0"), instant, "left_semi")
+    unclear = repeated.where("n_rows > 2 AND spread > 0")
+    disputed = prefilter(readings, unclear, instant).join(unclear.select(*instant), instant)
     counted = disputed.groupBy(*instant).agg(F.count_distinct("valor").alias("n_values"))
     return repeated.join(counted, instant, "left").selectExpr(
         *instant, "n_rows", "nvl(n_values, if(spread = 0, 1, 2)) AS n_values", "kept_id", "kept_valor", "spread"
@@ -49,8 +50,9 @@ def data_freshness(readings: DataFrame, sensors: DataFrame, greenhouses: DataFra
     per_sensor = readings.groupBy("sensor_id").agg(
         F.max("timestamp_leitura").alias("newest_ts"), F.count_if(F.col("timestamp_leitura") > as_of).alias("n_future")
     )
+    per_sensor = materialize(per_sensor)
     per_greenhouse = (
-        attach_greenhouse(per_sensor, sensors, "inner", spread=["sensor_id"])
+        attach_greenhouse(per_sensor, sensors, "inner", spread=())
         .groupBy("estufa_id")
         .agg(F.max("newest_ts").alias("newest_ts"), F.sum("n_future").alias("n_future"))
     )
@@ -61,10 +63,36 @@ def data_freshness(readings: DataFrame, sensors: DataFrame, greenhouses: DataFra
         "newest_ts",
         seconds_between("newest_ts", F.lit(as_of)).alias("age_seconds"),
         "n_future",
-        readings.select(F.max("timestamp_leitura")).scalar().alias("store_newest_ts"),
+        per_sensor.select(F.max("newest_ts")).scalar().alias("store_newest_ts"),
     )
 
 
+def channel_coverage(
+    readings: DataFrame, described: DataFrame, greenhouses: DataFrame, window: TrailingWindow
+) -> DataFrame:
+    """Six rows for every greenhouse that is listed or has a sensor: can each channel be scored at the window's end?
+
+    ``state`` is 'no_sensor', 'never_reported', 'silent' if no sensor reported within the window, or else 'ok'.
+    """
+    until_now = readings.where(F.col("timestamp_leitura") <= window.as_of)
+    heard = until_now.groupBy("sensor_id").agg(F.max("timestamp_leitura").alias("last_seen"))
+    sensors = described.where("channel IS NOT NULL").join(heard, "sensor_id", "left")
+    houses = greenhouses.selectExpr("id AS estufa_id").union(described.select("estufa_id")).distinct()
+    every_channel = houses.withColumn("channel", F.explode(F.lit(list(CHANNELS))))
+    counted = every_channel.unionByName(sensors, allowMissingColumns=True).groupBy("estufa_id", "channel")
+    state = (
+        F.when(F.col("n_sensors") == 0, "no_sensor")
+        .when(F.isnull("last_seen"), "never_reported")
+        .when(F.col("n_reporting") == 0, "silent")
+        .otherwise("ok")
+    )
+    return counted.agg(
+        F.count("sensor_id").alias("n_sensors"),
+        F.count_if(F.col("last_seen") >= window.start).alias("n_reporting"),
+        F.max("last_seen").alias("last_seen"),
+    ).withColumn("state", state)
+
+
 def sensor_outages(
     readings: DataFrame, sensors: DataFrame, as_of: datetime, intervals: int = OUTAGE_INTERVALS
 ) -> DataFrame:

@@ -12,25 +12,40 @@ from coldframe.functions.text import code_key, crop_name, trim
 from coldframe.operators.joins import lookup
 
 
-def describe_sensors(sensors: DataFrame, types: DataFrame, channel_map: DataFrame | None = None) -> DataFrame:
+def describe_sensors(
+    sensors: DataFrame, types: DataFrame, channel_map: DataFrame | None = None, sensor_channels: DataFrame | None = None
+) -> DataFrame:
     """(sensor_id, estufa_id, codigo_sensor, channel) per registered sensor.
 
-    The channel is what ``channel_map`` gives for the type's code, or else that code itself; null unless one of the six.
+    The channel is the first of: what ``sensor_channels`` gives for the sensor's id, what it gives for its code in any
+    case and padding, what ``channel_map`` gives for its type's code, and that code itself. It is null unless that is
+    one of the six.
     """
-    channel = F.col("codigo")
-    if channel_map is not None:
-        types = lookup(types, channel_map.groupBy("codigo").agg(F.min("channel").alias("mapped")), "codigo", "left")
-        channel = F.coalesce("mapped", channel)
-    channels = types.select(F.col("id").alias("tipo_sensor_id"), channel.alias("channel"))
-    typed = lookup(sensors, channels.where(F.col("channel").isin(*CHANNELS)), "tipo_sensor_id", "left")
-    return typed.selectExpr("id AS sensor_id", "estufa_id", "codigo_sensor", "channel")
 
+    def remapped(rows: DataFrame, own_key: Column, mapping: DataFrame, key: Column) -> DataFrame:
+        mapped = mapping.groupBy(key.alias("_key")).agg(F.min("channel").alias("_mapped"))
+        joined = lookup(rows.withColumn("_key", own_key), mapped, "_key", "left")
+        return joined.withColumn("channel", F.coalesce("_mapped", "channel")).drop("_key", "_mapped")
 
-def attach_channel(readings: DataFrame, described: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    types = types.withColumn("channel", F.col("codigo"))
+    if channel_map is not None:
+        types = remapped(types, F.col("codigo"), channel_map, F.col("codigo"))
+    typed = lookup(sensors, types.selectExpr("id AS tipo_sensor_id", "channel"), "tipo_sensor_id", "left")
+    if sensor_channels is not None:
+        typed = remapped(typed, code_key("codigo_sensor"), sensor_channels, code_key("codigo_sensor"))
+        typed = remapped(typed, F.col("id"), sensor_channels, F.col("sensor_id"))
+    return typed.selectExpr(
+        "id AS sensor_id", "estufa_id", "codigo_sensor", f"if(channel IN {CHANNELS}, channel, NULL) AS channel"
+    )
+
+
+def attach_channel(
+    readings: DataFrame, described: DataFrame, only: Sequence[str] | None = None, spread: Sequence[str] = ("id",)
+) -> DataFrame:
     """Readings of registered sensors with their ``estufa_id`` and ``channel``; ``only`` keeps just these channels."""
     if only is not None:
         described = described.where(F.col("channel").isin(*only))
-    return lookup(readings, described.select("sensor_id", "estufa_id", "channel"), "sensor_id")
+    return lookup(readings, described.select("sensor_id", "estufa_id", "channel"), "sensor_id", spread=spread)
 
 
 def attach_greenhouse(

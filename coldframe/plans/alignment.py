@@ -15,22 +15,15 @@ from coldframe.operators.align import OBSERVATION, forward_fill
 from coldframe.operators.incremental import SERIES_DAY, seen
 from coldframe.operators.sequences import Derive
 from coldframe.plans import views
-from coldframe.sources.catalog import TableSpec, fields
+from coldframe.sources.catalog import READINGS, TableSpec, fields
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
-from coldframe.sources.table import days_of
+from coldframe.sources.table import MissingTableError, Table, days_of
 
 BUCKET_FIELDS = fields(estufa_id="bigint", bucket_ts="timestamp")
 BUCKET_KEY = ("estufa_id", "bucket_ts")
 CHANNEL_TYPES = dict.fromkeys(CHANNELS, "double")
 
-ALIGNED = TableSpec("aligned", BUCKET_FIELDS + fields(**CHANNEL_TYPES), day_of="bucket_ts")
-
-
-def build_aligned_table(store: Store, grid: Grid = Grid()) -> DataFrame:
-    """Align the whole history and replace the aligned table with it."""
-    return store.table(ALIGNED).replace(views.aligned(store, grid=grid))
-
 
 def bucket_table(name: str, channels: Sequence[str], derived: Mapping[str, str]) -> TableSpec:
     """A table with one row per greenhouse and bucket that keeps the observations beside the derived columns."""
@@ -58,54 +51,96 @@ class LiveSeries:
         counts = fields(estufa_id="bigint", reading_date="date", n_rows="bigint")
         return TableSpec(f"{self.name}_occupancy", counts, key=tuple(SERIES_DAY))
 
+    def rebuild(self, store: Store, readings: DataFrame, mark: int | None = None) -> DataFrame:
+        """Replace the table by what these readings give. The next merge counts the occupancy anew."""
+        occupancy = store.table(self.occupancy_spec)
+        if occupancy.exists():
+            occupancy.replace(occupancy.read().limit(0))
+        return store.table(self.spec).replace(self._revise(self._observe(store, readings)).drop("change_type"), mark)
+
     def merge(
-        self, store: Store, readings: DataFrame, on_change: Callable[[DataFrame], None] | None = None
+        self,
+        store: Store,
+        readings: DataFrame,
+        on_change: Callable[[DataFrame], None] | None = None,
+        mark: int | None = None,
     ) -> DataFrame:
-        """Merge readings, with their ``estufa_id`` and ``channel``, into the table; return the new and changed rows.
+        """Merge readings into the table; return the new and changed rows.
 
         Only the touched greenhouses' days within reach are read, and only rows that differ are written. Readings that
         were merged before change nothing. The rows are committed last, after the occupancy and whatever ``on_change``
         writes, so a merge that stopped early finds the same changes when it is repeated.
         """
         table, occupancy = store.table(self.spec), store.table(self.occupancy_spec)
-        arrived, stored = incremental.observe(readings, self.grid, self.channels), None
+        arrived, stored = self._observe(store, readings), None
         if table.exists():
+            if occupancy.read_or_empty().isEmpty():
+                occupancy.replace(incremental.count_occupancy(table.read()))
             arrived = materialize(arrived)
             days = materialize(incremental.days_to_load(occupancy.read(), arrived, self.reach))
             stored = incremental.with_reading_date(table.read(days_of(days, F.col("reading_date"))))
             # Unlike the inner join, the semi-join is applied before the table picks each row's newest version.
             stored = stored.join(days, SERIES_DAY, "left_semi").join(days, SERIES_DAY)
-        revised = incremental.revise_rows(arrived, stored, self.grid, self.reach, self.derive, list(self.derived))
-        revised = materialize(revised)
+        revised = materialize(self._revise(arrived, stored))
         changes = revised.where("change_type IN ('inserted', 'updated')")
         changes = changes.select(*BUCKET_KEY, "change_type", *self.derived)
 
         occupancy.upsert(incremental.count_occupancy(revised))
         if on_change:
             on_change(changes)
-        table.upsert(revised.where("change_type IS NOT NULL").drop("change_type"))
+        table.upsert(revised.where("change_type IS NOT NULL").drop("change_type"), mark)
         return changes
 
+    def _observe(self, store: Store, readings: DataFrame) -> DataFrame:
+        needed = views.bucket_readings(store, readings, self.grid, self.channels)
+        return incremental.observe(needed, self.grid, self.channels)
+
+    def _revise(self, arrived: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        return incremental.revise_rows(arrived, stored, self.grid, self.reach, self.derive, list(self.derived))
+
 
 def live_aligned(grid: Grid = Grid()) -> LiveSeries:
-    """The aligned table in the form that takes merges. Use the same grid for all merges into one store."""
+    """The table ``aligned``. Any other grid than the default has a table of its own, so grids are never mixed."""
 
     def fill(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return forward_fill(incremental.with_values(rows, CHANNELS), window, grid.fill_limit)
 
-    return LiveSeries("aligned_live", CHANNELS, CHANNEL_TYPES, fill, grid.fill_limit, grid)
+    name = "aligned" if grid == Grid() else f"aligned_{grid.bucket_seconds}s_fill{grid.fill_limit}"
+    return LiveSeries(name, CHANNELS, CHANNEL_TYPES, fill, grid.fill_limit, grid)
+
+
+def _last_commit(readings: Table) -> int | None:
+    """What the aligned table is marked with once it covers all of the readings."""
+    return None if readings.inherits_commits() else readings.version().number
+
+
+def build_aligned_table(store: Store, grid: Grid = Grid()) -> DataFrame:
+    """Align the whole history and replace the aligned table with it."""
+    views.warn_if_no_channels(store)
+    series, readings = live_aligned(grid), store.table(READINGS)
+    covered = _last_commit(readings)
+    return series.rebuild(store, readings.read(), covered).select(*series.spec.columns)
 
 
 def refresh_aligned_table(
     store: Store, after: datetime | None = None, until: datetime | None = None, grid: Grid = Grid()
 ) -> DataFrame:
-    """Merge the readings stored after one instant and up to another; return the rows that are new or changed.
+    """Merge the readings that the aligned table lacks; return the rows that are new or changed.
 
-    A reading without ``created_at`` counts as stored at the beginning of time. Periods may overlap.
+    Commits of the readings that a build or a complete refresh has covered are not opened again. ``after`` and ``until``
+    narrow the rest by when they were stored; a reading without ``created_at`` counts as stored at the beginning of
+    time.
     """
-    readings = views.greenhouse_readings(store)
+    series, source = live_aligned(grid), store.table(READINGS)
+    table = store.table(series.spec)
+    if after is not None and not table.exists():
+        raise MissingTableError(f"there is no table {series.name} to bring up to date; build it first")
+    covered, newest = table.version().mark, _last_commit(source)
+    readings = source.read() if None in (covered, newest) else source.read_after(covered)
+    if readings is None:
+        readings = source.read(days=[]).limit(0)
     if after is not None:
         readings = readings.where(F.col("created_at") > after)
     if until is not None:
         readings = readings.where(F.isnull("created_at") | (F.col("created_at") <= until))
-    return live_aligned(grid).merge(store, readings)
+    return series.merge(store, readings, mark=newest if after is None and until is None else None)

@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.domain import CONFIDENCE_GATE, FEATURE_OF, SOIL_FEATURE, SOIL_THRESHOLD, TrailingWindow
-from coldframe.functions.rules import confidence, missing_features
+from coldframe.functions.rules import confidence, missing_features, needs_water
 from coldframe.ml import forecast
 from coldframe.ml.dataset import conform_features, training_rows
 from coldframe.ml.fitting import fit_forest, lay_out
 from coldframe.ml.model import Model, load_model, save_model
 from coldframe.ml.per_greenhouse import score_each
 from coldframe.ml.scoring import log_entries, prediction_records, score_with_rule
-from coldframe.operators.align import bucket_history, last_complete_row, latest_row, latest_snapshot
+from coldframe.operators.align import bucket_history, last_complete_row, latest_row
 from coldframe.operators.payloads import parse_csv_payloads, parse_json_payloads, requests_in_format
 from coldframe.plans import views
 from coldframe.plans.training import GREENHOUSE_FORESTS
 from coldframe.plans.writes import insert_unordered, unseen
 from coldframe.session import side_by_side
-from coldframe.sources.catalog import PREDICTIONS, SENSORS, TableSpec, fields
+from coldframe.sources.catalog import PREDICTIONS, READINGS, SENSORS, TableSpec, fields
 from coldframe.sources.files import Location
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
@@ -70,10 +70,17 @@ def predict_last_complete(store: Store, model_at: Location, window: TrailingWind
     return scored
 
 
-def predict_per_greenhouse(store: Store, window: TrailingWindow) -> DataFrame:
-    """Score each greenhouse's last complete row of the window with its own saved forest; null where it has none."""
+def predict_per_greenhouse(store: Store, window: TrailingWindow, threshold: float = SOIL_THRESHOLD) -> DataFrame:
+    """Answer for each greenhouse's last complete row of the window, and say in ``answered_by`` how.
+
+    That is 'own_forest', or the moisture 'rule' for a greenhouse that has none because it has met only one class.
+    """
     latest = conform_features(last_complete_row(views.aligned(store, window)))
-    return store.table(OWN_PREDICTIONS).replace(score_each(latest, store.read(GREENHOUSE_FORESTS)))
+    answers = {
+        "answered_by": F.when(F.isnull("proba_irrigar"), "rule").otherwise("own_forest"),
+        "pred": F.coalesce("pred", needs_water(SOIL_FEATURE, threshold)),
+    }
+    return store.table(OWN_PREDICTIONS).replace(score_each(latest, store.read(GREENHOUSE_FORESTS)).withColumns(answers))
 
 
 def predict_manual_features(store: Store, model_at: Location, files: DataFrame) -> DataFrame:
@@ -91,7 +98,7 @@ def predict_manual_features(store: Store, model_at: Location, files: DataFrame)
 def predict_now(store: Store, model_at: Location) -> DataFrame:
     """Score every greenhouse on the latest stored value of each channel, however old, and replace those scores."""
     model = load_model(model_at)
-    snapshot = latest_snapshot(views.greenhouse_readings(store)).withColumnsRenamed(FEATURE_OF)
+    snapshot = views.latest_snapshot(store).withColumnsRenamed(FEATURE_OF)
     return store.table(CURRENT_PREDICTIONS).replace(_answer(snapshot, model))
 
 
@@ -146,20 +153,20 @@ def forecast_irrigation_need(
     """Learn from the history up to ``as_of`` whether soil will be dry so many hours later, save that model, and log a
     forecast per horizon from each greenhouse's last row with a moisture.
 
-    Each returned forecast carries the accuracy of its horizon on the latest examples, which the model never saw, and
-    the accuracies there of two answers that need no model.
+    ``forecast.answers`` says how each is answered. A greenhouse whose last row is older than the horizon is returned as
+    'stale', without an answer, and isn't logged.
     """
-    readings = views.greenhouse_readings(store).where(F.col("timestamp_leitura") <= as_of)
+    readings = views.bucket_readings(store, store.read(READINGS).where(F.col("timestamp_leitura") <= as_of))
     situations = materialize(forecast.situations(bucket_history(readings)))
     known = materialize(forecast.with_rhythm(situations, threshold))
     train, test = forecast.split_in_time(materialize(forecast.labelled_examples(known, horizons, threshold)))
-    model = fit_forest(lay_out(train), forecast.FORECAST_FOREST, threshold, forecast.FORECAST_FEATURES)
+    model = fit_forest(lay_out(train), forecast.FORECAST_FOREST, threshold, forecast.usable_features(train))
 
-    # The skill table has one row per horizon.
-    skill = F.broadcast(forecast.skill(model.score(test), threshold))
-    forecasts = model.score(forecast.questions(latest_row(known), horizons)).join(skill, "horizonte_horas", "left")
-    forecasts = materialize(forecasts)
-    entries = log_entries(forecasts, model, F.col("horizonte_horas"), F.col("test_accuracy"))
+    skill = forecast.skill(model.score(test), threshold)
+    asked = model.score(forecast.questions(latest_row(known), horizons))
+    forecasts = materialize(forecast.answers(asked, skill, as_of, threshold))
+    entries = log_entries(forecasts.where("pred IS NOT NULL"), model, F.col("horizonte_horas"), F.col("accuracy"))
     side_by_side(store.spark, lambda: save_model(model, model_at), lambda: _log_once(store, entries, model))
-    asked = ["estufa_id", "horizonte_horas", "bucket_ts", "due_ts", SOIL_FEATURE, "soil_trend", "rhythm_margin"]
-    return forecasts.select(*asked, "pred", "proba_irrigar", *skill.drop("horizonte_horas").columns)
+    question = ["estufa_id", "horizonte_horas", "bucket_ts", "due_ts", SOIL_FEATURE, "soil_trend", "rhythm_margin"]
+    answer = ["answered_by", "pred", "proba_irrigar", "accuracy"]
+    return forecasts.select(*question, *answer, *skill.drop("horizonte_horas").columns)

@@ -6,12 +6,15 @@ again after a stop at any point.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldframe.domain import CHANNELS
 from coldframe.operators.loading import Load, insert_sensors, upsert_greenhouses
 from coldframe.session import side_by_side
-from coldframe.sources.catalog import GREENHOUSES, SENSOR_TYPES, SENSORS, TableSpec
+from coldframe.sources.catalog import GREENHOUSES, SENSOR_CHANNELS, SENSOR_TYPES, SENSORS, TableSpec
 from coldframe.sources.store import Store
 
 GREENHOUSES_SET_ASIDE = TableSpec("greenhouses_set_aside")
@@ -44,3 +47,14 @@ def load_registry(store: Store, staged_greenhouses: DataFrame, staged_sensors: D
     """Run both loads; return (target, seq, id, outcome) for every staged row."""
     greenhouses = load_greenhouses(store, staged_greenhouses)
     return greenhouses.outcomes.unionByName(load_sensors(store, staged_sensors).outcomes)
+
+
+def map_channels(
+    store: Store, by_id: Mapping[int, str] | None = None, by_code: Mapping[str, str] | None = None
+) -> None:
+    """Say which channel single sensors feed, whatever their type. All jobs on the store follow it from then on."""
+    rows = [(sensor_id, None, channel) for sensor_id, channel in (by_id or {}).items()]
+    rows += [(None, code, channel) for code, channel in (by_code or {}).items()]
+    if unknown := {channel for *_, channel in rows}.difference(CHANNELS):
+        raise ValueError(f"unknown channels {unknown}; choose from {', '.join(CHANNELS)}")
+    store.table(SENSOR_CHANNELS).replace(store.spark.createDataFrame(rows, SENSOR_CHANNELS.ddl))

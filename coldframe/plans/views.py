@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,32 +10,57 @@ from pyspark.sql import DataFrame
 from coldframe.domain import CHANNELS, SOIL_CHANNEL, Grid, MonitorSettings, TrailingWindow
 from coldframe.operators import align, monitor
 from coldframe.operators.registry import attach_channel, describe_sensors
-from coldframe.sources.catalog import CHANNEL_MAP, READINGS, SENSOR_TYPES, SENSORS
+from coldframe.sources.catalog import CHANNEL_MAP, READINGS, SENSOR_CHANNELS, SENSOR_TYPES, SENSORS
 from coldframe.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def described_sensors(store: Store) -> DataFrame:
-    return describe_sensors(store.read(SENSORS), store.read(SENSOR_TYPES), store.read_if_present(CHANNEL_MAP))
+    mappings = store.read_if_present(CHANNEL_MAP), store.read_if_present(SENSOR_CHANNELS)
+    return describe_sensors(store.read(SENSORS), store.read(SENSOR_TYPES), *mappings)
+
+
+def warn_if_no_channels(store: Store) -> None:
+    if described_sensors(store).where("channel IS NOT NULL").isEmpty():
+        log.warning("no sensor feeds any of the channels %s, so nothing can be aligned or scored; map them", CHANNELS)
+
 
+def greenhouse_readings(store: Store, only: Sequence[str] = CHANNELS) -> DataFrame:
+    """Every single reading of these channels, with its ``estufa_id`` and ``channel``."""
+    return attach_channel(store.read(READINGS), described_sensors(store), only)
 
-def greenhouse_readings(
-    store: Store, window: TrailingWindow | None = None, only: Sequence[str] | None = CHANNELS
+
+def bucket_readings(
+    store: Store, readings: DataFrame, grid: Grid = Grid(), only: Sequence[str] = CHANNELS
 ) -> DataFrame:
-    """Readings with their ``estufa_id`` and ``channel``: of the channels in ``only``, or of any type if it is None."""
-    return attach_channel(store.read(READINGS, window), described_sensors(store), only)
+    """Those of the readings that alignment needs, with their ``estufa_id`` and ``channel``.
+
+    They are thinned before they meet the registry, so that join sees neither raw readings nor a hot sensor.
+    """
+    return attach_channel(align.thin_readings(readings, grid), described_sensors(store), only, spread=())
 
 
-def soil_readings(store: Store) -> DataFrame:
-    return greenhouse_readings(store, only=[SOIL_CHANNEL])
+def soil_series(store: Store) -> DataFrame:
+    return align.soil_series(bucket_readings(store, store.read(READINGS), only=[SOIL_CHANNEL]))
 
 
 def aligned(store: Store, window: TrailingWindow | None = None, grid: Grid = Grid()) -> DataFrame:
     """The aligned rows of the window, or of all history. Nothing is carried in from before a window."""
-    return align.align(greenhouse_readings(store, window), grid, window.minutes if window else None)
+    readings = bucket_readings(store, store.read(READINGS, window), grid)
+    return align.align(readings, grid, window.minutes if window else None)
+
+
+def latest_snapshot(store: Store, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Each greenhouse's latest value ever stored for each channel. Only one row per sensor meets the registry."""
+    last = align.last_of_each_sensor(store.read(READINGS))
+    return align.latest_snapshot(attach_channel(last, described_sensors(store), channels, spread=()), channels)
 
 
 def monitor_frame(store: Store, settings: MonitorSettings, grid: Grid = Grid()) -> DataFrame:
-    return monitor.monitor_frame(greenhouse_readings(store, settings.widest, only=None), settings.windows, grid)
+    return monitor.monitor_frame(
+        store.read(READINGS, settings.widest), described_sensors(store), settings.windows, grid
+    )
 
 
 def all_sensor_cells(store: Store, settings: MonitorSettings) -> DataFrame:

@@ -50,7 +50,7 @@ def latest_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each greenhouse's latest value of every channel, however old."""
-    return align.latest_snapshot(views.greenhouse_readings(Store(spark, data_dir)))
+    return views.latest_snapshot(Store(spark, data_dir))
 
 
 def last_complete_row(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldframe.domain import SOIL_CHANNEL
 from coldframe.operators import evaluation
 from coldframe.operators.sequences import quantile_cuts
 from coldframe.plans import views
@@ -44,4 +45,6 @@ def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction beside the moisture measured when it fell due."""
     store = Store(spark, data_dir)
     cuts = quantile_cuts(store.read(READINGS), "timestamp_leitura")
-    return evaluation.prediction_outcomes(store.read(PREDICTIONS), views.soil_readings(store), cuts)
+    return evaluation.prediction_outcomes(
+        store.read(PREDICTIONS), views.greenhouse_readings(store, [SOIL_CHANNEL]), cuts
+    )

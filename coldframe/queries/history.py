@@ -20,12 +20,12 @@ def _readings_and_sensors(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def dry_soil_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch in which a greenhouse's soil stayed below the alert threshold."""
-    return history.dry_soil_episodes(align.soil_series(views.soil_readings(Store(spark, data_dir))))
+    return history.dry_soil_episodes(views.soil_series(Store(spark, data_dir)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the soil alert would have fired for each threshold that a user can choose."""
-    return history.threshold_sweep(align.soil_series(views.soil_readings(Store(spark, data_dir))))
+    return history.threshold_sweep(views.soil_series(Store(spark, data_dir)))
 
 
 def daily_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,11 @@ def range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crop_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open and resolved alerts for stretches outside the ranges that each greenhouse's crop tolerates."""
+    return alerts.refresh_crop_alerts(workspace(spark, data_dir))
+
+
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings stored more than once for a sensor and instant."""
     return quality.duplicate_readings(Store(spark, data_dir).read(READINGS))
@@ -71,7 +76,8 @@ def sensor_outages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each aligned channel is observed, carried forward or missing."""
-    return quality.fill_audit(align.bucket_history(views.greenhouse_readings(Store(spark, data_dir))))
+    store = Store(spark, data_dir)
+    return quality.fill_audit(align.bucket_history(views.bucket_readings(store, store.read(READINGS))))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

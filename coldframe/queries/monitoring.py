@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldframe.domain import PREDICTION_MINUTES, SOIL_CHANNEL, SOIL_THRESHOLD, MonitorSettings, TrailingWindow
-from coldframe.operators import align, monitor
-from coldframe.plans import views
-from coldframe.queries.common import AS_OF
+from coldframe.operators import align, monitor, quality
+from coldframe.plans import registry, views
+from coldframe.queries.common import AS_OF, workspace
 from coldframe.sources.catalog import GREENHOUSES, READINGS, SENSORS
 from coldframe.sources.store import Store
 
@@ -51,8 +52,7 @@ def chart_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def tail_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last 200 aligned rows of each greenhouse's past day."""
     day = MonitorSettings(as_of).widest
-    readings = views.greenhouse_readings(Store(spark, data_dir), day, only=None)
-    return monitor.tail_rows(monitor.monitor_frame(readings, [day]))
+    return monitor.tail_rows(views.monitor_frame(Store(spark, data_dir), MonitorSettings(as_of, day.minutes)))
 
 
 def irrigation_priority(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -64,7 +64,24 @@ def compare_latest_views(spark: SparkSession, data_dir: str, as_of: datetime = A
     """Soil moisture as the latest snapshot, the monitoring view and the last complete row each see it."""
     store = Store(spark, data_dir)
     return monitor.compare_latest_views(
-        snapshot=align.latest_snapshot(views.soil_readings(store), [SOIL_CHANNEL]),
+        snapshot=views.latest_snapshot(store, [SOIL_CHANNEL]),
         dashboard=align.latest_row(_frame(spark, data_dir, as_of)),
         complete=align.last_complete_row(views.aligned(store, TrailingWindow(as_of, PREDICTION_MINUTES))),
     )
+
+
+def channel_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    minutes: int = PREDICTION_MINUTES,
+    by_id: Mapping[int, str] | None = None,
+    by_code: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Which channels of each greenhouse lack a sensor or recent readings. The mappings are tried out, not stored."""
+    store = workspace(spark, data_dir)
+    if by_id or by_code:
+        registry.map_channels(store, by_id, by_code)
+    views.warn_if_no_channels(store)
+    tables = store.read(READINGS), views.described_sensors(store), store.read(GREENHOUSES)
+    return quality.channel_coverage(*tables, TrailingWindow(as_of, minutes))

@@ -4,6 +4,7 @@ from coldframe.queries.common_sql import (
     CHANNEL_LIST,
     FRAME,
     LAST_COMPLETE,
+    NOW,
     READINGS,
     RECENT,
     aligned,
@@ -73,3 +74,18 @@ SELECT estufa_id, n.umid_solo AS snapshot_moisture, f.umid_solo AS dashboard_moi
     len([v FOR v IN [n.umid_solo, f.umid_solo, c.umid_solo] IF v < 30])::INT AS n_dry,
     n_dry > 0 AND n_dry < n_views AS disagree
 FROM newest n LEFT JOIN frame_end f USING (estufa_id) LEFT JOIN last_complete c USING (estufa_id)"""
+
+CHANNEL_COVERAGE = f"""WITH {READINGS},
+houses AS (SELECT id AS estufa_id FROM estufas UNION SELECT estufa_id FROM sensores),
+wanted AS (SELECT estufa_id, unnest(string_split('{CHANNEL_LIST}', ', ')) AS channel FROM houses),
+feeds AS (
+    SELECT s.id AS sensor_id, estufa_id, codigo AS channel
+    FROM sensores s JOIN tipos_sensores t ON t.id = tipo_sensor_id
+)
+SELECT estufa_id, channel, count(DISTINCT sensor_id) AS n_sensors,
+    count(DISTINCT sensor_id) FILTER ({within(30)}) AS n_reporting, max(ts) AS last_seen,
+    CASE WHEN n_sensors = 0 THEN 'no_sensor' WHEN last_seen IS NULL THEN 'never_reported'
+        WHEN n_reporting = 0 THEN 'silent' ELSE 'ok' END AS state
+FROM wanted LEFT JOIN feeds USING (estufa_id, channel)
+LEFT JOIN (SELECT sensor_id, ts FROM readings WHERE ts <= {NOW}) USING (sensor_id)
+GROUP BY estufa_id, channel"""

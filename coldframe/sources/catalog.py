@@ -253,6 +253,8 @@ FOREIGN_KEYS = tuple(
 
 # Optional: which sensor types feed which channel, for a store whose type codes are not the channel names.
 CHANNEL_MAP = TableSpec("channel_map", fields(codigo="string", channel="string"))
+# Optional: channels for single sensors, each row naming one by its id or by its code. They go before the types'.
+SENSOR_CHANNELS = TableSpec("sensor_channels", fields(sensor_id="bigint", codigo_sensor="string", channel="string"))
 
 # Raw inputs. They are delivered at least once, so a row may repeat.
 BATCHES = TableSpec("lotes", fields(batch_id="bigint", received_at="timestamp", body="string"))

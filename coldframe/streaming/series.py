@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +10,6 @@ from coldframe.domain import CHANNELS, SOIL_CHANNEL, SOIL_THRESHOLD, Grid
 from coldframe.functions.rules import soil_status
 from coldframe.operators.align import observation
 from coldframe.operators.incremental import observe, with_values
-from coldframe.operators.registry import attach_channel
 from coldframe.plans import views
 from coldframe.plans.alignment import BUCKET_FIELDS, BUCKET_KEY, CHANNEL_TYPES, LiveSeries, bucket_table, live_aligned
 from coldframe.plans.writes import merged_with_stored
@@ -41,10 +38,6 @@ ALERT_CHANGES = TableSpec(
 )
 
 
-def _of_channels(store: Store, readings: DataFrame, channels: Sequence[str]) -> DataFrame:
-    return attach_channel(readings, views.described_sensors(store), channels)
-
-
 def start_latest_values(store: Store, feed: Feed) -> StreamingQuery:
     """Keep each sensor's latest reading and its count. The state is one row per sensor and never expires."""
     sensors = feed.read(store.spark, READINGS).groupBy("sensor_id")
@@ -59,7 +52,7 @@ def start_buckets(store: Store, feed: Feed, grid: Grid = Grid()) -> StreamingQue
     table = store.table(LIVE_BUCKETS)
 
     def sink(readings: DataFrame) -> None:
-        arrived = observe(_of_channels(store, readings, CHANNELS), grid, CHANNELS)
+        arrived = observe(views.bucket_readings(store, readings, grid), grid, CHANNELS)
         table.upsert(with_values(merged_with_stored(arrived, table), CHANNELS))
 
     return feed.start(feed.read(store.spark, READINGS), sink)
@@ -69,7 +62,7 @@ def start_forward_fill(store: Store, feed: Feed, grid: Grid = Grid()) -> Streami
     """Keep the live aligned table equal to an alignment of everything that has arrived."""
     series = live_aligned(grid)
     readings = feed.read(store.spark, READINGS)
-    return feed.start(readings, lambda arrived: series.merge(store, _of_channels(store, arrived, CHANNELS)))
+    return feed.start(readings, lambda arrived: series.merge(store, arrived))
 
 
 def live_soil_status(threshold: float = SOIL_THRESHOLD, grid: Grid = Grid()) -> LiveSeries:
@@ -92,6 +85,6 @@ def start_alert_changes(store: Store, feed: Feed, threshold: float = SOIL_THRESH
         store.table(ALERT_CHANGES).upsert(entries.selectExpr(*ALERT_CHANGES.columns, f"NOT is_change AS {WITHDRAWN}"))
 
     def sink(readings: DataFrame) -> None:
-        series.merge(store, _of_channels(store, readings, [SOIL_CHANNEL]), log_changes)
+        series.merge(store, readings, log_changes)
 
     return feed.start(feed.read(store.spark, READINGS), sink)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from coldframe.domain import CHANNELS, Grid, MonitorSettings, TrailingWindow
 from coldframe.operators.monitor import fallback_window, wide_frame
 from coldframe.plans import alignment, dashboard, views
+from coldframe.plans.registry import map_channels
 from coldframe.queries import monitoring
 from coldframe.queries.alignment import extract_readings_window
 from coldframe.queries.common import AS_OF
+from coldframe.sources.catalog import READINGS
 from coldframe.sources.store import Store
+from coldframe.sources.table import MissingTableError
 from tests.builders import NOW, ago, registry, store_with, write_tables
 from tests.compare import assert_same_rows
 from tests.conftest import Stopped
@@ -127,7 +130,7 @@ def test_a_late_row_pushes_a_fill_past_its_limit_weeks_later(spark, tmp_path):
     daily = [("luz", ago(days=day), 1) for day in range(40, 0, -1)]
     data_dir = store_with(tmp_path, *daily, ("co2", ago(days=20), 400), ("luz", ago(days=18, hours=12), 1))
     store = Store(spark, data_dir).branch()
-    series, readings = alignment.live_aligned(), views.greenhouse_readings(store)
+    series, readings = alignment.live_aligned(), store.read(READINGS)
     series.merge(store, readings.where("id < 42"))
     changes = series.merge(store, readings.where("id = 42")).select("bucket_ts", "change_type", "co2")
     assert_same_rows(changes, [(ago(days=18, hours=12), "inserted", 400.0), (ago(days=10), "updated", None)])
@@ -137,7 +140,7 @@ def test_a_late_row_pushes_a_fill_past_its_limit_weeks_later(spark, tmp_path):
 def test_a_stopped_or_repeated_merge_ends_in_the_full_rebuild(spark, unruly_fleet, stop_before_writing):
     store, cut = Store(spark, unruly_fleet).branch(), AS_OF - timedelta(hours=1)
     alignment.refresh_aligned_table(store, until=cut)
-    stop_before_writing("aligned_live")
+    stop_before_writing("aligned")
     with pytest.raises(Stopped):
         alignment.refresh_aligned_table(store, after=cut)
     assert not alignment.refresh_aligned_table(store, after=cut).isEmpty()
@@ -151,3 +154,42 @@ def test_other_type_codes_can_be_mapped_to_channels(spark, tmp_path):
     assert views.aligned(store).select("luz", "co2").collect() == [(None, 400)]
     write_tables(tmp_path, channel_map=[{"codigo": "LUX", "channel": "luz"}])
     assert views.aligned(store).select("luz", "co2").collect() == [(80, 400)]
+
+
+def test_a_refresh_after_a_build_equals_a_rebuild_and_opens_no_old_commit(spark, unruly_fleet, tmp_path):
+    whole = Store(spark, unruly_fleet)
+    store, readings = whole.branch(str(tmp_path), without=[READINGS]), whole.read(READINGS)
+    store.table(READINGS).append(readings.where("id % 7 <> 0"))
+    with pytest.raises(MissingTableError, match="build it first"):
+        alignment.refresh_aligned_table(store, after=AS_OF)
+    alignment.build_aligned_table(store)
+    # The covered files are corrupted on purpose: reading any of them would fail.
+    for path in tmp_path.glob("leituras/*/*/*.parquet"):
+        path.write_bytes(b"not parquet")
+    store.table(READINGS).append(readings.where("id % 7 = 0"))
+    assert not alignment.refresh_aligned_table(store).where("change_type = 'updated'").isEmpty()
+    assert alignment.refresh_aligned_table(store).isEmpty()
+    assert_same_rows(_live_rows(store), views.aligned(whole))
+
+
+def test_a_sensor_is_mapped_by_id_then_by_code_then_by_type(spark, tmp_path):
+    data_dir = store_with(tmp_path, ("bateria", NOW, 3), ("luz", NOW, 80), ("co2", NOW, 400))
+    mappings = {"by_id": {107: "temp_ar"}, "by_code": {"bateria-1": "umid_ar", " luz-1": "temp_solo"}}
+    covered = monitoring.channel_coverage(spark, data_dir, **mappings).where(
+        "estufa_id = 1 AND state <> 'never_reported'"
+    )
+    assert dict(covered.select("channel", "state").collect()) == {
+        "temp_ar": "ok", "temp_solo": "ok", "luz": "no_sensor", "co2": "ok"
+    }
+    map_channels(Store(spark, data_dir), **mappings)
+    assert views.aligned(Store(spark, data_dir)).select(*CHANNELS).collect() == [(3, None, 80, None, None, 400)]
+    with pytest.raises(ValueError, match="unknown channels"):
+        map_channels(Store(spark, data_dir), {107: "wind"})
+
+
+def test_a_store_without_any_channel_is_warned(spark, tmp_path, caplog):
+    types = [{**row, "codigo": row["codigo"].upper()} for row in registry()["tipos_sensores"]]
+    assert alignment.build_aligned_table(
+        Store(spark, store_with(tmp_path, ("luz", NOW, 80), tipos_sensores=types))
+    ).isEmpty()
+    assert "no sensor feeds any of the channels" in caplog.text

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.domain import CHANNELS, FEATURE_OF, FEATURES, LABEL, TrailingWindow
-from coldframe.ml import per_greenhouse
+from coldframe.ml import fitting, per_greenhouse
 from coldframe.ml.fitting import ForestSize
 from coldframe.ml.model import ModelUnavailableError, load_model, save_model
 from coldframe.ml.scoring import count_changed_answers
@@ -26,6 +26,7 @@ from coldframe.queries import alignment_sql, monitoring_sql, prediction, predict
 from coldframe.queries.common import AS_OF
 from coldframe.queries.session_model import remember_model, saved_model
 from coldframe.sources.catalog import PREDICTIONS, SCORING_REQUESTS
+from coldframe.sources.commits import Version, publish
 from coldframe.sources.files import Location
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store, read_csv_files
@@ -140,7 +141,7 @@ def test_loading_takes_the_newest_complete_model_and_fails_clearly(spark, tmp_pa
     save_model(model, location)
     (tmp_path / "commit=0000000002-replace").mkdir()
     assert load_model(location).metadata == model.metadata
-    (tmp_path / "commit=0000000002-replace" / "_SUCCESS").touch()
+    publish(location, "commit=0000000002-replace", Version(2, ["commit=0000000002-replace"]))
     with pytest.raises(ModelUnavailableError, match="lacks its pipeline"):
         load_model(location)
     save_model(replace(model, metadata=replace(model.metadata, features=[])), location)
@@ -197,7 +198,35 @@ def test_own_forests_answer_for_the_last_complete_rows(spark, small_fleet):
     scored = prediction.predict_per_greenhouse(spark, small_fleet)
     inputs = scored.select("estufa_id", "bucket_ts", *FEATURE_OF.values())
     assert_same_rows(inputs, run_sql(small_fleet, alignment_sql.LAST_COMPLETE_ROW)[1])
-    _assert_follows_the_rule(scored, "pred", "proba_irrigar")
+    _assert_follows_the_rule(scored.where("answered_by = 'own_forest'"), "pred", "proba_irrigar")
+
+
+def test_a_long_window_is_thinned_and_the_rule_answers_where_there_is_no_forest(spark, tmp_path):
+    measured = [
+        (channel, ago(minutes=20 * step), 10 if greenhouse == 2 else 50 - step % 40, greenhouse)
+        for greenhouse in (1, 2)
+        for step in range(400)
+        for channel in CHANNELS
+    ]
+    store = Store(spark, store_with(tmp_path, *measured))
+    results = training_jobs.train_per_greenhouse(store, TrailingWindow(AS_OF, 7 * 1440), max_rows=100)
+    assert_same_rows(results.select("estufa_id", "n_rows", "status"), [(1, 400, "trained"), (2, 400, "single_class")])
+    answers = prediction_jobs.predict_per_greenhouse(store, TrailingWindow(AS_OF, 30))
+    assert_same_rows(answers.select("estufa_id", "answered_by", "pred"), [(1, "own_forest", 0), (2, "rule", 1)])
+
+
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark, small_fleet, monkeypatch):
+    monkeypatch.setattr(fitting, "_FEWEST_ROWS_PER_TASK", 20)
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = materialize(training.training_set(spark, small_fleet).repartition(cores))
+        scores.append(fitting.fit_forest(fitting.lay_out(rows), ForestSize(10, 3)).score(rows))
+    assert_same_rows(*scores)
+
+
+def test_the_usual_grid_is_two_sizes_by_two_depths():
+    assert fitting.CANDIDATE_SIZES == (ForestSize(50, 5), ForestSize(50, 30), ForestSize(200, 5), ForestSize(200, 30))
 
 
 def test_each_greenhouse_holds_out_its_classes_in_proportion(spark, fleet):
@@ -323,6 +352,17 @@ def test_the_forecast_sees_a_dry_spell_coming(spark, tmp_path):
     assert len(forecasts) == 16 and {row.bucket_ts for row in forecasts} == {NOW}
     right = [row.pred == (moisture(row.estufa_id, -60 * row.horizonte_horas) < 30) for row in forecasts]
     assert sum(right) >= 14
-    assert all(row.test_accuracy > 0.9 > 0.7 > max(row.no_change_accuracy, row.never_dry_accuracy) for row in forecasts)
+    assert {row.answered_by for row in forecasts} == {"model"}
+    assert all(row.accuracy > 0.9 > 0.7 > max(row.no_change_accuracy, row.never_dry_accuracy) for row in forecasts)
     logged = store.read(PREDICTIONS).select("estufa_id", "horizonte_horas", "valor_predito")
     assert_same_rows(logged, [(row.estufa_id, row.horizonte_horas, str(row.pred)) for row in forecasts])
+
+
+def test_a_forecast_lies_ahead_and_never_loses_to_a_baseline(spark, fleet):
+    forecasts = prediction.forecast_irrigation_need(spark, fleet).collect()
+    assert {"stale", "model"} < {row.answered_by for row in forecasts}
+    for row in forecasts:
+        assert (row.answered_by == "stale") == (row.due_ts <= NOW) == (row.pred is None)
+        if row.pred is not None and row.n_tested:
+            best = max(row.model_accuracy, row.no_change_accuracy, row.never_dry_accuracy)
+            assert row.accuracy == row[f"{row.answered_by}_accuracy"] == best

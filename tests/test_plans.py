@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
+from coldframe.plans import views
 from coldframe.queries.index import find_query
+from coldframe.sources.store import Store
 
 
 @pytest.fixture
@@ -24,11 +27,42 @@ def test_the_window_and_the_projection_reach_the_scan(plan):
     assert "ReadSchema: struct<id:bigint,sensor_id:bigint,valor:decimal(10,4),timestamp_leitura:timestamp>" in scan
 
 
+@pytest.mark.parametrize("name", ["assemble_cycles", "bucket_last", "latest_per_sensor"])
+def test_one_scan_and_one_shuffle(plan, no_broadcasts, name):
+    assert plan(name).count("Arguments: hashpartitioning") == plan(name).count("ReadSchema") == 1
+
+
+def _stages_that_scan_readings(rows: DataFrame) -> list[str]:
+    """For each scan of the readings, the operators between it and the first shuffle above it."""
+    lines, stages = rows._jdf.queryExecution().executedPlan().toString().splitlines(), []
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for scan in [number for number, line in enumerate(lines) if "FileScan" in line and "leituras.parquet" in line]:
+        ancestors = [lines[above] for above in range(scan) if depths[above] < min(depths[above + 1 : scan + 1])]
+        stages.append("\n".join(ancestors).rpartition("Exchange hashpartitioning")[2])
+    return stages
+
+
 @pytest.mark.parametrize(
-    ("name", "shuffles"), [("assemble_cycles", 1), ("bucket_last", 1), ("soil_alert", 2), ("kpi_summary", 2)]
+    "name", ["soil_alert", "training_set", "latest_snapshot", "dry_soil_episodes", "fill_audit", "channel_coverage"]
 )
-def test_no_shuffle_is_wasted(plan, name, shuffles):
-    assert plan(name).count("Arguments: hashpartitioning") == shuffles
+def test_readings_are_reduced_before_they_meet_a_large_registry(spark, small_fleet, no_broadcasts, name):
+    (stage,) = _stages_that_scan_readings(find_query(name)(spark, small_fleet))
+    assert re.search(r"Aggregate\(keys?=\[sensor_id", stage)
+
+
+def test_the_whole_history_is_reduced_before_its_first_shuffle(spark, small_fleet, no_broadcasts):
+    (stage,) = _stages_that_scan_readings(views.aligned(Store(spark, small_fleet)))
+    assert "HashAggregate(keys=[sensor_id" in stage
+
+
+@pytest.mark.parametrize("name", ["soil_alert", "fallback_window", "duplicate_readings"])
+def test_needless_readings_are_dropped_before_the_shuffle(spark, small_fleet, no_broadcasts, name):
+    (stage,) = _stages_that_scan_readings(find_query(name)(spark, small_fleet))
+    assert "_slot" in stage
+
+
+def test_freshness_does_not_scan_the_readings_again(spark, small_fleet, plan):
+    assert "leituras.parquet" not in plan("data_freshness")
 
 
 @pytest.mark.parametrize("name", ["fill_audit", "dry_soil_episodes", "sensor_outages", "actuator_runs"])

@@ -85,7 +85,7 @@ def test_buckets(store, deliver):
 
 
 def test_forward_fill(store, deliver):
-    deliver(READINGS, lambda feed: series.start_forward_fill(store, feed), stop_at="aligned_live")
+    deliver(READINGS, lambda feed: series.start_forward_fill(store, feed), stop_at="aligned")
     _assert_table_matches(store, alignment.live_aligned().spec, streams_sql.STREAM_FORWARD_FILL)
 
 
@@ -125,6 +125,8 @@ def test_a_moving_clock_reveals_future_readings_one_by_one(spark, tmp_path):
         monitor.refresh_monitor(store, arrived, settings, model_at=None, clock_moved=True)
         assert store.read(monitor.LIVE_STATUS).select("latest").collect() == expected
         arrived = arrived.limit(0)
+    monitor.refresh_monitor(store, arrived, MonitorSettings(AS_OF + timedelta(days=2)), model_at=None, clock_moved=True)
+    assert not store.table(monitor.RECENT_CELLS).days()
 
 
 def test_a_polling_monitor_follows_the_clock(spark, tmp_path):
