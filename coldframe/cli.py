@@ -22,6 +22,7 @@ from coldframe import domain
 from coldframe.domain import SOIL_THRESHOLD, ControlLimits, Grid, MonitorSettings, TrailingWindow
 from coldframe.ml.forecast import HORIZON_HOURS
 from coldframe.ml.model import ModelUnavailableError, load_model
+from coldframe.ml.per_greenhouse import MAX_ROWS
 from coldframe.operators.monitor import wide_frame
 from coldframe.operators.payloads import requests_in_format
 from coldframe.plans import (
@@ -41,7 +42,7 @@ from coldframe.session import build_session
 from coldframe.sources import catalog
 from coldframe.sources.files import Location
 from coldframe.sources.jdbc import Database
-from coldframe.sources.scratch import scratch_scope
+from coldframe.sources.scratch import materialize, scratch_scope
 from coldframe.sources.store import Store, read_csv_files, read_input
 from coldframe.sources.table import MissingTableError
 from coldframe.streaming import control as live_control
@@ -61,8 +62,13 @@ def _database(settings_file: str) -> Database:
 
 _OPTIONS = {
     "after": {"type": _instant, "help": "take readings stored after this instant"},
+    "after_id": {"type": int, "help": "take rows with a higher id"},
     "as_of": {"type": _instant, "default": "now", "required": False, "help": "the current time, UTC if it has no zone"},
+    "backup": {"help": "folder of one night's backup"},
+    "backups": {"help": "folder that holds a backup for each night"},
     "bucket_seconds": {"type": int, "help": "width of a time bucket"},
+    "by_code": {"type": json.loads, "help": "JSON object from sensor codes to channels"},
+    "by_id": {"type": json.loads, "help": "JSON object from sensor ids to channels"},
     "csv_folder": {"help": "folder of CSV files with headers"},
     "database": {"type": _database, "help": "JSON file with the JDBC url and any other JDBC options"},
     "days": {"type": int, "help": "how long readings are kept"},
@@ -74,6 +80,7 @@ _OPTIONS = {
     "greenhouse": {"type": int, "help": "id of a greenhouse; without it, the unregistered sensors"},
     "greenhouses": {"help": "Parquet load script of greenhouses"},
     "horizons": {"type": int, "nargs": "+", "help": "hours ahead"},
+    "max_rows": {"type": int, "help": "most labelled rows from which one greenhouse's forest is grown"},
     "minutes": {"type": int, "help": "length of the trailing window"},
     "model": {"help": "folder of the saved model"},
     "name": {"help": "name of a function in coldframe.queries"},
@@ -151,6 +158,12 @@ def load_registry(store, greenhouses, sensors):
     registry.load_registry(store, staged_greenhouses, staged_sensors).groupBy("target", "outcome").count().show()
 
 
+@_command
+def map_channels(store, by_id=None, by_code=None):
+    """Say which channel single sensors feed, whatever their type."""
+    registry.map_channels(store, {int(sensor_id): channel for sensor_id, channel in (by_id or {}).items()}, by_code)
+
+
 @_command
 def ingest(store, source):
     """Validate JSON batches and append the faultless ones to the readings."""
@@ -176,12 +189,18 @@ def import_text(store, source):
 
 
 @_command
-def copy_in(store, table=catalog.READINGS.name, source=None, database=None):
+def copy_in(store, as_of, table=catalog.READINGS.name, source=None, database=None, minutes=None, after_id=None):
     """Add the rows that the store lacks from Parquet or a relational database; reconcile readings day by day."""
     if (source is None) == (database is None):
         raise ValueError("give either --source or --database")
     spec = _table_named(table, catalog.STORE_TABLES)
-    rows = read_input(store.spark, source, spec) if source else database.read(store.spark, spec)
+    if database:
+        window = None if minutes is None else TrailingWindow(as_of, minutes)
+        rows = materialize(database.read(store.spark, spec, window, after_id))
+    elif minutes is None and after_id is None:
+        rows = read_input(store.spark, source, spec)
+    else:
+        raise ValueError("--minutes and --after-id go with --database")
     copy = storage.copy_rows(store, rows, spec)
     if spec is catalog.READINGS and (days := storage.unreconciled_days(rows, copy).collect()):
         raise ValueError(f"the copy differs from its source on {sorted(str(day.reading_date) for day in days)}")
@@ -195,11 +214,24 @@ def copy_out(store, database, table=catalog.READINGS.name):
 
 @_command
 def expire(store, as_of, days=domain.RETENTION_DAYS):
-    """Drop old readings, and print the folders that may now be deleted."""
+    """Drop old readings with their alerts, and print the folders that may now be deleted."""
     storage.expire_readings(store, as_of, days)
     print(*store.table(catalog.READINGS).obsolete_folders(), sep="\n")
 
 
+@_command
+def nightly(store, backups, as_of, days=domain.RETENTION_DAYS):
+    """Back up readings and alerts, then drop the old ones."""
+    report = storage.nightly_maintenance(store, Location(store.spark, backups), as_of, days)
+    report.groupBy("table_name").sum("n_backed_up", "n_kept", "n_removed").show()
+
+
+@_command
+def restore(store, backup):
+    """Replace the readings and alerts by those of a backup."""
+    storage.restore(store, Store(store.spark, backup))
+
+
 @_command
 def compact(store, table):
     """Fold a table's commits into one, and print the folders that may now be deleted."""
@@ -235,7 +267,7 @@ def align(store, grid):
 
 @_command
 def refresh_aligned(store, grid, after=None, until=None):
-    """Merge newly stored readings into the live aligned table."""
+    """Merge newly stored readings into the aligned table."""
     alignment.refresh_aligned_table(store, after, until, grid).groupBy("change_type").count().show()
 
 
@@ -260,9 +292,10 @@ def range_alerts(store, per_hour=domain.ALERTS_PER_HOUR):
 
 
 @_command
-def crop_alerts(store):
-    """Open, grade and resolve alerts by the store's crop ranges."""
-    alerts.refresh_crop_alerts(store)
+def crop_alerts(store, per_hour=domain.ALERTS_PER_HOUR):
+    """Open, grade and resolve alerts by the store's crop ranges, and log the new ones."""
+    alerts.refresh_crop_alerts(store, per_hour)
+    alerts.log_crop_alerts(store)
 
 
 @_command
@@ -278,9 +311,9 @@ def tune(store, model, as_of, minutes=domain.TRAINING_MINUTES, threshold=SOIL_TH
 
 
 @_command
-def train_each(store, as_of, minutes=domain.TRAINING_MINUTES, threshold=SOIL_THRESHOLD):
+def train_each(store, as_of, minutes=domain.TRAINING_MINUTES, threshold=SOIL_THRESHOLD, max_rows=MAX_ROWS):
     """Train and save a forest for every greenhouse."""
-    training.train_per_greenhouse(store, TrailingWindow(as_of, minutes), threshold)
+    training.train_per_greenhouse(store, TrailingWindow(as_of, minutes), threshold, max_rows)
 
 
 @_command
@@ -296,9 +329,9 @@ def predict_last(store, model, as_of, minutes=domain.PREDICTION_MINUTES):
 
 
 @_command
-def predict_each(store, as_of, minutes=domain.PREDICTION_MINUTES):
-    """Score each greenhouse's last complete recent row with its own forest."""
-    prediction.predict_per_greenhouse(store, TrailingWindow(as_of, minutes))
+def predict_each(store, as_of, minutes=domain.PREDICTION_MINUTES, threshold=SOIL_THRESHOLD):
+    """Score each greenhouse's last complete recent row with its own forest, or else by the rule."""
+    prediction.predict_per_greenhouse(store, TrailingWindow(as_of, minutes), threshold)
 
 
 @_command

@@ -69,22 +69,27 @@ def _situation(crop: Column | str, period: Column | str, season: Column | str) -
 
 
 def _range_by_situation(ranges: DataFrame) -> DataFrame:
-    """The range per crop, type, period and season. A named season beats a named period, then the lowest id wins."""
+    """The range per crop, type, period and season. A named season beats a named period, then the highest id wins.
+
+    A blank period or season means any. A range with an unknown one, or with its minimum above its maximum, never
+    applies.
+    """
 
     def spelled(name: str, wildcard: str) -> Column:
-        return F.coalesce(F.translate(F.lower(trim(name)), "ã", "a"), F.lit(wildcard))
+        return F.coalesce(F.nullif(F.translate(F.lower(trim(name)), "ã", "a"), F.lit("")), F.lit(wildcard))
 
     def each(name: str, wildcard: str, values: tuple[str, ...]) -> Column:
         return F.explode(F.when(F.col(name) == wildcard, F.lit(list(values))).otherwise(F.array(name)))
 
     expanded = (
-        ranges.withColumns({"periodo": spelled("periodo", ANY_PERIOD), "estacao": spelled("estacao", ANY_SEASON)})
+        ranges.where("valor_min_ideal <= valor_max_ideal")
+        .withColumns({"periodo": spelled("periodo", ANY_PERIOD), "estacao": spelled("estacao", ANY_SEASON)})
         .withColumn("period", each("periodo", ANY_PERIOD, PERIODS))
         .withColumn("season", each("estacao", ANY_SEASON, SEASONS))
     )
-    vagueness = F.struct(F.col("estacao") == ANY_SEASON, F.col("periodo") == ANY_PERIOD, "id")
+    precedence = F.struct(F.col("estacao") != ANY_SEASON, F.col("periodo") != ANY_PERIOD, "id")
     situations = expanded.groupBy(_situation(crop_name("tipo_cultura"), "period", "season"))
-    return situations.agg(F.min_by(F.struct(*_CROP_BOUNDS), vagueness).alias("bounds")).select("situation", "bounds.*")
+    return situations.agg(F.max_by(F.struct(*_CROP_BOUNDS), precedence).alias("bounds")).select("situation", "bounds.*")
 
 
 def _local_period() -> Column:
@@ -105,7 +110,8 @@ def crop_range_alerts(readings: DataFrame, sensors: DataFrame, greenhouses: Data
 
     Each reading is judged by the range for its local period and season; of retries, the last one counts. The first
     reading outside opens the alert. It is 'critical' if any of its readings passes the critical bound, else a
-    'warning'. The next reading that isn't outside on that side resolves it.
+    'warning'. The next reading that isn't outside on that side resolves it. A reading to which no range applies says
+    nothing, and is passed over.
     """
     sites = greenhouses.select(
         F.col("id").alias("estufa_id"), crop_name("tipo_cultura").alias("crop"), "latitude", "longitude"
@@ -116,7 +122,7 @@ def crop_range_alerts(readings: DataFrame, sensors: DataFrame, greenhouses: Data
     instants = instants.agg(F.max("id").alias("id"), F.max_by("valor", "id").alias("valor"))
     situated = lookup(instants, sited, "sensor_id").select("*", _situation("crop", _local_period(), _local_season()))
 
-    judged = lookup(situated, materialize(_range_by_situation(ranges)), "situation", "left").withColumns(
+    judged = lookup(situated, materialize(_range_by_situation(ranges)), "situation").withColumns(
         {
             "side": F.coalesce(_side("valor_min_ideal", "valor_max_ideal"), F.lit("inside")),
             "critical": F.isnotnull(_side("valor_min_critico", "valor_max_critico")),
@@ -143,3 +149,11 @@ def crop_range_alerts(readings: DataFrame, sensors: DataFrame, greenhouses: Data
         "next_at AS timestamp_resolucao",
         "if(next_at IS NULL, 'N', 'Y') AS resolvido",
     )
+
+
+def with_suppression(alerts: DataFrame, per_hour: int = ALERTS_PER_HOUR) -> DataFrame:
+    """Add ``suppressed`` to materialized alerts: true for all but the first ``per_hour`` of a sensor and clock hour."""
+    sensor_hour = Window.partitionBy("sensor_id", period_number("timestamp_alerta", HOUR))
+    placed = alerts.select("leitura_id", F.row_number().over(sensor_hour.orderBy("timestamp_alerta")).alias("place"))
+    first = placed.where(F.col("place") <= per_hour)
+    return alerts.join(first, "leitura_id", "left").select(*alerts.columns, F.isnull("place").alias("suppressed"))

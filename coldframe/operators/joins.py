@@ -80,13 +80,13 @@ def _with_slot(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str], unless: Column | None = None) -> DataFrame:
-    """Drop most of the facts that match no ``wanted`` row, before an exact join. Those that meet ``unless`` all stay."""
+    """Drop most of the facts that match no ``wanted`` row, before an exact join. All that meet ``unless`` stay."""
     kept = F.isnotnull("_slot") if unless is None else F.isnotnull("_slot") | unless
     return _with_slot(facts, wanted, on).where(kept).drop("_slot")
 
 
 def sparse_join(facts: DataFrame, few: DataFrame, on: str, how: str = "left") -> DataFrame:
-    """A 'left' or 'left_anti' join for wide facts of which few have a match. They are read twice; most aren't shuffled."""
+    """A 'left' or 'left_anti' join for wide facts of which few match. They are read twice; most aren't shuffled."""
     slotted = _with_slot(facts, few, [on])
     joined = slotted.where("_slot IS NOT NULL").drop("_slot").join(few, on, how)
     return joined.unionByName(slotted.where("_slot IS NULL").drop("_slot"), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldframe.domain import ALERTS_PER_HOUR
-from coldframe.operators.alerts import crop_range_alerts, range_alerts
+from coldframe.operators.alerts import crop_range_alerts, range_alerts, with_suppression
 from coldframe.plans.writes import insert
 from coldframe.sources.catalog import ALERTS, CROP_RANGES, GREENHOUSES, READINGS, SENSOR_TYPES, SENSORS, TableSpec
 from coldframe.sources.scratch import materialize
@@ -17,6 +17,7 @@ from coldframe.sources.store import Store
 log = logging.getLogger(__name__)
 
 OUT_OF_RANGE = "out_of_range"
+OUT_OF_CROP_RANGE = "out_of_crop_range"
 CROP_ALERTS = TableSpec("crop_alerts")
 
 
@@ -37,11 +38,23 @@ def raise_range_alerts(store: Store, per_hour: int = ALERTS_PER_HOUR) -> DataFra
     return written
 
 
-def refresh_crop_alerts(store: Store, ranges: DataFrame | None = None) -> DataFrame:
-    """Replace the table of open and resolved crop alerts, judging by ``ranges`` or else the store's crop ranges.
+def refresh_crop_alerts(store: Store, per_hour: int = ALERTS_PER_HOUR) -> DataFrame:
+    """Replace the table of open and resolved crop alerts, judging by the store's crop ranges.
 
     The table is rebuilt because a late reading or a changed range may split, join or regrade earlier alerts.
     """
-    ranges = store.read(CROP_RANGES) if ranges is None else ranges
-    alerts = crop_range_alerts(store.read(READINGS), store.read(SENSORS), store.read(GREENHOUSES), ranges)
-    return store.table(CROP_ALERTS).replace(alerts)
+    alerts = crop_range_alerts(*map(store.read, (READINGS, SENSORS, GREENHOUSES, CROP_RANGES)))
+    return store.table(CROP_ALERTS).replace(with_suppression(materialize(alerts), per_hour))
+
+
+def log_crop_alerts(store: Store) -> DataFrame:
+    """Add the unsuppressed crop alerts that the alert log lacks, as they stand now; return the new entries."""
+    table = store.table(ALERTS)
+    logged = table.read_or_empty().where(F.col("tipo_alerta") == OUT_OF_CROP_RANGE)
+    fresh = materialize(store.read(CROP_ALERTS).where("NOT suppressed").join(logged, "leitura_id", "left_anti"))
+    message = F.format_string("%s is %s the ideal range of %s", "valor_lido", "side", "crop")
+    written, count = insert(
+        fresh.withColumns({"tipo_alerta": F.lit(OUT_OF_CROP_RANGE), "mensagem": message}), table, ["leitura_id"]
+    )
+    log.info("logged %d crop alerts", count)
+    return written

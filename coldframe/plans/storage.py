@@ -1,8 +1,9 @@
-"""Housekeeping of the store: copying rows in and out, and letting old readings go."""
+"""Housekeeping of the store: copying rows in and out, backups, and letting old readings go."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from coldframe.domain import RETENTION_DAYS
 from coldframe.functions.timestamps import utc_date
 from coldframe.plans.writes import unseen
-from coldframe.sources.catalog import READINGS, TableSpec
+from coldframe.session import side_by_side
+from coldframe.sources.catalog import ALERTS, CONTROL_ACTIONS, READINGS, TableSpec
+from coldframe.sources.files import Location
 from coldframe.sources.jdbc import Database
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
@@ -46,13 +49,33 @@ def unreconciled_days(source: DataFrame, copy: DataFrame) -> DataFrame:
     return daily_totals(source).subtract(daily_totals(copy.join(source, "id", "left_semi")))
 
 
-def expire_readings(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """Drop the readings measured more than ``days`` before ``as_of``; return what each sensor lost and kept."""
+def _cutoff(as_of: datetime, days: int) -> datetime:
     if days <= 0:
         raise ValueError(f"readings must be kept for at least a day, got {days}")
-    cutoff = as_of - timedelta(days=days)
-    table = store.table(READINGS)
+    return as_of.astimezone(timezone.utc) - timedelta(days=days)
+
+
+def _expire_alerts(store: Store, cutoff: datetime) -> None:
+    readings, alerts = store.table(READINGS), store.table(ALERTS)
+    old_days = [day for day in readings.days() if day <= cutoff.date().isoformat()]
+    old = readings.read(old_days).where(F.col("timestamp_leitura") < cutoff).selectExpr("id AS leitura_id")
+    expiring = materialize(alerts.read().join(old, "leitura_id", "left_semi").select("id"))
+    if expiring.isEmpty():
+        return
+    if not store.table(CONTROL_ACTIONS).read_or_empty().join(expiring.toDF("alerta_id"), "alerta_id").isEmpty():
+        raise ValueError(f"{CONTROL_ACTIONS.name} refers to alerts that would expire; nothing was removed")
+    alerts.replace(alerts.read().join(expiring, "id", "left_anti"))
+
+
+def expire_readings(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+    """Drop the readings measured more than ``days`` before ``as_of``; return what each sensor lost and kept.
+
+    Their alerts go first, so not even a stop half way leaves an alert without its reading.
+    """
+    cutoff, table = _cutoff(as_of, days), store.table(READINGS)
     before = table.read()
+    if store.table(ALERTS).exists():
+        _expire_alerts(store, cutoff)
     table.drop_before(cutoff)
     kept_at = F.when(F.col("timestamp_leitura") >= cutoff, F.col("timestamp_leitura"))
     return before.groupBy("sensor_id").agg(
@@ -60,3 +83,38 @@ def expire_readings(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -
         F.count(kept_at).alias("n_kept"),
         F.min(kept_at).alias("oldest_kept"),
     )
+
+
+def backup_of(backups: Location, as_of: datetime) -> Store:
+    """The backup that the upkeep of that instant writes below ``backups``. It is a store like any other."""
+    return Store(backups.spark, (backups / f"{as_of.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}").path)
+
+
+def nightly_maintenance(store: Store, backups: Location, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
+    """Back up readings and alerts, and only then let the old ones go; return per table and day what became of them.
+
+    A second run for the same instant adds to its backup whatever that lacks, and never takes anything out of it.
+    """
+    _cutoff(as_of, days)
+    backup = backup_of(backups, as_of)
+    originals = {READINGS: store.read(READINGS), ALERTS: store.table(ALERTS).read_or_empty()}
+    side_by_side(store.spark, *[partial(copy_rows, backup, rows, spec) for spec, rows in originals.items()])
+    expire_readings(store, as_of, days)
+
+    def account(spec: TableSpec, time: str, value: str) -> DataFrame:
+        day = utc_date(time).alias("reading_date")
+        total = F.sum(F.col(value).cast("decimal(18,4)")).alias("sum_valor")
+        saved = backup.read(spec).groupBy(day).agg(F.count("*").alias("n_backed_up"), total)
+        kept = store.table(spec).read_or_empty().groupBy(day).agg(F.count("*").alias("n_kept"))
+        both = saved.join(kept, "reading_date", "left").fillna({"n_kept": 0})
+        return both.selectExpr(f"'{spec.name}' AS table_name", "*", "n_backed_up - n_kept AS n_removed")
+
+    return account(READINGS, "timestamp_leitura", "valor").union(account(ALERTS, "timestamp_alerta", "valor_lido"))
+
+
+def restore(store: Store, backup: Store) -> None:
+    """Replace the readings and alerts by those of a backup. At no moment does an alert lack its reading."""
+    readings, alerts = backup.read(READINGS), backup.read(ALERTS)
+    store.table(ALERTS).replace(alerts.limit(0))
+    store.table(READINGS).replace(readings)
+    store.table(ALERTS).replace(alerts)

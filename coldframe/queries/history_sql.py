@@ -1,6 +1,6 @@
 """The exact results of ``history`` in DuckDB SQL."""
 
-from coldframe.queries.common_sql import CHANNEL_LIST, HISTORY, NOW, READINGS, crop, seconds
+from coldframe.queries.common_sql import CHANNEL_LIST, HISTORY, NOW, READINGS, crop, seconds, trimmed, utc
 
 SOIL = """soil AS (
     SELECT estufa_id, bucket_ts, last(valor ORDER BY ts, id)::DOUBLE AS umid_solo
@@ -45,6 +45,41 @@ SELECT id AS leitura_id, sensor_id, ts AS timestamp_alerta, if(valor < valor_min
 FROM readings WHERE valor < valor_min OR valor > valor_max
 QUALIFY row_number() OVER (PARTITION BY sensor_id, date_trunc('hour', ts) ORDER BY ts, id) <= 10"""
 
+CROP_RANGE_ALERTS = f"""WITH ranges AS (
+    SELECT *, {crop("tipo_cultura")} AS crop, coalesce(nullif(lower({trimmed("periodo")}), ''), 'ambos') AS period,
+        coalesce(nullif(replace(lower({trimmed("estacao")}), 'ã', 'a'), ''), 'todas') AS season
+    FROM parametros_culturas WHERE valor_min_ideal <= valor_max_ideal
+),
+instants AS (
+    SELECT l.id, sensor_id, estufa_id, tipo_sensor_id, {crop("tipo_cultura")} AS crop, valor,
+        {utc("timestamp_leitura")} AS ts,
+        hour(date_trunc('second', ts) + to_microseconds((coalesce(longitude, 0) * 240e6)::BIGINT)) AS solar_hour,
+        if(solar_hour BETWEEN 6 AND 17, 'dia', 'noite') AS period,
+        ['verao', 'outono', 'inverno', 'primavera'][(month(ts) + if(latitude > 0, 6, 0)) % 12 // 3 + 1] AS season
+    FROM leituras l JOIN sensores s ON s.id = sensor_id JOIN estufas e ON e.id = estufa_id
+    QUALIFY l.id = max(l.id) OVER (PARTITION BY sensor_id, timestamp_leitura)
+),
+judged AS (
+    SELECT i.*, valor_min_ideal AS low, valor_max_ideal AS high,
+        CASE WHEN valor < low THEN 'below' WHEN valor > high THEN 'above' ELSE 'inside' END AS side,
+        valor NOT BETWEEN valor_min_critico AND valor_max_critico AS critical
+    FROM instants i JOIN ranges r USING (crop, tipo_sensor_id)
+    WHERE r.period IN ('ambos', i.period) AND r.season IN ('todas', i.season)
+    QUALIFY row_number() OVER (PARTITION BY i.id ORDER BY r.season = 'todas', r.period = 'ambos', r.id DESC) = 1
+),
+linked AS (
+    SELECT *, lead(ts) OVER w AS next_at,
+        row_number() OVER w - row_number() OVER (PARTITION BY sensor_id, side ORDER BY ts) AS stretch
+    FROM judged WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)
+)
+SELECT arg_min(id, ts) AS leitura_id, sensor_id, estufa_id, crop, side,
+    if(bool_or(critical), 'critical', 'warning') AS severidade, arg_min(valor, ts) AS valor_lido,
+    arg_min(low, ts) AS valor_esperado_min, arg_min(high, ts) AS valor_esperado_max,
+    if(side = 'below', min(valor), max(valor)) AS worst_value, count(*) AS n_readings, min(ts) AS timestamp_alerta,
+    last(next_at ORDER BY ts) AS timestamp_resolucao, if(timestamp_resolucao IS NULL, 'N', 'Y') AS resolvido,
+    row_number() OVER (PARTITION BY sensor_id, date_trunc('hour', min(ts)) ORDER BY min(ts)) > 10 AS suppressed
+FROM linked WHERE side <> 'inside' GROUP BY sensor_id, estufa_id, crop, side, stretch"""
+
 DUPLICATE_READINGS = f"""WITH {READINGS}
 SELECT sensor_id, ts AS timestamp_leitura, count(*) AS n_rows, count(DISTINCT valor) AS n_values, max(id) AS kept_id,
     arg_max(valor, id) AS kept_valor, max(valor) - min(valor) AS spread

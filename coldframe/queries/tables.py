@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldframe.domain import RETENTION_DAYS
 from coldframe.operators import integrity, loading
-from coldframe.plans import registry, storage
+from coldframe.plans import alerts, registry, storage
 from coldframe.queries.common import AS_OF, raw_input, workspace
-from coldframe.sources.catalog import GREENHOUSES, READINGS, SENSOR_TYPES, SENSORS, STAGED_GREENHOUSES, STAGED_SENSORS
+from coldframe.sources.catalog import (
+    GREENHOUSES,
+    PREDICTIONS,
+    READINGS,
+    SENSOR_TYPES,
+    SENSORS,
+    STAGED_GREENHOUSES,
+    STAGED_SENSORS,
+    TableSpec,
+)
 from coldframe.sources.store import Store
 
+CORE_TABLES = (GREENHOUSES, SENSOR_TYPES, SENSORS, READINGS, PREDICTIONS)
+
 
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return raw_input(spark, data_dir, STAGED_GREENHOUSES), raw_input(spark, data_dir, STAGED_SENSORS)
@@ -61,14 +73,14 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows that point at a parent that doesn't exist."""
-    return integrity.check_foreign_keys(Store(spark, data_dir).present_tables())
+def check_foreign_keys(spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
+    """Rows of the tables that point at a parent that doesn't exist."""
+    return integrity.check_foreign_keys(Store(spark, data_dir).present_tables(tables))
 
 
-def check_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which parent rows are in use, and so can't be deleted or re-keyed."""
-    return integrity.check_restrict(Store(spark, data_dir).present_tables())
+def check_restrict(spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
+    """Which parent rows the tables use, and so can't be deleted or re-keyed."""
+    return integrity.check_restrict(Store(spark, data_dir).present_tables(tables))
 
 
 def store_readings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +94,14 @@ def expire_old_readings(
 ) -> DataFrame:
     """What each sensor loses and keeps when the retention period is enforced."""
     return storage.expire_readings(workspace(spark, data_dir), as_of, days)
+
+
+def nightly_maintenance(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Log both kinds of alerts, run the nightly upkeep, and give what was backed up, kept and removed per day."""
+    store = workspace(spark, data_dir)
+    alerts.raise_range_alerts(store)
+    alerts.refresh_crop_alerts(store)
+    alerts.log_crop_alerts(store)
+    return storage.nightly_maintenance(store, store.location / "backups", as_of, days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from coldframe.queries.common_sql import NOW, READINGS, code, utc
+from coldframe.queries.history_sql import CROP_RANGE_ALERTS, RANGE_ALERTS
 
 _GREENHOUSE_ROWS = """greenhouse_rows AS (
     SELECT * FROM estufas_carga
@@ -129,3 +130,12 @@ EXPIRE_OLD_READINGS = f"""WITH {READINGS}
 SELECT sensor_id, count(*) FILTER (NOT kept) AS n_removed, count(*) FILTER (kept) AS n_kept,
     min(ts) FILTER (kept) AS oldest_kept
 FROM (SELECT *, ts >= {NOW} - INTERVAL 365 DAY AS kept FROM readings) GROUP BY sensor_id"""
+
+NIGHTLY_MAINTENANCE = f"""WITH stored(table_name, ts, valor) AS (
+    SELECT 'leituras', {utc("timestamp_leitura")}, valor FROM leituras
+    UNION ALL SELECT 'alertas', timestamp_alerta, valor_lido FROM ({RANGE_ALERTS})
+    UNION ALL SELECT 'alertas', timestamp_alerta, valor_lido FROM ({CROP_RANGE_ALERTS}) WHERE NOT suppressed
+)
+SELECT table_name, ts::DATE AS reading_date, count(*) AS n_backed_up, sum(valor)::DECIMAL(28, 4) AS sum_valor,
+    count(*) FILTER (ts >= {NOW} - INTERVAL 365 DAY) AS n_kept, n_backed_up - n_kept AS n_removed
+FROM stored GROUP BY table_name, reading_date"""

@@ -60,11 +60,13 @@ def test_the_most_specific_range_for_the_local_period_and_season_applies(spark,
     south, north = registry()["estufas"]
     sites = [{**south, "latitude": -23, "longitude": -45}, {**north, "latitude": 52, "longitude": 0}]
     ranges = [
-        _range(1, 11, 40),
+        _range(1, 15, 40),
         _range(2, 12, 40, periodo="Noite"),
         _range(3, 13, 40, estacao="verão"),
         _range(4, 14, 40, periodo="dia", estacao="inverno"),
-        _range(5, 15, 40),
+        _range(5, 11, 40, periodo=" "),
+        _range(6, 50, 40),
+        _range(7, 16, 40, periodo="tarde"),
     ]
     cases = [
         (1, datetime(2025, 4, 1, 9), 11),
@@ -79,3 +81,16 @@ def test_the_most_specific_range_for_the_local_period_and_season_applies(spark,
     store = Store(spark, store_with(tmp_path, *too_cold, *recovered, estufas=sites, parametros_culturas=ranges))
     found = alerts.refresh_crop_alerts(store)
     assert_same_rows(found.selectExpr("estufa_id", "timestamp_alerta", "int(valor_esperado_min)"), cases)
+
+
+def test_a_reading_that_no_range_judges_resolves_nothing(spark, tmp_path):
+    measured = [("temp_ar", ago(hours=hours), value) for hours, value in ((25, 5), (14, 25), (2, 6))]
+    store = Store(spark, store_with(tmp_path, *measured, parametros_culturas=[_range(1, 20, 30, periodo="dia")]))
+    assert alerts.refresh_crop_alerts(store).select("leitura_id", "n_readings", "resolvido").collect() == [(1, 2, "N")]
+
+
+def test_a_flapping_sensor_gets_ten_entries_an_hour_in_the_log_once(spark, tmp_path):
+    measured = [("temp_ar", ago(minutes=50 - minute), 25 if minute % 2 else 5) for minute in range(24)]
+    store = Store(spark, store_with(tmp_path, *measured, parametros_culturas=[_range(1, 20, 30)]))
+    assert_same_rows(alerts.refresh_crop_alerts(store).where("suppressed").select("leitura_id"), [(21,), (23,)])
+    assert [alerts.log_crop_alerts(store).count() for _ in range(2)] == [10, 0]

@@ -68,8 +68,10 @@ def test_loading_and_housekeeping(run, output):
     ):
         assert run(line) == 0
     assert output.read(READINGS).count() == output.read(READINGS).select("id").distinct().count() == grown
-    assert run(f"expire --days 30 {AS_OF}") == 0
+    assert run(f"nightly --backups {{tmp}}/backups {AS_OF}") == run(f"expire --days 30 {AS_OF}") == 0
     assert output.read(READINGS).count() < grown
+    assert run("restore --backup {tmp}/backups/20250618T150000Z") == 0
+    assert output.read(READINGS).count() == grown
 
 
 def test_monitoring_and_control(run, output):
@@ -78,6 +80,8 @@ def test_monitoring_and_control(run, output):
         "align --bucket-seconds 60 --fill-limit 3",
         "refresh-aligned --until 2025-06-18T14:00:00",
         "range-alerts --per-hour 3",
+        "crop-alerts",
+        'map-channels --by-id {{"1":"luz"}}',
         f"refresh-dashboard {AS_OF} --minutes 0 --threshold 45",
         "stream-control --source {data}/amostras_adc.parquet --progress {tmp}/control",
         f"stream-monitor --source {{data}}/leituras.parquet --progress {{tmp}}/monitor {AS_OF}",
@@ -87,7 +91,7 @@ def test_monitoring_and_control(run, output):
         ],
     ):
         assert run(line) == 0
-    _assert_written(output, "control_decisions", "aligned", "aligned_live", "alertas", "dashboard_status")
+    _assert_written(output, "control_decisions", "aligned", "aligned_60s_fill3", "alertas", "dashboard_status")
     _assert_written(output, "control_decisions_live", "monitor_status", "latest_values", "buckets_live")
 
 
@@ -113,7 +117,8 @@ def test_training_and_prediction(run, output, capsys):
     ("line", "complaint"),
     [
         ("predict-now --model {tmp}/nothing", "no saved model"),
-        ("crop-alerts", "parametros_culturas not found"),
+        ("restore --backup {tmp}/nothing", "leituras not found"),
+        ("refresh-aligned --after 2025-06-18T14:00:00", "build it first"),
         ("refresh-dashboard --threshold 200", "5..100"),
         ("query --name weather", "unknown query"),
         ("copy-in", "either --source or --database"),

@@ -9,16 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldframe.domain import TrailingWindow
-from coldframe.plans import storage
+from coldframe.plans import alerts, storage
 from coldframe.plans.writes import highest_id, insert
 from coldframe.queries.common import AS_OF
-from coldframe.sources.catalog import READINGS, SENSORS, TableSpec, fields
+from coldframe.sources import table as tables
+from coldframe.sources.catalog import ALERTS, READINGS, SENSORS, TableSpec, fields
+from coldframe.sources.commits import latest_version
+from coldframe.sources.files import Location
 from coldframe.sources.jdbc import Database
 from coldframe.sources.scratch import materialize, scratch_location, scratch_scope
 from coldframe.sources.store import Store
 from coldframe.sources.table import MissingTableError
-from tests.builders import NOW, ago, store_with
+from tests.builders import NOW, ago, store_with, write_tables
 from tests.compare import assert_same_rows
+from tests.conftest import Stopped
 
 PAIRS = TableSpec("pairs", fields(id="bigint", value="string"), key=("id",))
 
@@ -31,7 +35,7 @@ def pairs(spark):
 @pytest.fixture
 def source(spark, tmp_path) -> Store:
     times = [ago(days=400), ago(days=365, microseconds=1), ago(days=365), ago(days=3), NOW]
-    return Store(spark, store_with(tmp_path / "source", *[("luz", at, 1) for at in times]))
+    return Store(spark, store_with(tmp_path / "source", *[("luz", at, -1) for at in times]))
 
 
 def test_appends_upserts_and_replacements(spark, tmp_path, pairs):
@@ -52,12 +56,32 @@ def test_appends_upserts_and_replacements(spark, tmp_path, pairs):
     assert_same_rows(table.read(), [(9, "z")])
 
 
-def test_a_snapshot_compacts_itself(spark, tmp_path):
-    table = Store(spark, tmp_path).table(PAIRS)
-    for turn in range(22):
-        table.upsert(spark.range(1, numPartitions=1).selectExpr(f"{turn % 2}L AS id", f"'{turn}' AS value"))
-    assert_same_rows(table.read(), [(0, "20"), (1, "21")])
-    assert len(table.read().inputFiles()) == 2
+def test_folding_keeps_reads_small_and_every_late_change(spark, tmp_path, monkeypatch):
+    """Folding in twos, 15 commits reach the depth that 4,095 would otherwise."""
+    monkeypatch.setattr(tables, "_FOLD_AT", 2)
+    spec = TableSpec("notes", fields(id="bigint", at="timestamp", turn="int"), key=("id",), day_of="at")
+    table, expected = Store(spark, tmp_path).table(spec), {}
+    for turn in range(16):
+        key, withdrawn = (9 if turn == 3 else turn % 5), turn in (12, 14)
+        at = f"timestamp_seconds({0 if key == 9 else 90_000})"
+        row = f"{key}L AS id", f"{at} AS at", f"{turn} AS turn", f"{withdrawn} AS withdrawn"
+        table.upsert(spark.range(1, numPartitions=1).selectExpr(*row))
+        expected[key] = None if withdrawn else turn
+        assert len(table.read(["1970-01-02"]).inputFiles()) <= 4
+    monkeypatch.setattr(Location, "glob", lambda *_: pytest.fail("a read must not list the table's past"))
+    assert_same_rows(table.read().select("id", "turn"), [row for row in expected.items() if row[1] is not None])
+
+
+def test_the_latest_of_hundreds_of_versions_is_found_in_a_few_steps(spark, tmp_path, monkeypatch):
+    location, exists, probes = Location(spark, str(tmp_path)), Location.exists, []
+    (tmp_path / "_versions").mkdir()
+    monkeypatch.setattr(Location, "exists", lambda asked: probes.append(asked) or exists(asked))
+    for number in range(1, 701):
+        (tmp_path / "_versions" / f"{number:010d}.json").write_text(f'{{"number": {number}}}')
+        if number in (1, 2, 3, 255, 256, 257, 700):
+            probes.clear()
+            assert latest_version(location).number == number
+            assert len(probes) <= 20
 
 
 def test_a_write_that_stops_half_way_leaves_the_old_table(spark, tmp_path, pairs):
@@ -132,6 +156,40 @@ def test_expiry_of_an_export_writes_exactly_the_kept_rows(source):
     assert_same_rows(branch.read(READINGS), source.read(READINGS).where("id >= 3"))
 
 
+def test_nightly_upkeep_backs_up_first_and_never_leaves_an_orphan(source, monkeypatch, stop_before_writing):
+    store = source.branch()
+    backups, readings, raised = store.location / "backups", source.read(READINGS), alerts.raise_range_alerts(store)
+    stop_before_writing("alertas")
+    with pytest.raises(Stopped):
+        storage.nightly_maintenance(store, backups, AS_OF)
+    assert store.read(READINGS).count() == store.read(ALERTS).count() == 5
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(tables.Table, "drop_before", stop)
+        storage.nightly_maintenance(store, backups, AS_OF)
+    assert_same_rows(store.read(ALERTS), raised.where("leitura_id >= 3"))
+
+    for _ in range(2):
+        report = storage.nightly_maintenance(store, backups, AS_OF).groupBy("table_name").sum("n_kept", "n_removed")
+        assert_same_rows(report, [("alertas", 3, 2), ("leituras", 3, 2)])
+    assert_same_rows(store.read(READINGS), readings.where("id >= 3"))
+
+    storage.restore(store, storage.backup_of(backups, AS_OF))
+    assert_same_rows(store.read(READINGS), readings)
+    assert_same_rows(store.read(ALERTS), raised)
+
+
+def test_an_alert_that_was_acted_on_blocks_expiry(source):
+    write_tables(Path(source.location.path), acoes_controle=[{"id": 1, "alerta_id": 1}])
+    alerts.raise_range_alerts(source)
+    with pytest.raises(ValueError, match="acoes_controle"):
+        storage.expire_readings(source, AS_OF)
+    assert source.read(READINGS).count() == source.read(ALERTS).count() == 5
+
+
 def test_a_scratch_scope_removes_its_own_folder_and_no_other(spark):
     def files(rows):
         return [Path(uri.removeprefix("file:")) for uri in rows.inputFiles()]
@@ -172,4 +230,8 @@ def test_tables_survive_a_trip_through_a_relational_database(spark, tmp_path, so
     storage.export_rows(source, database)
     copied = storage.copy_rows(Store(spark, tmp_path / "copy"), database.read(spark, READINGS))
     assert_same_rows(copied, source.read(READINGS))
+    for bounds, ids in (({"window": TrailingWindow(AS_OF, 60)}, [5]), ({"after_id": 3}, [4, 5])):
+        part = database.read(spark, READINGS, **bounds)
+        assert sorted(row.id for row in part.collect()) == ids
+        assert "*GreaterThan" in part._jdf.queryExecution().executedPlan().toString()
     assert database.read(spark, SENSORS).select("id", "codigo_sensor", "status").collect() == [(7, "LUZ-1", "ativo")]

@@ -234,6 +234,23 @@ def _load_scripts(random: Random) -> tuple[list[dict], list[dict]]:
     return greenhouses, sensors
 
 
+def _crop_ranges(random: Random) -> list[dict]:
+    return [
+        {
+            "id": number,
+            "tipo_cultura": random.choice(["tomate", f"Tomate{NO_BREAK}", "ALFACE", "kale"]),
+            "tipo_sensor_id": random.choice([*TYPE_IDS.values(), 99]),
+            "valor_min_ideal": random.choice([10, 25, 29, 45]),
+            "valor_max_ideal": random.choice([30, 40]),
+            "valor_min_critico": random.choice([None, 5, 27]),
+            "valor_max_critico": random.choice([None, 35, 60]),
+            "periodo": random.choice(["dia", " Noite", "ambos", None, "", "tarde"]),
+            "estacao": random.choice(["todas", "INVERNO", "verão", None, " ", "seca"]),
+        }
+        for number in random.sample(range(500), 70)
+    ]
+
+
 def unruly_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     tables = _registry(random)
@@ -244,4 +261,5 @@ def unruly_tables(seed: int) -> dict[str, list[dict]]:
     tables["predicoes_ml"] = _predictions(random, tables["leituras"])
     tables["pedidos_predicao"] = _scoring_requests(random)
     tables["estufas_carga"], tables["sensores_carga"] = _load_scripts(random)
+    tables["parametros_culturas"] = _crop_ranges(random)
     return tables
