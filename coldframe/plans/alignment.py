@@ -18,7 +18,7 @@ from coldframe.plans import views
 from coldframe.sources.catalog import READINGS, TableSpec, fields
 from coldframe.sources.scratch import materialize
 from coldframe.sources.store import Store
-from coldframe.sources.table import MissingTableError, Table, days_of
+from coldframe.sources.table import MissingTableError, days_of
 
 BUCKET_FIELDS = fields(estufa_id="bigint", bucket_ts="timestamp")
 BUCKET_KEY = ("estufa_id", "bucket_ts")
@@ -109,16 +109,11 @@ def live_aligned(grid: Grid = Grid()) -> LiveSeries:
     return LiveSeries(name, CHANNELS, CHANNEL_TYPES, fill, grid.fill_limit, grid)
 
 
-def _last_commit(readings: Table) -> int | None:
-    """What the aligned table is marked with once it covers all of the readings."""
-    return None if readings.inherits_commits() else readings.version().number
-
-
 def build_aligned_table(store: Store, grid: Grid = Grid()) -> DataFrame:
-    """Align the whole history and replace the aligned table with it."""
+    """Align the whole history and replace the aligned table, marked with the last commit that it covers."""
     views.warn_if_no_channels(store)
     series, readings = live_aligned(grid), store.table(READINGS)
-    covered = _last_commit(readings)
+    covered = readings.version().number
     return series.rebuild(store, readings.read(), covered).select(*series.spec.columns)
 
 
@@ -135,10 +130,8 @@ def refresh_aligned_table(
     table = store.table(series.spec)
     if after is not None and not table.exists():
         raise MissingTableError(f"there is no table {series.name} to bring up to date; build it first")
-    covered, newest = table.version().mark, _last_commit(source)
-    readings = source.read() if None in (covered, newest) else source.read_after(covered)
-    if readings is None:
-        readings = source.read(days=[]).limit(0)
+    newest = source.version().number
+    readings = source.read(skip_until=table.version().mark or 0)
     if after is not None:
         readings = readings.where(F.col("created_at") > after)
     if until is not None:

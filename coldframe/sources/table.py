@@ -51,25 +51,23 @@ class Table:
         initial = self._base.state() if self._base else self._export.exists() and self._export.modified_at()
         return initial, self.version().number
 
-    def inherits_commits(self) -> bool:
-        """Whether rows have also come in through the base, where ``read_after`` doesn't look."""
-        return bool(self._base) and (self._base.version().number > 0 or self._base.inherits_commits())
-
     def days(self) -> list[str]:
         """The ISO dates of the daily folders, the base's included, in ascending order."""
         version = self.version()
         inherited = self._base.days() if self._base and version.keeps_initial_rows else []
         return sorted({*map(_day, version.folders), *inherited})
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
+    def read(self, days: Collection[str] | None = None, skip_until: int = 0) -> DataFrame:
         """The current rows. With ``days``, as ISO dates, the other daily folders are not even listed.
 
-        That only saves work: an export has no daily folders and is returned whole.
+        That only saves work: an export has no daily folders and is returned whole. So it is with ``skip_until``, which
+        leaves out the table's own commits up to that number.
         """
         version = self.version()
         initial = self._read_initial_rows(days) if version.keeps_initial_rows and self._has_initial_rows() else None
         if version.number:
-            return self._read([folder for folder in version.folders if days is None or _day(folder) in days], initial)
+            folders = _after(version, skip_until)
+            return self._read([folder for folder in folders if days is None or _day(folder) in days], initial)
         if initial is None:
             raise MissingTableError(f"table {self.spec.name} not found at {self.location.path}")
         return initial
@@ -79,7 +77,7 @@ class Table:
 
     def read_after(self, number: int) -> DataFrame | None:
         """The current rows that commits after the given one wrote or rewrote, or None if there are none."""
-        later = [folder for folder in self.version().folders if describe_folder(folder)[0] > number]
+        later = _after(self.version(), number)
         return self._read(later) if later else None
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
@@ -183,6 +181,10 @@ class Table:
         return self._read(written, ddl=rows.schema.toDDL())
 
 
+def _after(version: Version, number: int) -> list[str]:
+    return [folder for folder in version.folders if describe_folder(folder)[0] > number]
+
+
 def _day(folder: str) -> str:
     """Empty in a table without daily folders."""
     return folder.partition(f"/{DAY_FOLDER}=")[2]

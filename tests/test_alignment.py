@@ -193,3 +193,11 @@ def test_a_store_without_any_channel_is_warned(spark, tmp_path, caplog):
         Store(spark, store_with(tmp_path, ("luz", NOW, 80), tipos_sensores=types))
     ).isEmpty()
     assert "no sensor feeds any of the channels" in caplog.text
+
+
+def test_a_refresh_finds_readings_that_were_added_to_the_export(spark, tmp_path):
+    store = Store(spark, store_with(tmp_path, ("luz", ago(minutes=1), 80)))
+    alignment.build_aligned_table(store)
+    store_with(tmp_path, ("luz", ago(minutes=1), 80), ("co2", NOW, 400))
+    changes = alignment.refresh_aligned_table(store)
+    assert changes.select("bucket_ts", "change_type", "luz", "co2").collect() == [(NOW, "inserted", 80, 400)]
