@@ -28,6 +28,8 @@ from coldframe.llm.words import count_words, hash_words
 FREQUENT_BYTES = 12 * MEGABYTE
 
 _RARE = 0
+# Sending a rarer word to every executor would cost more than shuffling its few places.
+_FEWEST_USES = 3
 
 
 def load_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Tokenizer:
@@ -111,7 +113,8 @@ def _most_frequent(table: DataFrame, max_bytes: int) -> pa.Table:
     """The words that save the most rows for their length, ``max_bytes`` of them at most, the most frequent first."""
     size = F.octet_length("word")
     # Eight levels to a doubling, so there are only a few hundred, whatever the corpus.
-    levelled = table.withColumn("level", F.floor(8 * F.log2(F.col("count") / size)))
+    level = F.floor(8 * F.log2(F.col("count") / size))
+    levelled = table.where(F.col("count") >= _FEWEST_USES).withColumn("level", level)
     levels = levelled.groupBy("level").agg(F.sum(size)).orderBy(F.desc("level")).collect()
     fitting = int(np.searchsorted(np.cumsum([total for _, total in levels]), max_bytes, "right"))
     chosen = levelled.where(F.col("level") >= levels[fitting - 1].level if fitting else F.lit(False))
