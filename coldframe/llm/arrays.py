@@ -151,6 +151,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int, column: str = "t
     for batch in batches:
         for rows in slices(pc.binary_length(batch[column]).to_numpy() + 1, limit):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would keep for them the most that they ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

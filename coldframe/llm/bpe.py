@@ -61,8 +61,16 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_bytes: int = FRE
     places = corpus.mapInArrow(partial(_rare_places, **known), "doc_id long, position int, word string")
     by_position = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
     rare = places.join(table, "word").repartition("doc_id").groupBy("doc_id").agg(by_position.alias("rare_ids"))
-    assemble = partial(_assemble, frequent_ids=context.broadcast(_id_table(frequent["ids"].combine_chunks())))
-    return layouts.join(rare, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
+    frequent_ids = context.broadcast(_id_table(frequent["ids"].combine_chunks()))
+
+    # As a column function, this shares one Python worker with whatever is applied to the ids next.
+    @F.arrow_udf("array<int>")
+    def assemble(layout: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        rows = pa.record_batch({"layout": layout, "rare_ids": rare_ids})
+        parts = arrays.text_batches([rows], MEGABYTE // 4, "layout")
+        return pa.concat_arrays([_assemble(*part.columns, *frequent_ids.value) for part in parts])
+
+    return layouts.join(rare, "doc_id", "left").select("doc_id", assemble("layout", "rare_ids").alias("ids"))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -180,19 +188,17 @@ def _rare_places(batches: Batches, split: WordSplitter, frequent: Broadcast) ->
         yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "position": positions, "word": words.take(rare)})
 
 
-def _assemble(batches: Batches, frequent_ids: Broadcast) -> Batches:
+def _assemble(layouts: pa.Array, rare_ids: pa.Array, known_ids: np.ndarray, known_offsets: np.ndarray) -> pa.Array:
     """Replace each code of a layout by its word's ids. The rare words' ids come in the order of their positions."""
-    known_ids, known_offsets = frequent_ids.value
-    for batch in arrays.text_batches(batches, MEGABYTE // 4, "layout"):
-        codes, word_offsets = arrays.unpack_numbers(batch["layout"])
-        rare, rare_ids = np.flatnonzero(codes == _RARE), batch["rare_ids"].flatten()
-        sources = known_offsets[codes]
-        lengths = known_offsets[codes + 1] - sources
-        lengths[rare] = np.diff(arrays.list_offsets(rare_ids))
-        targets = arrays.offsets_of(lengths)
-        ids = known_ids.take(arrays.ranges(sources, lengths), mode="clip").astype(np.int32)
-        ids[arrays.ranges(targets[rare], lengths[rare])] = rare_ids.flatten().to_numpy()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.as_lists(ids, targets[word_offsets])})
+    codes, word_offsets = arrays.unpack_numbers(layouts)
+    rare, rare_words = np.flatnonzero(codes == _RARE), rare_ids.flatten()
+    sources = known_offsets[codes]
+    lengths = known_offsets[codes + 1] - sources
+    lengths[rare] = np.diff(arrays.list_offsets(rare_words))
+    targets = arrays.offsets_of(lengths)
+    ids = known_ids.take(arrays.ranges(sources, lengths), mode="clip").astype(np.int32)
+    ids[arrays.ranges(targets[rare], lengths[rare])] = rare_words.flatten().to_numpy()
+    return arrays.as_lists(ids, targets[word_offsets])
 
 
 def _join_pieces(ids: pa.Array, pieces: pa.Array) -> pa.Array:

@@ -32,7 +32,9 @@ def test_ids_and_round_trip_whatever_is_broadcast(spark, tokenizer, frequent_byt
     texts = [*ODD_TEXTS, prose(random.Random(1), 30_000), "I'll  say it's\n\n 'tis 1,234  ", "<|endoftext|>"]
     texts += ["a  <|endoftext|>'s<|endoftext|><|endoftext|> b !<|endoftext|>!", "<|endof", "text|>"]
     encoded = bpe.encode(unruly(documents(spark, texts)), tokenizer, frequent_bytes)
-    rows = by_id(bpe.decode(encoded, tokenizer))
+    decoded = bpe.decode(encoded, tokenizer)
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    rows = by_id(decoded)
     assert [row.ids for row in rows] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [row.text for row in rows] == [text or "" for text in texts]
 
