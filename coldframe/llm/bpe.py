@@ -53,9 +53,8 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, frequent_bytes: int = FRE
     corpus, context = texts(documents), documents.sparkSession.sparkContext
     table = stored(word_table(corpus, tokenizer))
     frequent = _most_frequent(table, frequent_bytes)
-    known = {
-        "split": _splitter(tokenizer), "frequent": context.broadcast(_word_finder(frequent["word"].combine_chunks()))
-    }
+    finder = context.broadcast(_word_finder(frequent["word"].combine_chunks()))
+    known = {"split": _splitter(tokenizer), "frequent": finder}
 
     layouts = corpus.mapInArrow(partial(_layouts, **known), "doc_id long, layout binary")
     places = corpus.mapInArrow(partial(_rare_places, **known), "doc_id long, position int, word string")

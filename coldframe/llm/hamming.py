@@ -50,13 +50,11 @@ def sign_codes(vectors: DataFrame) -> DataFrame:
     A null or NaN component gives a 0. A null or empty embedding has no code and is left out.
     """
 
+    def push_sign(higher: Column, component: Column) -> Column:
+        return F.shiftleft(higher, 1) + F.when((component > 0) & ~F.isnan(component), 1).otherwise(0)
+
     def word(start: Column) -> Column:
-        bits = F.transform(
-            F.slice("embedding", start, _WORD_BITS), lambda x: F.coalesce((x > 0) & ~F.isnan(x), F.lit(False))
-        )
-        return F.aggregate(
-            F.reverse(bits), F.lit(0).cast("long"), lambda high, bit: F.shiftleft(high, 1) + bit.cast("long")
-        )
+        return F.aggregate(F.reverse(F.slice("embedding", start, _WORD_BITS)), F.lit(0).cast("long"), push_sign)
 
     rows = one_row_per_id(vectors.select("vec_id", "embedding"), "vec_id", "embedding").where(F.size("embedding") > 0)
     starts = F.sequence(F.lit(1), F.size("embedding"), F.lit(_WORD_BITS))
@@ -167,9 +165,8 @@ def _probe(
     sizes = table.offsets[buckets + 1] - starts
     totals = sizes.sum(axis=1)
     for part in arrays.slices(totals, _STEP_SIZE):
-        query, row = np.repeat(asking[part], totals[part]), table.rows[
-            arrays.ranges(starts[part].ravel(), sizes[part].ravel())
-        ]
+        query = np.repeat(asking[part], totals[part])
+        row = table.rows[arrays.ranges(starts[part].ravel(), sizes[part].ravel())]
         neighbour = np.bitwise_count(queries[query] ^ matrix[row]).sum(axis=1, dtype=np.int64) << _ROW_BITS | row
         nearer = neighbour < best[query, -1]
         known = asking[part, None] << _NEIGHBOUR_BITS | best[asking[part]]

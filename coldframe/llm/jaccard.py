@@ -55,9 +55,8 @@ def similar_pairs(
         split = blocks.members.where("tiles > 1")
         tiles = _diagonal_tiles(blocks.members).union(_tiles_against_block(split, split))
         links = _multiply(blocks, tiles, _all_links, "left_id long, right_id long, overlap long, union long").distinct()
-        return links.union(
-            blocks.sets.where("doc_id > representative").select("representative", "doc_id", "size", "size")
-        )
+        copies = blocks.sets.where("doc_id > representative")
+        return links.union(copies.select("representative", "doc_id", "size", "size"))
 
     return stored_outcome(documents.sparkSession, steps)
 
@@ -188,9 +187,8 @@ def _overlaps(rows: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.nda
     for start in range(0, len(shared), _PANEL_COLUMNS):
         chosen = shared[start : start + _PANEL_COLUMNS]
         panel = np.zeros((len(rows), len(chosen)), np.float32)
-        panel[
-            owners[arrays.ranges(runs[chosen], counts[chosen])], np.repeat(np.arange(len(chosen)), counts[chosen])
-        ] = 1
+        entries = arrays.ranges(runs[chosen], counts[chosen])
+        panel[owners[entries], np.repeat(np.arange(len(chosen)), counts[chosen])] = 1
         overlaps += (panel[left] @ panel[right].T).astype(np.int64)
     return overlaps
 

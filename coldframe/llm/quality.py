@@ -126,10 +126,8 @@ def _features(texts: pa.Array) -> _Features:
 def _training_rows(batches: Batches) -> Batches:
     for batch in arrays.text_batches(batches, MEGABYTE):
         buckets, values, offsets = _features(batch["text"])
-        rows = batch.select(["doc_id", "label"]).append_column(
-            "buckets", arrays.as_lists(buckets.astype(np.int32), offsets)
-        )
-        yield rows.append_column("values", arrays.as_lists(values, offsets))
+        lists = [arrays.as_lists(entries, offsets) for entries in (buckets.astype(np.int32), values)]
+        yield pa.record_batch([batch["doc_id"], batch["label"], *lists], ["doc_id", "label", "buckets", "values"])
 
 
 def _thresholds(free: np.ndarray) -> np.ndarray:
@@ -165,7 +163,6 @@ def _score(batches: Batches, shared: Broadcast, min_grade: int) -> Batches:
         expected = score = pa.nulls(len(batch), pa.float64())
         if len(model.grades):
             at_least = logistic(_features(batch["text"]).times(model.weights) - edges[:, None])
-            expected, score = model.grades @ -np.diff(at_least, axis=0), at_least[
-                np.searchsorted(model.grades, min_grade)
-            ]
+            expected = model.grades @ -np.diff(at_least, axis=0)
+            score = at_least[np.searchsorted(model.grades, min_grade)]
         yield pa.record_batch({"doc_id": batch["doc_id"], "expected_grade": expected, "score": score})

@@ -91,9 +91,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload``, and all three are null for revisits. ``page_id`` is null in archives from elsewhere. A task holds one
     compressed file at a time, and a damaged file is an error that names it.
     """
-    files = spark.read.format("binaryFile").option(
-        "pathGlobFilter", "*.{warc,warc.gz}"
-    ).load(Location(spark, path).pattern)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    files = reader.load(Location(spark, path).pattern)
     return files.select("path", "content").mapInArrow(_parse, ", ".join(map(" ".join, _RECORD_FIELDS.items())))
 
 
@@ -151,7 +150,5 @@ def _row(fields: dict[str, str], payload: bytes) -> dict:
         "stated_digest": fields.get("warc-payload-digest"),
     }
     if row["record_type"] == "response":
-        row |= {
-            "payload_digest": hashlib.sha256(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload
-        }
+        row.update(payload_digest=hashlib.sha256(payload).hexdigest(), payload_bytes=len(payload), payload=payload)
     return row

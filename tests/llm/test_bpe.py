@@ -49,9 +49,7 @@ def test_any_ids_decode_as_in_the_tokenizer_library(spark, tokenizer):
 
 def test_the_table_holds_each_word_once(spark, tokenizer):
     table = bpe.word_table(documents(spark, ["to be or to be", "to"]), tokenizer)
-    assert sorted(
-        (row.word, row["count"]) for row in table.collect()
-    ) == [(" be", 2), (" or", 1), (" to", 1), ("to", 2)]
+    assert sorted(table.select("word", "count").collect()) == [(" be", 2), (" or", 1), (" to", 1), ("to", 2)]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):

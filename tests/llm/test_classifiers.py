@@ -98,9 +98,8 @@ def test_languages_of_unseen_texts(spark):
 @pytest.mark.parametrize("langs, expected", [(["y", "x"], ("x", 0.5)), ([None, None], ("und", 0))])
 def test_tied_or_unknown_languages(spark, langs, expected):
     corpus = documents(spark, ["same", "same"]).withColumn("lang", F.lit(langs).cast("array<string>")[F.col("doc_id")])
-    assert by_id(
-        language.identify_languages(corpus, language.fit_languages(corpus))
-    ) == [(0, *expected), (1, *expected)]
+    found = language.identify_languages(corpus, language.fit_languages(corpus))
+    assert by_id(found) == [(0, *expected), (1, *expected)]
 
 
 def test_graded_quality_of_unseen_texts(spark):

@@ -53,9 +53,8 @@ def test_copies_add_no_runs():
 @pytest.mark.parametrize("size", [32, 400])
 def test_cuts_equal_brute_force(spark, size):
     rng = random.Random(size)
-    base, twice, exact, short = prose(rng, 600), prose(rng, 90), rng.randbytes(
-        size // 2
-    ).hex(), rng.randbytes(size // 2).hex()[1:]
+    base, twice = prose(rng, 600), prose(rng, 90)
+    exact, short = rng.randbytes(size // 2).hex(), rng.randbytes(size // 2).hex()[1:]
     texts = [
         *ODD_TEXTS, base, base, edited(rng, base, 4), prose(rng, 30_000), f"{twice} and {twice}", "ab" * (size // 2 + 1)
     ]
