@@ -119,9 +119,8 @@ def labelled_examples(
         "estufa_id", "bucket_ts AS observed_at", "measured AS valor"
     )
     outcomes = as_of_join(questions(known, horizons), points, "estufa_id", "due_ts", OUTCOME_TOLERANCE_SECONDS)
-    return outcomes.where("valor IS NOT NULL").withColumn(
-        LABEL, needs_water("valor", threshold)
-    ).drop("observed_at", "valor")
+    labelled = outcomes.where("valor IS NOT NULL").withColumn(LABEL, needs_water("valor", threshold))
+    return labelled.drop("observed_at", "valor")
 
 
 def usable_features(train: DataFrame) -> list[str]:

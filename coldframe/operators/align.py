@@ -150,9 +150,7 @@ def bucket_last(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
 def latest_per_sensor(readings: DataFrame) -> DataFrame:
     """Every reading timed at its sensor's greatest timestamp. Each task drops the others before the shuffle."""
     age = F.rank().over(Window.partitionBy("sensor_id").orderBy(F.desc("timestamp_leitura")))
-    return readings.select(
-        "id", "sensor_id", "valor", "timestamp_leitura", age.alias("_age")
-    ).where("_age = 1").drop("_age")
+    return readings.withColumn("_age", age).where("_age = 1").select("id", "sensor_id", "valor", "timestamp_leitura")
 
 
 def last_of_each_sensor(readings: DataFrame) -> DataFrame:
@@ -163,7 +161,5 @@ def last_of_each_sensor(readings: DataFrame) -> DataFrame:
 
 def latest_snapshot(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Each greenhouse's latest value of each channel, from readings with ``estufa_id`` and ``channel``."""
-    latest = {name: F.max(F.when(F.col("channel") == name, observation())) for name in channels}
-    return readings.groupBy("estufa_id").agg(
-        *[seen["valor"].cast("double").alias(name) for name, seen in latest.items()]
-    )
+    latest = [F.max(F.when(F.col("channel") == name, observation()))["valor"].cast("double") for name in channels]
+    return readings.groupBy("estufa_id").agg(*latest).toDF("estufa_id", *channels)

@@ -109,12 +109,8 @@ def _uncontested(claims: DataFrame) -> DataFrame:
 
 def _with_tangle(claims: DataFrame) -> DataFrame:
     """Add ``tangle``, which is the same for all claims that shared ids and codes tie together."""
-    by_id, by_code = (
-        lookup(
-            claims, _earliest_for(claims, name), name, spread=["seq"]
-        ).select("seq", "earliest") for name in ("id", "code")
-    )
-    roots = connected_components(by_id.union(by_code)).toDF("seq", "root")
+    by_id, by_code = (lookup(claims, _earliest_for(claims, name), name, spread=["seq"]) for name in ("id", "code"))
+    roots = connected_components(by_id.unionByName(by_code).select("seq", "earliest")).toDF("seq", "root")
     return claims.join(roots, "seq", "left").select(*claims.columns, F.coalesce("root", "seq").alias("tangle"))
 
 

@@ -25,9 +25,8 @@ def _stored_near(table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def days_and_span(rows: DataFrame, time: str) -> tuple[list[str], Column]:
     """The rows' distinct days, and a condition that reaches the scan: from the first of their times to the last."""
-    days, *ends = rows.agg(
-        F.collect_set(utc_date(time).cast("string")), *map(F.unix_micros, (F.min(time), F.max(time)))
-    ).first()
+    first, last = F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
+    days, *ends = rows.agg(F.collect_set(utc_date(time).cast("string")), first, last).first()
     return days, F.col(time).between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in ends])
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -149,17 +151,14 @@ class Table:
 
         A day of 2,880 micro-batches so has under thirty folders, and each of its rows is rewritten three times at most.
         """
-        written, kinds = self._write(rows, kind, mark), [("append", "upsert")]
-        while True:
-            kind_of = {folder: describe_folder(folder)[1] for folder in self.version().folders}
-            per_day = Counter(_day(folder) for folder in kind_of if kind_of[folder] in kinds[-1])
-            crowded = [
-                folder for folder in kind_of if per_day[_day(folder)] >= _FOLD_AT and kind_of[folder] in sum(kinds, ())
-            ]
+        written = self._write(rows, kind, mark)
+        for level in count():
+            young = [folder for folder in self.version().folders if _level(folder) <= level]
+            per_day = Counter(_day(folder) for folder in young if _level(folder) == level)
+            crowded = [folder for folder in young if per_day[_day(folder)] >= _FOLD_AT]
             if not crowded:
                 return written
-            kinds.append((f"fold{len(kinds)}",))
-            self._write(self._newest(crowded), *kinds[-1], None, crowded)
+            self._write(self._newest(crowded), f"fold{level + 1}", None, crowded)
 
     def _write(self, rows: DataFrame, kind: str, mark: int | None, superseded: Collection[str] = ()) -> DataFrame:
         writer = rows.write
@@ -185,6 +184,14 @@ def _after(version: Version, number: int) -> list[str]:
     return [folder for folder in version.folders if describe_folder(folder)[0] > number]
 
 
+def _level(folder: str) -> float:
+    """How often a folder's rows have been folded. Those that a replacement or a trim wrote never are."""
+    kind = describe_folder(folder)[1]
+    if kind.startswith("fold"):
+        return int(kind.removeprefix("fold"))
+    return 0 if kind in ("append", "upsert") else math.inf
+
+
 def _day(folder: str) -> str:
     """Empty in a table without daily folders."""
     return folder.partition(f"/{DAY_FOLDER}=")[2]

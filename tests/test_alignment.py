@@ -189,9 +189,8 @@ def test_a_sensor_is_mapped_by_id_then_by_code_then_by_type(spark, tmp_path):
 
 def test_a_store_without_any_channel_is_warned(spark, tmp_path, caplog):
     types = [{**row, "codigo": row["codigo"].upper()} for row in registry()["tipos_sensores"]]
-    assert alignment.build_aligned_table(
-        Store(spark, store_with(tmp_path, ("luz", NOW, 80), tipos_sensores=types))
-    ).isEmpty()
+    store = Store(spark, store_with(tmp_path, ("luz", NOW, 80), tipos_sensores=types))
+    assert alignment.build_aligned_table(store).isEmpty()
     assert "no sensor feeds any of the channels" in caplog.text
 
 

@@ -82,9 +82,8 @@ def test_an_invalid_body_has_no_elements_and_so_no_faults(spark, tmp_path):
     ]
     store = Store(spark, store_with(tmp_path, lotes=[batch(*numbered) for numbered in enumerate(bodies)]))
     assert ingestion.ingest_batches(store, store.read(BATCHES)).inserted == 0
-    assert store.read(
-        ingestion.REJECTED_BATCHES
-    ).select("verdict", "faults").collect() == [("bad_body", [])] * len(bodies)
+    rejected = store.read(ingestion.REJECTED_BATCHES).select("verdict", "faults")
+    assert rejected.collect() == [("bad_body", [])] * len(bodies)
 
 
 def test_the_stored_faults_are_those_of_the_verdicts(spark, fleet):
