@@ -11,6 +11,8 @@ Neighbouring windows mostly share their anchor and travel together as one *fragm
 
 An anchor that too many different fragments share is never given to one task. Its fragments are cut again with longer
 anchors; in the last resort the anchor is the whole window, and all that share it are copies.
+
+Repeats of a number of words are found by the same search, in texts that have a code of a fixed size for each word.
 """
 
 from __future__ import annotations
@@ -27,56 +29,68 @@ from coldframe.llm import arrays
 from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.corpus import one_row_per_id, stored, stored_outcome, texts
 from coldframe.llm.run_length_index import build_index, matching_statistics
+from coldframe.llm.words import CODE_BYTES, WHITESPACE, word_codes, word_edges
 from coldframe.operators.joins import lookup, prefilter, sparse_join
 
 MIN_BYTES = 400
 
 _ALLOWED_MIN_BYTES = range(32, 100_001)
+_ALLOWED_MIN_WORDS = range(8, 25_001)
 # Both sizes keep a task's arrays within the processor's cache.
 _CUTTING_BYTES = MEGABYTE // 16
 _SHARD_BYTES = MEGABYTE // 4
 _RECUT_FACTOR = 8
 
 
-def repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, crowd_bytes: int = MEGABYTE) -> DataFrame:
+def repeated_spans(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None, crowd_bytes: int = MEGABYTE
+) -> DataFrame:
     """``(doc_id, start, end)``: the maximal runs of bytes that are covered by a repeated string of ``min_bytes``.
 
     A string is repeated if it also starts anywhere else, in the same text or another; occurrences may overlap, and all
     of them count, the first too. Offsets are in UTF-8 bytes from 0, the end excluded. A null, empty or short text has
     no span. ``crowd_bytes`` is the most text that one anchor may bring to a task; it never changes the result.
+
+    With ``min_words``, a repeated run of that many words is covered too, however few bytes it has and whatever white
+    space parts them. If it opens or closes a text, the white space at that end goes with it.
     """
     if min_bytes not in _ALLOWED_MIN_BYTES:
         raise ValueError(f"min_bytes must be from {_ALLOWED_MIN_BYTES[0]} to {_ALLOWED_MIN_BYTES[-1]}")
+    if min_words is not None and min_words not in _ALLOWED_MIN_WORDS:
+        raise ValueError(f"min_words must be from {_ALLOWED_MIN_WORDS[0]} to {_ALLOWED_MIN_WORDS[-1]}")
     if crowd_bytes > MEGABYTE:
         raise ValueError(f"crowd_bytes must be at most {MEGABYTE}")
     strings = texts(documents).select(
         F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
     )
-    return stored_outcome(
-        documents.sparkSession, lambda: _merge(_long_matches(strings, min_bytes, 3 * min_bytes // 4, crowd_bytes))
-    )
+    spark = documents.sparkSession
+    spans = stored_outcome(spark, lambda: _merge(_long_matches(strings, min_bytes, crowd_bytes)))
+    if min_words is None:
+        return spans
+    return stored_outcome(spark, lambda: _merge(_word_matches(strings, min_words, crowd_bytes).union(spans)))
 
 
-def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """Per document ``n_bytes``, the ordered ``spans`` of `repeated_spans`, and the bytes ``kept`` without them.
 
     A span may begin or end inside a character, so ``kept`` is binary. A null text has 0 bytes.
     """
     corpus = texts(documents)
-    marked = sparse_join(corpus, _span_lists(corpus, min_bytes), "doc_id")
+    marked = sparse_join(corpus, _span_lists(repeated_spans(corpus, min_bytes, min_words)), "doc_id")
     kept = F.coalesce(_without_spans(whole_characters=False), F.col("text").cast("binary"))
     n_bytes, spans = F.octet_length("text").cast("long"), F.coalesce("spans", F.array())
     return marked.select("doc_id", n_bytes.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """The documents, with all their columns, and with the repeated spans taken out of ``text``.
 
     A character that a span covers only in part stays whole. A text without spans, a null one too, stays as it is, and
     a document that loses all of its text is dropped.
     """
     rows = one_row_per_id(documents)
-    marked = sparse_join(rows.select("doc_id", F.struct("*").alias("row")), _span_lists(rows, min_bytes), "doc_id")
+    spans = _span_lists(repeated_spans(rows, min_bytes, min_words))
+    marked = sparse_join(rows.select("doc_id", F.struct("*").alias("row")), spans, "doc_id")
     marked = marked.withColumn("text", F.make_valid_utf8("row.text"))
     wholly_repeated = F.exists("spans", lambda span: span.end - span.start == F.octet_length("text"))
     left = F.coalesce(_without_spans(whole_characters=True).cast("string"), "row.text")
@@ -84,9 +98,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     return marked.where(F.isnull("spans") | ~wholly_repeated).select(shortened).select("row.*")
 
 
-def _span_lists(documents: DataFrame, min_bytes: int) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return repeated_spans(documents, min_bytes).groupBy("doc_id").agg(in_order.alias("spans"))
+def _span_lists(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _without_spans(whole_characters: bool) -> Column:
@@ -116,11 +129,40 @@ def _merge(matches: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
 
 
-def _long_matches(strings: DataFrame, min_bytes: int, choices: int, crowd_bytes: int) -> DataFrame:
-    """``(key, start, end)`` of the repeats among ``(key, data, copies)``; a window picks from ``choices`` anchors."""
+def _word_matches(strings: DataFrame, min_words: int, crowd_bytes: int) -> DataFrame:
+    """``(key, start, end)``, in bytes, of the repeats of ``min_words`` words."""
+    coded = _long_matches(strings, CODE_BYTES * min_words, crowd_bytes, by_word=True)
+    # By chance, a match may reach into the codes of the words around it.
+    whole = {"start": F.ceil(F.col("start") / CODE_BYTES), "end": F.floor(F.col("end") / CODE_BYTES)}
+    matches = coded.withColumns(whole).where(F.col("end") - F.col("start") >= min_words)
+    spans = stored(_span_lists(_merge(matches)).withColumnRenamed("doc_id", "key"))
+    marked = prefilter(strings, spans, ["key"]).join(spans, "key")
+    return marked.mapInArrow(_from_words_to_bytes, "key long, start int, end int")
+
+
+def _from_words_to_bytes(batches: Batches) -> Batches:
+    for batch in arrays.text_batches(batches, MEGABYTE, "data"):
+        data, bounds = arrays.raw_bytes(batch["data"])
+        firsts, lasts = word_edges(data.tobytes(), bounds, WHITESPACE)
+        word_bounds, owners = np.searchsorted(firsts, bounds), arrays.owners_of(arrays.list_offsets(batch["spans"]))
+        start, end = (word_bounds[owners] + side.to_numpy() for side in batch["spans"].flatten().flatten())
+        start = np.where(start == word_bounds[owners], bounds[owners], firsts[start])
+        end = np.where(end == word_bounds[owners + 1], bounds[owners + 1], lasts[end - 1] + 1)
+        places = [(place - bounds[owners]).astype(np.int32) for place in (start, end)]
+        yield pa.record_batch([batch["key"].take(owners), *places], ["key", "start", "end"])
+
+
+def _long_matches(
+    strings: DataFrame, min_bytes: int, crowd_bytes: int, choices: int | None = None, by_word: bool = False
+) -> DataFrame:
+    """``(key, start, end)`` of the repeats among ``(key, data, copies)``; a window picks from ``choices`` anchors.
+
+    ``by_word``, the strings are searched as their `word_codes`, and lengths and offsets count the bytes of those.
+    """
+    choices = choices or 3 * min_bytes // 4
     key_type = strings.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, copies long, start int, length int, anchor long, digest binary, periodic boolean"
-    cuts = stored(strings.mapInArrow(partial(_cut, min_bytes=min_bytes, choices=choices), schema))
+    cuts = stored(strings.mapInArrow(partial(_cut, min_bytes=min_bytes, choices=choices, by_word=by_word), schema))
     recurs = (F.sum("copies") > 1) | F.bool_or("periodic")
     recurring = cuts.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor")
     places = stored(lookup(cuts, recurring, "anchor", spread=["key", "start"]))
@@ -128,7 +170,7 @@ def _long_matches(strings: DataFrame, min_bytes: int, choices: int, crowd_bytes:
     distinct = places.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    fragments = stored(_fetch(prefilter(strings, places, ["key"]), distinct))
+    fragments = stored(_fetch(prefilter(strings, places, ["key"]), distinct, by_word))
     volumes = fragments.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     crowded = stored(volumes.where((F.col("bytes") > crowd_bytes) & F.lit(choices > 1)).select("anchor"))
 
@@ -137,17 +179,23 @@ def _long_matches(strings: DataFrame, min_bytes: int, choices: int, crowd_bytes:
         crowd = lookup(fragments, crowded, "anchor", spread=["digest"]).withColumnRenamed("digest", "key")
         fewer_choices = max(1, choices // _RECUT_FACTOR)
         matches = matches.union(
-            _long_matches(crowd.select("key", "data", "copies"), min_bytes, fewer_choices, crowd_bytes)
+            _long_matches(crowd.select("key", "data", "copies"), min_bytes, crowd_bytes, fewer_choices)
         )
     found = lookup(places, stored(matches), "digest", spread=["key", "start"])
     return found.selectExpr("key", "start + match_start AS start", "start + match_end AS end")
 
 
-def _fetch(strings: DataFrame, fragments: DataFrame) -> DataFrame:
+def _as_searched(batches: Batches, by_word: bool) -> Batches:
+    """Batches of a bounded size. Codes are made in the task that needs them, so no coded corpus is ever written."""
+    for batch in arrays.text_batches(batches, MEGABYTE, "data"):
+        yield batch.drop_columns("data").append_column("data", word_codes(batch["data"])) if by_word else batch
+
+
+def _fetch(strings: DataFrame, fragments: DataFrame, by_word: bool) -> DataFrame:
     """Take each fragment's bytes from the first place where it occurs."""
 
     def take(batches: Batches) -> Batches:
-        for batch in arrays.text_batches(batches, MEGABYTE, "data"):
+        for batch in _as_searched(batches, by_word):
             own, data = pa.RecordBatch.from_struct_array(batch["wanted"].flatten()), batch["data"].to_pylist()
             rows = arrays.owners_of(arrays.list_offsets(batch["wanted"]))
             places = np.column_stack([rows, own["start"], own["length"]]).tolist()
@@ -184,8 +232,8 @@ def _mark(batches: Batches, min_bytes: int) -> Batches:
             )
 
 
-def _cut(batches: Batches, min_bytes: int, choices: int) -> Batches:
-    for batch in arrays.text_batches(batches, MEGABYTE, "data"):
+def _cut(batches: Batches, min_bytes: int, choices: int, by_word: bool) -> Batches:
+    for batch in _as_searched(batches, by_word):
         parts = arrays.text_batches([batch], _CUTTING_BYTES, "data")
         yield pa.concat_batches([_fragments(part, min_bytes, choices) for part in parts])
 

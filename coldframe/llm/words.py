@@ -18,6 +18,7 @@ WHITESPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # The words between `NOT_ALPHANUMERIC`, for Spark's own functions.
 ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+CODE_BYTES = 4
 
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -27,16 +28,21 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def split_words(texts: pa.Array, separators: bytes, fold_case: bool = True) -> tuple[pa.StringArray, np.ndarray]:
-    """The words of all texts laid end to end, and each text's offset among them. Folding lowers A-Z only."""
-    data, bounds = arrays.raw_bytes(texts)
-    content = data.tobytes()
+def word_edges(content: bytes, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each word's first and last byte, in texts that are laid end to end between ``bounds``."""
     inside = np.frombuffer(content.translate(bytes(code not in separators for code in range(256))), bool)
     # Whether a byte continues the word of the byte before it.
-    joined = np.zeros(len(data) + 1, bool)
+    joined = np.zeros(len(content) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
     joined[bounds] = False
-    starts, lasts = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:])
+    return np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:])
+
+
+def split_words(texts: pa.Array, separators: bytes, fold_case: bool = True) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts laid end to end, and each text's offset among them. Folding lowers A-Z only."""
+    data, bounds = arrays.raw_bytes(texts)
+    content = data.tobytes()
+    starts, lasts = word_edges(content, bounds, separators)
     letters = np.frombuffer(content.translate(_LOWER_CASE if fold_case else None, separators), np.uint8)
     return arrays.as_strings(letters, arrays.offsets_of(lasts - starts + 1)), np.searchsorted(starts, bounds)
 
@@ -72,6 +78,12 @@ def _hash_chunks(chunks: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
     return scrambled(scrambled(scrambled(own_bytes) + bytes_left.view(np.uint64)))
 
 
+def word_codes(texts: pa.Array) -> pa.BinaryArray:
+    """Each text as a hash of `CODE_BYTES` bytes per word, with nothing for the white space around them."""
+    words, offsets = split_words(texts, WHITESPACE, fold_case=False)
+    return arrays.as_strings(hash_words(words).astype(f"<u{CODE_BYTES}"), CODE_BYTES * offsets, pa.binary())
+
+
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram hashes of each text, ascending, and each text's offset. Fewer words make one n-gram."""
     words, offsets = split_words(texts, WHITESPACE)

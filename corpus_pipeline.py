@@ -18,6 +18,9 @@ from coldframe.llm.corpus import one_row_per_id, read_table, stored_outcome
 from coldframe.llm.queries import held_out
 from coldframe.operators.joins import sparse_join
 
+# Ordinary prose has about 320 bytes in so many words, so the rule on bytes alone would let many such passages pass.
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop those that are more likely toxic than not."""
@@ -31,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, drop documents of which nothing is left, and recount."""
-    shortened = repeats.remove_repeats(docs)
+    """Cut out every passage of 400 bytes or over 50 words that occurs twice, drop emptied documents, and recount."""
+    shortened = repeats.remove_repeats(docs, min_words=PASSAGE_WORDS)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

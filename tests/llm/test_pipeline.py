@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from coldframe.llm import bpe
 from coldframe.llm.corpus import read_table, stored
-from tests.llm.samples import documents, edited, prose, unruly
+from tests.llm.samples import by_id, documents, edited, prose, unruly
 
 
 def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
@@ -41,5 +41,12 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     assert all(row.ids == tokenizer.encode(row.text).ids and row.n_tokens == len(row.ids) for row in tokens)
 
 
+def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
+    over, fifty = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over} four", f"five {fifty} six", f"seven {fifty} eight"]
+    left = corpus_pipeline.remove_repeated_passages(spark, documents(spark, texts), "")
+    assert [row.text for row in by_id(left)] == ["one  two", "three  four", *texts[2:]]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

@@ -17,18 +17,28 @@ from tests.llm.samples import ODD_TEXTS, by_id, documents, edited, prose, unruly
 FEW_SYMBOLS = st.lists(st.sampled_from([0, 1, 255]), max_size=40).map(bytes)
 
 
-def brute_force(texts, size):
+def windows(data, size, min_words):
+    """The content, start and end of every run of ``size`` bytes and of ``min_words`` words."""
+    for at in range(len(data) - size + 1):
+        yield data[at : at + size], at, at + size
+    if min_words:
+        words, places = data.split(), [word.span() for word in re.finditer(rb"\S+", data)]
+        for at, stop in enumerate(range(min_words, len(words) + 1)):
+            start, end = places[at][0] if at else 0, places[stop - 1][1] if stop < len(words) else len(data)
+            yield tuple(words[at:stop]), start, end
+
+
+def brute_force(texts, size, min_words=None):
     """Each text's spans and remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + size] for data in encoded for at in range(len(data) - size + 1))
+    seen = Counter(content for data in encoded for content, _, _ in windows(data, size, min_words))
     for data in encoded:
         covered = bytearray(len(data))
-        for at in range(len(data) - size + 1):
-            if seen[data[at : at + size]] > 1:
-                covered[at : at + size] = b"x" * size
-        yield [
-            run.span() for run in re.finditer(b"x+", covered)
-        ], bytes(b for b, gone in zip(data, covered) if not gone)
+        for content, start, end in windows(data, size, min_words):
+            if seen[content] > 1:
+                covered[start:end] = b"x" * (end - start)
+        spans = [run.span() for run in re.finditer(b"x+", covered)]
+        yield spans, bytes(b for b, gone in zip(data, covered) if not gone)
 
 
 @given(st.lists(st.tuples(FEW_SYMBOLS, st.integers(1, 3)), min_size=1, max_size=5))
@@ -75,6 +85,25 @@ def test_crowded_anchors_are_cut_again_without_loss(spark, no_broadcasts):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_repeats_of_words_equal_brute_force(spark):
+    rng = random.Random(5)
+    enough, too_few, twice, base = prose(rng, 51), prose(rng, 50), prose(rng, 52), prose(rng, 900)
+    long_word = rng.randbytes(200).hex()
+    texts = [*ODD_TEXTS, base, edited(rng, base, 14), prose(rng, 30_000), f"{twice} and {twice}", "a " * 51, "b " * 52]
+    texts += [f"é {enough} {long_word} 1", f"{long_word}!", f" {enough}\n", enough.replace(" ", "\r\n") + " 2"]
+    texts += [enough.upper(), f"{enough}s", *(f"<{number} {too_few} {number}>" for number in range(300))]
+    rows = by_id(repeats.cut_repeats(unruly(documents(spark, texts)), min_words=51))
+    assert [(list(map(tuple, row.spans)), row.kept) for row in rows] == list(brute_force(texts, 400, 51))
+
+
+def test_crowded_repeats_of_words_are_cut_again_without_loss(spark):
+    rng = random.Random(6)
+    texts = [" ".join([*rng.choices("abc", k=9), *"uvwxyz", *rng.choices("abcd", k=9)]) for _ in range(60)]
+    found = repeats.repeated_spans(documents(spark, texts), min_words=8, crowd_bytes=200)
+    expected = [(doc_id, *span) for doc_id, (spans, _) in enumerate(brute_force(texts, 400, 8)) for span in spans]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_removal_keeps_characters_whole_and_columns_as_they_are(spark):
     passage = prose(random.Random(3), 100)
     # In UTF-8, é and ĩ end alike, and é and è begin alike.
@@ -91,6 +120,7 @@ def test_near_copies_of_megabytes_are_cut_at_every_edit(spark):
     assert [row.text for row in by_id(repeats.remove_repeats(stored(rows)))] == ["<" * 5999, ">" * 5999]
 
 
-def test_unworkable_lengths_are_refused(spark):
-    with pytest.raises(ValueError, match="min_bytes"):
-        repeats.repeated_spans(documents(spark, ["a"]), min_bytes=5)
+@pytest.mark.parametrize("length", ["min_bytes", "min_words"])
+def test_unworkable_lengths_are_refused(spark, length):
+    with pytest.raises(ValueError, match=length):
+        repeats.repeated_spans(documents(spark, ["a"]), **{length: 5})
