@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,8 +72,24 @@ def stored(rows: DataFrame, location: Location | None = None) -> DataFrame:
             conf.set(name, value)
 
 
-def stored_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+def stored_outcome(spark: SparkSession, steps: Callable[[], DataFrame], location: Location | None = None) -> DataFrame:
     """Store what the steps return, and remove the tables that they stored on the way."""
-    location = scratch_location(spark)
+    location = location or scratch_location(spark)
     with scratch_scope(spark):
         return stored(steps(), location)
+
+
+def finished_attempt(folder: Location) -> Location | None:
+    """The table that `stored_once` has written completely below the folder, if there is one."""
+    markers = folder.glob("attempt-*/_SUCCESS")
+    return Location(folder.spark, markers[0].removesuffix("/_SUCCESS")) if markers else None
+
+
+def stored_once(folder: Location, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what the steps return below the folder, unless an earlier run has finished doing so.
+
+    Each attempt has a subfolder of its own, so what a stopped run left behind is neither read nor removed.
+    """
+    if finished := finished_attempt(folder):
+        return folder.spark.read.parquet(finished.pattern)
+    return stored_outcome(folder.spark, steps, folder / f"attempt-{uuid.uuid4().hex}")

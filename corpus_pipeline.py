@@ -4,19 +4,26 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 folder, with the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns that
 they were given. Rows without a ``doc_id`` are dropped, rows that share one count once, and a null or empty text passes
 every filter and ends with no tokens.
+
+    spark-submit corpus_pipeline.py --data /data/corpus --output /data/prepared [--resume]
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldframe.llm import bpe, contamination, jaccard, repeats, toxicity
-from coldframe.llm.corpus import one_row_per_id, read_table, stored_outcome
+from coldframe.llm.corpus import finished_attempt, one_row_per_id, read_table, stored_once
 from coldframe.llm.queries import held_out
 from coldframe.operators.joins import sparse_join
+from coldframe.session import build_session
+from coldframe.sources.files import Location
+from coldframe.sources.scratch import scratch_location
 
 # Ordinary prose has about 320 bytes in so many words, so the rule on bytes alone would let many such passages pass.
 PASSAGE_WORDS = 51
@@ -63,14 +70,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    The results go below ``output``, a folder for each stage, or else to scratch space. An ``output`` that already holds
+    a result is refused, as it may stem from other documents. With ``resume``, the run goes on from those results.
+    """
+    folder = Location(spark, output) if output else scratch_location(spark)
+    if not resume and any(finished_attempt(folder / name) for name, _ in STAGES):
+        raise FileExistsError(f"{output} holds results of an earlier run: resume it, or choose another folder")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored_outcome(spark, partial(stage, spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_once(folder / name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder for each stage's result")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished there")
+    options = parser.parse_args(arguments)
+
+    spark = build_session()
+    run(spark, options.data, options.output, options.resume)
+    for name, _ in STAGES:
+        result = finished_attempt(Location(spark, options.output) / name)
+        print(f"{name}: {spark.read.parquet(result.pattern).count()} documents in {result.path}")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     return sparse_join(rows, rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
+
+
+if __name__ == "__main__":
+    main()

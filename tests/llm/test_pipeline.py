@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,5 +49,32 @@ def test_a_passage_of_over_fifty_words_goes_however_short_they_are(spark):
     assert [row.text for row in by_id(left)] == ["one  two", "three  four", *texts[2:]]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 0")
+
+    def stop_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.col("doc_id") > (F.raise_error("stopped") if calls.count("second") == 1 else 1))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", stop_once)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    documents(spark, list("abcd")).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/prepared [1]"]
+
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+    capsys.readouterr()
+    corpus_pipeline.main([*arguments, "--resume"])
+    assert calls == ["first", "second", "second"]
+    report = capsys.readouterr().out.splitlines()
+    assert [line.partition(" in ")[0] for line in report] == ["first: 3 documents", "second: 2 documents"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
