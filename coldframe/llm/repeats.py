@@ -52,7 +52,7 @@ def repeated_spans(
     no span. ``crowd_bytes`` is the most text that one anchor may bring to a task; it never changes the result.
 
     With ``min_words``, a repeated run of that many words is covered too, however few bytes it has and whatever white
-    space parts them. If it opens or closes a text, the white space at that end goes with it.
+    space parts them. So is the white space between two such runs, or between one and either end of its text.
     """
     if min_bytes not in _ALLOWED_MIN_BYTES:
         raise ValueError(f"min_bytes must be from {_ALLOWED_MIN_BYTES[0]} to {_ALLOWED_MIN_BYTES[-1]}")

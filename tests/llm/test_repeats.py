@@ -104,6 +104,13 @@ def test_crowded_repeats_of_words_are_cut_again_without_loss(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_no_white_space_is_left_between_repeats_of_words(spark):
+    one, other = (prose(random.Random(seed), 8) for seed in (7, 8))
+    texts = [f"a {one} b", f"c {other} d", f"e {one} \n{other} f", f" {other}\n{one}\n", " "]
+    left = repeats.remove_repeats(documents(spark, texts), min_words=8)
+    assert dict(left.collect()) == {0: "a  b", 1: "c  d", 2: "e  f", 4: " "}
+
+
 def test_removal_keeps_characters_whole_and_columns_as_they_are(spark):
     passage = prose(random.Random(3), 100)
     # In UTF-8, é and ĩ end alike, and é and è begin alike.
