@@ -20,6 +20,7 @@ from coldframe.llm.arrays import MEGABYTE, Batches
 from coldframe.llm.corpus import one_row_per_id, stored, use_small_batches
 from coldframe.llm.warc_records import PAGE_ID, format_record, parse_records
 from coldframe.operators.joins import lookup, sparse_join
+from coldframe.session import side_by_side
 from coldframe.sources.files import Location
 
 MIN_REVISIT_BYTES = 100
@@ -27,6 +28,7 @@ FILE_MEGABYTES = 32
 
 _HEADER_BYTES = 600
 _COMPRESSION_LEVEL = 3
+_RENAMES_AT_ONCE = 32
 _RECORD_FIELDS = {
     "page_id": "long",
     "url": "string",
@@ -80,8 +82,7 @@ def write_archives(
     stamp = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     chunks = records.mapInArrow(partial(_compress, date=stamp), "chunk binary").select(F.col("chunk").cast("string"))
     chunks.write.option("maxRecordsPerFile", file_megabytes).text(path, compression="none", lineSep="\0")
-    for part in Location(records.sparkSession, path).glob("part-*.txt"):
-        Location(records.sparkSession, part).rename(f"{part.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(Location(records.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -111,6 +112,18 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _name_as_archives(folder: Location) -> None:
+    """Rename the writer's files, many at once: on an object store each rename is a copy that takes its time."""
+
+    def rename(share: list[str]) -> None:
+        for part in share:
+            Location(folder.spark, part).rename(f"{part.removesuffix('.txt')}.warc.gz")
+
+    if parts := folder.glob("part-*.txt"):
+        threads = min(len(parts), _RENAMES_AT_ONCE)
+        side_by_side(folder.spark, *(partial(rename, parts[first::threads]) for first in range(threads)))
+
+
 def _compress(batches: Batches, date: str) -> Batches:
     """About a megabyte of records per row, without the zero byte at the end."""
     member = partial(gzip.compress, compresslevel=_COMPRESSION_LEVEL, mtime=0)
