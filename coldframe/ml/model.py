@@ -7,10 +7,12 @@ from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldframe.ml.trees import forest_nodes, forest_probability
 from coldframe.sources.commits import Version, latest_version, new_folder, publish
 from coldframe.sources.files import Location
 
@@ -51,8 +53,7 @@ class Model:
         A classifier that gives only margins gets their logistic as its probability; only then is ``margin`` not null.
         One that gives neither has a null probability. An absent feature column counts as all null.
         """
-        absent = {name: F.lit(None).cast("double") for name in self.metadata.features if name not in rows.columns}
-        scored = self.pipeline.transform(rows.withColumns(absent))
+        scored = self.pipeline.transform(self._with_every_feature(rows))
 
         def output(param: str) -> str | None:
             return self.classifier.getOrDefault(param) if self.classifier.hasParam(param) else None
@@ -69,6 +70,23 @@ class Model:
         answers = pred.cast("int").alias("pred"), probability.alias("proba_irrigar"), margin.alias("margin")
         return scored.select(*rows.columns, *answers)
 
+    def score_in_bulk(self, rows: DataFrame) -> DataFrame:
+        """The answers of ``score``, for many rows: a forest takes a moment to unpack, and then far less per row."""
+        forest = self.classifier
+        if not isinstance(forest, RandomForestClassificationModel) or forest.numClasses != 2:
+            return self.score(rows)
+        nodes = forest_nodes(rows.sparkSession, forest)
+        if nodes["by_category"].any():
+            return self.score(rows)
+        prepared = PipelineModel(self.pipeline.stages[:-1]).transform(self._with_every_feature(rows))
+        scored = prepared.withColumn("proba_irrigar", forest_probability(nodes, forest.getFeaturesCol()))
+        answers = F.expr("int(proba_irrigar > 0.5) AS pred"), "proba_irrigar", F.expr("double(NULL) AS margin")
+        return scored.select(*rows.columns, *answers)
+
+    def _with_every_feature(self, rows: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None).cast("double") for name in self.metadata.features if name not in rows.columns}
+        return rows.withColumns(absent)
+
 
 def save_model(model: Model, location: Location) -> None:
     """Commit the pipeline and its metadata together. They supersede the earlier ones only once both are complete."""

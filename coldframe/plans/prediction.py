@@ -131,7 +131,7 @@ def _log_once(store: Store, entries: DataFrame, model: Model) -> DataFrame:
 def score_history(store: Store, model_at: Location, gate: float = CONFIDENCE_GATE) -> DataFrame:
     """Log the model's answer for every complete aligned row of the history, once per model version."""
     model = load_model(model_at)
-    entries = log_entries(model.score(training_rows(views.aligned(store))), model, horizon=F.lit(0))
+    entries = log_entries(model.score_in_bulk(training_rows(views.aligned(store))), model, horizon=F.lit(0))
     return _log_once(store, entries, model).select(
         "estufa_id",
         F.col("timestamp_predicao").alias("bucket_ts"),
