@@ -22,7 +22,7 @@ from coldframe.sources.store import Store
 def copy_rows(store: Store, source: DataFrame, spec: TableSpec = READINGS) -> DataFrame:
     """Append the source's rows whose ids the store lacks, in one commit; return the whole table afterwards."""
     table = store.table(spec)
-    table.append(unseen(source, table, ["id"]))
+    table.append_copy(unseen(source, table, ["id"]))
     return table.read()
 
 

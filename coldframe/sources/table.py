@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from datetime import datetime, timezone
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldframe.functions.timestamps import utc_date
@@ -21,6 +22,8 @@ DAY_FOLDER = "day"
 WITHDRAWN = "withdrawn"
 
 _LANES_PER_DAY = 32
+_DAYS_PER_TASK = 16
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _FOLD_AT = 8
 _FILE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
@@ -85,6 +88,10 @@ class Table:
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         return self._add(rows, "append", mark)
 
+    def append_copy(self, rows: DataFrame) -> DataFrame:
+        """``append`` for many rows that are stored elsewhere. Their times are read first, which may save a shuffle."""
+        return self._add(rows, "append", None, self._grouped_by_day(rows))
+
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         return self._write(rows, "replace", mark, self.version().folders)
 
@@ -98,7 +105,8 @@ class Table:
         """Drop the rows timed before ``cutoff``. Once all rows are in daily folders, only one day is rewritten."""
         kept, version = F.col(self.spec.day_of) >= cutoff, self.version()
         if version.keeps_initial_rows and self._has_initial_rows():
-            self.replace(self.read().where(kept))
+            rows = self.read().where(kept)
+            self._write(rows, "replace", None, version.folders, self._grouped_by_day(rows))
         else:
             day = cutoff.astimezone(timezone.utc).date().isoformat()
             self._write(
@@ -146,12 +154,20 @@ class Table:
         rows = self._newest(folders, initial, ddl)
         return (rows.where(f"{WITHDRAWN} IS NOT TRUE") if self.spec.key else rows).drop(WITHDRAWN)
 
-    def _add(self, rows: DataFrame, kind: str, mark: int | None) -> DataFrame:
+    def _grouped_by_day(self, rows: DataFrame) -> bool:
+        """Whether the tasks that read the rows hold so few days each that they can write the daily files themselves."""
+        if not self.spec.day_of:
+            return False
+        files = rows.select(F.spark_partition_id().alias("task"), utc_date(self.spec.day_of).alias("day")).distinct()
+        n_files, n_tasks, n_days = files.selectExpr("count(*)", "count(DISTINCT task)", "count(DISTINCT day)").first()
+        return n_files <= _DAYS_PER_TASK * n_tasks + n_days
+
+    def _add(self, rows: DataFrame, kind: str, mark: int | None, grouped: bool = False) -> DataFrame:
         """Write, then fold a day's eight newest folders into one, eight such folds into one again, and so on.
 
         A day of 2,880 micro-batches so has under thirty folders, and each of its rows is rewritten three times at most.
         """
-        written = self._write(rows, kind, mark)
+        written = self._write(rows, kind, mark, (), grouped)
         for level in count():
             young = [folder for folder in self.version().folders if _level(folder) <= level]
             per_day = Counter(_day(folder) for folder in young if _level(folder) == level)
@@ -160,9 +176,14 @@ class Table:
                 return written
             self._write(self._newest(crowded), f"fold{level + 1}", None, crowded)
 
-    def _write(self, rows: DataFrame, kind: str, mark: int | None, superseded: Collection[str] = ()) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, mark: int | None, superseded: Collection[str] = (), grouped: bool = False
+    ) -> DataFrame:
         writer = rows.write
-        if self.spec.day_of:
+        if grouped:
+            dated = rows.withColumn(DAY_FOLDER, utc_date(self.spec.day_of))
+            writer = dated.write.partitionBy(DAY_FOLDER).option("parquet.compression", "zstd")
+        elif self.spec.day_of:
             # Each day is dealt into a few lanes, so a busy one is written by many tasks and a quiet one makes few
             # files. Rebalancing splits further whatever is still too large.
             lane = F.pmod(F.hash(self.spec.day_of), F.lit(_LANES_PER_DAY))
@@ -171,7 +192,8 @@ class Table:
             writer = dealt.sortWithinPartitions(DAY_FOLDER, self.spec.day_of).write.partitionBy(DAY_FOLDER)
         old = self.version()
         commit = new_folder(self.location, old.number + 1, kind)
-        writer.format(self.spec.format).options(**_FILE_OPTIONS).save((self.location / commit).path)
+        with _several_open_files(rows.sparkSession) if grouped else nullcontext():
+            writer.format(self.spec.format).options(**_FILE_OPTIONS).save((self.location / commit).path)
 
         written = self._list(commit)
         folders = sorted({*old.folders, *written}.difference(superseded))
@@ -180,6 +202,17 @@ class Table:
         return self._read(written, ddl=rows.schema.toDDL())
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let each writing task keep a file open per day. With only one, it sorts all of its rows first, and spills."""
+    before = spark.conf.get(_OPEN_FILES)
+    spark.conf.set(_OPEN_FILES, _DAYS_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def _after(version: Version, number: int) -> list[str]:
     return [folder for folder in version.folders if describe_folder(folder)[0] > number]
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from coldframe.domain import TrailingWindow
@@ -182,6 +183,29 @@ def test_nightly_upkeep_backs_up_first_and_never_leaves_an_orphan(source, monkey
     assert_same_rows(store.read(ALERTS), raised)
 
 
+def test_nightly_upkeep_neither_shuffles_nor_sorts_readings_that_are_grouped_by_day(spark, source, monkeypatch):
+    store, save, plans = source.branch(), DataFrameWriter.save, []
+
+    def note_plan(writer, path):
+        if "/leituras/" in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_plan)
+    storage.nightly_maintenance(store, store.location / "backups", AS_OF)
+    assert len(plans) == 2 and not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert store.table(READINGS).days() == ["2024-06-18", "2025-06-15", "2025-06-18"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_copy_of_scattered_days_still_makes_few_files(spark, tmp_path):
+    spec = TableSpec("notes", fields(id="bigint", at="timestamp"), day_of="at")
+    scattered = spark.range(400, numPartitions=10).selectExpr("id", "timestamp_seconds(id % 40 * 86400) AS at")
+    copied = storage.copy_rows(Store(spark, tmp_path), scattered, spec)
+    assert_same_rows(copied, scattered)
+    assert len(copied.inputFiles()) == 40
+
+
 def test_an_alert_that_was_acted_on_blocks_expiry(source):
     write_tables(Path(source.location.path), acoes_controle=[{"id": 1, "alerta_id": 1}])
     alerts.raise_range_alerts(source)
