@@ -29,6 +29,23 @@ def by_channel(channels: Sequence[str] = CHANNELS) -> dict[str, str]:
     return {channel: f"channel = '{channel}'" for channel in channels}
 
 
+def _id_bits(grid: Grid) -> int:
+    return 63 - (grid.bucket_seconds * MICROS).bit_length()
+
+
+def _ranked(readings: DataFrame, grid: Grid) -> DataFrame:
+    """Add ``bucket_ts``, ``_id_high``, and a ``_rank`` that orders the readings which agree in both."""
+    width, id_bits = grid.bucket_seconds * MICROS, _id_bits(grid)
+    id_mask = f"{2**id_bits - 1}L"
+    return readings.withColumns(
+        {
+            "bucket_ts": floor_time("timestamp_leitura", grid.bucket_seconds),
+            "_id_high": F.expr(f"id & ~{id_mask}"),
+            "_rank": F.expr(f"shiftleft(pmod(unix_micros(timestamp_leitura), {width}L), {id_bits}) | (id & {id_mask})"),
+        }
+    )
+
+
 def thin_readings(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Keep only each sensor's last reading per bucket, which is all that alignment needs, before anything is joined.
 
@@ -37,17 +54,9 @@ def thin_readings(readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
     The id's high bits join the grouping key. Where ids lie very far apart, a bucket therefore keeps several readings,
     spread over all tasks, and ``reduce_readings`` picks among them.
     """
-    width = grid.bucket_seconds * MICROS
-    id_bits = 63 - width.bit_length()
+    id_bits = _id_bits(grid)
     id_mask = f"{2**id_bits - 1}L"
-    ranked = readings.withColumns(
-        {
-            "bucket_ts": floor_time("timestamp_leitura", grid.bucket_seconds),
-            "_id_high": F.expr(f"id & ~{id_mask}"),
-            "_rank": F.expr(f"shiftleft(pmod(unix_micros(timestamp_leitura), {width}L), {id_bits}) | (id & {id_mask})"),
-        }
-    )
-    last = ranked.groupBy("sensor_id", "bucket_ts", "_id_high")
+    last = _ranked(readings, grid).groupBy("sensor_id", "bucket_ts", "_id_high")
     return last.agg(F.max("_rank").alias("_rank"), F.max_by("valor", "_rank").alias("valor")).selectExpr(
         f"_id_high | (_rank & {id_mask}) AS id",
         "sensor_id",
@@ -89,6 +98,25 @@ def cell_values(cells: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFra
     return cells.withColumns({channel: F.col(f"{channel}.valor") for channel in channels})
 
 
+def channel_values(thinned: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """The values of the ``channel_cells`` of thinned readings, found without sorting the readings.
+
+    Thinning leaves a greenhouse's bucket one reading per sensor, each in another task, where there is nothing to
+    combine. So they travel as narrow rows and are hashed by rank. Only the rows that this leaves, one per bucket unless
+    ids lie very far apart, are compared as structs.
+    """
+
+    def latest(channel: str) -> Column:
+        own = f"FILTER (WHERE channel = '{channel}')"
+        rank, value = f"max(_rank) {own}", f"max_by(double(valor), _rank) {own}"
+        order = f"shiftright({rank}, {_id_bits(grid)}) AS micros, _id_high, {rank} AS rank"
+        return F.expr(f"if({rank} IS NULL, NULL, struct({order}, {value} AS valor)) AS {channel}")
+
+    block = ["estufa_id", "bucket_ts", "_id_high"]
+    blocks = _ranked(thinned, grid).repartition(*block).groupBy(*block).agg(*map(latest, CHANNELS))
+    return cell_values(blocks.groupBy("estufa_id", "bucket_ts").agg(*[F.max(name).alias(name) for name in CHANNELS]))
+
+
 def forward_fill(rows: DataFrame, window: WindowSpec, limit: int, columns: Sequence[str] = CHANNELS) -> DataFrame:
     """Carry each column's last observed value over at most ``limit`` following rows, however far apart in time."""
     running = so_far(window)
@@ -118,14 +146,14 @@ def soil_series(soil_readings: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 
 def align(readings: DataFrame, grid: Grid = Grid(), span_minutes: int | None = None) -> DataFrame:
-    """(estufa_id, bucket_ts, six channels), forward-filled, from readings with their ``estufa_id`` and ``channel``.
+    """(estufa_id, bucket_ts, six channels), forward-filled, from thinned readings with ``estufa_id`` and ``channel``.
 
     If the readings are known to span no more than ``span_minutes`` and that fits one slice, there are no seams to mend.
     """
+    rows = channel_values(readings, grid)
     if span_minutes is not None and span_minutes * 60 <= grid.slice_seconds:
-        rows = cell_values(channel_cells(readings, grid))
         return forward_fill(rows, Window.partitionBy("estufa_id").orderBy("bucket_ts"), grid.fill_limit)
-    return fill_history(bucket_history(readings, grid), grid)
+    return fill_history(slice_cells(rows, grid), grid)
 
 
 def latest_row(frame: DataFrame) -> DataFrame:

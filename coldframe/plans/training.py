@@ -51,7 +51,7 @@ class Trained:
     dataset: DataFrame
 
     def scored_rows(self) -> DataFrame:
-        return self.model.score(self.dataset).select(*ROW_KEY, LABEL, "split", "pred", "proba_irrigar")
+        return self.model.score_in_bulk(self.dataset).select(*ROW_KEY, LABEL, "split", "pred", "proba_irrigar")
 
 
 def fit_irrigation_model(aligned: DataFrame, threshold: float = SOIL_THRESHOLD) -> Trained:

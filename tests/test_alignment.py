@@ -18,7 +18,7 @@ from coldframe.queries.common import AS_OF
 from coldframe.sources.catalog import READINGS
 from coldframe.sources.store import Store
 from coldframe.sources.table import MissingTableError
-from tests.builders import NOW, ago, registry, store_with, write_tables
+from tests.builders import NOW, ago, registry, sensor_id, store_with, write_tables
 from tests.compare import assert_same_rows
 from tests.conftest import Stopped
 
@@ -32,6 +32,23 @@ def test_the_fill_limit_counts_rows_and_not_time(spark, tmp_path):
     assert [row.temp_ar for row in rows] == [None, *range(20, 31)]
 
 
+def test_sensors_of_one_channel_compete_by_time_then_id_without_a_sort_of_the_readings(spark, tmp_path):
+    first, second, far = sensor_id("luz"), 999, 2**60
+    sensors = registry()["sensores"]
+    sensors += [{**sensor, "id": second} for sensor in sensors if sensor["id"] == first]
+    measured = [(far, first, 89, 1), (-far, second, 88, 2), (far + 1, first, 50, 3), (7, second, 50, 4)]
+    measured += [(8, first, 20, 5), (9, second, 20, 6)]
+    readings = [
+        {"id": number, "sensor_id": sensor, "timestamp_leitura": ago(seconds=age), "valor": value}
+        for number, sensor, age, value in measured
+    ]
+    rows = views.aligned(Store(spark, store_with(tmp_path, sensores=sensors, leituras=readings)))
+    assert [row.luz for row in rows.orderBy("bucket_ts").collect()] == [2, 3, 6]
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    by_channel = [line for line in plan if "Aggregate(" in line and "channel#" in line]
+    assert by_channel and all("HashAggregate" in line for line in by_channel)
+
+
 @pytest.mark.parametrize("grid", [Grid(1, 0), Grid(45, 3), Grid(86_400, 25)], ids=str)
 def test_any_grid_agrees_with_pandas(spark, unruly_fleet, grid):
     store = Store(spark, unruly_fleet)
