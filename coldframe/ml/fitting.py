@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LinearSVC, RandomForestClassificationModel, RandomForestClassifier
@@ -18,6 +18,7 @@ from coldframe.domain import FEATURES, LABEL, SEED, SOIL_THRESHOLD
 from coldframe.ml.dataset import ROW_KEY
 from coldframe.ml.model import Metadata, Model
 from coldframe.ml.split import UnusableDatasetError, fold_number
+from coldframe.ml.trees import cut_to_depth, forest_nodes, forest_probability
 from coldframe.session import side_by_side
 
 _EDGES_PER_CLASS = 16
@@ -53,6 +54,10 @@ class _Forest(RandomForestClassifier):
         return _ForestModel(java_model)
 
 
+def _n_tasks(n_rows: int) -> int:
+    return max(min(_TASKS_FOR_FEW_ROWS, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
+
+
 def lay_out(rows: DataFrame) -> DataFrame:
     """Deal materialized training rows into even, ordered partitions that depend on the rows alone.
 
@@ -62,8 +67,7 @@ def lay_out(rows: DataFrame) -> DataFrame:
     n_rows = rows.count()
     if not n_rows:
         raise UnusableDatasetError("there are no rows to train on")
-    tasks = max(min(_TASKS_FOR_FEW_ROWS, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK, 1)
-    return rows.repartition(tasks, *ROW_KEY).sortWithinPartitions(*rows.columns)
+    return rows.repartition(_n_tasks(n_rows), *ROW_KEY).sortWithinPartitions(*rows.columns)
 
 
 def _named(features: Sequence[str], step: str) -> list[str]:
@@ -137,20 +141,34 @@ def fit_linear_svm(train: DataFrame, threshold: float = SOIL_THRESHOLD) -> Model
     return _as_model([*stages, fitted], FEATURES, threshold, {"max_iter": _SVM_ITERATIONS})
 
 
+def _forests_at_once(dataset: DataFrame) -> int:
+    """Several while one alone would leave cores idle, and a single one once its own tasks fill the cluster."""
+    cores = dataset.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(_FORESTS_AT_ONCE, _FORESTS_AT_ONCE * cores // _n_tasks(dataset.count())))
+
+
 def cross_validate(dataset: DataFrame, sizes: Sequence[ForestSize], folds: int = 3) -> dict[ForestSize, int]:
-    """For each size, how many rows from ``lay_out`` a forest fitted on the other folds predicts rightly."""
+    """For each size, how many rows from ``lay_out`` a forest fitted on the other folds predicts rightly.
+
+    Forests that differ only in depth share their upper levels, so those are grown once.
+    """
+    spark = dataset.sparkSession
+    families = [list(family) for _, family in groupby(sorted(set(sizes), reverse=True), lambda size: size.n_trees)]
 
-    def n_correct(size: ForestSize, train: DataFrame, held_out: DataFrame) -> int:
-        return _grow(train, size).transform(held_out).where(F.col("prediction") == F.col(LABEL)).count()
+    def n_correct(family: list[ForestSize], train: DataFrame, held_out: DataFrame) -> dict[ForestSize, int]:
+        nodes = forest_nodes(spark, _grow(train, max(family)))
+        scores = [forest_probability(cut_to_depth(nodes, size.max_depth), "_features") for size in family]
+        hits = [F.count_if((score > 0.5).cast("int") == F.col(LABEL)) for score in scores]
+        return dict(zip(family, held_out.agg(*hits).first()))
 
-    def trials(fold: int) -> list[Callable[[], int]]:
+    def trials(fold: int) -> list[Callable[[], dict[ForestSize, int]]]:
         held_out = fold_number(folds) == fold
         prepared = PipelineModel(_forest_inputs(dataset.where(~held_out), FEATURES)).transform(dataset)
-        return [partial(n_correct, size, prepared.where(~held_out), prepared.where(held_out)) for size in sizes]
+        return [partial(n_correct, family, prepared.where(~held_out), prepared.where(held_out)) for family in families]
 
-    per_fold = side_by_side(dataset.sparkSession, *[partial(trials, fold) for fold in range(folds)])
-    counts = side_by_side(dataset.sparkSession, *chain(*per_fold), at_once=_FORESTS_AT_ONCE)
-    return {size: sum(counts[place :: len(sizes)]) for place, size in enumerate(sizes)}
+    per_fold = side_by_side(spark, *[partial(trials, fold) for fold in range(folds)])
+    counts = side_by_side(spark, *chain(*per_fold), at_once=_forests_at_once(dataset))
+    return {size: sum(found.get(size, 0) for found in counts) for size in sizes}
 
 
 def feature_importance(spark: SparkSession, model: Model) -> DataFrame:

@@ -31,6 +31,25 @@ def forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -
         return nodes.toArrow().to_pandas().sort_values(["tree", "id"], ignore_index=True)
 
 
+def cut_to_depth(nodes: pd.DataFrame, max_depth: int) -> pd.DataFrame:
+    """The forest that the same rows and seed give when growth stops at ``max_depth``.
+
+    Trees grow level by level, so that is the top of the deeper forest. As in any fitted tree, two sibling leaves of one
+    class give way to their parent.
+    """
+    root = np.arange(len(nodes)) - nodes["id"].to_numpy()
+    left, right = root + nodes["left"].to_numpy(), root + nodes["right"].to_numpy()
+    is_leaf, depth = nodes["left"].to_numpy() < 0, np.zeros(len(nodes), int)
+    majority = np.stack(nodes["class_counts"].tolist()).argmax(axis=1)
+    parents_first = np.flatnonzero(~is_leaf)
+    for node in parents_first:
+        depth[left[node]] = depth[right[node]] = depth[node] + 1
+    for node in parents_first[::-1]:
+        agreeing = is_leaf[left[node]] and is_leaf[right[node]] and majority[left[node]] == majority[right[node]]
+        is_leaf[node] = agreeing or depth[node] >= max_depth
+    return nodes.assign(left=nodes["left"].mask(is_leaf, -1), right=nodes["right"].mask(is_leaf, -1))
+
+
 def forest_probability(nodes: pd.DataFrame, features: str) -> Column:
     """The probability of class 1 for a column of feature vectors, exactly as the forest itself gives it.
 

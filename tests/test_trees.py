@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from coldframe.domain import FEATURES, LABEL
 from coldframe.ml import fitting
 from coldframe.ml.fitting import ForestSize
+from coldframe.ml.split import fold_number
 from coldframe.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
@@ -33,3 +35,18 @@ def test_scoring_in_bulk_gives_the_same_answers_without_going_row_by_row(rows, m
 def test_other_classifiers_score_in_bulk_as_usual(rows):
     model = fitting.fit_linear_svm(fitting.lay_out(rows))
     assert_same_rows(model.score_in_bulk(rows), model.score(rows))
+
+
+def test_cross_validation_grows_each_level_once_and_counts_as_separate_forests_do(rows, monkeypatch):
+    dataset, sizes = fitting.lay_out(rows), [ForestSize(3, 2), ForestSize(3, 7), ForestSize(6, 4), ForestSize(6, 7)]
+    expected, grow, grown = dict.fromkeys(sizes, 0), fitting._grow, []
+    for fold in range(2):
+        held_out = fold_number(2) == fold
+        prepared = PipelineModel(fitting._forest_inputs(dataset.where(~held_out), FEATURES)).transform(dataset)
+        for size in sizes:
+            answered = grow(prepared.where(~held_out), size).transform(prepared.where(held_out))
+            expected[size] += answered.where(F.col("prediction") == F.col(LABEL)).count()
+
+    monkeypatch.setattr(fitting, "_grow", lambda train, size: grown.append(size) or grow(train, size))
+    assert fitting.cross_validate(dataset, sizes, folds=2) == expected
+    assert sorted(grown) == [ForestSize(3, 7)] * 2 + [ForestSize(6, 7)] * 2
