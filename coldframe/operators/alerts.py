@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldframe.domain import ALERTS_PER_HOUR
 from coldframe.functions.text import crop_name, trim
 from coldframe.functions.timestamps import DAY, HOUR, period_number, utc_date
-from coldframe.operators.joins import lookup
-from coldframe.operators.sequences import SLICE, quantile_cuts, runs, slice_by_time
+from coldframe.operators.joins import fits_broadcast, lookup, prefilter, slice_together
+from coldframe.operators.sequences import SLICE, runs
 from coldframe.sources.scratch import materialize
 
 # The periods and seasons that a crop range may name, and the words for "any of them".
@@ -24,6 +26,21 @@ def _side(low: str, high: str) -> Column:
     return F.expr(f"CASE WHEN valor < {low} THEN 'below' WHEN valor > {high} THEN 'above' END")
 
 
+def _with_plausible_range(readings: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Readings with their sensor's range. Those of a sensor that never leaves it may be left out.
+
+    A registry that is too large to broadcast first meets each sensor's extremes, so that only the readings of sensors
+    with an implausible one can need a shuffle.
+    """
+    if fits_broadcast(ranges):
+        return lookup(readings, ranges, "sensor_id")
+    extremes = readings.groupBy("sensor_id").agg(F.min("valor").alias("lowest"), F.max("valor").alias("highest"))
+    broken = ranges.join(extremes, "sensor_id").where("lowest < valor_esperado_min OR highest > valor_esperado_max")
+    broken = materialize(broken.select(*ranges.columns))
+    suspect = readings if fits_broadcast(broken) else prefilter(readings, broken, ["sensor_id"])
+    return lookup(suspect, broken, "sensor_id")
+
+
 def range_alerts(
     readings: DataFrame,
     sensors: DataFrame,
@@ -39,7 +56,7 @@ def range_alerts(
         "id AS tipo_sensor_id", "valor_min AS valor_esperado_min", "valor_max AS valor_esperado_max"
     )
     ranges = lookup(sensors, bounds, "tipo_sensor_id").selectExpr("id AS sensor_id", *bounds.columns)
-    outside = lookup(readings, ranges, "sensor_id").select(
+    outside = _with_plausible_range(readings, ranges).select(
         F.col("id").alias("leitura_id"),
         "sensor_id",
         F.col("timestamp_leitura").alias("timestamp_alerta"),
@@ -48,7 +65,7 @@ def range_alerts(
         F.col("valor").alias("valor_lido"),
         *[F.col(name).try_cast("decimal(10,4)").alias(name) for name in ("valor_esperado_min", "valor_esperado_max")],
     )
-    outside = outside.where("side IS NOT NULL")
+    outside = materialize(outside.where("side IS NOT NULL"))
     if raised is None:
         outside = outside.withColumn("known", F.lit(False))
     else:
@@ -117,32 +134,35 @@ def crop_range_alerts(readings: DataFrame, sensors: DataFrame, greenhouses: Data
         F.col("id").alias("estufa_id"), crop_name("tipo_cultura").alias("crop"), "latitude", "longitude"
     )
     sited = lookup(sensors, sites, "estufa_id").selectExpr("id AS sensor_id", "tipo_sensor_id", *sites.columns)
-    sliced = slice_by_time(readings, "timestamp_leitura", HOUR, quantile_cuts(readings, "timestamp_leitura"))
-    instants = sliced.groupBy("sensor_id", "timestamp_leitura", SLICE)
-    instants = instants.agg(F.max("id").alias("id"), F.max_by("valor", "id").alias("valor"))
-    situated = lookup(instants, sited, "sensor_id").select("*", _situation("crop", _local_period(), _local_season()))
+    series = readings.select("id", "sensor_id", "timestamp_leitura", "valor")
+    sliced, sited = slice_together(series, sited, "sensor_id", "timestamp_leitura")
+    in_order = Window.partitionBy("sensor_id", SLICE).orderBy("timestamp_leitura", "id")
+    retried = F.lead("timestamp_leitura").over(in_order).eqNullSafe(F.col("timestamp_leitura"))
+    instants = sliced.withColumn("retried", retried).where("NOT retried").join(sited, ["sensor_id", SLICE])
+    situated = instants.select("*", _situation("crop", _local_period(), _local_season()))
 
     judged = lookup(situated, materialize(_range_by_situation(ranges)), "situation").withColumns(
         {
             "side": F.coalesce(_side("valor_min_ideal", "valor_max_ideal"), F.lit("inside")),
             "critical": F.isnotnull(_side("valor_min_critico", "valor_max_critico")),
-            "opener": F.struct("timestamp_leitura", "id", "valor", "valor_min_ideal", "valor_max_ideal"),
             "lowest": F.col("valor"),
             "highest": F.col("valor"),
         }
     )
-    measures = {"critical": F.max, "opener": F.min, "lowest": F.min, "highest": F.max}
+    # As one struct, the first reading's columns would make the aggregate sort all readings again.
+    opener = dict.fromkeys(("id", "valor", "valor_min_ideal", "valor_max_ideal"), partial(F.min_by, ord="started_at"))
+    measures = {"critical": F.max, "lowest": F.min, "highest": F.max, **opener}
     stretches = runs(judged, ["sensor_id", "estufa_id", "crop"], "timestamp_leitura", "side", measures)
     return stretches.where("side <> 'inside'").selectExpr(
-        "opener.id AS leitura_id",
+        "id AS leitura_id",
         "sensor_id",
         "estufa_id",
         "crop",
         "side",
         "if(critical, 'critical', 'warning') AS severidade",
-        "opener.valor AS valor_lido",
-        "opener.valor_min_ideal AS valor_esperado_min",
-        "opener.valor_max_ideal AS valor_esperado_max",
+        "valor AS valor_lido",
+        "valor_min_ideal AS valor_esperado_min",
+        "valor_max_ideal AS valor_esperado_max",
         "if(side = 'below', lowest, highest) AS worst_value",
         "n_rows AS n_readings",
         "started_at AS timestamp_alerta",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldframe.functions.timestamps import HOUR, seconds_between
-from coldframe.operators.sequences import SLICE, slice_by_time, so_far
+from coldframe.operators.sequences import SLICE, quantile_cuts, slice_at_cuts, slice_by_time, so_far
 from coldframe.session import shuffle_partitions
 from coldframe.sources.files import reads_at_most
 
@@ -19,6 +19,7 @@ _HOT_KEY_SAMPLE = 0.01
 _FEWEST_SIGHTINGS = 4
 _MOST_HOT_KEYS = 1000
 _SALTS_PER_PARTITION = 16
+_SALTS_PER_SLICE = 4
 _FILTER_SLOTS = 1 << 21
 
 
@@ -69,6 +70,18 @@ def lookup(
     return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
+def slice_together(series: DataFrame, dimension: DataFrame, on: str, time: str) -> tuple[DataFrame, DataFrame]:
+    """Shuffle the series by key and ``SLICE``; return them, and the dimension with its rows repeated for each slice.
+
+    Their join on those two columns and every window within a slice then share that one shuffle. A key that would fill
+    over a quarter of a partition is cut at quantiles of the time. The others are one slice, and have no seams to mend.
+    """
+    cuts, is_long = quantile_cuts(series, time), _salts_per_key(series, on) > _SALTS_PER_SLICE
+    slices = F.sequence(F.lit(0), F.when(is_long, len(cuts)).otherwise(0))
+    sliced = slice_at_cuts(series, time, cuts, is_long).repartition(on, SLICE)
+    return sliced, dimension.withColumn(SLICE, F.explode(slices)).hint("merge")
+
+
 def _with_slot(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add ``_slot``, which is null only for facts that match no ``wanted`` row, without shuffling any.
 

@@ -58,6 +58,12 @@ def slice_by_time(series: DataFrame, time: str, seconds: int, cuts: Sequence[flo
     )
 
 
+def slice_at_cuts(series: DataFrame, time: str, cuts: Sequence[float], is_long: Column) -> DataFrame:
+    """Add ``SLICE``: how many of the cuts a row has reached if its series ``is_long``, and 0 otherwise."""
+    part = F.coalesce(F.when(is_long, F.col("_part")), F.lit(0))
+    return _with_part(series, time, cuts).select(*series.columns, part.alias(SLICE))
+
+
 def look_back(series: DataFrame, keys: Sequence[str], order: Column | str, reach: int, derive: Derive) -> DataFrame:
     """Apply ``derive(rows, window)``, whose result for a row may depend on the ``reach`` rows before it at most.
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from datetime import datetime, timezone
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _FOLD_AT = 8
 _FILE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
+_copies_lock = Lock()
+_settings_before_copies: dict[SparkSession, list[str]] = {}
+
 
 class MissingTableError(FileNotFoundError):
     pass
@@ -204,13 +208,21 @@ class Table:
 
 @contextmanager
 def _several_open_files(spark: SparkSession) -> Iterator[None]:
-    """Let each writing task keep a file open per day. With only one, it sorts all of its rows first, and spills."""
-    before = spark.conf.get(_OPEN_FILES)
-    spark.conf.set(_OPEN_FILES, _DAYS_PER_TASK)
+    """Let each writing task keep a file open per day. With only one, it sorts all of its rows first, and spills.
+
+    Copies may overlap. Whichever ends last restores the setting that the first one found.
+    """
+    with _copies_lock:
+        before = _settings_before_copies.setdefault(spark, [])
+        before.append(spark.conf.get(_OPEN_FILES))
+        spark.conf.set(_OPEN_FILES, _DAYS_PER_TASK)
     try:
         yield
     finally:
-        spark.conf.set(_OPEN_FILES, before)
+        with _copies_lock:
+            spark.conf.set(_OPEN_FILES, before.pop())
+            if not before:
+                del _settings_before_copies[spark]
 
 
 def _after(version: Version, number: int) -> list[str]:

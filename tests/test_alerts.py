@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from itertools import groupby
 from random import Random
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from coldframe.plans import alerts
 from coldframe.sources.catalog import ALERTS, READINGS
 from coldframe.sources.store import Store, read_input
@@ -13,6 +17,23 @@ from tests.builders import TYPE_IDS, ago, readings, registry, store_with, write_
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture
+def steps_above_readings(monkeypatch):
+    """For each scan of the readings by a job that stores its result, the operators that follow it, one to a line."""
+    write, found = DataFrameWriter.parquet, []
+
+    def note_steps(writer, path):
+        lines = writer._df._jdf.queryExecution().executedPlan().toString().splitlines()
+        depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+        for scan in [number for number, line in enumerate(lines) if re.search(r"FileScan.*\bvalor#", line)]:
+            above = [lines[step] for step in range(scan) if depths[step] < min(depths[step + 1 : scan + 1])]
+            found.append("\n".join(reversed(above)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_steps)
+    return found
+
+
 def test_the_hourly_limit_holds_across_runs(spark, tmp_path):
     store = Store(spark, store_with(tmp_path, *[("co2", ago(minutes=minute), -1) for minute in range(1, 9)]))
     assert alerts.raise_range_alerts(store).count() == 8
@@ -94,3 +115,41 @@ def test_a_flapping_sensor_gets_ten_entries_an_hour_in_the_log_once(spark, tmp_p
     store = Store(spark, store_with(tmp_path, *measured, parametros_culturas=[_range(1, 20, 30)]))
     assert_same_rows(alerts.refresh_crop_alerts(store).where("suppressed").select("leitura_id"), [(21,), (23,)])
     assert [alerts.log_crop_alerts(store).count() for _ in range(2)] == [10, 0]
+
+
+def test_plausible_sensors_are_not_shuffled_to_meet_a_large_registry(
+    spark, tmp_path, no_broadcasts, steps_above_readings
+):
+    values = [("co2", -1), ("co2", 5), ("luz", 2001), ("luz", 2000), ("temp_ar", 0), ("temp_ar", 2000)]
+    store = Store(spark, store_with(tmp_path, *[(channel, ago(), value) for channel, value in values]))
+    assert_same_rows(alerts.raise_range_alerts(store).select("leitura_id", "side"), [(1, "below"), (3, "above")])
+    first_stages = [steps.partition("Exchange hashpartitioning")[0] for steps in steps_above_readings]
+    assert first_stages and all(re.search(r"Aggregate\(keys=\[sensor_id|_slot", stage) for stage in first_stages)
+
+
+def test_readings_are_shuffled_once_until_they_are_condensed_to_stretches(spark, tmp_path, steps_above_readings):
+    measured = [("temp_ar", ago(hours=hours), value) for hours, value in ((50, 5), (30, 6), (2, 25))]
+    data_dir = store_with(tmp_path, *measured, **registry(range(1, 2000)), parametros_culturas=[_range(1, 20, 30)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        found = alerts.refresh_crop_alerts(Store(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found.select("leitura_id", "n_readings", "resolvido").collect() == [(1, 2, "Y")]
+    (steps,) = steps_above_readings
+    assert steps[: steps.index("partial_min(started_at")].count("Exchange hashpartitioning") == 1
+
+
+def test_stretches_of_a_busy_sensor_are_whole_across_its_slices(spark, tmp_path, no_broadcasts):
+    busy = [("temp_ar", ago(seconds=6000 - at), [15, 25, 35][at // 700 % 3] + at % 3) for at in range(6000)]
+    retried = [("temp_ar", at, 99) for _, at, _ in busy[::5]]
+    quiet = [("temp_ar", ago(days=days), value, 2) for days, value in ((9, 12), (5, 3))]
+    data_dir = store_with(tmp_path, *retried, *busy, *quiet, parametros_culturas=[_range(1, 20, 30)])
+    expected = [(len(retried) + len(busy) + 1, 12, 3, 2, None)]
+    for start, worst in ((0, 15), (1400, 37), (2100, 15), (3500, 37), (4200, 15), (5600, 37)):
+        resolved_at = busy[start + 700][1] if start + 700 < len(busy) else None
+        expected.append((len(retried) + start + 1, busy[start][2], worst, len(busy[start : start + 700]), resolved_at))
+
+    found = alerts.refresh_crop_alerts(Store(spark, data_dir))
+    course = ["leitura_id", "int(valor_lido)", "int(worst_value)", "n_readings", "timestamp_resolucao"]
+    assert_same_rows(found.selectExpr(*course), expected)

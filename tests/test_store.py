@@ -198,6 +198,15 @@ def test_nightly_upkeep_neither_shuffles_nor_sorts_readings_that_are_grouped_by_
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_overlapping_copies_restore_the_session(spark):
+    first, second = tables._several_open_files(spark), tables._several_open_files(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "16"
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_copy_of_scattered_days_still_makes_few_files(spark, tmp_path):
     spec = TableSpec("notes", fields(id="bigint", at="timestamp"), day_of="at")
     scattered = spark.range(400, numPartitions=10).selectExpr("id", "timestamp_seconds(id % 40 * 86400) AS at")
