@@ -48,14 +48,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bytes each document loses to long repeats, and a digest of the rest."""
-    return repeats.cut_repeats(read_table(spark, data_dir, "documents")).select(
+    """How many bytes each document loses to long repeats, and a digest of the rest.
+
+    A repeated passage of over fifty words often has too few bytes to be cut, so the words in those are counted too.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    losses = repeats.cut_repeats(documents).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    n_words = F.sum(F.col("end") - F.col("start")).alias("n_repeated_words")
+    passages = repeats.repeated_passages(documents).groupBy("doc_id").agg(n_words)
+    both = losses.join(passages, "doc_id", "left").fillna({"n_repeated_words": 0})
+    return both.withColumn("has_repeated_passage", F.col("n_repeated_words") > 0)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ Neighbouring windows mostly share their anchor and travel together as one *fragm
 An anchor that too many different fragments share is never given to one task. Its fragments are cut again with longer
 anchors; in the last resort the anchor is the whole window, and all that share it are copies.
 
-Repeats of a number of words are found by the same search, in texts that have a code of a fixed size for each word.
+Repeats of a number of words are found by the same search, with a code for each word as the symbols instead of bytes.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from coldframe.llm.words import CODE_BYTES, WHITESPACE, word_codes, word_edges
 from coldframe.operators.joins import lookup, prefilter, sparse_join
 
 MIN_BYTES = 400
+# Ordinary prose has about 320 bytes in so many words, so the rule on bytes alone lets many such passages pass.
+MIN_WORDS = 51
 
 _ALLOWED_MIN_BYTES = range(32, 100_001)
 _ALLOWED_MIN_WORDS = range(8, 25_001)
@@ -56,20 +58,28 @@ def repeated_spans(
     """
     if min_bytes not in _ALLOWED_MIN_BYTES:
         raise ValueError(f"min_bytes must be from {_ALLOWED_MIN_BYTES[0]} to {_ALLOWED_MIN_BYTES[-1]}")
-    if min_words is not None and min_words not in _ALLOWED_MIN_WORDS:
-        raise ValueError(f"min_words must be from {_ALLOWED_MIN_WORDS[0]} to {_ALLOWED_MIN_WORDS[-1]}")
+    if min_words is not None:
+        _check_min_words(min_words)
     if crowd_bytes > MEGABYTE:
         raise ValueError(f"crowd_bytes must be at most {MEGABYTE}")
-    strings = texts(documents).select(
-        F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
-    )
-    spark = documents.sparkSession
+    strings, spark = _strings(documents), documents.sparkSession
     spans = stored_outcome(spark, lambda: _merge(_long_matches(strings, min_bytes, crowd_bytes)))
     if min_words is None:
         return spans
     return stored_outcome(spark, lambda: _merge(_word_matches(strings, min_words, crowd_bytes).union(spans)))
 
 
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``(doc_id, start, end)``: the maximal runs of words that are covered by a repeated passage of ``min_words``.
+
+    It may have any number of bytes and any white space between its words, and all of its occurrences count, in the same
+    text or another. Offsets are in words from 0, the end excluded.
+    """
+    _check_min_words(min_words)
+    strings = _strings(documents)
+    return stored_outcome(documents.sparkSession, lambda: _word_spans(strings, min_words, MEGABYTE))
+
+
 def cut_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """Per document ``n_bytes``, the ordered ``spans`` of `repeated_spans`, and the bytes ``kept`` without them.
 
@@ -98,6 +108,17 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words:
     return marked.where(F.isnull("spans") | ~wholly_repeated).select(shortened).select("row.*")
 
 
+def _check_min_words(min_words: int) -> None:
+    if min_words not in _ALLOWED_MIN_WORDS:
+        raise ValueError(f"min_words must be from {_ALLOWED_MIN_WORDS[0]} to {_ALLOWED_MIN_WORDS[-1]}")
+
+
+def _strings(documents: DataFrame) -> DataFrame:
+    return texts(documents).select(
+        F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
+    )
+
+
 def _span_lists(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
@@ -129,13 +150,13 @@ def _merge(matches: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
 
 
+def _word_spans(strings: DataFrame, min_words: int, crowd_bytes: int) -> DataFrame:
+    return _merge(_long_matches(strings, min_words, crowd_bytes, width=CODE_BYTES, by_word=True))
+
+
 def _word_matches(strings: DataFrame, min_words: int, crowd_bytes: int) -> DataFrame:
     """``(key, start, end)``, in bytes, of the repeats of ``min_words`` words."""
-    coded = _long_matches(strings, CODE_BYTES * min_words, crowd_bytes, by_word=True)
-    # By chance, a match may reach into the codes of the words around it.
-    whole = {"start": F.ceil(F.col("start") / CODE_BYTES), "end": F.floor(F.col("end") / CODE_BYTES)}
-    matches = coded.withColumns(whole).where(F.col("end") - F.col("start") >= min_words)
-    spans = stored(_span_lists(_merge(matches)).withColumnRenamed("doc_id", "key"))
+    spans = stored(_span_lists(_word_spans(strings, min_words, crowd_bytes)).withColumnRenamed("doc_id", "key"))
     marked = prefilter(strings, spans, ["key"]).join(spans, "key")
     return marked.mapInArrow(_from_words_to_bytes, "key long, start int, end int")
 
@@ -153,16 +174,17 @@ def _from_words_to_bytes(batches: Batches) -> Batches:
 
 
 def _long_matches(
-    strings: DataFrame, min_bytes: int, crowd_bytes: int, choices: int | None = None, by_word: bool = False
+    strings: DataFrame, size: int, crowd_bytes: int, choices: int | None = None, width: int = 1, by_word: bool = False
 ) -> DataFrame:
     """``(key, start, end)`` of the repeats among ``(key, data, copies)``; a window picks from ``choices`` anchors.
 
-    ``by_word``, the strings are searched as their `word_codes`, and lengths and offsets count the bytes of those.
+    The window's ``size``, lengths and offsets count symbols of ``width`` bytes. ``by_word``, the strings are first
+    turned into their `word_codes`.
     """
-    choices = choices or 3 * min_bytes // 4
+    choices = choices or 3 * size // 4
     key_type = strings.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, copies long, start int, length int, anchor long, digest binary, periodic boolean"
-    cuts = stored(strings.mapInArrow(partial(_cut, min_bytes=min_bytes, choices=choices, by_word=by_word), schema))
+    cuts = stored(strings.mapInArrow(partial(_cut, size=size, choices=choices, width=width, by_word=by_word), schema))
     recurs = (F.sum("copies") > 1) | F.bool_or("periodic")
     recurring = cuts.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs").select("anchor")
     places = stored(lookup(cuts, recurring, "anchor", spread=["key", "start"]))
@@ -170,16 +192,16 @@ def _long_matches(
     distinct = places.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    fragments = stored(_fetch(prefilter(strings, places, ["key"]), distinct, by_word))
-    volumes = fragments.groupBy("anchor").agg(F.sum("length").alias("bytes"))
+    fragments = stored(_fetch(prefilter(strings, places, ["key"]), distinct, width, by_word))
+    volumes = fragments.groupBy("anchor").agg((width * F.sum("length")).alias("bytes"))
     crowded = stored(volumes.where((F.col("bytes") > crowd_bytes) & F.lit(choices > 1)).select("anchor"))
 
-    matches = _index_by_anchor(lookup(fragments, crowded, "anchor", "left_anti", spread=["digest"]), min_bytes)
+    matches = _index_by_anchor(lookup(fragments, crowded, "anchor", "left_anti", spread=["digest"]), size, width)
     if not crowded.isEmpty():
         crowd = lookup(fragments, crowded, "anchor", spread=["digest"]).withColumnRenamed("digest", "key")
         fewer_choices = max(1, choices // _RECUT_FACTOR)
         matches = matches.union(
-            _long_matches(crowd.select("key", "data", "copies"), min_bytes, crowd_bytes, fewer_choices)
+            _long_matches(crowd.select("key", "data", "copies"), size, crowd_bytes, fewer_choices, width)
         )
     found = lookup(places, stored(matches), "digest", spread=["key", "start"])
     return found.selectExpr("key", "start + match_start AS start", "start + match_end AS end")
@@ -191,14 +213,14 @@ def _as_searched(batches: Batches, by_word: bool) -> Batches:
         yield batch.drop_columns("data").append_column("data", word_codes(batch["data"])) if by_word else batch
 
 
-def _fetch(strings: DataFrame, fragments: DataFrame, by_word: bool) -> DataFrame:
+def _fetch(strings: DataFrame, fragments: DataFrame, width: int, by_word: bool) -> DataFrame:
     """Take each fragment's bytes from the first place where it occurs."""
 
     def take(batches: Batches) -> Batches:
         for batch in _as_searched(batches, by_word):
             own, data = pa.RecordBatch.from_struct_array(batch["wanted"].flatten()), batch["data"].to_pylist()
             rows = arrays.owners_of(arrays.list_offsets(batch["wanted"]))
-            places = np.column_stack([rows, own["start"], own["length"]]).tolist()
+            places = (np.column_stack([rows, own["start"], own["length"]]) * [1, width, width]).tolist()
             pieces = [data[row][start : start + length] for row, start, length in places]
             yield own.drop_columns("start").append_column("data", pa.array(pieces, pa.binary()))
 
@@ -207,19 +229,25 @@ def _fetch(strings: DataFrame, fragments: DataFrame, by_word: bool) -> DataFrame
     return found.mapInArrow(take, "anchor long, digest binary, length int, copies long, data binary")
 
 
-def _index_by_anchor(fragments: DataFrame, min_bytes: int) -> DataFrame:
+def _index_by_anchor(fragments: DataFrame, size: int, width: int) -> DataFrame:
     shards = fragments.repartition("anchor").sortWithinPartitions("anchor")
-    return shards.mapInArrow(partial(_mark, min_bytes=min_bytes), "digest binary, match_start int, match_end int")
+    return shards.mapInArrow(partial(_mark, size=size, width=width), "digest binary, match_start int, match_end int")
+
+
+def _symbols(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings laid end to end as numbers of ``width`` bytes, and their offsets among those."""
+    data, offsets = arrays.raw_bytes(strings)
+    return data.view(f"<u{width}"), offsets // width
 
 
-def _mark(batches: Batches, min_bytes: int) -> Batches:
+def _mark(batches: Batches, size: int, width: int) -> Batches:
     """Index the fragments in shards of whole anchors, and give each stretch of long matches."""
     for batch, groups in arrays.whole_groups(batches, "anchor"):
         group_bytes = np.add.reduceat(batch["length"].to_numpy(), groups[:-1])
         for chosen in arrays.slices(group_bytes, _SHARD_BYTES):
             shard = batch[groups[chosen.start] : groups[chosen.stop]]
-            index = build_index(*arrays.raw_bytes(shard["data"]), shard["copies"].to_numpy())
-            is_long = matching_statistics(index) >= min_bytes
+            index = build_index(*_symbols(shard["data"], width), shard["copies"].to_numpy())
+            is_long = matching_statistics(index) >= size
             first, after_last = np.flatnonzero(np.diff(is_long, prepend=False)).reshape(-1, 2).T
             fragment = np.searchsorted(index.ends, first)
             origin = (index.ends - shard["length"].to_numpy())[fragment]
@@ -227,33 +255,33 @@ def _mark(batches: Batches, min_bytes: int) -> Batches:
                 {
                     "digest": shard["digest"].take(fragment),
                     "match_start": (first - origin).astype(np.int32),
-                    "match_end": (after_last - 1 + min_bytes - origin).astype(np.int32),
+                    "match_end": (after_last - 1 + size - origin).astype(np.int32),
                 }
             )
 
 
-def _cut(batches: Batches, min_bytes: int, choices: int, by_word: bool) -> Batches:
+def _cut(batches: Batches, size: int, choices: int, width: int, by_word: bool) -> Batches:
     for batch in _as_searched(batches, by_word):
-        parts = arrays.text_batches([batch], _CUTTING_BYTES, "data")
-        yield pa.concat_batches([_fragments(part, min_bytes, choices) for part in parts])
+        parts = arrays.text_batches([batch], width * _CUTTING_BYTES, "data")
+        yield pa.concat_batches([_fragments(part, size, choices, width) for part in parts])
 
 
-def _fragments(strings: pa.RecordBatch, min_bytes: int, choices: int) -> pa.RecordBatch:
+def _fragments(strings: pa.RecordBatch, size: int, choices: int, width: int) -> pa.RecordBatch:
     """Put every window into exactly one fragment: up to ``choices`` neighbours in one string with one anchor."""
-    data, offsets = arrays.raw_bytes(strings["data"])
-    anchors = _anchors(data, min_bytes, choices)
-    window_ends = np.maximum(offsets[:-1], offsets[1:] - min_bytes + 1)
+    data, offsets = _symbols(strings["data"], width)
+    anchors = _anchors(data, size, choices)
+    window_ends = np.maximum(offsets[:-1], offsets[1:] - size + 1)
     edges, _ = arrays.tally(np.concatenate([arrays.run_offsets(anchors), offsets, window_ends]))
     owners = np.searchsorted(offsets, edges[:-1], "right") - 1
     pieces = np.where(edges[:-1] < window_ends[owners], -(-np.diff(edges) // choices), 0)
     owners = np.repeat(owners, pieces)
     starts = np.repeat(edges[:-1], pieces) + choices * arrays.ranges(0, pieces)
-    lengths = np.minimum(choices, np.repeat(edges[1:], pieces) - starts) + min_bytes - 1
+    lengths = np.minimum(choices, np.repeat(edges[1:], pieces) - starts) + size - 1
 
-    content = data.tobytes()
-    fragments = [content[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+    content, window_bytes = data.tobytes(), width * size
+    fragments = [content[start:end] for start, end in (width * np.column_stack([starts, starts + lengths])).tolist()]
     # Two windows of one fragment can be equal only if the bytes that all its windows share come again.
-    periodic = [piece.find(piece[-min_bytes:min_bytes], 1 - min_bytes) >= 0 for piece in fragments]
+    periodic = [piece.find(piece[-window_bytes:window_bytes], 1 - window_bytes) >= 0 for piece in fragments]
     return pa.record_batch(
         {
             "key": strings["key"].take(owners),
@@ -267,10 +295,11 @@ def _fragments(strings: pa.RecordBatch, min_bytes: int, choices: int) -> pa.Reco
     )
 
 
-def _anchors(data: np.ndarray, min_bytes: int, choices: int) -> np.ndarray:
+def _anchors(data: np.ndarray, size: int, choices: int) -> np.ndarray:
     """The anchor of the window at each place. Hashes and minima both double their reach with each pass."""
-    hashes = arrays.eight_bytes_at(data)[:-8].copy()
-    for step in _doublings(8, min_bytes - choices + 1):
+    first, reach = (arrays.eight_bytes_at(data)[:-8], 8) if data.itemsize == 1 else (data, 1)
+    hashes = first.astype(np.uint64)
+    for step in _doublings(reach, size - choices + 1):
         hashes = arrays.scrambled(hashes[:-step]) + hashes[step:]
     smallest = arrays.scrambled(hashes)
     for step in _doublings(1, choices):

@@ -15,8 +15,6 @@ from coldframe.llm.arrays import eight_bytes_at, offsets_of, run_offsets
 
 # Two ranks and a position are sorted as one 64-bit number.
 _POSITION_BITS = 21
-_SYMBOL_BITS = 9
-_FIRST_DEPTH = 4
 MAX_SYMBOLS = (1 << _POSITION_BITS) - 1
 
 
@@ -34,8 +32,12 @@ class RunLengthIndex(NamedTuple):
 
 
 def build_index(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> RunLengthIndex:
-    """Index the byte strings ``data[offsets[i]:offsets[i + 1]]``, of which there are ``copies[i]`` each."""
-    symbols = np.insert(data.astype(np.uint16) + 1, offsets[1:], 0)
+    """Index the strings ``data[offsets[i]:offsets[i + 1]]``, of which there are ``copies[i]`` each.
+
+    Their symbols are bytes or unsigned 32-bit numbers.
+    """
+    numbered = data.astype(np.uint16) if data.itemsize == 1 else np.unique(data, return_inverse=True)[1]
+    symbols = np.insert(numbered + 1, offsets[1:], 0)
     if len(symbols) > MAX_SYMBOLS:
         raise ValueError(f"a shard holds at most {MAX_SYMBOLS} symbols, not {len(symbols)}")
     ends = offsets[1:] + np.arange(len(copies))
@@ -51,7 +53,7 @@ def build_index(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray) -> Ru
     run_targets = np.empty(len(by_symbol), np.int64)
     run_targets[by_symbol] = offsets_of(np.diff(run_rows)[by_symbol])[:-1]
     return RunLengthIndex(
-        text=(symbols - 1).astype(np.uint8),
+        text=(symbols - 1).astype(data.dtype),
         ends=ends,
         end_rows=rows[np.argsort(suffixes[: len(ends)])],
         run_rows=run_rows,
@@ -98,21 +100,22 @@ def _matches_across_runs(index: RunLengthIndex) -> tuple[np.ndarray, np.ndarray]
 
 
 def _common_length(index: RunLengthIndex, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For how many bytes the text agrees from each two places on, up to the end of either string."""
+    """For how many symbols the text agrees from each two places on, up to the end of either string."""
+    width = index.text.itemsize
     string_ends = np.repeat(index.ends.astype(np.int32), np.diff(index.ends, prepend=-1))
-    bytes_left = string_ends - np.arange(len(index.text), dtype=np.int32)
+    bytes_left = width * (string_ends - np.arange(len(index.text), dtype=np.int32))
     limit = np.minimum(bytes_left[one], bytes_left[other])
-    chunk_at = eight_bytes_at(index.text).copy()
+    chunk_at = eight_bytes_at(index.text.view(np.uint8))[::width].copy()
 
     length = _equal_bytes(chunk_at[one], chunk_at[other]).astype(np.int32)
     done = 8
     going = np.flatnonzero((length == done) & (limit > done))
     while len(going):
-        equal = _equal_bytes(chunk_at[one[going] + done], chunk_at[other[going] + done])
+        equal = _equal_bytes(chunk_at[one[going] + done // width], chunk_at[other[going] + done // width])
         length[going] += equal
         done += 8
         going = going[(equal == 8) & (limit[going] > done)]
-    return np.minimum(length, limit)
+    return np.minimum(length, limit) // width
 
 
 def _equal_bytes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -124,17 +127,18 @@ def _equal_bytes(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """The suffix array by prefix doubling. Each round sorts only the suffixes that are still tied."""
     size = len(symbols)
-    padded = np.append(symbols + 1, np.zeros(_FIRST_DEPTH, symbols.dtype))
+    symbol_bits = int(symbols.max() + 1).bit_length()
+    depth = 2 * _POSITION_BITS // symbol_bits
+    padded = np.append(symbols + 1, np.zeros(depth, symbols.dtype))
     keys = np.zeros(size, np.int64)
-    for ahead in range(_FIRST_DEPTH):
-        keys <<= _SYMBOL_BITS
+    for ahead in range(depth):
+        keys <<= symbol_bits
         keys |= padded[ahead : ahead + size]
 
     suffixes = np.empty(size, np.int64)
     # A rank is one more than the first row of the suffix's tie. The extra one is that of places beyond the end.
     ranks = np.zeros(size + 1, np.int32)
     rows = places = np.arange(size)
-    depth = _FIRST_DEPTH
     while len(rows):
         keys <<= _POSITION_BITS
         keys |= places

@@ -1,5 +1,6 @@
 """The ready-made queries on the sample tables and on empty ones."""
 
+import random
 from hashlib import sha256
 
 import duckdb
@@ -9,8 +10,8 @@ import pytest
 
 from coldframe.llm import bpe, queries, queries_sql
 from coldframe.llm.corpus import read_table
-from tests.llm.samples import by_id
-from tests.llm.test_repeats import brute_force
+from tests.llm.samples import by_id, documents, prose
+from tests.llm.test_repeats import brute_force, brute_force_passages
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings")
 STATED = {
@@ -49,9 +50,21 @@ def test_repeated_text_equals_brute_force(spark, data_root):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, (text, (spans, kept)) in enumerate(zip(texts, brute_force(texts, 400)))
     ]
+    words = [sum(end - start for start, end in spans) for spans in brute_force_passages(texts, 51)]
+    expected = [(*row, count, count > 0) for row, count in zip(expected, words)]
     assert by_id(queries.repeated_text(spark, str(data_root / "sf0.001"))) == expected
 
 
+def test_a_repeated_passage_of_few_bytes_is_reported_but_not_cut(spark, tmp_path):
+    rng = random.Random(9)
+    enough, too_few, long = prose(rng, 51), prose(rng, 50), prose(rng, 100)
+    texts = [f"a {enough} b", f"c {enough}", f"d {too_few} e", f"f {too_few} g", long, long, None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.repeated_text(spark, str(tmp_path)))
+    expected = [(0, 51, True)] * 2 + [(0, 0, False)] * 2 + [(len(long.encode()), 100, True)] * 2 + [(0, 0, False)]
+    assert [(row.n_removed, row.n_repeated_words, row.has_repeated_passage) for row in rows] == expected
+
+
 def test_tokens_equal_those_of_the_tokenizer_library(spark, data_root):
     texts = sample_texts(data_root / "sf0.01")
     encodings = bpe.load_tokenizer().encode_batch(texts, add_special_tokens=False)

@@ -41,6 +41,18 @@ def brute_force(texts, size, min_words=None):
         yield spans, bytes(b for b, gone in zip(data, covered) if not gone)
 
 
+def brute_force_passages(texts, min_words):
+    """Each text's spans, in words."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    seen = Counter(words[at : at + min_words] for words in split for at in range(len(words) - min_words + 1))
+    for words in split:
+        covered = bytearray(len(words))
+        for at in range(len(words) - min_words + 1):
+            if seen[words[at : at + min_words]] > 1:
+                covered[at : at + min_words] = b"x" * min_words
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
 @given(st.lists(st.tuples(FEW_SYMBOLS, st.integers(1, 3)), min_size=1, max_size=5))
 @settings(deadline=None)
 def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
@@ -54,6 +66,15 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(strings):
     assert matching_statistics(index).tolist() == expected
 
 
+@given(st.lists(st.tuples(FEW_SYMBOLS, st.integers(1, 3)), min_size=1, max_size=5))
+@settings(deadline=None)
+def test_wide_symbols_match_as_bytes_do(strings):
+    data, offsets = arrays.raw_bytes(pa.array([data for data, _ in strings]))
+    copies = np.array([n for _, n in strings])
+    narrow, wide = (build_index(symbols, offsets, copies) for symbols in (data, data.astype(np.uint32) << 24))
+    assert matching_statistics(wide).tolist() == matching_statistics(narrow).tolist()
+
+
 def test_copies_add_no_runs():
     data, offsets = arrays.raw_bytes(pa.array([prose(random.Random(1), 100)]))
     once, often = (build_index(data, offsets, np.array([copies])) for copies in (1, 10**9))
